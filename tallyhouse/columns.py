@@ -45,10 +45,12 @@ def select_exactly(rows: DataFrame, columns: Columns) -> DataFrame:
     return rows.selectExpr(*(f"{quote(name)} AS {quote(name)}" for name in columns))
 
 
-def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a column that is computed once per row, however many filters use it later.
+def with_costly_columns(rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
+    """Add or replace columns that are computed once per row, however many filters use them later.
 
     The optimizer copies a projected expression into each filter it pushes down, which repeats a JSON or
     regular-expression parse several times. It pushes no filter through a generator.
     """
-    return rows.withColumn(name, F.explode(F.array(value)))
+    computed = F.explode(F.array(F.struct(*(value.alias(name) for name, value in values.items()))))
+    unpacked = {name: F.col("_computed")[name] for name in values}
+    return rows.withColumn("_computed", computed).withColumns(unpacked).drop("_computed")

@@ -3,11 +3,13 @@
 The row-wise functions work on batch and streaming DataFrames alike.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.columns import with_costly_column
-from tallyhouse.functions.json_text import REPEATED_KEYS_SETTING, is_json_object, leaf_fields, parse_object
+from tallyhouse.columns import with_costly_columns
+from tallyhouse.functions.json_text import REPEATED_KEYS_SETTING, is_json_object, json_shape, leaf_fields, parse_object
 from tallyhouse.functions.text import join_list
 from tallyhouse.functions.times import read_iso_time, seconds_between
 from tallyhouse.session import session_settings
@@ -15,36 +17,35 @@ from tallyhouse.storage.scratch import Scratch
 
 RECORD_COLUMNS = {"sequence_no": "bigint", "arrived_at": "timestamp_ntz", "payload": "string"}
 
-PAYLOAD_SCHEMA = """
-    id string,
-    time string,
-    visitor struct<id: string, ip: string, agent: string>,
-    request struct<method: string, path: string>,
-    response struct<status: int, bytes: bigint>,
-    tags array<string>
-"""
+# Each flat column's path in the payload, and the type of the JSON value there.
+PAYLOAD_FIELDS = {
+    "event_id": ("id", "string"),
+    "event_time": ("time", "string"),
+    "visitor_id": ("visitor.id", "string"),
+    "ip": ("visitor.ip", "string"),
+    "agent": ("visitor.agent", "string"),
+    "method": ("request.method", "string"),
+    "path": ("request.path", "string"),
+    "status": ("response.status", "int"),
+    "bytes": ("response.bytes", "bigint"),
+    "tags": ("tags", "array<string>"),
+}
+
+_CONVERSIONS = {"event_time": read_iso_time, "tags": join_list}
 
 # A record that arrives later than this after its event has expired.
 MAX_AGE_SECONDS = 60
 
 
-def flatten(records: DataFrame) -> DataFrame:
-    """Add the payload's fields as typed columns, and ``readable``: whether it is one valid JSON object."""
-    event = F.col("_event")
-    return with_costly_column(records, "_event", parse_object(F.col("payload"), PAYLOAD_SCHEMA)).select(
+def flatten(records: DataFrame, columns: Sequence[str] = tuple(PAYLOAD_FIELDS)) -> DataFrame:
+    """Add the named fields of the payload, and ``readable``: whether it is one valid JSON object."""
+    event = parse_object(F.col("payload"), dict(PAYLOAD_FIELDS[name] for name in columns))
+    flat = with_costly_columns(records, {"_event": event}).selectExpr(
         *records.columns,
-        event.isNotNull().alias("readable"),
-        event["id"].alias("event_id"),
-        read_iso_time(event["time"]).alias("event_time"),
-        event["visitor"]["id"].alias("visitor_id"),
-        "_event.visitor.ip",
-        "_event.visitor.agent",
-        "_event.request.method",
-        "_event.request.path",
-        "_event.response.status",
-        "_event.response.bytes",
-        join_list(event["tags"]).alias("tags"),
+        "_event IS NOT NULL AS readable",
+        *(f"_event.{PAYLOAD_FIELDS[name][0]} AS {name}" for name in columns),
     )
+    return flat.withColumns({name: convert(F.col(name)) for name, convert in _CONVERSIONS.items() if name in columns})
 
 
 def with_route(flat: DataFrame, max_age_seconds: int = MAX_AGE_SECONDS) -> DataFrame:
@@ -57,7 +58,7 @@ def with_route(flat: DataFrame, max_age_seconds: int = MAX_AGE_SECONDS) -> DataF
 def daily_visitors(records: DataFrame, sketch_bits: int = 14) -> DataFrame:
     """Records per day of the event, with estimates of the distinct visitors on and up to that day."""
     visits = (
-        flatten(records)
+        flatten(records, ["event_time", "visitor_id"])
         .select("sequence_no", F.col("event_time").cast("date").alias("event_date"), "visitor_id")
         .na.drop()
         .distinct()
@@ -76,13 +77,22 @@ def daily_visitors(records: DataFrame, sketch_bits: int = 14) -> DataFrame:
 
 
 def field_profile(records: DataFrame, scratch: Scratch) -> DataFrame:
-    """Every field and JSON type that the payloads hold, in how many records, and since when."""
+    """Every field and JSON type that the payloads hold, in how many records, and since when.
+
+    Payloads differ in their values far more than in their shape, so records are counted per shape first and
+    only the shapes are taken apart.
+    """
+    shapes = (
+        records.select("sequence_no", "arrived_at", json_shape(F.col("payload")).alias("shape"))
+        .distinct()
+        .groupBy("shape")
+        .agg(F.count("*").alias("records"), F.min("arrived_at").alias("first_seen"))
+    )
+    leaves = F.when(is_json_object(F.col("shape")), leaf_fields(F.col("shape")))
     profile = (
-        records.distinct()
-        .where(is_json_object(F.col("payload")))
-        .select("arrived_at", F.inline(leaf_fields(F.col("payload"))))
+        shapes.select("records", "first_seen", F.inline(leaves))
         .groupBy("field_path", "json_type")
-        .agg(F.count("*").alias("records"), F.min("arrived_at").alias("first_seen"))
+        .agg(F.sum("records").alias("records"), F.min("first_seen").alias("first_seen"))
     )
     with session_settings(records.sparkSession, REPEATED_KEYS_SETTING):
         return scratch.save(profile)

@@ -1,28 +1,65 @@
 """Strict reading of JSON text."""
 
+from collections import defaultdict
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyhouse.columns import ddl
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # With this, an object that repeats a key keeps the last value instead of being unreadable.
 REPEATED_KEYS_SETTING = {"spark.sql.variant.allowDuplicateKeys": "true"}
 
+# JSON's grammar for the inside of a string and for a number.
+_CHARACTERS = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?(?![0-9.eE+-])"
+
+# Spark's parsers stop after the first value and overlook what follows it. So a text is parsed as the first
+# element of an array that has this as its second, which is so only if nothing stands between the two.
+_END_FIELD = "_end_of_text"
+_END = f'{{"{_END_FIELD}":true}}'
+
 
 def is_json_object(text: Column) -> Column:
-    """Whether the text is one valid JSON object and nothing more.
+    """Whether the text is one valid JSON object and nothing more."""
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit(f",{_END}]")), "array<string>", _STRICT)
+    return text.rlike(r"\A\s*\{") & F.slice(elements, 2, 2).eqNullSafe(F.array(F.lit(_END)))
+
+
+def parse_object(text: Column, fields: Mapping[str, str]) -> Column:
+    """One valid JSON object as a struct, else null. A field of another type than declared is null.
 
-    Spark's parsers stop after the first value and overlook what follows it. So the text is parsed as the
-    first element of an array that ends in the text's own hash, which is reached only if nothing is between.
+    ``fields`` gives the SQL type of each path to read, such as ``visitor.id``. One pass settles a flawless
+    text. Only the others are read again, to tell a wrong type from broken JSON.
     """
-    seal = F.xxhash64(text).cast("string")
-    elements = F.from_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")), "array<string>", _STRICT)
-    return F.slice(elements, 2, 2).eqNullSafe(F.array(seal)) & text.rlike(r"\A\s*\{")
+    element = _struct_type({**fields, _END_FIELD: "boolean"})
+
+    def checked(parsed: Column) -> Column:
+        elements = parsed["_elements"]
+        flawless = parsed["_flaw"].isNull() & (F.size(elements) == 2) & F.get(elements, 1)[_END_FIELD]
+        with_gaps = F.from_json(text, element, _STRICT)
+        return F.when(flawless, F.get(elements, 0)).when(is_json_object(text), with_gaps)
+
+    wrapped = F.from_json(
+        F.concat(F.lit('{"_elements":['), text, F.lit(f",{_END}]}}")),
+        f"_elements array<{element}>, _flaw string",
+        _STRICT | {"columnNameOfCorruptRecord": "_flaw"},
+    )
+    # As the argument of a lambda, the parse is evaluated once however often it is used.
+    return F.transform(F.array(wrapped), checked)[0]
+
 
+def json_shape(text: Column) -> Column:
+    """The text with ``"0"`` for every string value and ``0`` for every number.
 
-def parse_object(text: Column, schema: str) -> Column:
-    """One valid JSON object as a struct, else null. A field of another type than declared is null."""
-    return F.when(is_json_object(text), F.from_json(text, schema, _STRICT))
+    Texts with the same keys and types get the same shape. Replacing stops at the first broken string or number,
+    so a shape is valid JSON exactly if its text is.
+    """
+    keys_and_punctuation = rf'(?:[^"0-9-]++|"{_CHARACTERS}"\s*+:)*+'
+    return F.regexp_replace(text, rf'\G({keys_and_punctuation})(?:("){_CHARACTERS}"|{_NUMBER})', r"$1$2\0$2")
 
 
 def leaf_fields(text: Column) -> Column:
@@ -37,6 +74,15 @@ def leaf_fields(text: Column) -> Column:
     return F.array_distinct(F.transform(leaves, lambda leaf: leaf.dropFields("members")))
 
 
+def _struct_type(fields: Mapping[str, str]) -> str:
+    members: dict[str, dict[str, str]] = defaultdict(dict)
+    for path, kind in fields.items():
+        name, _, rest = path.partition(".")
+        members[name][rest] = kind
+    types = {name: below.get("") or _struct_type(below) for name, below in members.items()}
+    return f"struct<{ddl(types)}>"
+
+
 def _field(path: Column, value: Column) -> Column:
     first = F.substring(F.to_json(value), 1, 1)
     type_by_first = F.expr(

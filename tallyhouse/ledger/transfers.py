@@ -23,9 +23,9 @@ class TransferPolicy:
     """Which column a transfer moves, and when it is refused.
 
     ``refusals`` pairs an outcome with a SQL condition; the first that is true applies. Conditions may use
-    ``amount``, the moved column's values ``source_before``, ``source_debited``, ``target_credited`` and
-    ``source_after``, and ``debit_breaks`` and ``credit_breaks``, which say whether a leg breaks the ledger's
-    rules. All but ``amount`` are null for a trade that doesn't exist.
+    ``amount``, the moved column's values ``source_before``, ``target_before``, ``source_debited``,
+    ``target_credited`` and ``source_after``, and ``debit_breaks`` and ``credit_breaks``, which say whether a
+    leg breaks the ledger's rules. All but ``amount`` are null for a trade that doesn't exist.
     """
 
     asset: str
@@ -53,6 +53,16 @@ POLICIES = {
             ("target_failed", "target_credited IS NULL OR credit_breaks OR target_credited < amount"),
         ),
     ),
+    # Shares can't appear or vanish, because a leg is never skipped and the amount is never rounded.
+    "conserving": TransferPolicy(
+        "quantity",
+        (
+            ("unknown_trade", "source_before IS NULL OR target_before IS NULL"),
+            ("fractional", "amount <> floor(amount)"),
+            _INVALID,
+            _KEEPS_AMOUNT,
+        ),
+    ),
 }
 
 
@@ -88,8 +98,9 @@ def judge_transfers(trades: DataFrame, requests: DataFrame, policy: TransferPoli
     credit = "coalesce(credit, amount)" if policy.separate_credit else "amount"
     steps = {
         "source_before": f"source_{asset}",
+        "target_before": f"target_{asset}",
         "source_debited": _moved(asset, "source_before", "-amount"),
-        "target_credited": _moved(asset, f"if(from_id = to_id, source_debited, target_{asset})", credit),
+        "target_credited": _moved(asset, "if(from_id = to_id, source_debited, target_before)", credit),
         "source_after": "if(from_id = to_id, target_credited, source_debited)",
         "debit_breaks": _breaks_rules(asset, "source", "source_debited"),
         "credit_breaks": _breaks_rules(asset, "target", "target_credited"),

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import names_where
-from tallyhouse.operators.ordering import PIECE, PLACE, in_ordered_pieces
+from tallyhouse.operators.ordering import PIECE, in_ordered_pieces
 from tallyhouse.storage.scratch import Scratch
 
 DELETED = "deleted"
@@ -62,28 +62,32 @@ def versions(rows: DataFrame, changes: DataFrame, key: str, order: str, scratch:
     A busy key's changes are spread over ordered pieces. The windows run inside a piece; what they need from
     the other pieces comes from a summary with one row per key and piece.
     """
-    first_versions = rows.withColumns({order: F.lit(None), DELETED: F.lit(False), PIECE: F.lit(-1)})
-    events = in_ordered_pieces(changes, [key, order], scratch).drop(PLACE).unionByName(first_versions)
+    values = [name for name in rows.columns if name != key]
+    pieces = in_ordered_pieces(changes, [key, order], scratch)
     opens = F.count_if(~F.col(DELETED))
 
     across_pieces = Window.partitionBy(key).orderBy(PIECE)
+    opened_earlier = F.zeroifnull("_stored") + F.sum("_opened").over(across_pieces) - F.col("_opened")
     neighbours = (
-        events.groupBy(key, PIECE)
+        pieces.groupBy(key, PIECE)
         .agg(opens.alias("_opened"), F.min(order).alias("_first"))
+        .join(rows.select(key, F.lit(1).alias("_stored")), key, "left")
         .select(
             key,
             PIECE,
-            (F.sum("_opened").over(across_pieces) - F.col("_opened")).alias("_opened_earlier"),
+            opened_earlier.alias("_opened_earlier"),
             F.lead("_first").over(across_pieces).alias("_first_of_next"),
         )
     )
     in_piece = Window.partitionBy(key, PIECE).orderBy(order)
-    numbered = events.join(neighbours, [key, PIECE]).select(
+    later = pieces.join(neighbours, [key, PIECE]).select(
         key,
         (F.col("_opened_earlier") + opens.over(in_piece)).cast("int").alias("version_no"),
-        *(name for name in rows.columns if name != key),
+        *values,
         F.col(order).alias("from_change"),
         F.coalesce(F.lead(order).over(in_piece), "_first_of_next").alias("to_change"),
         DELETED,
     )
-    return numbered.where(~F.col(DELETED)).drop(DELETED)
+    first_changes = pieces.groupBy(key).agg(F.min(order).alias("to_change"))
+    first = rows.join(first_changes, key, "left").withColumn("version_no", F.lit(1))
+    return later.where(~F.col(DELETED)).drop(DELETED).unionByName(first, allowMissingColumns=True)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import TallyhouseError
 from tallyhouse.ledger.book import Ledger
-from tallyhouse.ledger.feed import merge_changes
+from tallyhouse.ledger.feed import merge_changes, sound_changes
 from tallyhouse.ledger.replay import replay_transfers
 from tallyhouse.ledger.reports import most_bought_definition, share_prices_definition
 from tallyhouse.ledger.totals import TickerTotals
@@ -49,7 +49,8 @@ def close_day(ledger: Ledger, day: date, feeds: DayFeeds) -> DataFrame:
 
 def _insert_trades(ledger: Ledger, feeds: DayFeeds, step: Step) -> dict[str, int]:
     # The feed brings trades under ids of its own. A new trade given one of those would be overwritten.
-    ledger.trades.amend(last_id=feeds.changes.agg(F.max("transaction_id")).first()[0] or 0)
+    changes = sound_changes(feeds.changes, ledger.instruments.read())
+    ledger.trades.amend(last_id=changes.agg(F.max("transaction_id")).first()[0] or 0)
     return asdict(ledger.insert_trades(feeds.pending_trades, step))
 
 

@@ -2,9 +2,10 @@
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.columns import Columns
 from tallyhouse.sources.csv_files import TEXT_CSV, CsvFormat
 from tallyhouse.sources.csv_records import read_records
 from tallyhouse.sources.staging import StagingArea, read_staged_files
@@ -61,30 +62,24 @@ def load_files(
 def load_folder(folder: str, target: Table, csv_format: CsvFormat = TEXT_CSV) -> StagedLoadReport:
     """Load those files of a staging folder that ``target`` has not loaded yet, going by name and content.
 
-    ``<target>_failures`` is replaced by the loads that still fail.
+    No file is removed. ``<target>_failures`` is replaced by the loads that still fail.
     """
     if not file_system.exists(target.spark, folder):
         return StagedLoadReport()
-    history = loaded_files(target)
-    waiting = _identified_files(folder, target, csv_format)
-    if (loaded := history.confirmed()) is not None:
-        waiting = waiting.join(loaded, _FILE_IDENTITY, "left_anti")
     with Scratch(target.spark) as scratch:
-        waiting = scratch.save(waiting.hint("rebalance"))
-        records, failures, failed = _screen(waiting, target, csv_format, "load_id", scratch)
-        target.beside("failures").replace(failures)
-        sound = waiting.join(failures, "load_id", "left_anti").drop("csv_text")
-        return StagedLoadReport(target.append(records, history.issue(sound)), failed)
+        waiting = scratch.save(_not_yet_loaded(_identified_files(target.spark, folder, csv_format), target))
+        return _load_with_receipts(waiting, target, csv_format, scratch)
 
 
 def load_and_purge(area: StagingArea, target: Table) -> StagedLoadReport:
     """Load a staging area, then remove its loaded files, also those that a stopped run left behind."""
-    report = load_folder(area.path, target, area.csv_format)
-    loaded = loaded_files(target).confirmed()
-    if loaded is None or not file_system.exists(target.spark, area.path):
-        return report
-    done = _identified_files(area.path, target, area.csv_format).join(loaded, _FILE_IDENTITY, "left_semi")
-    return replace(report, files_purged=area.purge(done))
+    if not file_system.exists(target.spark, area.path):
+        return StagedLoadReport()
+    with Scratch(target.spark) as scratch:
+        found = scratch.save(_identified_files(target.spark, area.path, area.csv_format))
+        report = _load_with_receipts(_not_yet_loaded(found, target), target, area.csv_format, scratch)
+        done = found.join(loaded_files(target).confirmed(), _FILE_IDENTITY, "left_semi")
+        return replace(report, files_purged=area.purge(done))
 
 
 def loaded_files(target: Table) -> Receipts:
@@ -92,18 +87,34 @@ def loaded_files(target: Table) -> Receipts:
     return Receipts(target.beside("files"), target)
 
 
-def _identified_files(folder: str, target: Table, csv_format: CsvFormat) -> DataFrame:
-    return read_staged_files(target.spark, folder, csv_format).withColumn("checksum", F.xxhash64("csv_text"))
+def file_fields(target: Table) -> Columns:
+    """The fields that a file for ``target`` has, in their order."""
+    return {name: kind for name, kind in target.state().spec.columns.items() if name not in ORIGIN_COLUMNS}
+
+
+def _identified_files(spark: SparkSession, folder: str, csv_format: CsvFormat) -> DataFrame:
+    staged = read_staged_files(spark, folder, csv_format)
+    return staged.withColumn("checksum", F.xxhash64("csv_text")).hint("rebalance")
+
+
+def _not_yet_loaded(files: DataFrame, target: Table) -> DataFrame:
+    loaded = loaded_files(target).confirmed()
+    return files if loaded is None else files.join(loaded, _FILE_IDENTITY, "left_anti")
+
+
+def _load_with_receipts(files: DataFrame, target: Table, csv_format: CsvFormat, scratch: Scratch) -> StagedLoadReport:
+    records, failures, failed = _screen(files, target, csv_format, "load_id", scratch)
+    target.beside("failures").replace(failures)
+    sound = files.join(failures, "load_id", "left_anti").select(*_FILE_IDENTITY, *ORIGIN_COLUMNS)
+    return StagedLoadReport(target.append(records, loaded_files(target).issue(sound)), failed)
 
 
 def _screen(
     files: DataFrame, target: Table, csv_format: CsvFormat, unit: str, scratch: Scratch
 ) -> tuple[DataFrame, DataFrame, int]:
     """Parse the files once. Returns the records of the sound units, the failed units and their number."""
-    columns = target.state().spec.columns
-    fields = {name: kind for name, kind in columns.items() if name not in ORIGIN_COLUMNS}
     origin = [name for name in ORIGIN_COLUMNS if name in files.columns]
-    records = scratch.save(read_records(files.select(*origin, "csv_text"), fields, csv_format))
+    records = scratch.save(read_records(files.select(*origin, "csv_text"), file_fields(target), csv_format))
     failures, size = scratch.save_measured(
         records.where("reason IS NOT NULL")
         .groupBy(unit)
@@ -112,4 +123,5 @@ def _screen(
             F.min(F.struct("file_name", "record_no", "reason")).alias("first_bad_record"),
         )
     )
-    return records.join(failures, unit, "left_anti").select(*columns), failures, size["rows"]
+    sound = records.join(failures, unit, "left_anti").select(*target.state().spec.columns)
+    return sound, failures, size["rows"]

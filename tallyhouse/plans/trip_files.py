@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.columns import select_exactly
 from tallyhouse.datasets.trips import TRIP_COLUMNS, clean_trips, with_pickup_month
+from tallyhouse.operators.cleaning import null_markers
 from tallyhouse.operators.sampling import sample_file_rows
-from tallyhouse.sources.csv_files import read_csv_export, write_csv
+from tallyhouse.sources.csv_files import read_csv, write_csv
 from tallyhouse.sources.exports import Export
 from tallyhouse.storage.scratch import Scratch, keep
 from tallyhouse.tables.catalog import Namespace
@@ -20,7 +21,7 @@ def convert_trips(spark: SparkSession, source: str, parquet_output: Export, csv_
     with Scratch(spark) as scratch:
         text = scratch.new_path("csv")
         write_csv(select_exactly(spark.read.parquet(source), TRIP_COLUMNS), text)
-        return _publish_both(read_csv_export(spark, text, TRIP_COLUMNS), parquet_output, csv_output)
+        return _publish_both(null_markers(read_csv(spark, text, TRIP_COLUMNS)), parquet_output, csv_output)
 
 
 def export_sample(

@@ -6,7 +6,7 @@ from tallyhouse.datasets.trips import TRIP_COLUMNS
 from tallyhouse.operators.relational import union_labelled
 from tallyhouse.plans import loads, staged_loads, trip_files
 from tallyhouse.queries.shared_sql import CLEAN_TRIPS, FLAT_ARTISTS, MARKERS, TRIPS_THROUGH_CSV
-from tallyhouse.sources.csv_files import read_csv, read_csv_export
+from tallyhouse.sources.csv_files import read_csv
 from tallyhouse.sources.csv_records import bad_records
 from tallyhouse.sources.exports import Export
 from tallyhouse.sources.parquet import dataset_path, read_dataset
@@ -44,7 +44,7 @@ def converted_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both published copies of the trips after their way through CSV."""
     parquet, csv = _outputs(spark)
     trip_files.convert_trips(spark, dataset_path(data_dir, "taxi_trips"), parquet, csv)
-    from_csv = read_csv_export(spark, csv.current(), TRIP_COLUMNS)
+    from_csv = read_csv(spark, csv.current(), TRIP_COLUMNS)
     return union_labelled({"parquet": spark.read.parquet(parquet.current()), "csv": from_csv}, "file_format")
 
 

@@ -9,7 +9,7 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.columns import Columns, named, with_costly_column
+from tallyhouse.columns import Columns, named, with_costly_columns
 from tallyhouse.functions.text import read_as
 from tallyhouse.sources.csv_files import TEXT_CSV, CsvFormat
 
@@ -29,7 +29,7 @@ def read_records(files: DataFrame, columns: Columns, csv_format: CsvFormat = TEX
     carried = [name for name in files.columns if name != "csv_text"]
     records = files.select(*carried, F.posexplode(F.regexp_extract_all(body, F.lit(record), 0)))
     ended = F.concat("col", F.lit(csv_format.delimiter))
-    split = with_costly_column(records, "fields", F.regexp_extract_all(ended, F.lit(f"({field}){delimiter}")))
+    split = with_costly_columns(records, {"fields": F.regexp_extract_all(ended, F.lit(f"({field}){delimiter}"))})
     texts = split.select(
         *carried,
         (F.col("pos") + 1).cast("bigint").alias("record_no"),

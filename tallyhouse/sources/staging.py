@@ -1,7 +1,7 @@
 """Staging areas: folders in which CSV files wait to be loaded.
 
 A staged file is called ``<load id>~<file name>``, with the name percent-encoded. Files with the same load id are
-loaded together.
+loaded together, and so are all files whose names have none, as load 0.
 """
 
 from collections.abc import Iterator
@@ -13,24 +13,31 @@ from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.relational import union_distinct
 from tallyhouse.sources.csv_files import TEXT_CSV, CsvFormat, write_csv
 from tallyhouse.storage import files as file_system
 from tallyhouse.storage.files import RunFolder, run_name
+from tallyhouse.storage.scratch import Scratch
 
+_LOAD_AND_NAME = r"\A(-?[0-9]+)~(.*)\z"
 _RECEIPT = "staged_name string"
 
 
 def read_staged_files(spark: SparkSession, folder: str, csv_format: CsvFormat = TEXT_CSV) -> DataFrame:
-    """The files that are in a staging folder now: ``staged_name``, ``load_id``, ``file_name``, ``csv_text``.
+    """The files that are in a staging folder now. Those that arrive later are left for the next call."""
+    return as_staged_files(spark.read.load(folder, "binaryFile", recursiveFileLookup=True), folder, csv_format)
 
-    The folder is listed by this call, so files that arrive later are left for the next one.
-    """
-    staged_name = F.substring_index("path", "/", -1)
-    encoded_name = F.replace(F.regexp_replace(staged_name, r"\A[^~]*~", ""), F.lit("+"), F.lit("%2B"))
-    return spark.read.load(folder, format="binaryFile", pathGlobFilter="*~*").select(
+
+def as_staged_files(binary_files: DataFrame, folder: str, csv_format: CsvFormat) -> DataFrame:
+    """Each file's path below ``folder`` as ``staged_name``, its ``load_id``, ``file_name`` and ``csv_text``."""
+    root = file_system.full_address(binary_files.sparkSession, folder)
+    staged_name = F.substr("path", F.lit(len(root) + 2))
+    load_id, encoded_name = (F.regexp_extract(staged_name, _LOAD_AND_NAME, group) for group in (1, 2))
+    file_name = F.try_url_decode(F.replace(encoded_name, F.lit("+"), F.lit("%2B")))
+    return binary_files.select(
         staged_name.alias("staged_name"),
-        F.substring_index(staged_name, "~", 1).cast("bigint").alias("load_id"),
-        F.url_decode(encoded_name).alias("file_name"),
+        F.zeroifnull(load_id.try_cast("bigint")).alias("load_id"),
+        F.coalesce(F.when(load_id != "", file_name), staged_name).alias("file_name"),
         F.decode("content", csv_format.encoding).alias("csv_text"),
     )
 
@@ -42,8 +49,9 @@ class StagingArea:
         self.spark = spark
         self.csv_format = csv_format
         self.path = RunFolder(spark, file_system.full_address(spark, parent), "stage").path
+        self._scratch = Scratch(spark)
         self._export: RunFolder | None = None
-        self._receipts: list[str] = []
+        self._receipts: list[DataFrame] = []
 
     def export(self, rows: DataFrame, target: str) -> str:
         """Stage rows as CSV in a folder named for the target table and the time, and return its path.
@@ -52,6 +60,8 @@ class StagingArea:
         """
         folder = RunFolder(self.spark, self.path, quote(target, safe=""))
         write_csv(rows, folder.path, self.csv_format)
+        written = as_staged_files(self.spark.read.load(folder.path, "binaryFile"), self.path, self.csv_format)
+        self._receipts.append(self._scratch.save(written.select("staged_name")))
         earlier, self._export = self._export, folder
         if earlier:
             earlier.remove()
@@ -64,19 +74,17 @@ class StagingArea:
     def put(self, files: DataFrame) -> None:
         """Stage one file for each row of ``load_id``, ``file_name`` and ``csv_text``, from the executors."""
         write = partial(_write_files, self.path, self.csv_format.encoding)
-        receipts = f"{self.path}.receipts/{run_name('put')}"
-        files.select("load_id", "file_name", "csv_text").mapInArrow(write, _RECEIPT).write.parquet(receipts)
-        self._receipts.append(receipts)
+        written = files.select("load_id", "file_name", "csv_text").mapInArrow(write, _RECEIPT)
+        self._receipts.append(self._scratch.save(written))
 
     def purge(self, loaded: DataFrame) -> int:
-        """Remove the files in ``loaded.staged_name`` that :meth:`put` wrote, and return their number.
+        """Remove the files in ``loaded.staged_name`` that this area wrote itself, and return their number.
 
         A file that anyone else dropped into the folder has no receipt and is never removed.
         """
         if not self._receipts:
             return 0
-        own = self.spark.read.schema(_RECEIPT).parquet(*self._receipts).distinct()
-        removable = own.join(loaded, "staged_name", "left_semi")
+        removable = union_distinct(self._receipts).join(loaded, "staged_name", "left_semi")
         return removable.mapInArrow(partial(_remove_files, self.path), _RECEIPT).count()
 
 

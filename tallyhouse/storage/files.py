@@ -30,10 +30,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def count_matches(spark: SparkSession, pattern: str) -> int:
-    """How many paths match a glob pattern."""
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path matches a glob pattern."""
     file_system, location = _locate(spark, pattern)
-    return len(file_system.globStatus(location) or ())
+    return bool(file_system.globStatus(location))
 
 
 def read_text(spark: SparkSession, path: str) -> str:

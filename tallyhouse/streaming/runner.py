@@ -1,15 +1,20 @@
 """Starting streams and handing their batches to a job exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import Future
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyhouse.columns import Columns, ddl
+from tallyhouse.sources.csv_files import TEXT_CSV, CsvFormat
+from tallyhouse.sources.staging import as_staged_files
 from tallyhouse.tables.catalog import Step
 
+_BINARY_FILE = {"path": "string", "modificationTime": "timestamp", "length": "bigint", "content": "binary"}
+
 
 def file_stream(
     spark: SparkSession,
@@ -27,6 +32,20 @@ def file_stream(
     return reader.load(folder, file_format)
 
 
+def staged_file_stream(spark: SparkSession, folder: str, csv_format: CsvFormat = TEXT_CSV) -> DataFrame:
+    """The CSV files that arrive in a staging folder, one row for each."""
+    return as_staged_files(file_stream(spark, folder, _BINARY_FILE, "binaryFile"), folder, csv_format)
+
+
+@contextmanager
+def cached(batch: DataFrame) -> Iterator[DataFrame]:
+    """Keep a batch for the length of a block that reads it more than once."""
+    try:
+        yield batch.persist()
+    finally:
+        batch.unpersist()
+
+
 @dataclass(frozen=True)
 class StreamRun:
     """Where a stream keeps its progress, and how long it runs.
@@ -46,7 +65,7 @@ class StreamRun:
     def for_each_batch(
         self, rows: DataFrame, write: Callable[[DataFrame, Step], object], mode: str = "append"
     ) -> None:
-        """Call ``write`` with each batch, which it may read several times, and a step to write it under.
+        """Call ``write`` with each batch and a step to write it under.
 
         After a restart Spark delivers the last batch again, with the same step, which tables then skip. The
         step names the checkpoint's own id, because a new checkpoint counts its batches from zero again.
@@ -54,10 +73,7 @@ class StreamRun:
         started: Future[StreamingQuery] = Future()
 
         def deliver(batch: DataFrame, batch_id: int) -> None:
-            try:
-                write(batch.persist(), Step(f"stream {started.result().id}", batch_id))
-            finally:
-                batch.unpersist()
+            write(batch, Step(f"stream {started.result().id}", batch_id))
 
         started.set_result(self.configure(rows.writeStream).outputMode(mode).foreachBatch(deliver).start())
         started.result().awaitTermination()

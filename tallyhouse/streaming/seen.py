@@ -26,25 +26,24 @@ class SeenEvents:
         self.key = list(key)
         self.table = PartitionedTable(namespace, name, DAY).create({**key, DAY: "date"})
 
-    def unseen(self, events: DataFrame) -> DataFrame:
-        """The distinct events whose key has not been seen."""
-        events = events.withColumn(DAY, F.col("event_time").cast("date"))
-        # At most one row per calendar day.
-        days = [row[DAY] for row in events.select(DAY).distinct().collect()]
-        return events.distinct().join(self.table.read().where(F.col(DAY).isin(days)), self.key, "left_anti")
-
     def add(self, events: DataFrame) -> None:
         """Remember the events that are new. Repeating this, even after a stop half-way, doubles nothing."""
-        self.table.append(self.unseen(events).select(*self.key, DAY))
+        with self.taking_new(events):
+            pass
 
     @contextmanager
     def taking_new(self, events: DataFrame) -> Iterator[DataFrame]:
-        """Give the new events to a block, and remember them once it has ended well.
+        """Give the distinct new events to a block, and remember them once it has ended well.
 
         The block must write them under the batch's step. If the job stops before that write, the same events
         are new again on the restart; if it stops after it, the step keeps them from being written twice.
         """
+        dated = events.distinct().withColumn(DAY, F.col("event_time").cast("date"))
         with Scratch(self.table.spark) as scratch:
-            new = scratch.save(self.unseen(events))
+            batch, found = scratch.save_measured(dated, days=F.collect_set(DAY))
+            # Probing the history with the batch, and not the other way round, spares the history a shuffle.
+            history = self.table.read().where(F.col(DAY).isin(list(found["days"])))
+            repeats = scratch.save(history.join(batch, self.key, "left_semi"))
+            new = batch.join(repeats, self.key, "left_anti")
             yield new.drop(DAY)
             self.table.append(new.select(*self.key, DAY))

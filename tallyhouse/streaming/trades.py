@@ -10,7 +10,7 @@ from tallyhouse.ledger.reports import listed
 from tallyhouse.operators.relational import at_least_all
 from tallyhouse.plans.staged_loads import load_files
 from tallyhouse.sources.csv_files import TEXT_CSV, CsvFormat
-from tallyhouse.streaming.runner import StreamRun
+from tallyhouse.streaming.runner import StreamRun, cached
 from tallyhouse.tables.catalog import Step, Table
 from tallyhouse.tables.journal import FOLD_SHARE
 from tallyhouse.tables.spec import TableSpec
@@ -37,9 +37,11 @@ def total_buys(pending: DataFrame, instruments: DataFrame, target: Table, run: S
     )
     target.create(BOUGHT_TOTALS, if_absent=True)
 
-    def write(batch: DataFrame, step: Step) -> None:
-        is_top = at_least_all(F.col("total_quantity"), batch.select("total_quantity"))
-        target.replace(batch.join(instruments, "ticker_symbol").withColumn("is_top", is_top), step=step)
+    # Each batch holds all totals, so writing one again is harmless. Skipping it would leave its state unsaved.
+    def write(batch: DataFrame, _: Step) -> None:
+        with cached(batch):
+            is_top = at_least_all(F.col("total_quantity"), batch.select("total_quantity"))
+            target.replace(batch.join(instruments, "ticker_symbol").withColumn("is_top", is_top))
 
     run.for_each_batch(totals, write, mode="complete")
 

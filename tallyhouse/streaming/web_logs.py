@@ -9,7 +9,7 @@ from tallyhouse.datasets.web_logs import MAX_AGE_SECONDS, RECORD_COLUMNS, flatte
 from tallyhouse.operators.changes import DELETED
 from tallyhouse.operators.sessions import event_spans, merge_spans
 from tallyhouse.storage.scratch import Scratch
-from tallyhouse.streaming.runner import StreamRun
+from tallyhouse.streaming.runner import StreamRun, cached
 from tallyhouse.streaming.seen import DAY, SeenEvents
 from tallyhouse.tables.catalog import Namespace, Step, Table
 from tallyhouse.tables.journal import FOLD_SHARE, Journal
@@ -44,8 +44,9 @@ def flatten_records(records: DataFrame, target: Table, run: StreamRun) -> None:
     target.create(TableSpec.of(flat.drop("payload", "readable")), if_absent=True)
 
     def write(batch: DataFrame, step: Step) -> None:
-        quarantine.append(batch.where("NOT readable").select(*RECORD_COLUMNS), step)
-        target.append(batch.where("readable").drop("payload", "readable"), step)
+        with cached(batch):
+            quarantine.append(batch.where("NOT readable").select(*RECORD_COLUMNS), step)
+            target.append(batch.where("readable").drop("payload", "readable"), step)
 
     run.for_each_batch(flat.withColumn("payload", F.expr("if(readable, NULL, payload)")), write)
 
@@ -58,21 +59,22 @@ def route_by_age(
     max_age_seconds: int = MAX_AGE_SECONDS,
 ) -> None:
     """Deliver the records that arrived in time; the others become dead letters with a ``reason``."""
-    routed = with_route(flatten(records), max_age_seconds).select(*RECORD_COLUMNS, "age_micros", "route")
-    routed = routed.withColumnRenamed("route", "reason")
+    routed = with_route(flatten(records, ["event_time"]), max_age_seconds)
+    routed = routed.selectExpr(*RECORD_COLUMNS, "age_micros", "route AS reason")
     delivered.create(TableSpec.of(routed.drop("reason")), if_absent=True)
     dead_letters.create(TableSpec.of(routed), if_absent=True)
 
     def write(batch: DataFrame, step: Step) -> None:
-        dead_letters.append(batch.where("reason <> 'delivered'"), step)
-        delivered.append(batch.where("reason = 'delivered'").drop("reason"), step)
+        with cached(batch):
+            dead_letters.append(batch.where("reason <> 'delivered'"), step)
+            delivered.append(batch.where("reason = 'delivered'").drop("reason"), step)
 
     run.for_each_batch(routed, write)
 
 
 def deduplicate_events(records: DataFrame, namespace: Namespace, name: str, run: StreamRun) -> DataFrame:
     """Append each complete event to a table once, however often and late it comes; return that table."""
-    events = flatten(records).select("event_id", "event_time", "visitor_id", "path").na.drop()
+    events = _complete_events(records, ["event_id", "event_time", "visitor_id", "path"])
     seen = SeenEvents(namespace, name, dict(events.dtypes))
     run.for_each_batch(events, lambda batch, _: seen.add(batch))
     return seen.table.read().drop(DAY)
@@ -82,7 +84,7 @@ def count_in_windows(
     records: DataFrame, target: Table, run: StreamRun, window_seconds: int = WINDOW_SECONDS
 ) -> None:
     """Keep requests, server errors and bytes per window of event time, for records that arrived in time."""
-    in_time = with_route(flatten(records)).where("route = 'delivered'")
+    in_time = with_route(flatten(records, ["event_time", "status", "bytes"])).where("route = 'delivered'")
     totals = Journal(target.create(WINDOW_TOTALS, if_absent=True), ["window_start"])
     key = {"sequence_no": "bigint", "event_time": "timestamp_ntz"}
     seen = SeenEvents(target.namespace, f"{target.name}_seen", key)
@@ -100,7 +102,7 @@ def track_sessions(
     records: DataFrame, target: Table, run: StreamRun, gap_seconds: int = SESSION_GAP_SECONDS
 ) -> None:
     """Keep each visitor's sessions. A late event extends the session that it falls into, or joins two."""
-    events = flatten(records).select("event_id", "event_time", "visitor_id").na.drop()
+    events = _complete_events(records, ["event_id", "event_time", "visitor_id"])
     sessions = Journal(target.create(SESSIONS, if_absent=True), _SESSION_KEY)
     seen = SeenEvents(target.namespace, f"{target.name}_seen", dict(events.dtypes))
 
@@ -113,6 +115,10 @@ def track_sessions(
     sessions.fold()
 
 
+def _complete_events(records: DataFrame, columns: list[str]) -> DataFrame:
+    return flatten(records, columns).select(columns).na.drop()
+
+
 def _raised_totals(stored: DataFrame, new: DataFrame, window_seconds: int) -> DataFrame:
     """The new totals of the windows that the new records fall into."""
     added = new.select(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.errors import DependencyError, RuleViolation, SchemaError
 from tallyhouse.operators.quality import Check, orphans, repeated_keys
 from tallyhouse.tables.catalog import Table
-from tallyhouse.tables.spec import Rule, TableSpec, Unique
+from tallyhouse.tables.spec import Rule, TableSpec, Unique, references_to
 
 
 def add_rules(table: Table, rules: Sequence[Rule]) -> None:
@@ -40,19 +40,26 @@ def add_column(table: Table, name: str, kind: str, rules: Sequence[Rule] = ()) -
 
 
 def drop_column(table: Table, name: str, cascade: bool = False) -> list[str]:
-    """Remove a column and, with ``cascade``, the rules that use it. Returns the names of those rules.
+    """Remove a column and, with ``cascade``, the rules of any table that use it. Returns their names.
 
     The rows are rewritten, so that a later column of the same name doesn't bring the old values back.
     """
     spec = table.state().spec
     if name not in spec.columns:
         raise SchemaError(f"{table.name} has no column {name}")
-    dependents = [rule.name for rule in spec.rules if name in rule.columns]
+    referring = [
+        (child, key)
+        for child, key in references_to(table.name, table.namespace.specs())
+        if key.parent_column == name
+    ]
+    dependents = [rule.name for rule in spec.rules if name in rule.columns] + [key.name for _, key in referring]
     if dependents and not cascade:
         raise DependencyError(f"column {name} is used by {', '.join(dependents)}")
+    for child, key in referring:
+        drop_rule(table.namespace.table(child), key.name)
     narrower = TableSpec(
         columns={column: kind for column, kind in spec.columns.items() if column != name},
-        rules=tuple(rule for rule in spec.rules if rule.name not in dependents),
+        rules=tuple(rule for rule in table.state().spec.rules if name not in rule.columns),
         defaults={column: value for column, value in spec.defaults.items() if column != name},
         serial=None if spec.serial == name else spec.serial,
     )

@@ -13,6 +13,7 @@ versions stay where they are, so a DataFrame keeps reading the state that it was
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from typing import Any, Self
@@ -109,7 +110,11 @@ class Namespace:
         """The tables that this library keeps in the namespace."""
         listed = self.spark.sql(f"SHOW TABLES IN {quote(self.name)}").collect()
         tables = [self.table(row.tableName) for row in listed if not row.isTemporary]
-        return [table for table in tables if files.count_matches(self.spark, f"{table.folder}/version-*")]
+        return [table for table in tables if files.any_match(self.spark, f"{table.folder}/version-*")]
+
+    def specs(self) -> dict[str, TableSpec]:
+        """The declaration of each of :meth:`tables`, by the table's name."""
+        return {table.name: table.state().spec for table in self.tables()}
 
     def sql_name(self, name: str) -> str:
         """The qualified and quoted name of a table or view in this namespace."""
@@ -156,7 +161,7 @@ class Table:
         """The declaration, size and progress that were published last."""
         described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.sql_name} AS JSON").collect()[0][0]
         location = json.loads(described).get("location")
-        loads = files.count_matches(self.spark, f"{location}/load-*") if location else 0
+        loads = _count_loads(self.spark, location) if location else 0
         if not loads:
             raise TallyhouseError(f"{self.sql_name} was not made by this library")
         stored = json.loads(files.read_text(self.spark, f"{_load_path(location, loads - 1)}/{_STATE_FILE}"))
@@ -166,11 +171,10 @@ class Table:
         """Whether the table exists and has seen ``step``."""
         return step is not None and self.exists() and self.state().includes(step)
 
-    def read(self, from_load: int = 0) -> DataFrame:
-        """The rows as they are now, or only those of load number ``from_load`` and later."""
+    def read(self) -> DataFrame:
+        """The rows as they are now. Later writes don't change what the returned DataFrame holds."""
         state = self.state()
-        paths = [_load_path(state.location, number) for number in range(from_load, state.loads)]
-        return self.spark.read.schema(ddl(state.spec.columns)).parquet(*paths)
+        return self.spark.read.schema(ddl(state.spec.columns)).parquet(state.location, recursiveFileLookup=True)
 
     def create(self, spec: TableSpec, if_absent: bool = False) -> Self:
         """Create the table without rows."""
@@ -277,6 +281,18 @@ def _load_path(location: str, number: int) -> str:
     return f"{location}/load-{number:06d}"
 
 
+def _count_loads(spark: SparkSession, location: str) -> int:
+    """Loads are numbered without gaps, so a few probes find the last, however many a stream has added."""
+
+    def is_absent(number: int) -> bool:
+        return not files.exists(spark, _load_path(location, number))
+
+    bound = 1
+    while not is_absent(bound):
+        bound *= 2
+    return bisect_left(range(bound), True, key=is_absent)
+
+
 def _advanced(state: TableState, step: Step | None, notes: Mapping[str, Any] | None) -> TableState:
     progress = {**state.progress, step.writer: step.position} if step else state.progress
     return replace(state, progress=progress, notes={**state.notes, **(notes or {})})

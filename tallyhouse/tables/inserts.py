@@ -124,5 +124,7 @@ def assigned(value: Column, given_kind: str, kind: str) -> Column:
 def _flag_clashes(rows: DataFrame, stored: DataFrame, key: Unique, scratch: Scratch) -> DataFrame:
     """Flag each row whose key is stored already or offered more than once."""
     columns = list(key.columns)
-    clashes = scratch.save(repeated_keys(rows.select(*columns).union(stored.select(*columns)), columns))
+    offered = rows.select(*columns)
+    taken = stored.join(offered.distinct(), columns, "left_semi").select(*columns)
+    clashes = scratch.save(repeated_keys(offered.union(taken), columns))
     return rows.join(clashes.select(*columns, F.lit(True).alias(f"_{key.name}")), columns, "left")

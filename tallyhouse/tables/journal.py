@@ -1,8 +1,8 @@
 """Frequent small upserts into a large table, without rewriting it each time.
 
 Changes are appended to a journal table, which costs only as much as the changes themselves. The table's current
-rows are its stored ones with the pending entries laid over them. A fold writes that back, and is put off until
-the pending entries are a fair share of the table, so the rewriting stays proportional to the changes.
+rows are its stored ones with the journal laid over them. A fold writes that back and empties the journal. It is
+put off until the journal is a fair share of the table, so the rewriting stays proportional to the changes.
 """
 
 from collections.abc import Sequence
@@ -16,22 +16,25 @@ from tallyhouse.tables.catalog import Step, Table
 FOLD_SHARE = 0.1
 
 _ENTRY = "journal_entry"
+_FOLDED = "folded_version"
 
 
 class Journal:
-    """The changes to ``table`` by ``key``, kept in the table ``<table>_<label>``.
+    """The changes to ``table`` by ``key`` that wait in the table ``<table>_<label>``.
 
     A later entry overrides an earlier one. If ``version`` names a column, the highest version wins instead,
-    whenever it came, so late and repeated changes never undo newer ones.
+    whenever it came. ``<table>_<label>_versions`` then remembers each key's last folded version, also that of
+    a delete, so late and repeated changes never undo newer ones.
+
+    Fold before changing the table in any other way.
     """
 
-    def __init__(
-        self, table: Table, key: Sequence[str], label: str = "journal", version: str | None = None
-    ) -> None:
+    def __init__(self, table: Table, key: Sequence[str], label: str = "journal", version: str | None = None) -> None:
         self.table = table
         self.key = list(key)
         self.version = version
         self.entries = table.beside(label)
+        self._versions = self.entries.beside("versions")
 
     def record(self, changes: DataFrame, step: Step | None = None) -> int:
         """Append one entry, wholly or not at all: rows of the table plus ``deleted`` and any version."""
@@ -39,15 +42,15 @@ class Journal:
         return self.entries.append(changes.withColumn(_ENTRY, F.lit(number)), step)
 
     def pending(self) -> DataFrame | None:
-        """The deciding change of each key, if the stored rows lack it; None when no entry is waiting."""
-        if not self._pending_rows():
+        """The deciding change of each key, if the stored rows lack it; None when the journal is empty."""
+        if not self._size():
             return None
-        folded = self.table.state().progress.get(self.entries.name, 0)
-        if self.version is None:
-            return latest_per_key(self.entries.read(from_load=folded), self.key, [_ENTRY]).drop(_ENTRY)
-        # Of equal versions the first counts, so a repeat of a folded change is not applied again.
-        deciding = latest_per_key(self.entries.read(), self.key, [self.version, -F.col(_ENTRY)])
-        return deciding.where(F.col(_ENTRY) >= folded).drop(_ENTRY)
+        latest = latest_per_key(self.entries.read(), self.key, [self.version or _ENTRY]).drop(_ENTRY)
+        if self.version is None or not self._versions.exists():
+            return latest
+        folded = self._versions.read()
+        same_key = [latest[name] == folded[name] for name in self.key]
+        return latest.join(folded, [*same_key, latest[self.version] <= folded[_FOLDED]], "left_anti")
 
     def current(self) -> DataFrame:
         """The table with every recorded change applied."""
@@ -55,17 +58,22 @@ class Journal:
         return self.table.read() if pending is None else apply_changes(self.table.read(), pending, self.key)
 
     def fold(self, share: float = 0.0) -> None:
-        """Write the pending entries into the table, if they have more rows than ``share`` of it."""
-        if self._pending_rows() > share * self.table.state().rows:
-            recorded = self.entries.state()
-            step = Step(self.entries.name, recorded.loads)
-            self.table.replace(self.current(), step=step, notes={self._folded_note: recorded.rows})
-
-    @property
-    def _folded_note(self) -> str:
-        return f"{self.entries.name}.folded_rows"
-
-    def _pending_rows(self) -> int:
-        if not self.entries.exists():
-            return 0
-        return self.entries.state().rows - self.table.state().notes.get(self._folded_note, 0)
+        """Write the journal into the table, if it has more rows than ``share`` of the table.
+
+        A change sets or removes a whole row, so a fold that stopped half-way can simply be done again.
+        """
+        size = self._size()
+        if size and size > share * self.table.state().rows:
+            self.table.replace(self.current())
+            if self.version:
+                self._remember_versions()
+            self.entries.clear()
+
+    def _size(self) -> int:
+        return self.entries.state().rows if self.entries.exists() else 0
+
+    def _remember_versions(self) -> None:
+        seen = self.entries.read().select(*self.key, F.col(self.version).alias(_FOLDED))
+        if self._versions.exists():
+            seen = seen.unionByName(self._versions.read())
+        self._versions.replace(seen.groupBy(*self.key).agg(F.max(_FOLDED).alias(_FOLDED)))

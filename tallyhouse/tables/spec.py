@@ -95,6 +95,11 @@ class TableSpec:
         return cls(**{**stored, "rules": tuple(_rule_from(**rule) for rule in stored["rules"])})
 
 
+def references_to(parent: str, specs: Mapping[str, TableSpec]) -> list[tuple[str, ForeignKey]]:
+    """The foreign keys that point at the table ``parent``, each with the name of the table that has it."""
+    return [(name, key) for name, spec in specs.items() for key in spec.foreign_keys if key.parent == parent]
+
+
 def _rule_from(kind: str, **fields: Any) -> Rule:
     if "columns" in fields:
         fields["columns"] = tuple(fields["columns"])

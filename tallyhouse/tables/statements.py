@@ -3,6 +3,7 @@
 Conditions and new values are Spark SQL expressions. An unknown condition matches no row.
 """
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from graphlib import TopologicalSorter
@@ -16,11 +17,14 @@ from tallyhouse.operators.quality import orphans, repeated_keys
 from tallyhouse.storage.scratch import Scratch
 from tallyhouse.tables.catalog import Namespace, Table
 from tallyhouse.tables.inserts import assigned
-from tallyhouse.tables.spec import ForeignKey, TableSpec
+from tallyhouse.tables.spec import references_to
 
 _MATCHED = "_matched"
 _UNFIT = "_unfit"
 
+# Each chained update multiplies the size of the expressions before it, so a longer chain is saved in between.
+_MOST_CHAINED = 5
+
 
 @dataclass(frozen=True)
 class Update:
@@ -87,11 +91,12 @@ def run_script(namespace: Namespace, script: Sequence[tuple[str, Statement]]) ->
     """Run pairs of table name and statement in order. One that would break a rule is left out.
 
     The statements are chained into one plan per table and each is judged by a scan of the few columns that
-    it needs. So a table is written once however long the script is, and not at all if nothing matched.
+    it needs. So a table is published once however long the script is, and not at all if nothing matched.
     """
-    draft = _Draft(namespace)
-    reports = [draft.try_statement(name, statement) for name, statement in script]
-    draft.publish()
+    with Scratch(namespace.spark) as scratch:
+        draft = _Draft(namespace, scratch)
+        reports = [draft.try_statement(name, statement) for name, statement in script]
+        draft.publish()
     return reports
 
 
@@ -117,7 +122,7 @@ def delete_unreferenced(table: Table, where: str = "true") -> DataFrame:
     """
     rows = table.read()
     counted = rows.withColumn("referencing_rows", F.lit(0).cast("bigint"))
-    for child, key in _references_to(table.name, _specs(table.namespace)):
+    for child, key in references_to(table.name, table.namespace.specs()):
         uses = table.namespace.table(child).read().groupBy(key.column).count().toDF("_used", "_uses")
         counted = (
             counted.join(uses, named(key.parent_column) == F.col("_used"), "left")
@@ -135,12 +140,12 @@ def truncate(table: Table, cascade: bool = False) -> list[str]:
 
     Referring tables go first, so a stop half-way leaves no orphans.
     """
-    specs = _specs(table.namespace)
+    specs = table.namespace.specs()
     children: dict[str, set[str]] = {}
     waiting = {table.name}
     while waiting:
         name = waiting.pop()
-        children[name] = {child for child, _ in _references_to(name, specs)} - {name}
+        children[name] = {child for child, _ in references_to(name, specs)} - {name}
         waiting |= children[name] - children.keys()
     if children[table.name] and not cascade:
         raise DependencyError(f"{table.name} is referred to by {', '.join(sorted(children[table.name]))}")
@@ -150,26 +155,22 @@ def truncate(table: Table, cascade: bool = False) -> list[str]:
     return emptied
 
 
-def _specs(namespace: Namespace) -> dict[str, TableSpec]:
-    return {table.name: table.state().spec for table in namespace.tables()}
-
-
-def _references_to(parent: str, specs: Mapping[str, TableSpec]) -> list[tuple[str, ForeignKey]]:
-    return [(name, key) for name, spec in specs.items() for key in spec.foreign_keys if key.parent == parent]
-
-
 class _Draft:
     """A namespace's tables as they would be after the statements accepted so far."""
 
-    def __init__(self, namespace: Namespace) -> None:
+    def __init__(self, namespace: Namespace, scratch: Scratch) -> None:
         self.namespace = namespace
-        self.specs = _specs(namespace)
+        self.scratch = scratch
+        self.specs = namespace.specs()
         self.changed: dict[str, DataFrame] = {}
+        self.chained: Counter[str] = Counter()
 
     def rows(self, name: str) -> DataFrame:
         return self.changed[name] if name in self.changed else self.namespace.table(name).read()
 
     def try_statement(self, name: str, statement: Statement) -> StatementReport:
+        if self.chained[name] == _MOST_CHAINED:
+            self.changed[name], self.chained[name] = self.scratch.save(self.changed[name]), 0
         before = self.rows(name)
         after = statement.applied(before)
         matched, broken = self._test_matched_rows(name, statement, before)
@@ -177,6 +178,7 @@ class _Draft:
             broken = self._broken_keys(name, statement, after)
         if matched and not broken:
             self.changed[name] = after
+            self.chained[name] += 1
         return StatementReport(statement, matched, tuple(broken))
 
     def publish(self) -> None:
@@ -203,7 +205,7 @@ class _Draft:
         for key in spec.foreign_keys:
             if key.column in touched:
                 offenders[key.name] = orphans(after, key.column, self.rows(key.parent), key.parent_column)
-        for child, key in _references_to(name, self.specs):
+        for child, key in references_to(name, self.specs):
             if deleting or key.parent_column in touched:
                 referring = after if child == name else self.rows(child)
                 offenders[f"{child}.{key.name}"] = orphans(referring, key.column, after, key.parent_column)
