@@ -21,6 +21,9 @@ from tallyhouse.storage.scratch import Scratch
 # Rate codes other than the standard meter. Any code not listed is priced like the standard one.
 SPECIAL_RATE_CODES = (2, 3, 4, 5, 6, 99)
 
+# The share of the expected fare by which a plausible one may differ from it.
+TOLERANCE = 0.25
+
 _TRIP_FACTS = (
     "tpep_pickup_datetime",
     "tpep_dropoff_datetime",
@@ -80,10 +83,14 @@ def predict_fares(model: PipelineModel, trips: DataFrame) -> DataFrame:
     return model.transform(trips).select(*trips.columns, "predicted_fare")
 
 
-def implausible_fares(model: PipelineModel, trips: DataFrame, tolerance: float = 0.25) -> DataFrame:
-    """The ordinary trips whose fare is off the predicted one by more than the share ``tolerance`` of it."""
-    gap = F.abs(F.col("fare_amount") - F.col("predicted_fare"))
-    return predict_fares(model, ordinary_trips(trips)).where(gap > tolerance * F.abs("predicted_fare"))
+def is_implausible(tolerance: float = TOLERANCE) -> Column:
+    """Whether a trip's fare is off its predicted one by more than the share ``tolerance`` of it."""
+    return F.abs(F.col("fare_amount") - F.col("predicted_fare")) > tolerance * F.abs("predicted_fare")
+
+
+def implausible_fares(model: PipelineModel, trips: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
+    """Screen a new load: its ordinary trips whose fare the model finds implausible."""
+    return predict_fares(model, ordinary_trips(trips)).where(is_implausible(tolerance))
 
 
 def _tariff_model() -> Pipeline:

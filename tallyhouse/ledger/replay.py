@@ -85,7 +85,7 @@ def record_transfers(ledger: Ledger, requests: DataFrame) -> int:
 
 
 def replay_transfers(ledger: Ledger, requests: DataFrame) -> int:
-    """Like :func:`record_transfers`, and write the result into the stored trades."""
+    """Apply the requests that have no outcome yet to the stored trades, in call order; return their number."""
     replayed = record_transfers(ledger, requests)
     ledger.settle()
     return replayed

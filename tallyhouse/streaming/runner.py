@@ -16,25 +16,28 @@ from tallyhouse.tables.catalog import Step
 _BINARY_FILE = {"path": "string", "modificationTime": "timestamp", "length": "bigint", "content": "binary"}
 
 
-def file_stream(
-    spark: SparkSession,
-    folder: str,
-    columns: Columns,
-    file_format: str = "parquet",
-    files_per_batch: int | None = None,
-) -> DataFrame:
-    """The files that arrive in a folder or below it, as a stream with a declared schema."""
-    reader = spark.readStream.schema(ddl(columns)).option("recursiveFileLookup", True)
-    # Spark would skip a file that is a week older than the newest it has seen, as a copied one can be.
-    reader = reader.option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.load(folder, file_format)
+@dataclass(frozen=True)
+class Inbox:
+    """A folder in which, or below which, files keep arriving."""
+
+    spark: SparkSession
+    source: str
+    file_format: str = "parquet"
+    files_per_batch: int | None = None
+
+    def stream(self, columns: Columns) -> DataFrame:
+        """The files' rows as a stream with a declared schema."""
+        reader = self.spark.readStream.schema(ddl(columns)).option("recursiveFileLookup", True)
+        # Spark would skip a file that is a week older than the newest it has seen, as a copied one can be.
+        reader = reader.option("maxFileAge", "36500d")
+        if self.files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        return reader.load(self.source, self.file_format)
 
 
 def staged_file_stream(spark: SparkSession, folder: str, csv_format: CsvFormat = TEXT_CSV) -> DataFrame:
     """The CSV files that arrive in a staging folder, one row for each."""
-    return as_staged_files(file_stream(spark, folder, _BINARY_FILE, "binaryFile"), folder, csv_format)
+    return as_staged_files(Inbox(spark, folder, "binaryFile").stream(_BINARY_FILE), folder, csv_format)
 
 
 @contextmanager
