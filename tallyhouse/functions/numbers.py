@@ -28,6 +28,14 @@ def widen_float(number: Column) -> Column:
     return F.when(F.abs(exact) < 2**25, number.cast("string")).otherwise(shortest).cast("double")
 
 
+def plain_digits(number: Column) -> Column:
+    """A floating-point number as its shortest text without an exponent, such as ``12500000`` for ``1.25E7``."""
+    text = number.cast("string")
+    # No double has a significant digit beyond this many places.
+    written_out = F.regexp_replace(F.format_string("%.340f", text.cast("double")), r"\.?0++\z", "")
+    return F.when(text.contains("E"), written_out).otherwise(text)
+
+
 def money_ratio_sql(amount: str, count: str) -> str:
     """SQL for a four-byte ``amount`` over an int ``count``, rounded to cents with halves away from zero.
 

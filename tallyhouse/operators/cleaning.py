@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.columns import FLOATING_TYPES, named, require_columns
+from tallyhouse.columns import FLOATING_TYPES, named, quote, require_columns
 from tallyhouse.functions.numbers import null_if_nan
 from tallyhouse.functions.text import names_where, null_if_marker
 
@@ -41,7 +41,7 @@ def distinct_rows(rows: DataFrame) -> DataFrame:
 
 def complete_distinct_rows(rows: DataFrame) -> DataFrame:
     """Keep one of each row that has no null or NaN. Incomplete rows go first, so they aren't shuffled."""
-    return rows.na.drop("any").distinct()
+    return rows.na.drop(subset=[quote(name) for name in rows.columns]).distinct()
 
 
 def drop_audit(rows: DataFrame) -> DataFrame:

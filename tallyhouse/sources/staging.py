@@ -13,6 +13,8 @@ from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.columns import FLOATING_TYPES, named
+from tallyhouse.functions.numbers import null_if_nan, plain_digits
 from tallyhouse.operators.relational import union_distinct
 from tallyhouse.sources.csv_files import TEXT_CSV, CsvFormat, write_csv
 from tallyhouse.storage import files as file_system
@@ -56,10 +58,12 @@ class StagingArea:
     def export(self, rows: DataFrame, target: str) -> str:
         """Stage rows as CSV in a folder named for the target table and the time, and return its path.
 
-        The area's earlier export is removed once the new one is complete.
+        Numbers get no exponent, which a load would refuse. The area's earlier export is removed once the new
+        one is complete.
         """
+        numbers = {name: plain_digits(null_if_nan(named(name))) for name, kind in rows.dtypes if kind in FLOATING_TYPES}
         folder = RunFolder(self.spark, self.path, quote(target, safe=""))
-        write_csv(rows, folder.path, self.csv_format)
+        write_csv(rows.withColumns(numbers), folder.path, self.csv_format)
         written = as_staged_files(self.spark.read.load(folder.path, "binaryFile"), self.path, self.csv_format)
         self._receipts.append(self._scratch.save(written.select("staged_name")))
         earlier, self._export = self._export, folder
