@@ -5,6 +5,7 @@ whether or not the trade exists.
 """
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,6 +45,11 @@ def judge_changes(changes: DataFrame, instruments: DataFrame) -> DataFrame:
     return flagged.select(*changes.columns, reason.alias("reason"))
 
 
+def refused_changes(changes: DataFrame, instruments: DataFrame) -> DataFrame:
+    """Each change that can't be applied, once, with its ``reason``."""
+    return judge_changes(changes, instruments).where("reason <> ''").distinct()
+
+
 def sound_changes(changes: DataFrame, instruments: DataFrame) -> DataFrame:
     """The changes that can be applied, as whole trades with ``change_id`` and ``deleted``."""
     sound = judge_changes(changes, instruments).where("reason = ''")
@@ -59,8 +65,7 @@ def record_changes(ledger: Ledger, changes: DataFrame, step: Step | None = None)
     """Journal the deciding changes without reading a trade. Refused ones are set aside and counted."""
     ledger.transfer_journal.fold()
     instruments = ledger.instruments.read()
-    refused = judge_changes(changes, instruments).where("reason <> ''")
-    set_aside = ledger.change_journal.entries.beside("rejects").append(refused, step)
+    set_aside = ledger.change_journal.entries.beside("rejects").append(refused_changes(changes, instruments), step)
     ledger.change_journal.record(deciding_changes(changes, instruments), step)
     return set_aside
 
@@ -99,6 +104,12 @@ def write_history(target: Table, trades: DataFrame, changes: DataFrame, instrume
         return target.replace(versions(trades, sound, _KEY, "change_id", scratch))
 
 
+def last_change_before(changes: DataFrame, day: date) -> int:
+    """The ``change_id`` up to which no change was issued on ``day`` or later. Clocks drift, so ids set the order."""
+    first_later = F.min(F.when(F.col("issued_at").cast("date") >= day, F.col("change_id")))
+    return changes.agg(F.coalesce(first_later - 1, F.max("change_id"), F.lit(0))).first()[0]
+
+
 def trades_as_of(history: DataFrame, change_id: int) -> DataFrame:
     """The ledger as it stood right after the change ``change_id``."""
     begun = F.col("from_change").isNull() | (F.col("from_change") <= change_id)

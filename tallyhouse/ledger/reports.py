@@ -30,9 +30,14 @@ def listed(trades: DataFrame, instruments: DataFrame) -> DataFrame:
     return trades.join(instruments, "ticker_symbol", "left_semi")
 
 
+def with_companies(trades: DataFrame, instruments: DataFrame) -> DataFrame:
+    """The trades of known instruments, each with its ``company_name``."""
+    return trades.join(instruments, "ticker_symbol").select(*trades.columns, "company_name")
+
+
 def share_prices(trades: DataFrame, instruments: DataFrame) -> DataFrame:
     """Every trade with its value per share and its company."""
-    return trades.join(instruments, "ticker_symbol").selectExpr(*_SHARE_PRICE_COLUMNS, "company_name")
+    return with_companies(trades, instruments).selectExpr(*_SHARE_PRICE_COLUMNS, "company_name")
 
 
 def share_prices_definition(trades: str) -> str:

@@ -84,6 +84,11 @@ def predicted_fares(spark: SparkSession, data_dir: str) -> DataFrame:
     return fares.train_fare_model(read_dataset(spark, data_dir, "taxi_trips"), _FARE_CUTOFF, models).predictions
 
 
+def suspicious_fares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Those of :func:`predicted_fares` that cost over a quarter more or less than expected."""
+    return predicted_fares(spark, data_dir).where(fares.is_implausible())
+
+
 def retail_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored totals of orders, customers, sales and returns per month and country."""
     return _stored(retail.monthly_totals(_clean_lines(spark, data_dir)), "retail_monthly_totals")

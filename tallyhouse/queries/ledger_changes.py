@@ -12,7 +12,7 @@ from tallyhouse.ledger.totals import TickerTotals
 from tallyhouse.operators.relational import union_labelled
 from tallyhouse.plans.end_of_day import DayFeeds, close_day
 from tallyhouse.plans.scheduled_append import catch_up
-from tallyhouse.queries.shared_sql import ACCEPTED_INSERTS, DECIMAL, MERGED_TRADES, SOUND_CHANGES
+from tallyhouse.queries.shared_sql import ACCEPTED_INSERTS, DECIMAL, MERGED_TRADES, SOUND_CHANGES, TRADE_FIELDS
 from tallyhouse.sources.parquet import read_dataset
 from tallyhouse.tables import statements
 from tallyhouse.tables.catalog import Namespace
@@ -186,6 +186,51 @@ TRADE_HISTORY_SQL = f"""
 """
 
 
+def mid_november_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trades just before the first change issued on 16 November 2024 or later, read from their history."""
+    changes = read_dataset(spark, data_dir, "trade_changes")
+    return feed.trades_as_of(trade_history(spark, data_dir), feed.last_change_before(changes, date(2024, 11, 16)))
+
+
+MID_NOVEMBER_LEDGER_SQL = f"""
+    WITH earlier_changes AS (
+        FROM trade_changes
+        WHERE change_id < ALL (SELECT change_id FROM trade_changes WHERE issued_at >= DATE '2024-11-16')
+    )
+    SELECT * FROM {MERGED_TRADES.replace("trade_changes", "earlier_changes")}
+"""
+
+
+def refused_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of a merge: each change that it would set aside, with the reason."""
+    changes, instruments = read_dataset(spark, data_dir, "trade_changes"), read_dataset(spark, data_dir, "instruments")
+    return feed.refused_changes(changes, instruments).select("change_id", "transaction_id", "reason")
+
+
+_BROKEN_TRADE_RULES = ", ".join(
+    f"CASE WHEN {broken} THEN '{name}' END"
+    for name, broken in {
+        **{f"{name}_not_null": f"{name} IS NULL" for name in TRADE_FIELDS.split(", ")},
+        "price_is_number": "isnan(price)",
+        "ticker_symbol_max_length": "length(ticker_symbol) > 5",
+        "trade_type_max_length": "length(trade_type) > 4",
+        "trading_platform_max_length": "length(trading_platform) > 3",
+        "price_positive": "price <= 0",
+        "quantity_positive": "quantity <= 0",
+        "price_above_quantity": "price::DOUBLE <= quantity",
+        "known_ticker": "ticker_symbol IS NOT NULL AND ticker_symbol NOT IN (SELECT ticker_symbol FROM instruments)",
+    }.items()
+)
+
+REFUSED_CHANGES_SQL = f"""
+    SELECT DISTINCT change_id, transaction_id,
+           CASE WHEN transaction_id IS NULL THEN 'transaction_id_not_null'
+                WHEN change_kind IN ('insert', 'update') THEN concat_ws(',', {_BROKEN_TRADE_RULES})
+                ELSE 'known_change_kind' END AS reason
+    FROM trade_changes ANTI JOIN {SOUND_CHANGES} USING (change_id)
+"""
+
+
 def ledger_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trades that the change feed adds, removes or changes."""
     return feed.feed_effect(*_feed_inputs(spark, data_dir))

@@ -13,6 +13,14 @@ _LOOKED_UP_TRADE = 17
 SHARE_PRICE = "((floor(price::DOUBLE * 200)::BIGINT + quantity) // (2 * quantity::BIGINT) * 0.01)::DECIMAL(20, 2)"
 
 
+def trades_with_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole ledger as one table: every trade with its instrument."""
+    return reports.with_companies(read_dataset(spark, data_dir, "trades"), read_dataset(spark, data_dir, "instruments"))
+
+
+TRADES_WITH_COMPANIES_SQL = "SELECT * FROM trades JOIN instruments USING (ticker_symbol)"
+
+
 def price_per_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trade with its company and its value per share."""
     return reports.share_prices(read_dataset(spark, data_dir, "trades"), read_dataset(spark, data_dir, "instruments"))

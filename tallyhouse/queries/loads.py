@@ -12,7 +12,7 @@ from tallyhouse.sources.exports import Export
 from tallyhouse.sources.parquet import dataset_path, read_dataset
 from tallyhouse.sources.staging import StagingArea
 from tallyhouse.storage.scratch import Scratch, shared_folder
-from tallyhouse.tables.catalog import Namespace
+from tallyhouse.tables.catalog import Namespace, Table
 
 
 def loaded_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,11 +75,21 @@ STAGED_PENDING_TRADES_SQL = """
 """
 
 
-def loaded_trade_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of the staged trade files whose whole load is sound."""
+def _load_trade_files(spark: SparkSession, data_dir: str) -> Table:
     target = Namespace.temporary(spark).table("staged_trades").create(staged_loads.STAGED_TRADES)
     staged_loads.load_files(read_dataset(spark, data_dir, "staged_files"), target)
-    return target.read()
+    return target
+
+
+def loaded_trade_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of the staged trade files whose whole load is sound."""
+    return _load_trade_files(spark, data_dir).read()
+
+
+def failed_trade_file_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loads of staged trade files that were refused, each with its number of bad records and the first."""
+    failures = _load_trade_files(spark, data_dir).beside("failures").read()
+    return failures.select("load_id", "bad_records", "first_bad_record.*")
 
 
 def bad_trade_file_records(spark: SparkSession, data_dir: str) -> DataFrame:
