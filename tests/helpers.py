@@ -2,17 +2,22 @@
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
+from types import ModuleType
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyhouse.columns import Columns, ddl
+from tallyhouse.tables.catalog import Table
 
 
 def data_folder(name: str) -> str:
@@ -24,7 +29,31 @@ def frame(spark: SparkSession, columns: Columns | str, rows: Iterable[Sequence])
     """A DataFrame of the given tuples."""
     schema = StructType.fromDDL(columns if isinstance(columns, str) else ddl(columns))
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema).coalesce(2)
+
+
+def failing(rows: DataFrame) -> DataFrame:
+    """Rows of the same schema whose evaluation fails."""
+    return rows.where(F.assert_true(F.rand() < 0, "broken on purpose").isNull())
+
+
+class Stop(Exception):
+    """Stands for a job that is killed."""
+
+
+@contextmanager
+def stopping_at(table: Table, method: str) -> Iterator[None]:
+    """Expect the block to be stopped when it is about to call ``method`` on ``table``."""
+    original = getattr(type(table), method)
+
+    def guarded(self: Table, *arguments: object, **named: object) -> object:
+        if self.sql_name == table.sql_name:
+            raise Stop("stopped on purpose")
+        return original(self, *arguments, **named)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+        patch.setattr(type(table), method, guarded)
+        yield
 
 
 def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
@@ -33,9 +62,24 @@ def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
     return _in_order(zip(*(column.to_pylist() for column in table.columns), strict=True))
 
 
-def dataset_rows(data_dir: str, name: str) -> list[tuple]:
+def values(rows: DataFrame, name: str) -> list:
+    """One column's values, sorted."""
+    return [value for (value,) in tuples(rows.select(name))]
+
+
+def dataset_rows(data_dir: str, name: str, columns: list[str] | None = None) -> list[tuple]:
     """A dataset's rows, read without Spark."""
-    return tuples(pq.read_table(f"{data_dir}/{name}.parquet"))
+    return tuples(pq.read_table(f"{data_dir}/{name}.parquet", columns=columns))
+
+
+def queries_with_sql(*modules: ModuleType) -> list:
+    """Test cases that pair each query of the modules with the ``_SQL`` constant of the same name."""
+    return [
+        pytest.param(getattr(module, query), sql, id=query)
+        for module in modules
+        for name, sql in vars(module).items()
+        if name.endswith("_SQL") and hasattr(module, query := name.removesuffix("_SQL").lower())
+    ]
 
 
 def assert_rows(actual: DataFrame, expected: Iterable[Sequence]) -> None:
