@@ -35,10 +35,13 @@ class Ledger:
     @classmethod
     def restore(cls, namespace: Namespace, trades: DataFrame, instruments: DataFrame | None = None) -> Self:
         """A new ledger from a snapshot of another. Its rows keep their ids and are not checked again."""
-        ledger = cls.create(namespace)
-        if instruments is not None:
-            ledger.instruments.append(instruments)
-        ledger.trades.append(trades)
+        namespace.drop()
+        ledger = cls(namespace.create())
+        if instruments is None:
+            ledger.instruments.create(INSTRUMENTS)
+        else:
+            ledger.instruments.replace(instruments, INSTRUMENTS)
+        ledger.trades.replace(trades, TRADES)
         return ledger
 
     def settle(self) -> Self:

@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.skew import busy_keys, salted_join
 from tallyhouse.storage.scratch import Scratch
 
 # Once contraction has left no more edges than this, one task joins them up.
@@ -24,7 +25,7 @@ def connected_components(
 
     ``edges`` has two bigint columns. Loops and edges with a null end are ignored.
     """
-    edges = edges.toDF("a", "b").where("a <> b")
+    edges = scratch.save(edges.toDF("a", "b").where("a <> b").distinct())
     levels: list[DataFrame] = []
     while True:
         levels.append(scratch.save(_pick_leaders(edges, seed=len(levels))))
@@ -36,8 +37,8 @@ def connected_components(
 
     labels = levels.pop()
     for level in reversed(levels):
-        onward = labels.toDF("leader", "final")
-        labels = level.join(onward, "leader", "left").selectExpr("node", "coalesce(final, leader) AS leader")
+        onward = salted_join(level, labels.toDF("leader", "final"), "leader", "left")
+        labels = onward.selectExpr("node", "coalesce(final, leader) AS leader")
     return labels.withColumnRenamed("leader", "component")
 
 
@@ -52,10 +53,11 @@ def _pick_leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+    hubs = busy_keys(edges, "a", "b")
+    for end in ("a", "b"):
+        edges = salted_join(edges, leaders.toDF(end, f"leader_{end}"), end, busy=hubs)
     return (
-        edges.join(leaders.toDF("a", "leader_a"), "a")
-        .join(leaders.toDF("b", "leader_b"), "b")
-        .where("leader_a <> leader_b")
+        edges.where("leader_a <> leader_b")
         .selectExpr("least(leader_a, leader_b) AS a", "greatest(leader_a, leader_b) AS b")
         .distinct()
     )

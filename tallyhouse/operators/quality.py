@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.columns import named, quote
 from tallyhouse.functions.text import names_where
+from tallyhouse.operators.skew import salted_join
 
 
 @dataclass(frozen=True)
@@ -96,8 +97,8 @@ def key_clashes(rows: DataFrame, unique: Sequence[str], primary: str) -> DataFra
 
 def orphans(rows: DataFrame, column: str, parents: DataFrame, parent_key: str) -> DataFrame:
     """The rows whose non-null ``column`` matches no parent."""
-    keys = parents.select(named(parent_key).alias("_parent"))
-    return rows.where(named(column).isNotNull()).join(keys, named(column) == F.col("_parent"), "left_anti")
+    keys = parents.select(named(parent_key).alias(column))
+    return salted_join(rows.where(named(column).isNotNull()), keys, column, "left_anti")
 
 
 def flag_orphans(rows: DataFrame, column: str, parents: DataFrame, parent_key: str, flag: str) -> DataFrame:

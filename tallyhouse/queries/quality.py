@@ -68,7 +68,7 @@ def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     for table, row_id, column, parent, parent_key in _FOREIGN_KEYS:
         rows, parents = read_dataset(spark, data_dir, table), read_dataset(spark, data_dir, parent)
         found.append(
-            quality.orphans(rows, column, parents, parent_key).selectExpr(
+            quality.orphans(rows.select(row_id, column), column, parents, parent_key).selectExpr(
                 f"'{table}' AS table_name",
                 f"'{column}' AS column_name",
                 f"{row_id} AS row_id",

@@ -35,12 +35,8 @@ class PartitionedTable:
         return self.spark.table(self.sql_name)
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows to the parts that they belong to.
-
-        Rebalancing gathers small parts into few files and still spreads a large one over many tasks.
-        """
-        in_order = select_exactly(rows, dict(self.read().dtypes))
-        in_order.hint("rebalance", self.column).write.insertInto(self.sql_name)
+        """Add rows to the parts that they belong to. Nothing is shuffled, so all tasks share a large part."""
+        select_exactly(rows, dict(self.read().dtypes)).write.insertInto(self.sql_name)
         # The rows may come from a stream's own session, whose write doesn't refresh this one.
         self.spark.catalog.refreshTable(self.sql_name)
 

@@ -10,6 +10,7 @@ from tallyhouse.errors import SchemaError
 from tallyhouse.operators import changes, cleaning, conversion, relational
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.ordering import PIECE, in_ordered_pieces, number_rows
+from tallyhouse.operators.skew import busy_keys, salted_join
 from tallyhouse.session import session_settings
 from tallyhouse.sources.literals import literal_rows
 from tests import brute_force
@@ -94,6 +95,22 @@ def test_a_busy_key_is_spread_over_even_pieces(spark, scratch):
     assert max(sizes) < 1500
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_equals_a_plain_one(spark, how):
+    rows = spark.range(900).selectExpr("id", "CASE WHEN id < 400 THEN 1 + id DIV 300 WHEN id > 500 THEN id END AS k")
+    lookup = frame(spark, "k bigint, name string", [(1, "busy"), (1, "twice"), (700, "rare"), (None, "null")])
+    assert set(busy_keys(rows, "k")) == {1, 2, None}
+    assert_rows(salted_join(rows, lookup, "k", how), tuples(rows.join(lookup, "k", how)))
+
+
+@pytest.mark.usefixtures("many_pieces")
+def test_a_salted_join_gives_no_task_a_whole_busy_key(spark):
+    rows = spark.range(9000).selectExpr("id AS n", "if(id < 3000, 0, id) AS id")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        sizes = tuples(salted_join(rows, spark.range(9000), "id").groupBy(F.spark_partition_id()).count())
+    assert max(size for _, size in sizes) < 1800
+
+
 @pytest.mark.usefixtures("many_pieces")
 def test_versions_of_a_busy_key_join_up_across_pieces(spark, scratch):
     generator = random.Random(2)
