@@ -36,6 +36,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command and print its report as a line of JSON. A refused job exits with status 1."""
     options = vars(build_parser().parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tallyhouse").setLevel(logging.INFO)
     settings = dict(setting.split("=", 1) for setting in options["conf"])
     spark = build_session(options["master"], _LASTING_CATALOG | settings)
     try:

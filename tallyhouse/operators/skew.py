@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.columns import named
 
-# A key is busy if it holds this share of the rows, so there can't be more than a hundred.
+# A busy key holds at least this share of the rows, so there can't be more than a hundred, and this many rows.
 BUSY_SHARE = 0.01
+BUSY_ROWS = 100
 
 _SALT = "_salt"
 
@@ -21,7 +22,7 @@ def busy_keys(rows: DataFrame, *columns: str) -> list:
     most = round(1 / BUSY_SHARE)
     keys = rows.select(F.explode(F.array(*map(named, columns))).alias("key"))
     total, frequent = keys.selectExpr("count(*)", f"approx_top_k(key, {most}, {4 * most})").first()
-    return [key for key, count in frequent if count >= BUSY_SHARE * total]
+    return [key for key, count in frequent if count >= max(BUSY_SHARE * total, BUSY_ROWS)]
 
 
 def salted_join(

@@ -22,20 +22,23 @@ _WRITER = "schedule"
 def catch_up(pending: DataFrame, target: Table, last_run: date | None = None) -> InsertReport:
     """Append all unfinished runs up to ``last_run``, or up to the newest one in ``pending``.
 
-    All missed runs go in as one write, with ids by run and then by ``row_no``. The table records the last
-    finished run with the same write. Refused rows go to ``<target>_rejects``, and rows that belong to no run
-    to ``<target>_unscheduled``.
+    All missed runs go in as one write, with ids by run and then by ``row_no``. The same write records the last
+    finished run and the last row received, so a row that comes after its run has finished goes in with the
+    next. Refused rows go to ``<target>_rejects``, and rows that belong to no run to ``<target>_unscheduled``.
     """
-    finished = target.create(TRADE_LOG, if_absent=True).state().progress.get(_WRITER)
-    run_date = F.col("run_date")
+    reached = target.create(TRADE_LOG, if_absent=True).state().progress.get(_WRITER)
+    run_date, row_no = F.col("run_date"), F.col("row_no")
     unscheduled = pending.where(run_date.isNull()).withColumn("reason", F.lit("run_date_not_null"))
     target.beside("unscheduled").replace(unscheduled)
 
-    due = pending.where(run_date.isNotNull() if last_run is None else run_date <= last_run)
-    if finished:
-        due = due.where(run_date > date.fromisoformat(finished))
-    newest = due.agg(F.max(run_date)).first()[0]
-    if newest is None:
+    finished, received = map(F.lit, reached or (None, None))
+    finished = finished.cast("date")
+    is_done = ((run_date <= finished) & (row_no <= received)).eqNullSafe(True)
+    due = pending.where((run_date <= F.greatest(F.lit(last_run or date.max), finished)) & ~is_done)
+    count, *position = due.agg(
+        F.count("*"), F.greatest(F.max(run_date), finished).cast("string"), F.greatest(F.max(row_no), received)
+    ).first()
+    if not count:
         return InsertReport(0, 0)
     rows = due.withColumnsRenamed({"ticker_symbol": "stock_id", "trade_type": "stock_type"})
-    return insert(target, rows, ["run_date", "row_no"], target.beside("rejects"), Step(_WRITER, newest.isoformat()))
+    return insert(target, rows, ["run_date", "row_no"], target.beside("rejects"), Step(_WRITER, position))

@@ -1,6 +1,6 @@
 """Starting streams and handing their batches to a job exactly once."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyhouse.columns import Columns, ddl
+from tallyhouse.session import session_settings
 from tallyhouse.sources.csv_files import TEXT_CSV, CsvFormat
 from tallyhouse.sources.staging import as_staged_files
 from tallyhouse.tables.catalog import Step
@@ -66,9 +67,13 @@ class StreamRun:
         return writer.option("checkpointLocation", self.progress_folder).trigger(**trigger)
 
     def for_each_batch(
-        self, rows: DataFrame, write: Callable[[DataFrame, Step], object], mode: str = "append"
+        self,
+        rows: DataFrame,
+        write: Callable[[DataFrame, Step], object],
+        mode: str = "append",
+        settings: Mapping[str, str] | None = None,
     ) -> None:
-        """Call ``write`` with each batch and a step to write it under.
+        """Call ``write`` with each batch and a step to write it under. ``settings`` hold for this stream only.
 
         After a restart Spark delivers the last batch again, with the same step, which tables then skip. The
         step names the checkpoint's own id, because a new checkpoint counts its batches from zero again.
@@ -78,5 +83,6 @@ class StreamRun:
         def deliver(batch: DataFrame, batch_id: int) -> None:
             write(batch, Step(f"stream {started.result().id}", batch_id))
 
-        started.set_result(self.configure(rows.writeStream).outputMode(mode).foreachBatch(deliver).start())
+        with session_settings(rows.sparkSession, settings or {}):
+            started.set_result(self.configure(rows.writeStream).outputMode(mode).foreachBatch(deliver).start())
         started.result().awaitTermination()

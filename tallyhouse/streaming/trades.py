@@ -25,6 +25,9 @@ BOUGHT_TOTALS = TableSpec(
     }
 )
 
+# Every partition of a stream's state is saved with every batch, and one row per instrument needs only a few.
+_TOTALS_PARTITIONS = 4
+
 
 def total_buys(pending: DataFrame, instruments: DataFrame, target: Table, run: StreamRun) -> None:
     """Keep the number of buys and the shares bought per instrument, and mark the leaders.
@@ -43,7 +46,7 @@ def total_buys(pending: DataFrame, instruments: DataFrame, target: Table, run: S
             is_top = at_least_all(F.col("total_quantity"), batch.select("total_quantity"))
             target.replace(batch.join(instruments, "ticker_symbol").withColumn("is_top", is_top))
 
-    run.for_each_batch(totals, write, mode="complete")
+    run.for_each_batch(totals, write, "complete", {"spark.sql.shuffle.partitions": str(_TOTALS_PARTITIONS)})
 
 
 def follow_changes(changes: DataFrame, ledger: Ledger, run: StreamRun, fold_share: float = FOLD_SHARE) -> None:

@@ -13,6 +13,7 @@ versions stay where they are, so a DataFrame keeps reading the state that it was
 """
 
 import json
+import logging
 from bisect import bisect_left
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
@@ -28,21 +29,26 @@ from tallyhouse.storage.files import RunFolder
 from tallyhouse.storage.scratch import shared_folder, write_measured
 from tallyhouse.tables.spec import TableSpec
 
+logger = logging.getLogger(__name__)
+
 _STATE_FILE = "_state.json"
 
 # Dropping a schema deletes its folder, so the catalog is given an empty one beside the tables.
 _CATALOG_FOLDER = "/_catalog"
 
+# A batch number, an ISO date, or a list of these.
+Position = int | str | list[int | str]
+
 
 @dataclass(frozen=True)
 class Step:
-    """How far a ``writer`` has come: a batch number or an ISO date, which only ever rises.
+    """How far a ``writer`` has come. Its ``position`` only ever rises.
 
     A write that is given a step is skipped if the table has seen it, so a restarted job repeats nothing.
     """
 
     writer: str
-    position: int | str
+    position: Position
 
 
 @dataclass(frozen=True)
@@ -52,7 +58,7 @@ class TableState:
     spec: TableSpec
     rows: int = 0
     last_id: int = 0
-    progress: Mapping[str, int | str] = field(default_factory=dict)
+    progress: Mapping[str, Position] = field(default_factory=dict)
     notes: Mapping[str, Any] = field(default_factory=dict)
     location: str = ""
     loads: int = 0
@@ -259,6 +265,7 @@ class Table:
         if rows is not None:
             top_id = F.max(state.spec.serial or F.lit(0))
             written = write_measured(select_exactly(rows, state.spec.columns), stage.path, top_id=top_id)
+            logger.info("staged %d rows for %s in %s", written["rows"], self.sql_name, stage.path)
             last_id = max(state.last_id, written["top_id"] or 0)
             state = replace(state, rows=state.rows + written["rows"], last_id=last_id)
         stored = {name: getattr(state, name) for name in ("rows", "last_id", "progress", "notes")}

@@ -69,6 +69,14 @@ def test_catching_up_appends_each_run_once_wherever_it_stops(spark, namespace):
     assert values(log.beside("unscheduled").read(), "row_no") == [3]
 
 
+def test_a_row_that_misses_its_run_goes_in_with_the_next(spark, namespace):
+    log, on_time = namespace.table("log"), [(1, FRIDAY, 10), (2, WEDNESDAY, 20)]
+    catch_up(pending(spark, *on_time), log, WEDNESDAY)
+    for last_run in (MONDAY, FRIDAY):
+        catch_up(pending(spark, *on_time, (3, WEDNESDAY, 30), (4, MONDAY, 40)), log, last_run)
+    assert_rows(log.read().select("id", "quantity"), [(1, 20.0), (2, 40.0), (3, 30.0), (4, 10.0)])
+
+
 def test_a_merge_counts_its_effects_and_sets_bad_changes_aside(spark, ledger):
     sound = [change(2, "update", 1, 22), change(1, "delete", 1), change(3, "delete", 2), change(4, "update", 50, 44)]
     others = [change(5, "delete", 51), change(6, "update", 1, ticker="ZZZ"), change(7, "upsert", 3)]
