@@ -61,13 +61,19 @@ RETAIL_VALUES = {
     "customerid": f"CASE WHEN regexp_full_match(customerid, {DECIMAL}) THEN try_cast(customerid AS FLOAT) END",
 }
 
+
+def _shortest_decimal(number: str) -> str:
+    candidates = ", ".join(f"printf('%.{places}e', {number})" for places in (5, 6, 7, 8))
+    return f"list_filter([{candidates}], lambda text: text::FLOAT = {number})[1]::DOUBLE"
+
+
 CLEAN_LINES = f"""(
     SELECT DISTINCT * FROM (
         SELECT invoiceno AS orderid, stockcode AS productid, description,
                ({RETAIL_VALUES["quantity"]})::BIGINT AS quantity,
                {RETAIL_VALUES["invoicedate"]} AS orderdate,
-               ({RETAIL_VALUES["unitprice"]})::VARCHAR::DOUBLE AS unitprice,
-               ({RETAIL_VALUES["customerid"]})::VARCHAR::DOUBLE AS customerid,
+               {_shortest_decimal(RETAIL_VALUES["unitprice"])} AS unitprice,
+               {_shortest_decimal(RETAIL_VALUES["customerid"])} AS customerid,
                country
         FROM retail_lines WHERE COLUMNS(*) NOT IN {MARKERS}
     ) WHERE COLUMNS(*) IS NOT NULL

@@ -141,7 +141,7 @@ _LINE_CHANGES = [
     *({"unitprice": price} for price in ("2.50", "3.35", "0.125", "0.001", "-0", "1,25", "1e3", "2.", "n/a", None)),
     *({"quantity": count} for count in ("+2", "002", "-3", "0", "2.0", "2147483648", " 2", "NULL")),
     *({"invoicedate": time} for time in ("03/12/2023 02:30", "2/30/2023 9:00", "1/1/2023 24:00", "1/1/23 9:00", "x")),
-    *({"customerid": customer} for customer in ("16777216.0", "123456789", "99999999999")),
+    *({"customerid": customer} for customer in ("16777216.0", "116777217", "99999999999")),
     {"country": "edge", "quantity": "-1"},
     {"country": "edge", "quantity": "-1", "stockcode": "x1"},
     {"invoiceno": "#1"},
