@@ -6,7 +6,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.cli import streams
+from tallyhouse.cli import streams, tables
 from tallyhouse.cli.options import TOKEN_VARIABLE
 from tallyhouse.datasets import artists, customers, fares
 from tallyhouse.errors import TallyhouseError
@@ -14,13 +14,14 @@ from tallyhouse.ledger import book, feed, maintenance, replay, transfers
 from tallyhouse.ledger.book import Ledger
 from tallyhouse.operators import profiling
 from tallyhouse.plans import database_loads, end_of_day, loads, scheduled_append, staged_loads, trip_files, warehouse
+from tallyhouse.plans.report_tables import refresh_reports
 from tallyhouse.sources.csv_files import TEXT_CSV, CsvFormat, read_csv_inferred
 from tallyhouse.sources.csv_records import bad_records
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.exports import Export
 from tallyhouse.sources.paged_api import HttpFetcher, PagedApi
 from tallyhouse.sources.staging import StagingArea, read_staged_files
-from tallyhouse.tables import clustering, statements
+from tallyhouse.tables import statements
 from tallyhouse.tables.catalog import Namespace, Table
 from tallyhouse.tables.inserts import InsertReport
 from tallyhouse.tables.spec import TableSpec
@@ -142,16 +143,6 @@ def close_day(ledger: Ledger, day: date, feeds: end_of_day.DayFeeds) -> Report:
     return dict(end_of_day.close_day(ledger, day, feeds).select("job", "figures").collect())
 
 
-def cluster_table(table: Table, key: list[str]) -> None:
-    """Rewrite a table as sorted files over separate ranges of a key, which also gathers small files."""
-    clustering.cluster(table, key)
-
-
-def list_unused_folders(table: Table) -> list[str]:
-    """List a table's earlier versions and abandoned stages, which a retention job may expire."""
-    return table.unused_folders()
-
-
 def _stored(rows: DataFrame, target: Table) -> Report:
     return {"rows": target.replace(rows, TableSpec.of(rows)), "columns": dict(rows.dtypes)}
 
@@ -167,6 +158,7 @@ COMMANDS = {
     "load-artists": loads.load_artists,
     "fetch-artists": fetch_artists,
     "refresh-warehouse": refresh_warehouse,
+    "refresh-reports": refresh_reports,
     "merge-customers": customers.merge_customers,
     "merge-artists": artists.merge_artists,
     "reload-month": reload_month,
@@ -192,8 +184,12 @@ COMMANDS = {
     "replay-transfers": replay.replay_transfers,
     "close-day": close_day,
     "catch-up": scheduled_append.catch_up,
-    "cluster-table": cluster_table,
-    "list-unused-folders": list_unused_folders,
+    "update": tables.update,
+    "delete": tables.delete,
+    "truncate": statements.truncate,
+    "materialize": tables.materialize,
+    "cluster": tables.cluster,
+    "list-unused-folders": tables.list_unused_folders,
     "stream-land": streams.land,
     "stream-flatten": streams.flatten,
     "stream-route": streams.route,

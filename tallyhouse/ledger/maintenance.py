@@ -5,15 +5,16 @@ from collections.abc import Sequence
 from tallyhouse.ledger.book import Ledger
 from tallyhouse.tables.statements import Delete, Statement, StatementReport, Update, run_script
 
+# The text that the script appends to the names of the companies whose ticker starts with N.
+NAME_SUFFIX = " (Fresher Data Engineer)"
+
 DELETE_BLOCK_TRADES = Delete("quantity > 5000")
 RAISE_LOW_PRICES = Update({"price": "double(price) * 1.10D"}, "price <= 20000")
 
+# The corrections with their tables, limits and factors, in the order in which they run.
 MAINTENANCE_SCRIPT = (
     ("trades", Update({"price": "double(price) * 2"}, "price < 10000")),
-    (
-        "instruments",
-        Update({"company_name": "company_name || ' (Fresher Data Engineer)'"}, "ticker_symbol LIKE 'N%'"),
-    ),
+    ("instruments", Update({"company_name": f"company_name || '{NAME_SUFFIX}'"}, "ticker_symbol LIKE 'N%'")),
     ("trades", DELETE_BLOCK_TRADES),
     ("trades", RAISE_LOW_PRICES),
     ("trades", Update({"quantity": "500"}, "ticker_symbol = 'NZV' AND trade_type = 'BUY'")),
@@ -21,8 +22,6 @@ MAINTENANCE_SCRIPT = (
 )
 
 
-def maintain(
-    ledger: Ledger, script: Sequence[tuple[str, Statement]] = MAINTENANCE_SCRIPT
-) -> list[StatementReport]:
+def maintain(ledger: Ledger, script: Sequence[tuple[str, Statement]] = MAINTENANCE_SCRIPT) -> list[StatementReport]:
     """Run a script on the ledger. A statement that would break a rule changes nothing; later ones still run."""
     return run_script(ledger.settle().namespace, script)

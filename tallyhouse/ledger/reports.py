@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import money_ratio_sql
+from tallyhouse.operators.ordering import running_total
 from tallyhouse.operators.relational import at_least_all
+from tallyhouse.storage.scratch import Scratch
 
 # Upper bounds of the Low and Medium price bands, the placeholder that desks enter for an unknown price, and
 # the bonus base for a trade without a price.
@@ -97,6 +99,14 @@ def banded_prices(trades: DataFrame, instruments: DataFrame) -> DataFrame:
     )
 
 
+def positions(trades: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each buy and sell with its signed ``shares``, and the ``position`` in its ticker once it is made."""
+    moves = trades.where("trade_type IN ('BUY', 'SELL')").selectExpr(
+        "transaction_id", "ticker_symbol", "if(trade_type = 'BUY', 1L, -1L) * quantity AS shares"
+    )
+    return running_total(moves, "ticker_symbol", "transaction_id", "shares", "position", scratch)
+
+
 def by_side(trades: DataFrame, sides: Sequence[str]) -> list[DataFrame]:
     """One selection of whole trades for each of ``sides``."""
     return [trades.where(F.col("trade_type") == side) for side in sides]

@@ -3,6 +3,7 @@
 from tallyhouse.operators.quality import Check, max_length, not_null
 from tallyhouse.tables.spec import ForeignKey, TableSpec, primary_key
 
+# The platform of a trade that names none.
 DEFAULT_PLATFORM = "XTB"
 
 # What a desk must fill in; the id is given out and the platform has a default.

@@ -18,9 +18,7 @@ from tallyhouse.storage.scratch import Scratch
 FINISHING_EDGES = 200_000
 
 
-def connected_components(
-    edges: DataFrame, scratch: Scratch, finishing_edges: int = FINISHING_EDGES
-) -> DataFrame:
+def connected_components(edges: DataFrame, scratch: Scratch, finishing_edges: int = FINISHING_EDGES) -> DataFrame:
     """Label each ``node`` that has a neighbour with its ``component``, which is one of its members.
 
     ``edges`` has two bigint columns. Loops and edges with a null end are ignored.
@@ -42,6 +40,18 @@ def connected_components(
     return labels.withColumnRenamed("leader", "component")
 
 
+def linked_by_values(holdings: DataFrame, scratch: Scratch, finishing_edges: int = FINISHING_EDGES) -> DataFrame:
+    """:func:`connected_components` of nodes that are linked by holding the same non-null value.
+
+    ``holdings`` has a bigint node and then a value. Linking each holder to the value's lowest holder takes one
+    edge per row instead of one per pair.
+    """
+    holdings = holdings.toDF("node", "value").where("value IS NOT NULL")
+    holders = holdings.groupBy("value").agg(F.min("node").alias("lowest"), F.max("node").alias("highest"))
+    links = salted_join(holdings, holders.where("lowest < highest"), "value").select("node", "lowest")
+    return connected_components(links, scratch, finishing_edges)
+
+
 def _pick_leaders(edges: DataFrame, seed: int) -> DataFrame:
     rank_a, rank_b = F.xxhash64("a", F.lit(seed)), F.xxhash64("b", F.lit(seed))
     offers = edges.select(
@@ -73,7 +83,7 @@ def _join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return node
 
     for batch in batches:
-        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist(), strict=True):
+        for a, b in zip(batch["a"].to_numpy().tolist(), batch["b"].to_numpy().tolist(), strict=True):
             parent[root(a)] = root(b)
     nodes = list(parent)
     leaders = [root(node) for node in nodes]

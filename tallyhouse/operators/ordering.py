@@ -2,14 +2,20 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.columns import named
+from tallyhouse.operators.relational import union_distinct
 from tallyhouse.storage.scratch import Scratch
 
 PIECE = "_piece"
 PLACE = "_place"
 
+# Four levels of blocks of this size span all 64-bit numbers.
+_BLOCK_SIZE = 2**16
+_BLOCK_LEVELS = 4
+
 
 def in_ordered_pieces(rows: DataFrame, order: Sequence[str], scratch: Scratch) -> DataFrame:
     """Cut the rows into even, consecutive ranges of ``order``, however its values are distributed.
@@ -33,3 +39,37 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, first: int, sc
         first += size
     shift = F.expr(f"array({', '.join(f'{value}L' for value in shifts)})[{PIECE}]")
     return pieces.withColumn(name, F.col(PLACE) + shift).drop(PIECE, PLACE)
+
+
+def running_total(rows: DataFrame, key: str, order: str, value: str, name: str, scratch: Scratch) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over the rows of the same non-null ``key``, up to this one in ``order``.
+
+    The window runs inside a piece, and starts from the key's total in the earlier pieces.
+    """
+    pieces = in_ordered_pieces(rows, [key, order], scratch)
+    earlier_pieces = Window.partitionBy(key).orderBy(PIECE).rowsBetween(Window.unboundedPreceding, -1)
+    subtotals = pieces.groupBy(key, PIECE).agg(F.sum(value).alias("_subtotal"))
+    starts = subtotals.select(key, PIECE, F.sum("_subtotal").over(earlier_pieces).alias("_start"))
+    in_piece = F.sum(value).over(Window.partitionBy(key, PIECE).orderBy(order))
+    total = F.zeroifnull("_start") + F.zeroifnull(in_piece)
+    return pieces.join(starts, [key, PIECE]).select(*rows.columns, total.alias(name))
+
+
+def gaps(rows: DataFrame, column: str) -> DataFrame:
+    """The ranges from ``first_missing`` to ``last_missing`` that lie between the values of a whole-number column.
+
+    Values are sorted only inside blocks of a fixed width. Each block then counts as one span in a wider block.
+    """
+    number = named(column)
+    spans = rows.where(number.isNotNull()).select(number.alias("low"), number.alias("high"), number.alias("block"))
+    levels = []
+    for level in range(_BLOCK_LEVELS):
+        spans = spans.withColumn("block", F.expr(f"block DIV {_BLOCK_SIZE}"))
+        levels.append(spans.withColumn("level", F.lit(level)))
+        spans = spans.groupBy("block").agg(F.min("low").alias("low"), F.max("high").alias("high"))
+    return (
+        union_distinct(levels)
+        .withColumn("next", F.lead("low").over(Window.partitionBy("level", "block").orderBy("low")))
+        .where("next - 1 > high")
+        .selectExpr("high + 1 AS first_missing", "next - 1 AS last_missing")
+    )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.ledger import reports, screening
 from tallyhouse.operators import relational
 from tallyhouse.sources.parquet import read_dataset
+from tallyhouse.storage.scratch import Scratch
 
 _SIDES = ("BUY", "SELL", "B", "SELL")
 _LOOKED_UP_TRADE = 17
@@ -80,6 +81,18 @@ PRICE_BANDS_SQL = """
 """
 
 
+def ticker_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shares held in each ticker after every buy and sell, which shows when a desk was short."""
+    return reports.positions(read_dataset(spark, data_dir, "trades"), Scratch(spark))
+
+
+TICKER_POSITIONS_SQL = """
+    SELECT transaction_id, ticker_symbol, if(trade_type = 'BUY', quantity, -quantity)::BIGINT AS shares,
+           (sum(shares) OVER (PARTITION BY ticker_symbol ORDER BY transaction_id))::BIGINT AS position
+    FROM trades WHERE trade_type IN ('BUY', 'SELL')
+"""
+
+
 def sides_as_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four selections of trades by side, one of them repeated, with each trade once."""
     return relational.union_distinct(reports.by_side(read_dataset(spark, data_dir, "trades"), _SIDES))

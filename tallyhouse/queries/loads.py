@@ -1,8 +1,11 @@
 """Loads and exports whose sources are the datasets themselves."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.datasets.trips import TRIP_COLUMNS
+from tallyhouse.operators.cleaning import null_nans
+from tallyhouse.operators.reconciliation import reconcile
 from tallyhouse.operators.relational import union_labelled
 from tallyhouse.plans import loads, staged_loads, trip_files
 from tallyhouse.queries.shared_sql import CLEAN_TRIPS, FLAT_ARTISTS, MARKERS, TRIPS_THROUGH_CSV
@@ -51,6 +54,21 @@ def converted_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 CONVERTED_TRIPS_SQL = f"SELECT unnest(['parquet', 'csv']) AS file_format, * FROM {TRIPS_THROUGH_CSV}"
 
 
+def reconciled_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The converted trips checked against their source, day by day, which shows where CSV has changed a value."""
+    parquet, csv = _outputs(spark)
+    trip_files.convert_trips(spark, dataset_path(data_dir, "taxi_trips"), parquet, csv)
+    day = F.col("tpep_pickup_datetime").cast("date").alias("pickup_date")
+    return reconcile(null_nans(read_dataset(spark, data_dir, "taxi_trips")), spark.read.parquet(parquet.current()), day)
+
+
+RECONCILED_TRIPS_SQL = f"""
+    SELECT tpep_pickup_datetime::DATE AS pickup_date, count(*) AS source_rows, count(*) AS copy_rows,
+           count(*) FILTER (store_and_fwd_flag IN {MARKERS}) = 0 AS same_rows
+    FROM taxi_trips GROUP BY ALL
+"""
+
+
 def sampled_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable 1% sample of the trips, as published for trial loads."""
     parquet, csv = _outputs(spark)

@@ -9,7 +9,8 @@ from tallyhouse.ledger.schema import REQUIRED_COLUMNS
 from tallyhouse.operators import profiling, quality
 from tallyhouse.operators.cleaning import drop_audit
 from tallyhouse.operators.conversion import conversion_report
-from tallyhouse.operators.relational import union_all
+from tallyhouse.operators.ordering import gaps
+from tallyhouse.operators.relational import union_all, union_labelled
 from tallyhouse.queries.shared_sql import LOG_EVENTS, MARKERS, PRICED_INSERTS, RETAIL_VALUES, TRIPS_WITHOUT_NAN
 from tallyhouse.sources.parquet import read_dataset
 from tallyhouse.storage.scratch import Scratch
@@ -21,6 +22,8 @@ _FOREIGN_KEYS = (
     ("transfer_requests", "request_id", "to_id", "trades", "transaction_id"),
 )
 
+_SERIAL_COLUMNS = {"trades": "transaction_id", "trade_changes": "change_id"}
+
 
 def missing_trade_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The required values that pending trades lack."""
@@ -85,6 +88,19 @@ ORPHAN_ROWS_SQL = " UNION ALL ".join(
 )
 
 
+def skipped_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranges of serial numbers that are missing in the ledger and its change feed: deleted or lost records."""
+    found = {name: gaps(read_dataset(spark, data_dir, name), column) for name, column in _SERIAL_COLUMNS.items()}
+    return union_labelled(found, "table_name")
+
+
+SKIPPED_NUMBERS_SQL = " UNION ALL ".join(
+    f"(SELECT '{name}' AS table_name, {column} + 1 AS first_missing, "
+    f"lead({column}) OVER (ORDER BY {column}) - 1 AS last_missing FROM {name} QUALIFY first_missing <= last_missing)"
+    for name, column in _SERIAL_COLUMNS.items()
+)
+
+
 def overlong_customer_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer values that are too long for their warehouse columns."""
     details = read_dataset(spark, data_dir, "customer_details")

@@ -18,7 +18,7 @@ def read_records(files: DataFrame, columns: Columns, csv_format: CsvFormat = TEX
     """One row per record: the file's other columns, ``record_no``, ``field_count``, values and ``reason``.
 
     The first line of a file is skipped, whatever it says, and so are blank lines. An empty field is null.
-    ``reason`` is null for a sound record, else ``field_count`` or the first column that can't be read.
+    ``reason`` is null for a sound record, else ``encoding``, ``field_count`` or the first unreadable column.
     """
     delimiter = re.escape(csv_format.delimiter)
     # Possessive repeats never backtrack, so time is linear and a long field can't overflow the stack.
@@ -27,21 +27,23 @@ def read_records(files: DataFrame, columns: Columns, csv_format: CsvFormat = TEX
 
     body = F.regexp_replace("csv_text", r"\A[^\n]*+\n?", "")
     carried = [name for name in files.columns if name != "csv_text"]
-    records = files.select(*carried, F.posexplode(F.regexp_extract_all(body, F.lit(record), 0)))
+    is_text = F.is_valid_utf8("csv_text").alias("_is_text")
+    records = files.select(*carried, is_text, F.posexplode(F.regexp_extract_all(body, F.lit(record), 0)))
     ended = F.concat("col", F.lit(csv_format.delimiter))
     split = with_costly_columns(records, {"fields": F.regexp_extract_all(ended, F.lit(f"({field}){delimiter}"))})
     texts = split.select(
         *carried,
+        "_is_text",
         (F.col("pos") + 1).cast("bigint").alias("record_no"),
         F.size("fields").alias("field_count"),
         *(_unquoted(F.get("fields", place)).alias(name) for place, name in enumerate(columns)),
     )
 
     values = {name: read_as(named(name), kind) for name, kind in columns.items() if kind != "string"}
-    reason = F.when(F.col("field_count") != len(columns), "field_count")
+    reason = F.when(~F.col("_is_text"), "encoding").when(F.col("field_count") != len(columns), "field_count")
     for name, value in values.items():
         reason = reason.when(named(name).isNotNull() & value.isNull(), name)
-    return texts.withColumns(values | {"reason": reason})
+    return texts.withColumns(values | {"reason": reason}).drop("_is_text")
 
 
 def bad_records(files: DataFrame, columns: Columns, csv_format: CsvFormat = TEXT_CSV) -> DataFrame:

@@ -36,11 +36,14 @@ def as_staged_files(binary_files: DataFrame, folder: str, csv_format: CsvFormat)
     staged_name = F.substr("path", F.lit(len(root) + 2))
     load_id, encoded_name = (F.regexp_extract(staged_name, _LOAD_AND_NAME, group) for group in (1, 2))
     file_name = F.try_url_decode(F.replace(encoded_name, F.lit("+"), F.lit("%2B")))
+    # Decoding would fail the job over one file of broken UTF-8. A cast leaves that to the check of its records.
+    is_utf8 = csv_format.encoding.upper() == "UTF-8"
+    text = F.col("content").cast("string") if is_utf8 else F.decode("content", csv_format.encoding)
     return binary_files.select(
         staged_name.alias("staged_name"),
         F.zeroifnull(load_id.try_cast("bigint")).alias("load_id"),
         F.coalesce(F.when(load_id != "", file_name), staged_name).alias("file_name"),
-        F.decode("content", csv_format.encoding).alias("csv_text"),
+        text.alias("csv_text"),
     )
 
 

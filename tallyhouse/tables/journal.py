@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.changes import apply_changes, latest_per_key
 from tallyhouse.tables.catalog import Step, Table
+from tallyhouse.tables.spec import TableSpec
 
 FOLD_SHARE = 0.1
 
@@ -37,15 +38,18 @@ class Journal:
         self._versions = self.entries.beside("versions")
 
     def record(self, changes: DataFrame, step: Step | None = None) -> int:
-        """Append one entry, wholly or not at all: rows of the table plus ``deleted`` and any version."""
-        number = self.entries.state().loads if self.entries.exists() else 0
-        return self.entries.append(changes.withColumn(_ENTRY, F.lit(number)), step)
+        """Append one entry: at most one change per key, each a row of the table plus ``deleted`` and any version."""
+        self.entries.create(TableSpec({**dict(changes.dtypes), _ENTRY: "int"}), if_absent=True)
+        return self.entries.append(changes.withColumn(_ENTRY, F.lit(self._entry_count())), step)
 
     def pending(self) -> DataFrame | None:
         """The deciding change of each key, if the stored rows lack it; None when the journal is empty."""
         if not self._size():
             return None
-        latest = latest_per_key(self.entries.read(), self.key, [self.version or _ENTRY]).drop(_ENTRY)
+        latest = self.entries.read()
+        if self._entry_count() > 1:
+            latest = latest_per_key(latest, self.key, [self.version or _ENTRY])
+        latest = latest.drop(_ENTRY)
         if self.version is None or not self._versions.exists():
             return latest
         folded = self._versions.read()
@@ -72,6 +76,10 @@ class Journal:
     def _size(self) -> int:
         return self.entries.state().rows if self.entries.exists() else 0
 
+    def _entry_count(self) -> int:
+        # The first load is the empty one that the journal starts with.
+        return self.entries.state().loads - 1
+
     def _remember_versions(self) -> None:
         seen = self.entries.read().select(*self.key, F.col(self.version).alias(_FOLDED))
         if self._versions.exists():

@@ -65,6 +65,17 @@ def test_a_ledger_is_built_and_changed_by_commands(call, namespace):
     assert call("maintain-ledger", ledger=namespace.name)[0]["matched"] > 0
 
 
+def test_a_loaded_table_is_reported_on_and_corrected(call, namespace):
+    trips, view = f"{namespace.name}.trips", f"{namespace.name}.refunds"
+    call("load-trips", source=dataset("taxi_trips"), target=trips)
+    assert list(call("refresh-reports", namespace=namespace.name)) == ["daily_zone_totals", "top_routes"]
+    refunds = call("materialize", view=view, query=f"SELECT * FROM {trips} WHERE fare_amount < 0")["rows"]
+    assert refunds > 0
+    assert call("update", table=trips, column="vendorid", value="-1", where="fare_amount < 0") == {"updated": refunds}
+    assert call("delete", table=trips, where="vendorid = -1") == {"deleted": refunds}
+    assert call("materialize", view=view) == {"rows": 0}
+
+
 def test_artists_are_fetched_page_by_page(call, namespace, tmp_path):
     for offset in range(0, 901, 50):
         (tmp_path / f"jazz-{offset}").write_text(page(artist(f"id {offset}")))

@@ -1,6 +1,7 @@
 """The operators that know nothing of any particular table."""
 
 import random
+from itertools import pairwise
 from math import nan
 
 import pytest
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 from tallyhouse.errors import SchemaError
 from tallyhouse.operators import changes, cleaning, conversion, relational
 from tallyhouse.operators.components import connected_components
-from tallyhouse.operators.ordering import PIECE, in_ordered_pieces, number_rows
+from tallyhouse.operators.ordering import PIECE, gaps, in_ordered_pieces, number_rows, running_total
+from tallyhouse.operators.reconciliation import reconcile
 from tallyhouse.operators.skew import busy_keys, salted_join
 from tallyhouse.session import session_settings
 from tallyhouse.sources.literals import literal_rows
@@ -95,6 +97,27 @@ def test_a_busy_key_is_spread_over_even_pieces(spark, scratch):
     assert max(sizes) < 1500
 
 
+@pytest.mark.usefixtures("many_pieces")
+def test_a_running_total_carries_on_across_pieces(spark, scratch):
+    rows = spark.range(600).selectExpr("if(id < 400, 0, id DIV 50) AS key", "-id AS place", "nullif(id, 7) AS value")
+    expected = rows.selectExpr("*", "sum(value) OVER (PARTITION BY key ORDER BY place)")
+    assert_rows(running_total(rows, "key", "place", "value", "total", scratch), tuples(expected))
+
+
+def test_gaps_are_found_inside_and_between_blocks(spark):
+    numbers = [-(2**63), -(2**22), -1, 0, 2, 2**22 - 1, 2**22, 2**23 + 1, 2**44 - 1, 2**44 + 1, 2**63 - 1]
+    rows = frame(spark, "n bigint", [(number,) for number in (*numbers, 2, None)])
+    assert_rows(gaps(rows, "n"), [(low + 1, high - 1) for low, high in pairwise(numbers) if high - low > 1])
+
+
+def test_reconciling_notices_moved_values_and_changed_repeats_but_not_order(spark):
+    columns = "part string, a int, b int"
+    source = [("same", 1, 2), ("same", 3, 4), ("moved", 1, None), ("repeat", 1, 1), ("repeat", 1, 1), (None, 0, 0)]
+    copy = [("same", 3, 4), ("same", 1, 2), ("moved", None, 1), ("repeat", 2, 2), ("repeat", 2, 2)]
+    expected = [("same", 2, 2, True), ("moved", 1, 1, False), ("repeat", 2, 2, False), (None, 1, 0, False)]
+    assert_rows(reconcile(frame(spark, columns, source), frame(spark, columns, copy), F.col("part")), expected)
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, how):
     rows = spark.range(900).selectExpr("id", "CASE WHEN id < 400 THEN 1 + id DIV 300 WHEN id > 500 THEN id END AS k")

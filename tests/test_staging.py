@@ -71,6 +71,13 @@ def test_someone_elses_file_is_loaded_once_but_never_removed(area, target):
     assert waiting(area) == ["theirs 100%.csv"]
 
 
+def test_a_file_in_the_wrong_encoding_fails_only_its_own_load(target, tmp_path):
+    (tmp_path / "1~sound.csv").write_text(SOUND)
+    (tmp_path / "2~latin.csv").write_bytes("any header\nAAA,BUY,1.5,2,crème\n".encode("latin-1"))
+    assert load_folder(str(tmp_path), target) == StagedLoadReport(rows_loaded=1, failed_loads=1)
+    assert values(target.beside("failures").read(), "first_bad_record.reason") == ["encoding"]
+
+
 def test_an_export_replaces_the_earlier_one_and_can_be_loaded(spark, area, target):
     rows = [("AAA", " BUY", 1.5, 2, 'say "hi",\nthen go'), ("ABB", "SELL", 12_500_000.0, 3, None)]
     area.export(frame(spark, TRADE_FILE_FIELDS, rows * 2), "staged")
