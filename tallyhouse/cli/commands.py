@@ -22,7 +22,7 @@ from tallyhouse.sources.exports import Export
 from tallyhouse.sources.paged_api import HttpFetcher, PagedApi
 from tallyhouse.sources.staging import StagingArea, read_staged_files
 from tallyhouse.tables import statements
-from tallyhouse.tables.catalog import Namespace, Table
+from tallyhouse.tables.catalog import Namespace, Step, Table
 from tallyhouse.tables.inserts import InsertReport
 from tallyhouse.tables.spec import TableSpec
 
@@ -118,9 +118,12 @@ def build_ledger(namespace: Namespace, instruments: DataFrame, pending: DataFram
     return {table.name: table.state().rows for table in namespace.tables()}
 
 
-def insert_trades(ledger: Ledger, pending: DataFrame) -> InsertReport:
-    """Give the sound pending trades the next ids, and set the others aside."""
-    return ledger.insert_trades(pending)
+def insert_trades(ledger: Ledger, pending: DataFrame, batch_no: int) -> InsertReport:
+    """Give the sound pending trades the next ids, and set the others aside.
+
+    ``batch_no`` rises from batch to batch, so that repeating the command inserts nothing twice.
+    """
+    return ledger.insert_trades(pending, Step("inserts", batch_no))
 
 
 def maintain_ledger(ledger: Ledger) -> list[statements.StatementReport]:
@@ -133,9 +136,13 @@ def merge_changes(ledger: Ledger, changes: DataFrame) -> feed.MergeReport:
     return feed.merge_changes(ledger, changes)
 
 
-def transfer(ledger: Ledger, requests: DataFrame, policy: transfers.TransferPolicy) -> Report:
-    """Apply one batch of transfers, deferring the requests that share a trade with an earlier one."""
-    return dict(transfers.run_transfers(ledger, requests, policy).groupBy("outcome").count().collect())
+def transfer(ledger: Ledger, requests: DataFrame, policy: transfers.TransferPolicy, batch_no: int) -> Report:
+    """Apply one batch of transfers, deferring the requests that share a trade with an earlier one.
+
+    ``batch_no`` rises from batch to batch, so that repeating the command moves nothing twice.
+    """
+    outcomes = transfers.run_transfers(ledger, requests, policy, Step(f"{policy.asset} transfers", batch_no))
+    return dict(outcomes.groupBy("outcome").count().collect())
 
 
 def close_day(ledger: Ledger, day: date, feeds: end_of_day.DayFeeds) -> Report:

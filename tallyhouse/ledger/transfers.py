@@ -15,6 +15,7 @@ from tallyhouse.ledger.schema import TRADES, TRANSFER_REQUEST_COLUMNS
 from tallyhouse.operators.skew import busy_keys, salted_join
 from tallyhouse.storage.files import RunFolder
 from tallyhouse.storage.scratch import keep
+from tallyhouse.tables.catalog import Step
 
 LARGEST_QUANTITY = 2**31 - 1
 
@@ -67,21 +68,24 @@ POLICIES = {
 }
 
 
-def run_transfers(ledger: Ledger, requests: DataFrame, policy: TransferPolicy) -> DataFrame:
+def run_transfers(ledger: Ledger, requests: DataFrame, policy: TransferPolicy, step: Step | None = None) -> DataFrame:
     """Apply the requests for the policy's asset, along with those that the last run deferred.
 
-    Returns the requests with their ``outcome``. They are kept in a folder that the new ledger names, so the
-    ledger and the deferred requests change in one step.
+    Returns the requests with their ``outcome``, or none if the ledger has seen ``step``. They are kept in a
+    folder that the new ledger names, so the ledger and the deferred requests change together.
     """
     trades = ledger.settle().trades.read()
     taken = requests.where(F.col("asset") == policy.asset).select(*TRANSFER_REQUEST_COLUMNS)
+    if ledger.trades.includes(step):
+        return taken.where("false").withColumn("outcome", F.lit(""))
     waiting = deferred_requests(ledger, policy.asset)
     if waiting is not None:
-        taken = taken.unionByName(waiting).dropDuplicates(["request_id"])
+        taken = waiting.unionByName(taken.join(waiting, "request_id", "left_anti"))
 
     run = RunFolder(ledger.spark, f"{ledger.namespace.folder}/transfer_runs", policy.asset)
     judged, _ = keep(judge_transfers(trades, taken, policy), run.path)
-    ledger.trades.replace(_with_moves(trades, judged, policy.asset), notes={_last_run(policy.asset): run.path})
+    moved = _with_moves(trades, judged, policy.asset)
+    ledger.trades.replace(moved, step=step, notes={_last_run(policy.asset): run.path})
     return judged.select(*TRANSFER_REQUEST_COLUMNS, "outcome")
 
 

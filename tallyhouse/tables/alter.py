@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.errors import DependencyError, RuleViolation, SchemaError
 from tallyhouse.operators.quality import Check, orphans, repeated_keys
 from tallyhouse.tables.catalog import Table
+from tallyhouse.tables.journal import settled_specs
 from tallyhouse.tables.spec import Rule, TableSpec, Unique, references_to
 
 
@@ -49,7 +50,7 @@ def drop_column(table: Table, name: str, cascade: bool = False) -> list[str]:
         raise SchemaError(f"{table.name} has no column {name}")
     referring = [
         (child, key)
-        for child, key in references_to(table.name, table.namespace.specs())
+        for child, key in references_to(table.name, settled_specs(table.namespace))
         if key.parent_column == name
     ]
     dependents = [rule.name for rule in spec.rules if name in rule.columns] + [key.name for _, key in referring]

@@ -118,10 +118,6 @@ class Namespace:
         tables = [self.table(row.tableName) for row in listed if not row.isTemporary]
         return [table for table in tables if files.any_match(self.spark, f"{table.folder}/version-*")]
 
-    def specs(self) -> dict[str, TableSpec]:
-        """The declaration of each of :meth:`tables`, by the table's name."""
-        return {table.name: table.state().spec for table in self.tables()}
-
     def sql_name(self, name: str) -> str:
         """The qualified and quoted name of a table or view in this namespace."""
         return f"{quote(self.name)}.{quote(name)}"

@@ -10,8 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.errors import DependencyError
 from tallyhouse.operators.changes import apply_changes, latest_per_key
-from tallyhouse.tables.catalog import Step, Table
+from tallyhouse.tables.catalog import Namespace, Step, Table
 from tallyhouse.tables.spec import TableSpec
 
 FOLD_SHARE = 0.1
@@ -85,3 +86,15 @@ class Journal:
         if self._versions.exists():
             seen = seen.unionByName(self._versions.read())
         self._versions.replace(seen.groupBy(*self.key).agg(F.max(_FOLDED).alias(_FOLDED)))
+
+
+def settled_specs(namespace: Namespace) -> dict[str, TableSpec]:
+    """The declarations of a namespace's tables by name, for a job that is about to change the stored rows.
+
+    It fails while a journal holds changes, because the next fold would write over the job's work.
+    """
+    states = {table.name: table.state() for table in namespace.tables()}
+    waiting = [name for name, state in states.items() if state.rows and _ENTRY in state.spec.columns]
+    if waiting:
+        raise DependencyError(f"changes wait in {', '.join(waiting)}; let the job that recorded them finish first")
+    return {name: state.spec for name, state in states.items()}

@@ -17,6 +17,7 @@ from tallyhouse.operators.quality import orphans, repeated_keys
 from tallyhouse.storage.scratch import Scratch
 from tallyhouse.tables.catalog import Namespace, Table
 from tallyhouse.tables.inserts import assigned
+from tallyhouse.tables.journal import settled_specs
 from tallyhouse.tables.spec import references_to
 
 _MATCHED = "_matched"
@@ -122,7 +123,7 @@ def delete_unreferenced(table: Table, where: str = "true") -> DataFrame:
     """
     rows = table.read()
     counted = rows.withColumn("referencing_rows", F.lit(0).cast("bigint"))
-    for child, key in references_to(table.name, table.namespace.specs()):
+    for child, key in references_to(table.name, settled_specs(table.namespace)):
         uses = table.namespace.table(child).read().groupBy(key.column).count().toDF("_used", "_uses")
         counted = (
             counted.join(uses, named(key.parent_column) == F.col("_used"), "left")
@@ -140,7 +141,7 @@ def truncate(table: Table, cascade: bool = False) -> list[str]:
 
     Referring tables go first, so a stop half-way leaves no orphans.
     """
-    specs = table.namespace.specs()
+    specs = settled_specs(table.namespace)
     children: dict[str, set[str]] = {}
     waiting = {table.name}
     while waiting:
@@ -161,7 +162,7 @@ class _Draft:
     def __init__(self, namespace: Namespace, scratch: Scratch) -> None:
         self.namespace = namespace
         self.scratch = scratch
-        self.specs = namespace.specs()
+        self.specs = settled_specs(namespace)
         self.changed: dict[str, DataFrame] = {}
         self.chained: Counter[str] = Counter()
 

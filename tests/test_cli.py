@@ -13,14 +13,18 @@ from tallyhouse.cli import main as cli
 from tallyhouse.cli.commands import COMMANDS
 from tallyhouse.sources.exports import Export
 from tallyhouse.sources.parquet import dataset_path
-from tests.awkward_rows import artist, page
-from tests.helpers import data_folder, dataset_rows
+from tests.awkward_rows import NOON, artist, page, payload
+from tests.helpers import assert_rows, data_folder, dataset_rows
 
 
 def dataset(name):
     return dataset_path(data_folder("sf0.001"), name)
 
 
+def size(name):
+    return len(dataset_rows(data_folder("sf0.001"), name))
+
+
 def as_arguments(command, options):
     return [command, *(f"--{name.replace('_', '-')}={value}" for name, value in options.items())]
 
@@ -46,7 +50,7 @@ def test_every_command_explains_itself(capsys):
 
 
 def test_converted_trips_are_appended_to_a_database_on_every_run(spark, call, database, tmp_path):
-    count = len(dataset_rows(data_folder("sf0.001"), "taxi_trips"))
+    count = size("taxi_trips")
     outputs = {"parquet_output": tmp_path / "parquet", "csv_output": tmp_path / "csv"}
     assert call("convert-trips", source=dataset("taxi_trips"), **outputs) == count
     files = Export(spark, str(tmp_path / "csv")).current()
@@ -57,14 +61,55 @@ def test_converted_trips_are_appended_to_a_database_on_every_run(spark, call, da
     assert database.read_table("trips").count() == 2 * count
 
 
-def test_a_ledger_is_built_and_changed_by_commands(call, namespace):
-    sources = {"instruments": dataset("instruments"), "pending": dataset("trade_inserts")}
-    built = call("build-ledger", namespace=namespace.name, **sources)
-    assert built["trades"] + built["trades_rejects"] == len(dataset_rows(data_folder("sf0.001"), "trade_inserts"))
-    assert call("transfer", ledger=namespace.name, requests=dataset("transfer_requests"), policy="floor")["applied"] > 0
+def test_a_ledger_is_built_and_changed_and_a_repeated_batch_does_nothing(call, namespace):
+    pending, batch = dataset("trade_inserts"), {"ledger": namespace.name, "batch_no": 1}
+    built = call("build-ledger", namespace=namespace.name, instruments=dataset("instruments"), pending=pending)
+    assert built["trades"] + built["trades_rejects"] == size("trade_inserts")
+    assert [call("insert-trades", pending=pending, **batch)["inserted"] for _ in range(2)] == [built["trades"], 0]
+    assert call("transfer", requests=dataset("transfer_requests"), policy="floor", **batch)["applied"] > 0
+    assert call("transfer", requests=dataset("transfer_requests"), policy="floor", **batch) == {}
     assert call("maintain-ledger", ledger=namespace.name)[0]["matched"] > 0
 
 
+def test_closing_a_day_reports_the_figures_of_each_step(call, ledger):
+    feeds = {"pending_trades": "trade_inserts", "changes": "trade_changes", "transfer_requests": "transfer_requests"}
+    paths = {option: dataset(name) for option, name in feeds.items()}
+    report = call("close-day", ledger=ledger.namespace.name, day="2024-11-04", **paths)
+    assert sum(report["insert_trades"].values()) == size("trade_inserts")
+    assert report["apply_transfers"] == {"requests": size("transfer_requests")}
+
+
+def test_rows_travel_from_csv_through_a_database_and_a_staging_area(call, namespace, database, tmp_path):
+    imported, queried, loaded = (f"{namespace.name}.{name}" for name in ("imported", "queried", "loaded"))
+    (tmp_path / "in.csv").write_text('ticker,side,price,shares,note\nAAA,BUY,1.5,2,"a, b"\n')
+    assert call("import-csv", source=tmp_path / "in.csv", target=imported)["columns"]["price"] == "double"
+    call("publish-table", source=imported, url=database.url, table="trades")
+    call("import-query", url=database.url, query="SELECT * FROM trades", split_by="shares", target=queried)
+    area = call("stage-table", source=queried, folder=tmp_path / "stages")["staging_area"]
+    assert call("validate-staged", folder=area, target=loaded)["rows"] == 0
+    assert call("load-staged", folder=area, target=loaded)["rows_loaded"] == 1
+    call("cluster", table=loaded, key="ticker_symbol")
+    assert len(call("list-unused-folders", table=loaded)) == 1
+    assert_rows(namespace.table("loaded").read().drop("load_id", "file_name"), [("AAA", "BUY", 1.5, 2, "a, b")])
+
+
+def test_trips_are_profiled_reloaded_and_screened(call, namespace, tmp_path):
+    trips = dataset("taxi_trips")
+    assert [column["column_no"] for column in call("profile", source=trips)] == list(range(1, 20))
+    cleaned = call("reload-month", trips=trips, namespace=namespace.name, month="2024-01")["rows"]
+    errors = call("train-fare-model", trips=trips, cutoff="2024-01-25", models=tmp_path)
+    assert errors["model_error"] < errors["mean_fare_error"]
+    assert call("screen-fares", trips=trips, models=tmp_path, target=f"{namespace.name}.odd")["rows"] < cleaned / 10
+
+
+def test_a_warehouse_run_with_a_failed_load_ends_with_an_error(call, namespace, database):
+    sources = {"trips": dataset("taxi_trips"), "artist_pages": dataset("artist_pages"), "retail": "absent"}
+    options = sources | {"url": database.url, "customer_table": "absent", "namespace": namespace.name, "run_id": "1"}
+    with pytest.raises(SystemExit, match="these loads failed: customers, retail"):
+        call("refresh-warehouse", retry_pause_seconds=0, **options)
+    assert {entry["job"] for entry in call("refresh-warehouse", only="trips", **options)} == {"trips", "artists"}
+
+
 def test_a_loaded_table_is_reported_on_and_corrected(call, namespace):
     trips, view = f"{namespace.name}.trips", f"{namespace.name}.refunds"
     call("load-trips", source=dataset("taxi_trips"), target=trips)
@@ -83,13 +128,14 @@ def test_artists_are_fetched_page_by_page(call, namespace, tmp_path):
     assert call("fetch-artists", url=url, terms="jazz", target=f"{namespace.name}.artists")["rows_loaded"] == 19
 
 
-def test_a_stream_command_reads_json_lines(call, namespace, tmp_path):
+@pytest.mark.parametrize("job", ["land", "flatten", "route", "deduplicate", "count", "sessions"])
+def test_a_stream_command_reads_json_lines(spark, call, namespace, tmp_path, job):
     (tmp_path / "inbox").mkdir()
-    line = {"sequence_no": 1, "arrived_at": "2024-10-01T00:00:00", "payload": '{"id": "a"}'}
+    line = {"sequence_no": 1, "arrived_at": NOON.isoformat(), "payload": payload("a", 0)}
     (tmp_path / "inbox" / "records.json").write_text(json.dumps(line))
     folders = {"source": tmp_path / "inbox", "progress_folder": tmp_path / "progress"}
-    call("stream-flatten", file_format="json", target=f"{namespace.name}.flat", **folders)
-    assert namespace.table("flat").read().first().event_id == "a"
+    call(f"stream-{job}", file_format="json", target=f"{namespace.name}.target", **folders)
+    assert spark.table(namespace.sql_name("target")).count() == 1
 
 
 def test_a_refusal_ends_the_command_with_its_message(call):

@@ -79,6 +79,7 @@ def test_daily_visitors(spark, folder):
 def test_the_sample_is_repeatable_and_fair_to_every_day_and_zone(spark, folder):
     sample = loads.sampled_trips(spark, folder)
     assert_rows(loads.sampled_trips(spark, folder), tuples(sample))
+    assert sample.exceptAll(read_dataset(spark, folder, "taxi_trips")).isEmpty()
     trips, drawn = pd.read_parquet(dataset_path(folder, "taxi_trips")), sample.toArrow().to_pandas()
     for group in (lambda rows: rows.pulocationid, lambda rows: rows.tpep_pickup_datetime.dt.date):
         expected = group(trips).value_counts() / 100

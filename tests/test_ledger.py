@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from tallyhouse.errors import TallyhouseError
+from tallyhouse.errors import DependencyError, TallyhouseError
 from tallyhouse.ledger import feed, reports
 from tallyhouse.ledger.book import build_ledger
 from tallyhouse.ledger.feed import MergeReport
@@ -100,6 +100,8 @@ def test_a_merge_that_stopped_half_way_is_finished_by_the_next_job(spark, ledger
     with stopping_at(ledger.trades, "replace"):
         feed.merge_changes(ledger, frame(spark, CHANGE_COLUMNS, [change(1, "delete", 1), change(2, "insert", 20)]))
     assert_rows(ledger.trades.read(), small_ledger.TRADES)
+    with pytest.raises(DependencyError, match="trades_changes"):
+        execute(ledger.trades, Delete())
     with stopping_at(ledger.change_journal.entries, "clear"):
         ledger.settle()
     ledger.insert_trades(pending(spark, (1, None, 10)))

@@ -5,8 +5,9 @@ from itertools import groupby
 import pytest
 
 from tallyhouse.queries import analytics, ledger_changes, ledger_reports, loads, quality, table_upkeep, transfers
+from tallyhouse.queries.shared_sql import ACCEPTED_INSERTS, MERGED_TRADES, SOUND_CHANGES
 from tests import brute_force
-from tests.helpers import assert_matches_sql, assert_rows, dataset_rows, queries_with_sql
+from tests.helpers import assert_matches_sql, assert_rows, dataset_rows, queries_with_sql, run_sql, tuples
 
 MODULES = (analytics, ledger_changes, ledger_reports, loads, quality, table_upkeep, transfers)
 
@@ -21,6 +22,22 @@ def test_replay_equals_calling_the_requests_one_by_one(spark, data_dir):
     assert_rows(transfers.replayed_transfers(spark, data_dir), expected)
 
 
+def test_a_closed_day_equals_inserting_merging_and_replaying_in_turn(spark, data_dir):
+    before_transfers = f"""
+        WITH with_inserts AS (
+            FROM trades UNION ALL BY NAME
+            SELECT (SELECT max(transaction_id) FROM (FROM trades UNION ALL BY NAME FROM {SOUND_CHANGES}))
+                   + row_number() OVER (ORDER BY row_no) AS transaction_id, *
+            FROM {ACCEPTED_INSERTS}
+        )
+        FROM {MERGED_TRADES.replace("FROM trades ", "FROM with_inserts ")}
+    """
+    trades = tuples(run_sql(before_transfers, data_dir))
+    replayed = brute_force.replay(trades, dataset_rows(data_dir, "transfer_requests"))
+    expected = [(*trade[:3], *moved[1:3], trade[5]) for trade, moved in zip(trades, replayed, strict=True)]
+    assert_rows(ledger_changes.closed_ledger(spark, data_dir), expected)
+
+
 def test_waves_equal_comparing_all_requests(spark, data_dir):
     expected = brute_force.waves(dataset_rows(data_dir, "transfer_requests"))
     assert_rows(transfers.transfer_waves(spark, data_dir), expected)

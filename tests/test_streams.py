@@ -1,6 +1,8 @@
 """The streaming jobs under late and repeated input, and stopped in the middle of a batch."""
 
 import itertools
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 
 import pytest
@@ -9,13 +11,14 @@ from tallyhouse.datasets.web_logs import RECORD_COLUMNS
 from tallyhouse.ledger.replay import transfer_statement
 from tallyhouse.ledger.schema import CHANGE_COLUMNS, PENDING_TRADE_COLUMNS, TRANSFER_REQUEST_COLUMNS
 from tallyhouse.plans.staged_loads import STAGED_TRADES
+from tallyhouse.sources.parquet import read_dataset
 from tallyhouse.streaming import trades, web_logs
 from tallyhouse.streaming.runner import Inbox, StreamRun, staged_file_stream
 from tallyhouse.streaming.seen import DAY
 from tallyhouse.tables.partitioned import PartitionedTable
 from tests import brute_force, small_ledger
 from tests.awkward_rows import NOON, payload
-from tests.helpers import assert_rows, frame, stopping_at, values
+from tests.helpers import assert_rows, frame, stopping_at, tuples, values
 from tests.small_ledger import change, request
 
 YEAR = 365 * 86400
@@ -103,6 +106,32 @@ def test_late_events_join_two_sessions_and_move_the_start_of_another(namespace,
     assert_rows(target.read(), [("edge", NOON, at(3600), 3), ("edge", at(5401), at(7000), 2)])
 
 
+@pytest.mark.parametrize("job", [web_logs.count_in_windows, web_logs.track_sessions])
+def test_shuffled_batches_give_what_a_single_batch_gives(spark, data_dir, namespace, tmp_path, job):
+    read_dataset(spark, data_dir, "web_logs").repartition(4).write.parquet(str(tmp_path / "inbox"))
+    for name, files_per_batch in (("whole", None), ("batched", 1)):
+        stream = Inbox(spark, str(tmp_path / "inbox"), files_per_batch=files_per_batch).stream(RECORD_COLUMNS)
+        job(stream, namespace.table(name), StreamRun(str(tmp_path / name)))
+    assert_rows(namespace.table("batched").read(), tuples(namespace.table("whole").read()))
+
+
+def test_a_run_with_an_interval_goes_on_until_it_is_stopped(spark, namespace, deliver, tmp_path):
+    target, stream = namespace.table("flat"), deliver(RECORD_COLUMNS, record(1, "a", 0))
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(web_logs.flatten_records, stream, target, StreamRun(str(tmp_path / "progress"), "1 second"))
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            deliver(RECORD_COLUMNS, record(2, "b", 0))
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        job.result()
+    assert values(target.read(), "event_id") == ["a", "b"]
+
+
 def test_arriving_files_are_loaded_once_and_bad_ones_recorded(spark, namespace, run, tmp_path):
     target, folder = namespace.table("staged").create(STAGED_TRADES), tmp_path / "staging"
     folder.mkdir()

@@ -8,6 +8,8 @@ from tallyhouse.ledger.replay import outcome_log, replay, replay_transfers, tran
 from tallyhouse.ledger.schema import TRADES, TRANSFER_REQUEST_COLUMNS
 from tallyhouse.ledger.transfers import POLICIES, deferred_requests, judge_transfers, run_transfers
 from tallyhouse.ledger.waves import assign_waves
+from tallyhouse.queries.ledger_changes import stored_trades
+from tallyhouse.sources.parquet import read_dataset
 from tests import brute_force, small_ledger
 from tests.helpers import assert_rows, frame, stopping_at, values
 from tests.small_ledger import request
@@ -52,6 +54,15 @@ def test_deferred_requests_wait_for_the_next_batch_also_after_a_failed_one(spark
     assert_rows(moved, [(1, 100), (2, 300), (3, 200)])
 
 
+def test_conserving_transfers_move_shares_but_keep_their_total(spark, data_dir):
+    ledger = stored_trades(spark, data_dir)
+    before = values(ledger.trades.read(), "quantity")
+    run_transfers(ledger, read_dataset(spark, data_dir, "transfer_requests"), POLICIES["conserving"])
+    after = values(ledger.trades.read(), "quantity")
+    assert after != before
+    assert sum(after) == sum(before)
+
+
 def tangled_requests():
     """Requests of which a third meet at one trade, a third form a chain and a third name any two trades."""
     generator = random.Random(3)
