@@ -21,7 +21,7 @@ from tallyhouse.sources.database import Database
 from tallyhouse.sources.exports import Export
 from tallyhouse.sources.paged_api import HttpFetcher, PagedApi
 from tallyhouse.sources.staging import StagingArea, read_staged_files
-from tallyhouse.tables import statements
+from tallyhouse.tables import clustering, statements
 from tallyhouse.tables.catalog import Namespace, Step, Table
 from tallyhouse.tables.inserts import InsertReport
 from tallyhouse.tables.spec import TableSpec
@@ -196,6 +196,7 @@ COMMANDS = {
     "truncate": statements.truncate,
     "materialize": tables.materialize,
     "cluster": tables.cluster,
+    "bucket": clustering.bucket,
     "list-unused-folders": tables.list_unused_folders,
     "stream-land": streams.land,
     "stream-flatten": streams.flatten,

@@ -25,11 +25,17 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def write_measured(rows: DataFrame, path: str, **measures: Column) -> dict[str, Any]:
-    """Write ``rows`` as Parquet; return their number as ``rows``, and ``measures``, from the same pass."""
+def observed(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Observation]:
+    """The rows, set up to report their number as ``rows``, and ``measures``, while they are written."""
     observation = Observation()
     aggregates = [value.alias(name) for name, value in {"rows": F.count("*"), **measures}.items()]
-    rows.observe(observation, *aggregates).write.parquet(path)
+    return rows.observe(observation, *aggregates), observation
+
+
+def write_measured(rows: DataFrame, path: str, **measures: Column) -> dict[str, Any]:
+    """Write ``rows`` as Parquet; return their number as ``rows``, and ``measures``, from the same pass."""
+    rows, observation = observed(rows, **measures)
+    rows.write.parquet(path)
     return observation.get
 
 

@@ -63,6 +63,7 @@ def drop_column(table: Table, name: str, cascade: bool = False) -> list[str]:
         rules=tuple(rule for rule in table.state().spec.rules if name not in rule.columns),
         defaults={column: value for column, value in spec.defaults.items() if column != name},
         serial=None if spec.serial == name else spec.serial,
+        buckets=None if spec.buckets and spec.buckets.column == name else spec.buckets,
     )
     table.replace(table.read().drop(name), narrower)
     return dependents

@@ -22,11 +22,11 @@ from typing import Any, Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.columns import Columns, ddl, quote, select_exactly
+from tallyhouse.columns import ddl, quote, select_exactly
 from tallyhouse.errors import DependencyError, TableExistsError, TallyhouseError
 from tallyhouse.storage import files
 from tallyhouse.storage.files import RunFolder
-from tallyhouse.storage.scratch import shared_folder, write_measured
+from tallyhouse.storage.scratch import observed, shared_folder
 from tallyhouse.tables.spec import TableSpec
 
 logger = logging.getLogger(__name__)
@@ -85,7 +85,7 @@ class Namespace:
     @classmethod
     def temporary(cls, spark: SparkSession) -> Self:
         """A new namespace in the shared folder, for trial runs and one-off results."""
-        name = files.run_name("trial").replace("-", "_").lower()
+        name = _unused_name("trial")
         return cls(spark, name, f"{shared_folder(spark)}/{name}")
 
     @property
@@ -174,8 +174,11 @@ class Table:
         return step is not None and self.exists() and self.state().includes(step)
 
     def read(self) -> DataFrame:
-        """The rows as they are now. Later writes don't change what the returned DataFrame holds."""
+        """The rows as they are now. Replacing them later doesn't change what the returned DataFrame holds."""
         state = self.state()
+        if state.spec.buckets:
+            # Only the catalog can tell Spark about the buckets.
+            return self.spark.table(self.sql_name)
         return self.spark.read.schema(ddl(state.spec.columns)).parquet(state.location, recursiveFileLookup=True)
 
     def create(self, spec: TableSpec, if_absent: bool = False) -> Self:
@@ -243,24 +246,23 @@ class Table:
         location = f"{self.folder}/{files.run_name('version')}"
         new = self._publish_load(rows, replace(new, rows=0, location=location, loads=0))
         if old is None:
-            self._register(new.spec.columns, location)
-        elif ddl(old.spec.columns) == ddl(new.spec.columns):
+            self._register(new)
+        elif _definition(old.spec) == _definition(new.spec):
             self.spark.sql(f"ALTER TABLE {self.sql_name} SET LOCATION ?", [location])
         else:
-            # Spark can't drop or retype a column of a Parquet table, so the table is entered anew.
+            # Spark can't alter the columns or buckets of a Parquet table, so the table is entered anew.
             self.spark.sql(f"DROP TABLE {self.sql_name}")
             try:
-                self._register(new.spec.columns, location)
+                self._register(new)
             except Exception:
-                self._register(old.spec.columns, old.location)
+                self._register(old)
                 raise
         return new
 
     def _publish_load(self, rows: DataFrame | None, state: TableState) -> TableState:
         stage = RunFolder(self.spark, self.folder, "stage")
         if rows is not None:
-            top_id = F.max(state.spec.serial or F.lit(0))
-            written = write_measured(select_exactly(rows, state.spec.columns), stage.path, top_id=top_id)
+            written = self._write(rows, state.spec, stage.path)
             logger.info("staged %d rows for %s in %s", written["rows"], self.sql_name, stage.path)
             last_id = max(state.last_id, written["top_id"] or 0)
             state = replace(state, rows=state.rows + written["rows"], last_id=last_id)
@@ -272,12 +274,32 @@ class Table:
             self.spark.catalog.refreshTable(self.sql_name)
         return replace(state, loads=state.loads + 1)
 
-    def _register(self, columns: Columns, location: str) -> None:
-        self.spark.sql(
-            f"CREATE TABLE {self.sql_name} ({ddl(columns)}) USING parquet "
-            "OPTIONS (recursiveFileLookup 'true') LOCATION ?",
-            [location],
-        )
+    def _write(self, rows: DataFrame, spec: TableSpec, path: str) -> dict[str, Any]:
+        rows = spec.aligned(select_exactly(rows, spec.columns))
+        rows, observation = observed(rows, top_id=F.max(spec.serial or F.lit(0)))
+        if spec.buckets:
+            # Spark writes buckets only for a named table. Dropping an external one leaves its files.
+            name, column = self.namespace.sql_name(_unused_name("stage")), spec.buckets.column
+            rows.write.bucketBy(spec.buckets.count, column).sortBy(column).saveAsTable(name, "parquet", path=path)
+            self.spark.sql(f"DROP TABLE {name}")
+        else:
+            rows.write.parquet(path)
+        return observation.get
+
+    def _register(self, state: TableState) -> None:
+        self.spark.sql(f"CREATE TABLE {self.sql_name} {_definition(state.spec)} LOCATION ?", [state.location])
+
+
+def _unused_name(label: str) -> str:
+    return files.run_name(label).replace("-", "_").lower()
+
+
+def _definition(spec: TableSpec) -> str:
+    definition = f"({ddl(spec.columns)}) USING parquet OPTIONS (recursiveFileLookup 'true')"
+    if spec.buckets:
+        column = quote(spec.buckets.column)
+        definition += f" CLUSTERED BY ({column}) SORTED BY ({column}) INTO {spec.buckets.count} BUCKETS"
+    return definition
 
 
 def _load_path(location: str, number: int) -> str:

@@ -1,11 +1,13 @@
-"""Sorted files in place of an index."""
+"""Two arrangements in place of an index: sorted files for lookups, and buckets for joins."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.tables.catalog import Table
+from tallyhouse.tables.spec import Buckets
 
 
 def cluster(table: Table, key: Sequence[str], rows: DataFrame | None = None, files: int | None = None) -> None:
@@ -16,7 +18,17 @@ def cluster(table: Table, key: Sequence[str], rows: DataFrame | None = None, fil
     """
     rows = table.read() if rows is None else rows
     ranged = rows.repartitionByRange(files, *key) if files else rows.repartitionByRange(*key)
-    table.replace(ranged.sortWithinPartitions(*key))
+    spec = replace(table.state().spec, buckets=None) if table.exists() else None
+    table.replace(ranged.sortWithinPartitions(*key), spec)
+
+
+def bucket(table: Table, column: str, count: int) -> None:
+    """Rewrite a table into ``count`` buckets of a unique column, which every later write keeps.
+
+    Merges and transfers on that column then shuffle only their own rows, and never the table. One task reads
+    each bucket, so choose about one for every gigabyte.
+    """
+    table.replace(table.read(), replace(table.state().spec, buckets=Buckets(column, count)))
 
 
 def look_up(table: Table, keys: DataFrame) -> DataFrame:

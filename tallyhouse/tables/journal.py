@@ -60,7 +60,9 @@ class Journal:
     def current(self) -> DataFrame:
         """The table with every recorded change applied."""
         pending = self.pending()
-        return self.table.read() if pending is None else apply_changes(self.table.read(), pending, self.key)
+        if pending is None:
+            return self.table.read()
+        return apply_changes(self.table.read(), self.table.state().spec.aligned(pending), self.key)
 
     def fold(self, share: float = 0.0) -> None:
         """Write the journal into the table, if it has more rows than ``share`` of the table.

@@ -1,4 +1,4 @@
-"""What a table is declared to hold: columns, rules, defaults and a serial id."""
+"""What a table is declared to hold: columns, rules, defaults, a serial id and buckets."""
 
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field
@@ -44,6 +44,14 @@ def primary_key(column: str) -> tuple[Rule, Rule]:
     return not_null(column), Unique(f"{column}_unique", (column,))
 
 
+@dataclass(frozen=True)
+class Buckets:
+    """Rows are stored in ``count`` sorted buckets by a hash of ``column``, so a join on it needn't shuffle them."""
+
+    column: str
+    count: int
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """A table's declaration. ``serial`` names the bigint column that inserts fill with the next ids."""
@@ -52,6 +60,7 @@ class TableSpec:
     rules: tuple[Rule, ...] = ()
     defaults: Mapping[str, str | int | float | bool] = field(default_factory=dict)
     serial: str | None = None
+    buckets: Buckets | None = None
 
     def __post_init__(self) -> None:
         if len(self.rule_names) < len(self.rules):
@@ -85,6 +94,10 @@ class TableSpec:
         """The rules that look at another table."""
         return [rule for rule in self.rules if isinstance(rule, ForeignKey)]
 
+    def aligned(self, rows: DataFrame) -> DataFrame:
+        """The rows partitioned like the buckets, if there are any. Spark skips this if they are already."""
+        return rows.repartition(self.buckets.count, self.buckets.column) if self.buckets else rows
+
     def to_dict(self) -> dict[str, Any]:
         """The declaration as plain values, for storing as JSON."""
         return asdict(self) | {"rules": [{"kind": type(rule).__name__, **asdict(rule)} for rule in self.rules]}
@@ -92,7 +105,8 @@ class TableSpec:
     @classmethod
     def from_dict(cls, stored: Mapping[str, Any]) -> Self:
         """The inverse of :meth:`to_dict`."""
-        return cls(**{**stored, "rules": tuple(_rule_from(**rule) for rule in stored["rules"])})
+        rules = tuple(_rule_from(**rule) for rule in stored["rules"])
+        return cls(**{**stored, "rules": rules, "buckets": stored["buckets"] and Buckets(**stored["buckets"])})
 
 
 def references_to(parent: str, specs: Mapping[str, TableSpec]) -> list[tuple[str, ForeignKey]]:

@@ -1,5 +1,7 @@
 """The ledger's reports, its change feed and the close of a day."""
 
+import re
+from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 
@@ -9,6 +11,7 @@ from tallyhouse.errors import DependencyError, TallyhouseError
 from tallyhouse.ledger import feed, reports
 from tallyhouse.ledger.book import build_ledger
 from tallyhouse.ledger.feed import MergeReport
+from tallyhouse.ledger.replay import replay_transfers
 from tallyhouse.ledger.schema import (
     CHANGE_COLUMNS,
     INSTRUMENTS,
@@ -19,7 +22,10 @@ from tallyhouse.ledger.schema import (
 from tallyhouse.ledger.totals import TickerTotals
 from tallyhouse.plans.end_of_day import DayFeeds, close_day
 from tallyhouse.plans.scheduled_append import catch_up
+from tallyhouse.session import session_settings
+from tallyhouse.tables import clustering
 from tallyhouse.tables.inserts import InsertReport
+from tallyhouse.tables.spec import Buckets
 from tallyhouse.tables.statements import Delete, Update, execute
 from tests import small_ledger
 from tests.helpers import assert_rows, frame, stopping_at, tuples, values
@@ -108,6 +114,23 @@ def test_a_merge_that_stopped_half_way_is_finished_by_the_next_job(spark, ledger
     assert values(ledger.trades.read(), "transaction_id") == [2, 3, 4, 5, 6, 7, 20, 21]
 
 
+def test_a_bucketed_ledger_takes_every_kind_of_change_without_being_shuffled(spark, ledger, capsys):
+    clustering.bucket(ledger.trades, "transaction_id", 3)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        ledger.insert_trades(pending(spark, (1, None, 80)))
+        feed.record_changes(ledger, frame(spark, CHANGE_COLUMNS, [change(1, "delete", 1), change(2, "insert", 9, 9)]))
+        ledger.trades.state().spec.aligned(ledger.change_journal.current()).explain()
+        replay_transfers(ledger, frame(spark, TRANSFER_REQUEST_COLUMNS, [request(1, 8, 9, "30")]))
+        execute(ledger.trades, Delete("quantity > 200"))
+
+    shuffled_scans = re.findall(r"Exchange.*?FileScan parquet ([\w.]*)", capsys.readouterr().out, re.DOTALL)
+    assert shuffled_scans
+    assert not any(name.endswith(".trades") for name in shuffled_scans)
+    assert quantities(ledger.trades.read()) == {2: 200, 6: 2, 7: 40, 8: 50, 9: 39}
+    assert quantities(ledger.trades.read().where("transaction_id = 9")) == {9: 39}
+    assert ledger.trades.state().spec == replace(TRADES, buckets=Buckets("transaction_id", 3))
+
+
 def test_history_gives_back_each_past_state(spark, ledger):
     rows = [change(1, "update", 1, 11), change(2, "delete", 1), change(3, "insert", 1, 33)]
     changes = frame(spark, CHANGE_COLUMNS, rows)
