@@ -1,6 +1,7 @@
 """The stored ledger."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from typing import Any, Self
 
 from pyspark.sql import DataFrame
@@ -8,6 +9,7 @@ from pyspark.sql import DataFrame
 from tallyhouse.ledger.schema import DEFAULT_PLATFORM, INSTRUMENTS, PENDING_TRADE_COLUMNS, TRADES
 from tallyhouse.sources.literals import literal_rows
 from tallyhouse.tables.catalog import Namespace, Step
+from tallyhouse.tables.clustering import buckets_for
 from tallyhouse.tables.inserts import InsertReport, insert
 from tallyhouse.tables.journal import Journal
 
@@ -33,15 +35,21 @@ class Ledger:
         return ledger
 
     @classmethod
-    def restore(cls, namespace: Namespace, trades: DataFrame, instruments: DataFrame | None = None) -> Self:
-        """A new ledger from a snapshot of another. Its rows keep their ids and are not checked again."""
+    def restore(
+        cls, namespace: Namespace, trades: DataFrame, instruments: DataFrame | None = None, bucketed: bool = False
+    ) -> Self:
+        """A new ledger from a snapshot of another. Its rows keep their ids and are not checked again.
+
+        ``bucketed`` costs one shuffle of the trades now and spares one in every later join by id.
+        """
         namespace.drop()
         ledger = cls(namespace.create())
         if instruments is None:
             ledger.instruments.create(INSTRUMENTS)
         else:
             ledger.instruments.replace(instruments, INSTRUMENTS)
-        ledger.trades.replace(trades, TRADES)
+        buckets = buckets_for(trades, "transaction_id") if bucketed else None
+        ledger.trades.replace(trades, replace(TRADES, buckets=buckets))
         return ledger
 
     def settle(self) -> Self:

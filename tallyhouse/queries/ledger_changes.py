@@ -18,15 +18,15 @@ from tallyhouse.tables import statements
 from tallyhouse.tables.catalog import Namespace
 
 
-def stored_trades(spark: SparkSession, data_dir: str) -> Ledger:
+def stored_trades(spark: SparkSession, data_dir: str, bucketed: bool = False) -> Ledger:
     """A working copy of the ledger's trades alone."""
-    return Ledger.restore(Namespace.temporary(spark), read_dataset(spark, data_dir, "trades"))
+    return Ledger.restore(Namespace.temporary(spark), read_dataset(spark, data_dir, "trades"), bucketed=bucketed)
 
 
-def stored_ledger(spark: SparkSession, data_dir: str) -> Ledger:
+def stored_ledger(spark: SparkSession, data_dir: str, bucketed: bool = False) -> Ledger:
     """A working copy of the ledger's trades and instruments."""
     trades, instruments = read_dataset(spark, data_dir, "trades"), read_dataset(spark, data_dir, "instruments")
-    return Ledger.restore(Namespace.temporary(spark), trades, instruments)
+    return Ledger.restore(Namespace.temporary(spark), trades, instruments, bucketed)
 
 
 def built_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,7 +156,7 @@ TRUNCATION_EFFECTS_SQL = " UNION ALL ".join(
 
 def merged_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored trades after merging the change feed."""
-    ledger = stored_ledger(spark, data_dir)
+    ledger = stored_ledger(spark, data_dir, bucketed=True)
     feed.merge_changes(ledger, read_dataset(spark, data_dir, "trade_changes"))
     return ledger.trades.read()
 
@@ -254,7 +254,7 @@ LEDGER_DIFFERENCES_SQL = f"""
 
 def refreshed_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored totals per ticker and side, brought up to date from the changed trades alone."""
-    totals = TickerTotals(stored_ledger(spark, data_dir))
+    totals = TickerTotals(stored_ledger(spark, data_dir, bucketed=True))
     totals.rebuild()
     totals.refresh(read_dataset(spark, data_dir, "trade_changes"))
     return totals.table.read()
@@ -268,7 +268,7 @@ REFRESHED_TOTALS_SQL = f"""
 
 def closed_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trades after a day's close that takes in the pending trades, the change feed and the transfers."""
-    ledger = stored_ledger(spark, data_dir)
+    ledger = stored_ledger(spark, data_dir, bucketed=True)
     feeds = (read_dataset(spark, data_dir, name) for name in ("trade_inserts", "trade_changes", "transfer_requests"))
     close_day(ledger, date.today(), DayFeeds(*feeds))
     return ledger.trades.read()

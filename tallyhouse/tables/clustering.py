@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,12 @@ from pyspark.sql import functions as F
 from tallyhouse.tables.catalog import Table
 from tallyhouse.tables.spec import Buckets
 
+# One task reads and sorts each bucket.
+ROWS_PER_BUCKET = 20_000_000
+
+# Spark's default limit.
+_MOST_BUCKETS = 100_000
+
 
 def cluster(table: Table, key: Sequence[str], rows: DataFrame | None = None, files: int | None = None) -> None:
     """Store ``rows``, or the table's own, in sorted files that cover separate ranges of ``key``.
@@ -22,13 +29,20 @@ def cluster(table: Table, key: Sequence[str], rows: DataFrame | None = None, fil
     table.replace(ranged.sortWithinPartitions(*key), spec)
 
 
-def bucket(table: Table, column: str, count: int) -> None:
-    """Rewrite a table into ``count`` buckets of a unique column, which every later write keeps.
+def buckets_for(rows: DataFrame, column: str) -> Buckets:
+    """Enough buckets to keep every core busy, and to hold about ``ROWS_PER_BUCKET`` at most."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return Buckets(column, min(max(cores, ceil(rows.count() / ROWS_PER_BUCKET)), _MOST_BUCKETS))
+
 
-    Merges and transfers on that column then shuffle only their own rows, and never the table. One task reads
-    each bucket, so choose about one for every gigabyte.
+def bucket(table: Table, column: str, count: int | None = None) -> None:
+    """Rewrite a table into buckets of a unique column, which every later write keeps.
+
+    Merges and transfers on that column then shuffle only their own rows, and never the table.
     """
-    table.replace(table.read(), replace(table.state().spec, buckets=Buckets(column, count)))
+    rows = table.read()
+    buckets = Buckets(column, count) if count else buckets_for(rows, column)
+    table.replace(rows, replace(table.state().spec, buckets=buckets))
 
 
 def look_up(table: Table, keys: DataFrame) -> DataFrame:
