@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import money_ratio_sql
-from tallyhouse.operators.ordering import running_total
+from tallyhouse.operators.ordering import running
 from tallyhouse.operators.relational import at_least_all
 from tallyhouse.storage.scratch import Scratch
 
@@ -104,7 +104,7 @@ def positions(trades: DataFrame, scratch: Scratch) -> DataFrame:
     moves = trades.where("trade_type IN ('BUY', 'SELL')").selectExpr(
         "transaction_id", "ticker_symbol", "if(trade_type = 'BUY', 1L, -1L) * quantity AS shares"
     )
-    return running_total(moves, "ticker_symbol", "transaction_id", "shares", "position", scratch)
+    return running(moves, "ticker_symbol", "transaction_id", F.sum, "shares", "position", scratch)
 
 
 def by_side(trades: DataFrame, sides: Sequence[str]) -> list[DataFrame]:

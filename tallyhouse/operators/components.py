@@ -40,7 +40,7 @@ def connected_components(edges: DataFrame, scratch: Scratch, finishing_edges: in
     return labels.withColumnRenamed("leader", "component")
 
 
-def linked_by_values(holdings: DataFrame, scratch: Scratch, finishing_edges: int = FINISHING_EDGES) -> DataFrame:
+def linked_by_values(holdings: DataFrame, scratch: Scratch) -> DataFrame:
     """:func:`connected_components` of nodes that are linked by holding the same non-null value.
 
     ``holdings`` has a bigint node and then a value. Linking each holder to the value's lowest holder takes one
@@ -49,7 +49,7 @@ def linked_by_values(holdings: DataFrame, scratch: Scratch, finishing_edges: int
     holdings = holdings.toDF("node", "value").where("value IS NOT NULL")
     holders = holdings.groupBy("value").agg(F.min("node").alias("lowest"), F.max("node").alias("highest"))
     links = salted_join(holdings, holders.where("lowest < highest"), "value").select("node", "lowest")
-    return connected_components(links, scratch, finishing_edges)
+    return connected_components(links, scratch)
 
 
 def _pick_leaders(edges: DataFrame, seed: int) -> DataFrame:

@@ -1,8 +1,8 @@
 """Work that follows a total order, without sorting in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.columns import named
@@ -41,18 +41,23 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, first: int, sc
     return pieces.withColumn(name, F.col(PLACE) + shift).drop(PIECE, PLACE)
 
 
-def running_total(rows: DataFrame, key: str, order: str, value: str, name: str, scratch: Scratch) -> DataFrame:
-    """Add ``name``: the sum of ``value`` over the rows of the same non-null ``key``, up to this one in ``order``.
+def running(
+    rows: DataFrame, key: str, order: str, aggregate: Callable[[str], Column], value: str, name: str, scratch: Scratch
+) -> DataFrame:
+    """Add ``name``: the sum, minimum or maximum of ``value`` over the key's rows up to this one in ``order``.
 
-    The window runs inside a piece, and starts from the key's total in the earlier pieces.
+    The window runs inside a piece. One extra row at its start carries in what the key's earlier pieces give.
     """
     pieces = in_ordered_pieces(rows, [key, order], scratch)
     earlier_pieces = Window.partitionBy(key).orderBy(PIECE).rowsBetween(Window.unboundedPreceding, -1)
-    subtotals = pieces.groupBy(key, PIECE).agg(F.sum(value).alias("_subtotal"))
-    starts = subtotals.select(key, PIECE, F.sum("_subtotal").over(earlier_pieces).alias("_start"))
-    in_piece = F.sum(value).over(Window.partitionBy(key, PIECE).orderBy(order))
-    total = F.zeroifnull("_start") + F.zeroifnull(in_piece)
-    return pieces.join(starts, [key, PIECE]).select(*rows.columns, total.alias(name))
+    summaries = pieces.groupBy(key, PIECE).agg(aggregate(value).alias(value))
+    carried = summaries.withColumn(value, aggregate(value).over(earlier_pieces))
+    return (
+        pieces.unionByName(carried, allowMissingColumns=True)
+        .withColumn(name, aggregate(value).over(Window.partitionBy(key, PIECE).orderBy(PLACE)))
+        .where(F.col(PLACE).isNotNull())
+        .drop(PIECE, PLACE)
+    )
 
 
 def gaps(rows: DataFrame, column: str) -> DataFrame:

@@ -18,7 +18,7 @@ _SALT = "_salt"
 
 
 def busy_keys(rows: DataFrame, *columns: str) -> list:
-    """The busy values of the columns taken together, null among them, from one scan with a fixed-size sketch."""
+    """The busy values of the columns taken together, busiest first, from a fixed-size sketch. Null counts too."""
     most = round(1 / BUSY_SHARE)
     keys = rows.select(F.explode(F.array(*map(named, columns))).alias("key"))
     total, frequent = keys.selectExpr("count(*)", f"approx_top_k(key, {most}, {4 * most})").first()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.errors import SchemaError
 from tallyhouse.operators import changes, cleaning, conversion, relational
 from tallyhouse.operators.components import connected_components
-from tallyhouse.operators.ordering import PIECE, gaps, in_ordered_pieces, number_rows, running_total
+from tallyhouse.operators.ordering import PIECE, gaps, in_ordered_pieces, number_rows, running
 from tallyhouse.operators.reconciliation import reconcile
 from tallyhouse.operators.skew import busy_keys, salted_join
 from tallyhouse.session import session_settings
@@ -101,7 +101,7 @@ def test_a_busy_key_is_spread_over_even_pieces(spark, scratch):
 def test_a_running_total_carries_on_across_pieces(spark, scratch):
     rows = spark.range(600).selectExpr("if(id < 400, 0, id DIV 50) AS key", "-id AS place", "nullif(id, 7) AS value")
     expected = rows.selectExpr("*", "sum(value) OVER (PARTITION BY key ORDER BY place)")
-    assert_rows(running_total(rows, "key", "place", "value", "total", scratch), tuples(expected))
+    assert_rows(running(rows, "key", "place", F.sum, "value", "total", scratch), tuples(expected))
 
 
 def test_gaps_are_found_inside_and_between_blocks(spark):

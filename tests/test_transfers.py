@@ -1,6 +1,7 @@
 """Transfers in batches, in call order and in waves."""
 
 import random
+from itertools import pairwise
 
 import pytest
 
@@ -8,6 +9,7 @@ from tallyhouse.ledger.replay import outcome_log, replay, replay_transfers, tran
 from tallyhouse.ledger.schema import TRADES, TRANSFER_REQUEST_COLUMNS
 from tallyhouse.ledger.transfers import POLICIES, deferred_requests, judge_transfers, run_transfers
 from tallyhouse.ledger.waves import assign_waves
+from tallyhouse.operators.skew import busy_keys
 from tallyhouse.queries.ledger_changes import stored_trades
 from tallyhouse.sources.parquet import read_dataset
 from tests import brute_force, small_ledger
@@ -63,12 +65,12 @@ def test_conserving_transfers_move_shares_but_keep_their_total(spark, data_dir):
     assert sum(after) == sum(before)
 
 
-def tangled_requests():
+def tangled_requests(count=180):
     """Requests of which a third meet at one trade, a third form a chain and a third name any two trades."""
     generator = random.Random(3)
     anyone = [None, *range(300)]
     rows = []
-    for number in range(180):
+    for number in range(count):
         ends = [[0, generator.choice(anyone)], [100 + number // 3, 101 + number // 3], generator.choices(anyone, k=2)]
         source, target = generator.sample(ends[number % 3], 2)
         amount = f"{generator.uniform(-10, 60):.1f}"
@@ -92,6 +94,30 @@ def test_waves_are_exact_however_few_requests_a_task_may_hold(spark, scratch, ta
     assert_rows(assign_waves(requests(spark, *rows), scratch, task_requests), brute_force.waves(rows))
 
 
+def busy_trade_with_detours():
+    """Requests on trade 0 and short chains that leave it. Some come back soon enough to overtake it."""
+    generator = random.Random(5)
+    timed = []
+    for chain in range(1, 150):
+        stops = [0, *range(10 * chain, 10 * chain + generator.randint(0, 4)), generator.choice([0, None])]
+        start, pace = generator.uniform(0, 300), generator.choice([0.1, 50, 50, 50])
+        timed += [(start + place * pace, ends) for place, ends in enumerate(pairwise(stops))]
+    return [request(number, *ends, "1") for number, (_, ends) in enumerate(sorted(timed))]
+
+
+@pytest.mark.parametrize(
+    "rows",
+    [
+        pytest.param([request(n, 0 if n < 150 else None, 1 + n % 90, "1") for n in range(300)], id="never overtaken"),
+        pytest.param(busy_trade_with_detours(), id="sometimes overtaken"),
+        pytest.param(tangled_requests(450), id="tangled"),
+    ],
+)
+def test_waves_around_a_busy_trade_are_exact(spark, scratch, rows):
+    assert 0 in busy_keys(requests(spark, *rows), "from_id", "to_id")
+    assert_rows(assign_waves(requests(spark, *rows), scratch), brute_force.waves(rows))
+
+
 def test_a_replay_that_stopped_after_logging_applies_each_request_once(spark, ledger):
     rows = [request(1, 3, 1, "100"), request(2, 1, 2, "100"), request(3, 1, 2, "51"), request(4, 1, 2, None)]
     with stopping_at(ledger.transfer_journal.entries, "append"):
