@@ -1,7 +1,7 @@
 """Strict reading of JSON text."""
 
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,6 +22,9 @@ _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?(?![0-9.eE+-]
 _END_FIELD = "_end_of_text"
 _END = f'{{"{_END_FIELD}":true}}'
 
+# Two loops of this many steps reach beyond the 1,000 levels of nesting that Spark's parser accepts.
+_LOOP_STEPS = 32
+
 
 def is_json_object(text: Column) -> Column:
     """Whether the text is one valid JSON object and nothing more."""
@@ -65,13 +68,15 @@ def json_shape(text: Column) -> Column:
 def leaf_fields(text: Column) -> Column:
     """The distinct ``(field_path, json_type)`` of a JSON object's leaves, at any depth.
 
-    A leaf is a value that is not an object; arrays are not opened. Each step opens one level of nesting, and
-    a text can't be nested more deeply than it has opening braces.
+    A leaf is a value that is not an object; arrays are not opened. Each step opens one level of nesting. The
+    steps are two loops in one another, so that a shallow object skips most of them at once.
     """
     root = F.array(_field(F.lit(None).cast("string"), F.try_parse_json(text)))
-    most_levels = F.length(text) - F.length(F.replace(text, F.lit("{")))
-    leaves = F.aggregate(F.array_repeat(F.lit(0), most_levels), root, lambda fields, _: _open_level(fields))
-    return F.array_distinct(F.transform(leaves, lambda leaf: leaf.dropFields("members")))
+    leaves = _while_objects_remain(root, lambda fields: _while_objects_remain(fields, _open_level))
+    # Spark finds distinct texts by hashing, but distinct structs by comparing all pairs.
+    distinct = F.array_distinct(F.transform(leaves, lambda leaf: F.concat_ws(" ", leaf["type"], leaf["path"])))
+    pairs = F.transform(distinct, lambda leaf: F.split(leaf, " ", 2))
+    return F.transform(pairs, lambda pair: F.struct(pair[1].alias("field_path"), pair[0].alias("json_type")))
 
 
 def _struct_type(fields: Mapping[str, str]) -> str:
@@ -89,19 +94,25 @@ def _field(path: Column, value: Column) -> Column:
         """map('{', 'object', '[', 'array', '"', 'string', 't', 'boolean', 'f', 'boolean', 'n', 'null')"""
     )
     return F.struct(
-        path.alias("field_path"),
-        F.coalesce(F.try_element_at(type_by_first, first), F.lit("number")).alias("json_type"),
+        path.alias("path"),
+        F.coalesce(F.try_element_at(type_by_first, first), F.lit("number")).alias("type"),
         F.map_entries(F.try_variant_get(value, "$", "map<string,variant>")).alias("members"),
     )
 
 
+def _while_objects_remain(start: Column, step: Callable[[Column], Column]) -> Column:
+    def once(fields: Column, _: Column) -> Column:
+        return F.when(F.exists(fields, lambda field: field["members"].isNotNull()), step(fields)).otherwise(fields)
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(_LOOP_STEPS)), start, once)
+
+
 def _open_level(fields: Column) -> Column:
     def opened(field: Column) -> Column:
         members = F.transform(
             field["members"],
-            lambda member: _field(F.concat_ws(".", field["field_path"], member["key"]), member["value"]),
+            lambda member: _field(F.concat_ws(".", field["path"], member["key"]), member["value"]),
         )
         return F.coalesce(members, F.array(field))
 
-    any_object = F.exists(fields, lambda field: field["members"].isNotNull())
-    return F.when(any_object, F.flatten(F.transform(fields, opened))).otherwise(fields)
+    return F.flatten(F.transform(fields, opened))

@@ -113,3 +113,10 @@ def test_a_field_of_another_type_is_null_and_spares_the_rest(spark):
 def test_a_shape_keeps_keys_and_types_only(spark):
     given = '{"a1": "x\\": 2", "b" : [-1.5e3, true, null], "c": {"d": ""}}'
     assert_maps(spark, json_text.json_shape, "string", {given: '{"a1": "0", "b" : [0, true, null], "c": {"d": "0"}}'})
+
+
+def test_leaves_are_found_at_any_depth_and_once_per_path(spark):
+    deep = '{"k": ' * 70 + '{"a b": [], "": null}' + "}" * 70
+    rows = frame(spark, "value string", [(deep,), ('{"a": {"b": 1, "c": {}}, "a.b": 2}',)])
+    expected = [("k." * 70 + "a b", "array"), ("k." * 70, "null"), ("a.b", "number")]
+    assert_rows(rows.select(F.inline(json_text.leaf_fields(F.col("value")))), expected)
