@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import money_ratio_sql
 from tallyhouse.operators.ordering import running
 from tallyhouse.operators.relational import at_least_all
+from tallyhouse.operators.skew import lookup_join
 from tallyhouse.storage.scratch import Scratch
 
 # Upper bounds of the Low and Medium price bands, the placeholder that desks enter for an unknown price, and
@@ -34,7 +35,7 @@ def listed(trades: DataFrame, instruments: DataFrame) -> DataFrame:
 
 def with_companies(trades: DataFrame, instruments: DataFrame) -> DataFrame:
     """The trades of known instruments, each with its ``company_name``."""
-    return trades.join(instruments, "ticker_symbol").select(*trades.columns, "company_name")
+    return lookup_join(trades, instruments, "ticker_symbol").select(*trades.columns, "company_name")
 
 
 def share_prices(trades: DataFrame, instruments: DataFrame) -> DataFrame:
@@ -90,7 +91,7 @@ def banded_prices(trades: DataFrame, instruments: DataFrame) -> DataFrame:
     band = F.when(price < LOW_BAND_LIMIT, "Low").when(price < MEDIUM_BAND_LIMIT, "Medium").otherwise("High")
     # Compared in eight bytes, the placeholder would never equal a stored price.
     placeholder = F.lit(PLACEHOLDER_PRICE).cast("float")
-    return listed(trades, instruments).select(
+    return lookup_join(trades, instruments, "ticker_symbol", "left_semi").select(
         "transaction_id",
         "ticker_symbol",
         band.alias("price_category"),

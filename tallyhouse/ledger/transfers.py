@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.ledger.book import Ledger
 from tallyhouse.ledger.schema import TRADES, TRANSFER_REQUEST_COLUMNS
-from tallyhouse.operators.skew import busy_keys, salted_join
+from tallyhouse.operators.skew import lookup_join
 from tallyhouse.storage.files import RunFolder
 from tallyhouse.storage.scratch import keep
 from tallyhouse.tables.catalog import Step
@@ -125,10 +125,9 @@ def judge_transfers(trades: DataFrame, requests: DataFrame, policy: TransferPoli
 def with_balances(outcomes: DataFrame, trades: DataFrame, asset: str) -> DataFrame:
     """Each request's outcome, with what its two trades hold in ``trades``."""
     rows = outcomes.select("request_id", "outcome", "from_id", "to_id")
-    busy = busy_keys(rows, "from_id", "to_id")
     for side in ("from", "to"):
         balances = trades.select("transaction_id", asset).toDF(f"{side}_id", f"{side}_{asset}")
-        rows = salted_join(rows, balances, f"{side}_id", "left", busy).drop(f"{side}_id")
+        rows = lookup_join(rows, balances, f"{side}_id", "left", keys_from=outcomes).drop(f"{side}_id")
     return rows
 
 

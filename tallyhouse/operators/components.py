@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.skew import busy_keys, salted_join
+from tallyhouse.operators.skew import lookup_join
 from tallyhouse.storage.scratch import Scratch
 
 # Once contraction has left no more edges than this, one task joins them up.
@@ -35,7 +35,7 @@ def connected_components(edges: DataFrame, scratch: Scratch, finishing_edges: in
 
     labels = levels.pop()
     for level in reversed(levels):
-        onward = salted_join(level, labels.toDF("leader", "final"), "leader", "left")
+        onward = lookup_join(level, labels.toDF("leader", "final"), "leader", "left")
         labels = onward.selectExpr("node", "coalesce(final, leader) AS leader")
     return labels.withColumnRenamed("leader", "component")
 
@@ -48,7 +48,7 @@ def linked_by_values(holdings: DataFrame, scratch: Scratch) -> DataFrame:
     """
     holdings = holdings.toDF("node", "value").where("value IS NOT NULL")
     holders = holdings.groupBy("value").agg(F.min("node").alias("lowest"), F.max("node").alias("highest"))
-    links = salted_join(holdings, holders.where("lowest < highest"), "value").select("node", "lowest")
+    links = lookup_join(holdings, holders.where("lowest < highest"), "value").select("node", "lowest")
     return connected_components(links, scratch)
 
 
@@ -63,11 +63,10 @@ def _pick_leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    hubs = busy_keys(edges, "a", "b")
-    for end in ("a", "b"):
-        edges = salted_join(edges, leaders.toDF(end, f"leader_{end}"), end, busy=hubs)
+    led = lookup_join(edges, leaders.toDF("a", "leader_a"), "a")
     return (
-        edges.where("leader_a <> leader_b")
+        lookup_join(led, leaders.toDF("b", "leader_b"), "b", keys_from=edges)
+        .where("leader_a <> leader_b")
         .selectExpr("least(leader_a, leader_b) AS a", "greatest(leader_a, leader_b) AS b")
         .distinct()
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.columns import named, quote
 from tallyhouse.functions.text import names_where
-from tallyhouse.operators.skew import salted_join
+from tallyhouse.operators.skew import lookup_join
 
 
 @dataclass(frozen=True)
@@ -98,14 +98,14 @@ def key_clashes(rows: DataFrame, unique: Sequence[str], primary: str) -> DataFra
 def orphans(rows: DataFrame, column: str, parents: DataFrame, parent_key: str) -> DataFrame:
     """The rows whose non-null ``column`` matches no parent."""
     keys = parents.select(named(parent_key).alias(column))
-    return salted_join(rows.where(named(column).isNotNull()), keys, column, "left_anti")
+    return lookup_join(rows.where(named(column).isNotNull()), keys, column, "left_anti")
 
 
 def flag_orphans(rows: DataFrame, column: str, parents: DataFrame, parent_key: str, flag: str) -> DataFrame:
     """Add ``flag``: whether the non-null ``column`` matches no parent. ``parent_key`` must be unique."""
-    keys = parents.select(named(parent_key).alias("_parent"))
+    keys = parents.select(named(parent_key).alias(column), F.lit(True).alias("_has_parent"))
     return (
-        rows.join(keys, named(column) == F.col("_parent"), "left")
-        .withColumn(flag, named(column).isNotNull() & F.col("_parent").isNull())
-        .drop("_parent")
+        lookup_join(rows, keys, column, "left")
+        .withColumn(flag, named(column).isNotNull() & F.col("_has_parent").isNull())
+        .drop("_has_parent")
     )

@@ -3,8 +3,6 @@
 Adaptive execution splits a busy key too, but it goes by compressed size, and the rows of one key compress well.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,19 +23,26 @@ def busy_keys(rows: DataFrame, *columns: str) -> list:
     return [key for key, count in frequent if count >= max(BUSY_SHARE * total, BUSY_ROWS)]
 
 
-def salted_join(
-    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", busy: Sequence | None = None
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", keys_from: DataFrame | None = None
 ) -> DataFrame:
-    """An inner, left, semi or anti join that deals the rows of each busy key out over all tasks.
+    """An inner, left, semi or anti join that sends no busy key of ``rows`` to a single task.
 
-    Only the ``lookup`` rows of those keys are copied. The salt is a hash of the row, so a retried task deals
-    its rows out as before. ``rows`` are scanned for the keys unless ``busy`` gives them.
+    A ``lookup`` within the session's broadcast limit needs no shuffle. For a larger one the busy keys are
+    salted. They are sought in ``keys_from`` if that is given, which spares evaluating costly ``rows`` twice.
     """
-    busy = busy_keys(rows, key) if busy is None else busy
+    busy = [] if fits_broadcast(lookup) else busy_keys(rows if keys_from is None else keys_from, key)
     if not busy:
         return rows.join(lookup, key, how)
     salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     is_busy = named(key).isin([value for value in busy if value is not None])
+    # The salt is a hash of the row, so a retried task deals its rows out as before.
     salt = F.when(is_busy | named(key).isNull(), F.pmod(F.hash(*map(named, rows.columns)), salts)).otherwise(0)
     copies = F.explode(F.sequence(F.lit(0), F.when(is_busy, salts - 1).otherwise(0)))
     return rows.withColumn(_SALT, salt).join(lookup.withColumn(_SALT, copies), [key, _SALT], how).drop(_SALT)
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark finds the rows small enough to broadcast them by itself. No job is run."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()

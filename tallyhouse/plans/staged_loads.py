@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.columns import Columns
-from tallyhouse.operators.skew import salted_join
+from tallyhouse.operators.skew import lookup_join
 from tallyhouse.sources.csv_files import TEXT_CSV, CsvFormat
 from tallyhouse.sources.csv_records import read_records
 from tallyhouse.sources.staging import StagingArea, read_staged_files
@@ -124,5 +124,5 @@ def _screen(
             F.min(F.struct("file_name", "record_no", "reason")).alias("first_bad_record"),
         )
     )
-    sound = salted_join(records, failures, unit, "left_anti") if size["rows"] else records
+    sound = lookup_join(records, failures, unit, "left_anti") if size["rows"] else records
     return sound.select(*target.state().spec.columns), failures, size["rows"]

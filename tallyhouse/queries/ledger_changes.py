@@ -10,6 +10,7 @@ from tallyhouse.ledger.book import Ledger, build_ledger
 from tallyhouse.ledger.maintenance import DELETE_BLOCK_TRADES, RAISE_LOW_PRICES, maintain
 from tallyhouse.ledger.totals import TickerTotals
 from tallyhouse.operators.relational import union_labelled
+from tallyhouse.operators.skew import lookup_join
 from tallyhouse.plans.end_of_day import DayFeeds, close_day
 from tallyhouse.plans.scheduled_append import catch_up
 from tallyhouse.queries.shared_sql import ACCEPTED_INSERTS, DECIMAL, MERGED_TRADES, SOUND_CHANGES, TRADE_FIELDS
@@ -65,7 +66,8 @@ def maintained_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     ledger = stored_ledger(spark, data_dir)
     maintain(ledger)
     trades = ledger.trades.read()
-    return trades.join(ledger.instruments.read(), "ticker_symbol", "left").select(*trades.columns, "company_name")
+    named = lookup_join(trades, ledger.instruments.read(), "ticker_symbol", "left")
+    return named.select(*trades.columns, "company_name")
 
 
 def _update_sql(source: str, column: str, value: str, where: str, rule: str) -> str:

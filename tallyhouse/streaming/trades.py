@@ -8,6 +8,7 @@ from tallyhouse.ledger.feed import record_changes
 from tallyhouse.ledger.replay import record_transfers
 from tallyhouse.ledger.reports import listed
 from tallyhouse.operators.relational import at_least_all
+from tallyhouse.operators.skew import fits_broadcast
 from tallyhouse.plans.staged_loads import load_files
 from tallyhouse.sources.csv_files import TEXT_CSV, CsvFormat
 from tallyhouse.streaming.runner import StreamRun, cached
@@ -26,15 +27,18 @@ BOUGHT_TOTALS = TableSpec(
 )
 
 # Every partition of a stream's state is saved with every batch, and one row per instrument needs only a few.
-_TOTALS_PARTITIONS = 4
+_SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
 
 
 def total_buys(pending: DataFrame, instruments: DataFrame, target: Table, run: StreamRun) -> None:
     """Keep the number of buys and the shares bought per instrument, and mark the leaders.
 
-    Unknown tickers are dropped before the aggregate, so its state has at most one row per instrument.
+    Unknown tickers are dropped before the aggregate, so its state has at most one row per instrument. If that
+    would take a shuffle, in which a busy ticker fills one task, they are dropped after it instead.
     """
-    buys = listed(pending.where("trade_type = 'BUY' AND quantity > 0"), instruments)
+    buys, settings = pending.where("trade_type = 'BUY' AND quantity > 0"), {}
+    if fits_broadcast(instruments):
+        buys, settings = listed(buys, instruments), _SMALL_STATE
     totals = buys.groupBy("ticker_symbol").agg(
         F.count("*").alias("buy_count"), F.sum("quantity").alias("total_quantity")
     )
@@ -46,7 +50,7 @@ def total_buys(pending: DataFrame, instruments: DataFrame, target: Table, run: S
             is_top = at_least_all(F.col("total_quantity"), batch.select("total_quantity"))
             target.replace(batch.join(instruments, "ticker_symbol").withColumn("is_top", is_top))
 
-    run.for_each_batch(totals, write, "complete", {"spark.sql.shuffle.partitions": str(_TOTALS_PARTITIONS)})
+    run.for_each_batch(totals, write, "complete", settings)
 
 
 def follow_changes(changes: DataFrame, ledger: Ledger, run: StreamRun, fold_share: float = FOLD_SHARE) -> None:

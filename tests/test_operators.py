@@ -12,11 +12,11 @@ from tallyhouse.operators import changes, cleaning, conversion, relational
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.ordering import PIECE, gaps, in_ordered_pieces, number_rows, running
 from tallyhouse.operators.reconciliation import reconcile
-from tallyhouse.operators.skew import busy_keys, salted_join
+from tallyhouse.operators.skew import busy_keys, lookup_join
 from tallyhouse.session import session_settings
 from tallyhouse.sources.literals import literal_rows
 from tests import brute_force
-from tests.helpers import assert_rows, frame, tuples
+from tests.helpers import assert_rows, failing, frame, tuples
 
 
 @pytest.fixture
@@ -123,14 +123,19 @@ def test_a_salted_join_equals_a_plain_one(spark, how):
     rows = spark.range(900).selectExpr("id", "CASE WHEN id < 400 THEN 1 + id DIV 300 WHEN id > 500 THEN id END AS k")
     lookup = frame(spark, "k bigint, name string", [(1, "busy"), (1, "twice"), (700, "rare"), (None, "null")])
     assert set(busy_keys(rows, "k")) == {1, 2, None}
-    assert_rows(salted_join(rows, lookup, "k", how), tuples(rows.join(lookup, "k", how)))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_rows(lookup_join(rows, lookup, "k", how), tuples(rows.join(lookup, "k", how)))
+
+
+def test_rows_are_not_searched_for_busy_keys_when_the_lookup_is_small(spark):
+    assert lookup_join(failing(spark.range(9)), spark.range(9), "id").columns == ["id"]
 
 
 @pytest.mark.usefixtures("many_pieces")
 def test_a_salted_join_gives_no_task_a_whole_busy_key(spark):
     rows = spark.range(9000).selectExpr("id AS n", "if(id < 3000, 0, id) AS id")
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        sizes = tuples(salted_join(rows, spark.range(9000), "id").groupBy(F.spark_partition_id()).count())
+        sizes = tuples(lookup_join(rows, spark.range(9000), "id").groupBy(F.spark_partition_id()).count())
     assert max(size for _, size in sizes) < 1800
 
 
