@@ -79,8 +79,10 @@ def load_and_purge(area: StagingArea, target: Table) -> StagedLoadReport:
     with Scratch(target.spark) as scratch:
         found = scratch.save(_identified_files(target.spark, area.path, area.csv_format))
         report = _load_with_receipts(_not_yet_loaded(found, target), target, area.csv_format, scratch)
-        done = found.join(loaded_files(target).confirmed(), _FILE_IDENTITY, "left_semi")
-        return replace(report, files_purged=area.purge(done))
+        loaded = loaded_files(target).confirmed()
+        if loaded is None:
+            return report
+        return replace(report, files_purged=area.purge(found.join(loaded, _FILE_IDENTITY, "left_semi")))
 
 
 def loaded_files(target: Table) -> Receipts:
@@ -106,7 +108,9 @@ def _not_yet_loaded(files: DataFrame, target: Table) -> DataFrame:
 def _load_with_receipts(files: DataFrame, target: Table, csv_format: CsvFormat, scratch: Scratch) -> StagedLoadReport:
     records, failures, failed = _screen(files, target, csv_format, "load_id", scratch)
     target.beside("failures").replace(failures)
-    sound = files.join(failures, "load_id", "left_anti").select(*_FILE_IDENTITY, *ORIGIN_COLUMNS)
+    sound = lookup_join(files.select(*_FILE_IDENTITY, *ORIGIN_COLUMNS), failures, "load_id", "left_anti")
+    if sound.isEmpty():
+        return StagedLoadReport(failed_loads=failed)
     return StagedLoadReport(target.append(records, loaded_files(target).issue(sound)), failed)
 
 
@@ -124,5 +128,5 @@ def _screen(
             F.min(F.struct("file_name", "record_no", "reason")).alias("first_bad_record"),
         )
     )
-    sound = lookup_join(records, failures, unit, "left_anti") if size["rows"] else records
+    sound = lookup_join(records, failures, unit, "left_anti")
     return sound.select(*target.state().spec.columns), failures, size["rows"]

@@ -46,6 +46,13 @@ def test_a_stop_between_load_and_removal_loads_nothing_twice(area, target):
     assert waiting(area) == ["b.csv", "c.csv"]
 
 
+def test_a_run_without_a_sound_load_leaves_the_table_untouched(area, target):
+    put(area, (1, "a.csv", BAD))
+    before = target.state()
+    assert load_and_purge(area, target) == StagedLoadReport(failed_loads=1)
+    assert target.state() == before
+
+
 def test_a_failed_load_removes_nothing_and_is_made_up_for(area, target):
     put(area, (1, "a.csv", SOUND))
     with stopping_at(target, "append"):
