@@ -12,6 +12,7 @@ from tallyhouse.tables.catalog import Namespace, Step
 from tallyhouse.tables.clustering import buckets_for
 from tallyhouse.tables.inserts import InsertReport, insert
 from tallyhouse.tables.journal import Journal
+from tallyhouse.tables.spec import Rule
 
 
 class Ledger:
@@ -58,6 +59,10 @@ class Ledger:
         self.transfer_journal.fold()
         return self
 
+    def added_rules(self) -> list[Rule]:
+        """The rules in force on ``trades`` beyond those that every ledger has."""
+        return [rule for rule in self.trades.state().spec.rules if rule not in TRADES.rules]
+
     def insert_instruments(self, instruments: DataFrame) -> InsertReport:
         """Add instruments; those that break a rule go to ``instruments_rejects``."""
         return insert(self.instruments, instruments, rejects=self.instruments.beside("rejects"))

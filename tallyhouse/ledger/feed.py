@@ -10,13 +10,15 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.errors import DependencyError
 from tallyhouse.functions.text import names_where
 from tallyhouse.ledger.book import Ledger
 from tallyhouse.ledger.schema import TRADES
 from tallyhouse.operators.changes import DELETED, differences, latest_per_key, versions
-from tallyhouse.operators.quality import flag_orphans
+from tallyhouse.operators.quality import Check, flag_orphans
 from tallyhouse.storage.scratch import Scratch
 from tallyhouse.tables.catalog import Step, Table
+from tallyhouse.tables.spec import TableSpec
 
 _KEY = "transaction_id"
 
@@ -31,42 +33,51 @@ class MergeReport:
     deleted: int = 0
 
 
-def judge_changes(changes: DataFrame, instruments: DataFrame) -> DataFrame:
-    """Add ``reason``: why a change can't be applied, or empty text if it can."""
-    kind = F.col("change_kind")
-    broken = {check.name: check.is_broken() for check in TRADES.checks} | {"known_ticker": F.col("_unknown")}
+def judge_changes(changes: DataFrame, instruments: DataFrame, spec: TableSpec = TRADES) -> DataFrame:
+    """Add ``reason``: why a change can't be applied to trades declared as ``spec``, or empty text if it can.
+
+    Columns that the trades have gained and the feed doesn't know are added with their default.
+    """
+    gained = {name: kind for name, kind in spec.columns.items() if name not in changes.columns}
+    changes = changes.withColumns({name: F.lit(spec.defaults.get(name)).cast(kind) for name, kind in gained.items()})
+    change_kind = F.col("change_kind")
+    broken = {check.name: check.is_broken() for check in spec.checks} | {"known_ticker": F.col("_unknown")}
     reason = (
         F.when(F.col(_KEY).isNull(), "transaction_id_not_null")
-        .when(kind == "delete", "")
-        .when(kind.isin("insert", "update"), names_where(broken))
+        .when(change_kind == "delete", "")
+        .when(change_kind.isin("insert", "update"), names_where(broken))
         .otherwise("known_change_kind")
     )
     flagged = flag_orphans(changes, "ticker_symbol", instruments, "ticker_symbol", "_unknown")
     return flagged.select(*changes.columns, reason.alias("reason"))
 
 
-def refused_changes(changes: DataFrame, instruments: DataFrame) -> DataFrame:
+def refused_changes(changes: DataFrame, instruments: DataFrame, spec: TableSpec = TRADES) -> DataFrame:
     """Each change that can't be applied, once, with its ``reason``."""
-    return judge_changes(changes, instruments).where("reason <> ''").distinct()
+    return judge_changes(changes, instruments, spec).where("reason <> ''").select(*changes.columns, "reason").distinct()
 
 
-def sound_changes(changes: DataFrame, instruments: DataFrame) -> DataFrame:
+def sound_changes(changes: DataFrame, instruments: DataFrame, spec: TableSpec = TRADES) -> DataFrame:
     """The changes that can be applied, as whole trades with ``change_id`` and ``deleted``."""
-    sound = judge_changes(changes, instruments).where("reason = ''")
-    return sound.select(*TRADES.columns, "change_id", (F.col("change_kind") == "delete").alias(DELETED))
+    sound = judge_changes(changes, instruments, spec).where("reason = ''")
+    return sound.select(*spec.columns, "change_id", (F.col("change_kind") == "delete").alias(DELETED))
 
 
-def deciding_changes(changes: DataFrame, instruments: DataFrame) -> DataFrame:
+def deciding_changes(changes: DataFrame, instruments: DataFrame, spec: TableSpec = TRADES) -> DataFrame:
     """Each trade's last sound change."""
-    return latest_per_key(sound_changes(changes, instruments), [_KEY], ["change_id"])
+    return latest_per_key(sound_changes(changes, instruments, spec), [_KEY], ["change_id"])
 
 
 def record_changes(ledger: Ledger, changes: DataFrame, step: Step | None = None) -> int:
     """Journal the deciding changes without reading a trade. Refused ones are set aside and counted."""
+    keys = [rule.name for rule in ledger.added_rules() if not isinstance(rule, Check)]
+    if keys:
+        raise DependencyError(f"a merge can't enforce the rules {', '.join(keys)}")
     ledger.transfer_journal.fold()
-    instruments = ledger.instruments.read()
-    set_aside = ledger.change_journal.entries.beside("rejects").append(refused_changes(changes, instruments), step)
-    ledger.change_journal.record(deciding_changes(changes, instruments), step)
+    instruments, spec = ledger.instruments.read(), ledger.trades.state().spec
+    rejects = ledger.change_journal.entries.beside("rejects")
+    set_aside = rejects.append(refused_changes(changes, instruments, spec), step)
+    ledger.change_journal.record(deciding_changes(changes, instruments, spec), step)
     return set_aside
 
 

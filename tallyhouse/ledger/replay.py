@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.ledger.book import Ledger
 from tallyhouse.ledger.schema import TRANSFER_REQUEST_COLUMNS
-from tallyhouse.ledger.transfers import LARGEST_QUANTITY
+from tallyhouse.ledger.transfers import LARGEST_QUANTITY, require_standard_value_rules
 from tallyhouse.operators.changes import DELETED
 from tallyhouse.operators.ordered_fold import KEY, RESULT, TASK_EVENTS, Fold, fold_in_order
 from tallyhouse.storage.scratch import Scratch
@@ -69,6 +69,7 @@ def record_transfers(ledger: Ledger, requests: DataFrame) -> int:
 
     Requests are known by their id, so offering one again, after a restart or otherwise, does nothing.
     """
+    require_standard_value_rules(ledger)
     ledger.change_journal.fold()
     log = outcome_log(ledger)
     new = requests.select(*TRANSFER_REQUEST_COLUMNS).distinct()

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.errors import DependencyError
 from tallyhouse.ledger.book import Ledger
 from tallyhouse.ledger.schema import TRADES, TRANSFER_REQUEST_COLUMNS
 from tallyhouse.operators.skew import lookup_join
@@ -74,6 +75,7 @@ def run_transfers(ledger: Ledger, requests: DataFrame, policy: TransferPolicy, s
     Returns the requests with their ``outcome``, or none if the ledger has seen ``step``. They are kept in a
     folder that the new ledger names, so the ledger and the deferred requests change together.
     """
+    require_standard_value_rules(ledger)
     trades = ledger.settle().trades.read()
     taken = requests.where(F.col("asset") == policy.asset).select(*TRANSFER_REQUEST_COLUMNS)
     if ledger.trades.includes(step):
@@ -89,6 +91,13 @@ def run_transfers(ledger: Ledger, requests: DataFrame, policy: TransferPolicy, s
     return judged.select(*TRANSFER_REQUEST_COLUMNS, "outcome")
 
 
+def require_standard_value_rules(ledger: Ledger) -> None:
+    """Fail if a rule on price or quantity was added to the ledger, since a transfer's legs aren't tested for it."""
+    added = [rule.name for rule in ledger.added_rules() if {"price", "quantity"} & set(rule.columns)]
+    if added:
+        raise DependencyError(f"transfers can't enforce the rules {', '.join(added)}")
+
+
 def deferred_requests(ledger: Ledger, asset: str) -> DataFrame | None:
     """The requests that the last batch for ``asset`` left waiting; None before the first batch."""
     path = ledger.trades.state().notes.get(_last_run(asset))

@@ -15,7 +15,7 @@ from tallyhouse.tables.spec import Rule, TableSpec, Unique, references_to
 
 def add_rules(table: Table, rules: Sequence[Rule]) -> None:
     """Put all the rules in force, or none of them if a stored row breaks one."""
-    spec = table.state().spec
+    spec = settled_specs(table.namespace)[table.name]
     stricter = replace(spec, rules=(*spec.rules, *rules))
     _require_kept(table, table.read(), rules)
     table.amend(stricter)
@@ -31,7 +31,7 @@ def drop_rule(table: Table, name: str) -> None:
 
 def add_column(table: Table, name: str, kind: str, rules: Sequence[Rule] = ()) -> None:
     """Add a column, which the stored rows read as null. No file is rewritten."""
-    spec = table.state().spec
+    spec = settled_specs(table.namespace)[table.name]
     if name.lower() in map(str.lower, spec.columns):
         raise SchemaError(f"{table.name} has a column {name} already")
     rows = table.read().withColumn(name, F.lit(None).cast(kind))

@@ -177,7 +177,8 @@ class Table:
         """The rows as they are now. Replacing them later doesn't change what the returned DataFrame holds."""
         state = self.state()
         if state.spec.buckets:
-            # Only the catalog can tell Spark about the buckets.
+            # Only the catalog can tell Spark about the buckets, and it remembers the files that it saw last.
+            self.spark.catalog.refreshTable(self.sql_name)
             return self.spark.table(self.sql_name)
         return self.spark.read.schema(ddl(state.spec.columns)).parquet(state.location, recursiveFileLookup=True)
 
@@ -226,10 +227,10 @@ class Table:
             self.spark.sql(f"ALTER TABLE {self.sql_name} ADD COLUMNS ({ddl(added)})")
         self._publish_load(None, new)
 
-    def clear(self) -> None:
-        """Remove all rows. Columns, rules, progress and the last given id stay."""
+    def clear(self, spec: TableSpec | None = None) -> None:
+        """Remove all rows. Progress and the last given id stay, and so does the declaration without ``spec``."""
         old = self.state()
-        self._publish_version(None, old, old)
+        self._publish_version(None, replace(old, spec=spec or old.spec), old)
 
     def drop(self) -> None:
         """Take the table out of the catalog, if it is there. Its files stay."""

@@ -40,7 +40,11 @@ class Journal:
 
     def record(self, changes: DataFrame, step: Step | None = None) -> int:
         """Append one entry: at most one change per key, each a row of the table plus ``deleted`` and any version."""
-        self.entries.create(TableSpec({**dict(changes.dtypes), _ENTRY: "int"}), if_absent=True)
+        spec = TableSpec({**dict(changes.dtypes), _ENTRY: "int"})
+        journal = self.entries.create(spec, if_absent=True).state()
+        if journal.spec != spec and not journal.rows:
+            # The table has gained or lost a column since the last fold.
+            self.entries.clear(spec)
         return self.entries.append(changes.withColumn(_ENTRY, F.lit(self._entry_count())), step)
 
     def pending(self) -> DataFrame | None:

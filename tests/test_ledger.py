@@ -20,10 +20,11 @@ from tallyhouse.ledger.schema import (
     TRANSFER_REQUEST_COLUMNS,
 )
 from tallyhouse.ledger.totals import TickerTotals
+from tallyhouse.operators.quality import Check
 from tallyhouse.plans.end_of_day import DayFeeds, close_day
 from tallyhouse.plans.scheduled_append import catch_up
 from tallyhouse.session import session_settings
-from tallyhouse.tables import clustering
+from tallyhouse.tables import alter, clustering
 from tallyhouse.tables.inserts import InsertReport
 from tallyhouse.tables.spec import Buckets
 from tallyhouse.tables.statements import Delete, Update, execute
@@ -114,6 +115,22 @@ def test_a_merge_that_stopped_half_way_is_finished_by_the_next_job(spark, ledger
     assert values(ledger.trades.read(), "transaction_id") == [2, 3, 4, 5, 6, 7, 20, 21]
 
 
+def test_an_altered_ledger_keeps_its_new_column_and_rules_through_merges_and_transfers(spark, ledger):
+    feed.merge_changes(ledger, frame(spark, CHANGE_COLUMNS, [change(1, "delete", 5)]))
+    alter.add_column(ledger.trades, "description", "string", [Check("small", "quantity < 1000", ("quantity",))])
+    execute(ledger.trades, Update({"description": "'kept'"}))
+    changes = frame(spark, CHANGE_COLUMNS, [change(2, "update", 1, 1000), change(3, "update", 2, 999)])
+    assert feed.merge_changes(ledger, changes) == MergeReport(refused=1, updated=1)
+
+    requests = frame(spark, TRANSFER_REQUEST_COLUMNS, [request(1, 1, 2, "10")])
+    with pytest.raises(DependencyError, match="small"):
+        replay_transfers(ledger, requests)
+    alter.drop_rule(ledger.trades, "small")
+    replay_transfers(ledger, requests)
+    moved = ledger.trades.read().where("transaction_id <= 2").select("quantity", "description")
+    assert_rows(moved, [(90, "kept"), (1009, None)])
+
+
 def test_a_bucketed_ledger_takes_every_kind_of_change_without_being_shuffled(spark, ledger, capsys):
     clustering.bucket(ledger.trades, "transaction_id", 3)
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):

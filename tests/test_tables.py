@@ -70,11 +70,15 @@ def test_other_peoples_tables_are_neither_replaced_nor_dropped(spark, namespace)
     assert spark.table(namespace.sql_name("theirs")).count() == 2
 
 
-def test_dropping_deletes_no_data(table):
-    rows = table.read()
+def test_dropping_deletes_no_data(spark, table):
+    table.beside("more").replace(spark.range(2))
+    rows = table.read().union(table.beside("more").read())
+    for _ in range(2):
+        table.drop()
+    assert not table.exists()
     table.namespace.drop()
     assert not table.namespace.exists()
-    assert rows.count() == 3
+    assert rows.count() == 5
 
 
 def test_rules_are_added_all_or_none_and_stay_with_the_table(spark, table):
@@ -125,6 +129,18 @@ def test_clustered_files_cover_separate_key_ranges(spark, table):
     assert values(clustering.look_up(table, frame(spark, "id bigint", [(5,), (5,), (None,), (2000,)])), "id") == [5]
 
 
+def test_a_bucketed_table_shows_what_another_session_wrote_and_can_be_sorted_again(spark, table):
+    clustering.bucket(table, "id", 2)
+    before = table.read()
+    other = spark.newSession()
+    Namespace(other, table.namespace.name).table(table.name).replace(other.range(5))
+    assert values(table.read(), "id") == [0, 1, 2, 3, 4]
+    assert values(before, "id") == [0, 1, 2]
+    clustering.cluster(table, ["id"])
+    assert table.state().spec.buckets is None
+    assert spark.table(table.sql_name).count() == 5
+
+
 def test_reloading_a_part_leaves_the_files_of_the_others(spark, namespace):
     columns = {"n": "int", "month": "string"}
     months = PartitionedTable(namespace, "months", "month").create(columns)
