@@ -1,6 +1,6 @@
 """Whole batches of texts as NumPy arrays, for the operators that run inside ``mapInArrow``."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -28,11 +28,16 @@ class Words(NamedTuple):
     bounds: np.ndarray
 
 
-def in_slices(batches: Iterable[pa.RecordBatch], size: int = 2**20, column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches into slices of about ``size`` bytes of text, which bounds a task's memory. Texts stay whole."""
+def in_slices(
+    batches: Iterable[pa.RecordBatch], limit: int = 2**20, sizes: Callable[[pa.RecordBatch], np.ndarray] | None = None
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches between rows into slices of a size of about ``limit``, which bounds a task's memory.
+
+    Without ``sizes``, a row's size is that of its ``text`` in bytes, but at least a kilobyte.
+    """
     for batch in batches:
-        slots = np.cumsum(pc.binary_length(batch[column]).to_numpy()) // size
-        firsts = np.flatnonzero(np.diff(slots, prepend=-1)).tolist()
+        row_sizes = sizes(batch) if sizes else np.maximum(pc.binary_length(batch["text"]).to_numpy(), 1024)
+        firsts = np.flatnonzero(np.diff(np.cumsum(row_sizes) // limit, prepend=-1)).tolist()
         for start, end in pairwise([*firsts, len(batch)]):
             yield batch.slice(start, end - start)
 
@@ -44,6 +49,11 @@ def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def members_of(groups: pa.ListArray) -> tuple[pa.RecordBatch, np.ndarray]:
+    """The structs of all lists as one batch, and each list's bounds in it."""
+    return pa.RecordBatch.from_struct_array(groups.flatten()), bounds_of(groups.value_lengths().to_numpy())
+
+
 def bounds_of(counts: np.ndarray) -> np.ndarray:
     """Where consecutive groups of these sizes begin, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(counts)]).astype(np.int64)

@@ -20,6 +20,11 @@ def doc_id() -> Column:
     return F.col("doc_id").cast("bigint")
 
 
+def id_rank() -> Column:
+    """The id as a place in line, in which a null id comes last."""
+    return F.coalesce(doc_id(), F.lit(2**63 - 1))
+
+
 def whole_text() -> Column:
     """The text, empty where it is null."""
     return F.coalesce(F.col("text").cast("string"), F.lit(""))

@@ -20,6 +20,11 @@ def sieved(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     return _tested(rows, lookup, key, "inner").where(_MAY_MATCH).drop(_MAY_MATCH)
 
 
+def held_back(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """The rows that :func:`sieved` leaves out. None of them has its ``key`` in ``lookup``."""
+    return _tested(rows, lookup, key, "left").where(~F.col(_MAY_MATCH)).drop(_MAY_MATCH)
+
+
 def sparse_join(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     """The inner join. Both sides are read more than once, so they should come from storage."""
     if fits_broadcast(lookup):
@@ -31,9 +36,8 @@ def attach(rows: DataFrame, findings: DataFrame, key: str) -> DataFrame:
     """The left join. Both sides are read more than once, so they should come from storage."""
     if fits_broadcast(findings):
         return rows.join(findings, key, "left")
-    tested = _tested(rows, findings, key, "left")
-    joined = lookup_join(tested.where(_MAY_MATCH), findings, key, "left")
-    return joined.unionByName(tested.where(~F.col(_MAY_MATCH)), allowMissingColumns=True).drop(_MAY_MATCH)
+    joined = lookup_join(sieved(rows, findings, key), findings, key, "left")
+    return joined.unionByName(held_back(rows, findings, key), allowMissingColumns=True)
 
 
 def _tested(rows: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:

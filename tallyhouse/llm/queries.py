@@ -13,7 +13,10 @@ from tallyhouse.llm import identifiers
 from tallyhouse.llm.corpus import doc_id, whole_text
 from tallyhouse.llm.decontamination import find_contamination
 from tallyhouse.llm.domain_classifier import fit_domain_classifier
+from tallyhouse.llm.line_templates import drop_template_lines
 from tallyhouse.llm.mixing import Mixture, mixing_rates
+from tallyhouse.llm.near_duplicates import near_duplicate_classes
+from tallyhouse.llm.passages import cut_repeated_passages
 from tallyhouse.llm.personal_data import find_personal_data
 from tallyhouse.llm.quality_rules import judge_quality, learn_quality_model
 from tallyhouse.llm.secret_scan import BASE_RULES, CHECKSUM_RULES, find_secrets
@@ -67,6 +70,16 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", *span_report(F.col("spans"), base, base_kinds, other_kinds))
 
 
+def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of exact and near copies, and whether it is the one that stays."""
+    return near_duplicate_classes(read_dataset(spark, data_dir, "documents"))
+
+
+def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text without the lines whose template recurs across documents, and how many these were."""
+    return drop_template_lines(read_dataset(spark, data_dir, "documents").select("doc_id", "text"))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's statistics, and whether the fixed rules and those learned from ``labels`` keep it."""
     docs = read_dataset(spark, data_dir, "documents")
@@ -75,6 +88,12 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", "reason", "rule")
 
 
+def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text without the long passages that an earlier document has, and where these came from."""
+    cut = cut_repeated_passages(read_dataset(spark, data_dir, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", F.size("passages").cast("bigint").alias("n_passages"), "passages", "text")
+
+
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document is benchmark text, with a digest of the items that it comes from."""
     found = find_contamination(read_dataset(spark, data_dir, "documents"), read_dataset(spark, data_dir, "benchmark"))
