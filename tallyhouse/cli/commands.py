@@ -10,17 +10,21 @@ from tallyhouse.cli import streams, tables
 from tallyhouse.cli.options import TOKEN_VARIABLE
 from tallyhouse.datasets import artists, customers, fares
 from tallyhouse.errors import TallyhouseError
-from tallyhouse.ledger import book, feed, maintenance, replay, transfers
+from tallyhouse.ledger import book, feed, lots, maintenance, replay, transfers
 from tallyhouse.ledger.book import Ledger
+from tallyhouse.ledger.totals import TickerTotals
 from tallyhouse.operators import profiling
 from tallyhouse.plans import database_loads, end_of_day, loads, scheduled_append, staged_loads, trip_files, warehouse
 from tallyhouse.plans.report_tables import refresh_reports
+from tallyhouse.plans.staged_refresh import stage_load_purge
+from tallyhouse.plans.star_schema import load_sales
 from tallyhouse.sources.csv_files import TEXT_CSV, CsvFormat, read_csv_inferred
 from tallyhouse.sources.csv_records import bad_records
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.exports import Export
 from tallyhouse.sources.paged_api import HttpFetcher, PagedApi
 from tallyhouse.sources.staging import StagingArea, read_staged_files
+from tallyhouse.storage.scratch import Scratch
 from tallyhouse.tables import clustering, statements
 from tallyhouse.tables.catalog import Namespace, Step, Table
 from tallyhouse.tables.inserts import InsertReport
@@ -70,16 +74,25 @@ def publish_table(source: Table, database: Database, table: str) -> Report:
     return {"rows": database.create_table(source.read(), table)}
 
 
-def stage_table(source: Table, folder: str, csv_format: CsvFormat = TEXT_CSV) -> Report:
-    """Export a table as CSV files into a fresh staging area inside a folder."""
-    area = StagingArea(source.spark, folder, csv_format)
-    area.export(source.read(), source.name)
-    return {"staging_area": area.path, "files": area.list_files().count()}
+def stage_table(source: Table, area: StagingArea) -> Report:
+    """Export a table as CSV files into a staging area, in place of the export that it held."""
+    return {"export": area.export(source.read(), source.name), "staging_area": area.path, "files": area.files().count()}
 
 
-def load_staged(folder: str, target: Table, csv_format: CsvFormat = TEXT_CSV) -> staged_loads.StagedLoadReport:
-    """Append the staged CSV files that are not loaded yet. An absent target is created for trade files."""
-    return staged_loads.load_folder(folder, target.create(staged_loads.STAGED_TRADES, if_absent=True), csv_format)
+def load_staged(area: StagingArea, target: Table, purge: bool = False) -> staged_loads.StagedLoadReport:
+    """Append the staged CSV files that are not loaded yet. An absent target is created for trade files.
+
+    With ``purge``, all loaded files then leave the staging area.
+    """
+    target.create(staged_loads.STAGED_TRADES, if_absent=True)
+    if purge:
+        return staged_loads.load_and_purge(area, target)
+    return staged_loads.load_folder(area.path, target, area.csv_format)
+
+
+def list_expired_files(area: StagingArea, target: Table) -> Report:
+    """Store the names of a staging area's replaced and purged files, which a retention job may expire."""
+    return _stored(area.expired_files(), target)
 
 
 def validate_staged(folder: str, target: Table, csv_format: CsvFormat = TEXT_CSV) -> Report:
@@ -131,9 +144,15 @@ def maintain_ledger(ledger: Ledger) -> list[statements.StatementReport]:
     return maintenance.maintain(ledger)
 
 
-def merge_changes(ledger: Ledger, changes: DataFrame) -> feed.MergeReport:
-    """Apply a feed of inserts, updates and deletes to the trades."""
-    return feed.merge_changes(ledger, changes)
+def refresh_totals(ledger: Ledger, changes: DataFrame, merge: bool = False) -> None:
+    """Bring the totals per ticker and side up to date from a feed. With ``merge``, the trades take it too."""
+    TickerTotals(ledger).refresh(changes, merge)
+
+
+def match_lots(ledger: Ledger, target: Table) -> Report:
+    """Store each ticker's sold shares matched to its bought ones, first in, first out."""
+    with Scratch(ledger.spark) as scratch:
+        return _stored(lots.match_lots(ledger.trades.read(), scratch), target)
 
 
 def transfer(ledger: Ledger, requests: DataFrame, policy: transfers.TransferPolicy, batch_no: int) -> Report:
@@ -169,6 +188,7 @@ COMMANDS = {
     "merge-customers": customers.merge_customers,
     "merge-artists": artists.merge_artists,
     "reload-month": reload_month,
+    "load-sales": load_sales,
     "trips-to-database": database_loads.append_trip_csv,
     "csv-to-database": database_loads.insert_csv_by_name,
     "publish-table": publish_table,
@@ -180,12 +200,16 @@ COMMANDS = {
     "stage-table": stage_table,
     "validate-staged": validate_staged,
     "load-staged": load_staged,
+    "stage-load-purge": stage_load_purge,
+    "list-expired-files": list_expired_files,
     "train-fare-model": train_fare_model,
     "screen-fares": screen_fares,
     "build-ledger": build_ledger,
     "insert-trades": insert_trades,
     "maintain-ledger": maintain_ledger,
-    "merge-changes": merge_changes,
+    "merge-changes": feed.merge_changes,
+    "refresh-totals": refresh_totals,
+    "match-lots": match_lots,
     "write-history": feed.write_history,
     "transfer": transfer,
     "replay-transfers": replay.replay_transfers,
@@ -197,6 +221,7 @@ COMMANDS = {
     "materialize": tables.materialize,
     "cluster": tables.cluster,
     "bucket": clustering.bucket,
+    "divide": clustering.divide,
     "list-unused-folders": tables.list_unused_folders,
     "stream-land": streams.land,
     "stream-flatten": streams.flatten,

@@ -18,6 +18,7 @@ from tallyhouse.plans.warehouse import WarehouseSources
 from tallyhouse.sources.csv_files import NAMED_FORMATS, CsvFormat
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.exports import Export
+from tallyhouse.sources.staging import StagingArea
 from tallyhouse.streaming.runner import Inbox, StreamRun
 from tallyhouse.tables.catalog import Namespace, Table
 
@@ -57,7 +58,7 @@ _HANDLES = {
 _CHOICES = {CsvFormat: NAMED_FORMATS, TransferPolicy: POLICIES}
 
 # Types that are built from several options: the parameters of these functions.
-_GROUPS = {Database: _database} | {kind: kind for kind in (DayFeeds, Inbox, StreamRun, WarehouseSources)}
+_GROUPS = {Database: _database} | {kind: kind for kind in (DayFeeds, Inbox, StagingArea, StreamRun, WarehouseSources)}
 
 _PLAIN = {
     str: {},

@@ -54,3 +54,10 @@ def with_costly_columns(rows: DataFrame, values: Mapping[str, Column]) -> DataFr
     computed = F.explode(F.array(F.struct(*(value.alias(name) for name, value in values.items()))))
     unpacked = {name: F.col("_computed")[name] for name in values}
     return rows.withColumn("_computed", computed).withColumns(unpacked).drop("_computed")
+
+
+def with_names(values: Mapping[str, str], body: str) -> str:
+    """SQL for ``body`` in which each name stands for its value. A value may use earlier names and is computed once."""
+    for name, value in reversed(list(values.items())):
+        body = f"transform(array({value}), {quote(name)} -> {body})[0]"
+    return body

@@ -1,5 +1,6 @@
 """Strict reading of JSON text."""
 
+import secrets
 from collections import defaultdict
 from collections.abc import Callable, Mapping
 
@@ -18,8 +19,9 @@ _CHARACTERS = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?(?![0-9.eE+-])"
 
 # Spark's parsers stop after the first value and overlook what follows it. So a text is parsed as the first
-# element of an array that has this as its second, which is so only if nothing stands between the two.
-_END_FIELD = "_end_of_text"
+# element of an array that has this as its second, which is so only if nothing stands between the two. The name is
+# drawn at random, so no sender can put it into a text and close the array early.
+_END_FIELD = f"_end_{secrets.token_hex(12)}"
 _END = f'{{"{_END_FIELD}":true}}'
 
 # Two loops of this many steps reach beyond the 1,000 levels of nesting that Spark's parser accepts.

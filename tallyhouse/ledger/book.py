@@ -9,22 +9,18 @@ from pyspark.sql import DataFrame
 from tallyhouse.ledger.schema import DEFAULT_PLATFORM, INSTRUMENTS, PENDING_TRADE_COLUMNS, TRADES
 from tallyhouse.sources.literals import literal_rows
 from tallyhouse.tables.catalog import Namespace, Step
-from tallyhouse.tables.clustering import buckets_for
+from tallyhouse.tables.clustering import buckets_for, ranges_for
 from tallyhouse.tables.inserts import InsertReport, insert
-from tallyhouse.tables.journal import Journal
-from tallyhouse.tables.spec import Rule
 
 
 class Ledger:
-    """The tables ``instruments`` and ``trades`` of a namespace, with the journals that feed ``trades``."""
+    """The tables ``instruments`` and ``trades`` of a namespace."""
 
     def __init__(self, namespace: Namespace) -> None:
         self.namespace = namespace
         self.spark = namespace.spark
         self.instruments = namespace.table("instruments")
         self.trades = namespace.table("trades")
-        self.change_journal = Journal(self.trades, ["transaction_id"], "changes", version="change_id")
-        self.transfer_journal = Journal(self.trades, ["transaction_id"], "transfers")
 
     @classmethod
     def create(cls, namespace: Namespace) -> Self:
@@ -37,11 +33,17 @@ class Ledger:
 
     @classmethod
     def restore(
-        cls, namespace: Namespace, trades: DataFrame, instruments: DataFrame | None = None, bucketed: bool = False
+        cls,
+        namespace: Namespace,
+        trades: DataFrame,
+        instruments: DataFrame | None = None,
+        bucketed: bool = False,
+        divided: bool = False,
     ) -> Self:
         """A new ledger from a snapshot of another. Its rows keep their ids and are not checked again.
 
-        ``bucketed`` costs one shuffle of the trades now and spares one in every later join by id.
+        Either layout costs one shuffle of the trades now. ``bucketed`` spares one in every later join by id, and
+        ``divided`` lets a small merge or replay leave most of the ledger alone.
         """
         namespace.drop()
         ledger = cls(namespace.create())
@@ -50,19 +52,10 @@ class Ledger:
         else:
             ledger.instruments.replace(instruments, INSTRUMENTS)
         buckets = buckets_for(trades, "transaction_id") if bucketed else None
-        ledger.trades.replace(trades, replace(TRADES, buckets=buckets))
+        ranges = ranges_for(trades, "transaction_id") if divided else None
+        ledger.trades.replace(trades, replace(TRADES, buckets=buckets, ranges=ranges))
         return ledger
 
-    def settle(self) -> Self:
-        """Write any journalled changes into ``trades``. Jobs that work on the table itself start with this."""
-        self.change_journal.fold()
-        self.transfer_journal.fold()
-        return self
-
-    def added_rules(self) -> list[Rule]:
-        """The rules in force on ``trades`` beyond those that every ledger has."""
-        return [rule for rule in self.trades.state().spec.rules if rule not in TRADES.rules]
-
     def insert_instruments(self, instruments: DataFrame) -> InsertReport:
         """Add instruments; those that break a rule go to ``instruments_rejects``."""
         return insert(self.instruments, instruments, rejects=self.instruments.beside("rejects"))
@@ -73,7 +66,7 @@ class Ledger:
         Desks leave the platform null when they mean to omit it.
         """
         rows = pending.fillna({"trading_platform": DEFAULT_PLATFORM})
-        return insert(self.settle().trades, rows, ["row_no"], self.trades.beside("rejects"), step)
+        return insert(self.trades, rows, ["row_no"], self.trades.beside("rejects"), step)
 
     def insert_values(self, trades: Sequence[Mapping[str, Any]]) -> InsertReport:
         """Insert trades given as literal values, in their order and under the same rules."""

@@ -4,21 +4,25 @@ For each trade the sound change with the highest ``change_id`` decides. An inser
 whether or not the trade exists.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.errors import DependencyError
+from tallyhouse.columns import named
 from tallyhouse.functions.text import names_where
 from tallyhouse.ledger.book import Ledger
 from tallyhouse.ledger.schema import TRADES
 from tallyhouse.operators.changes import DELETED, differences, latest_per_key, versions
-from tallyhouse.operators.quality import Check, flag_orphans
+from tallyhouse.operators.quality import flag_orphans
+from tallyhouse.operators.skew import lookup_join
 from tallyhouse.storage.scratch import Scratch
-from tallyhouse.tables.catalog import Step, Table
-from tallyhouse.tables.spec import TableSpec
+from tallyhouse.tables.catalog import Table
+from tallyhouse.tables.receipts import LatestReceipts
+from tallyhouse.tables.spec import TableSpec, Unique
+from tallyhouse.tables.upserts import write_changes
 
 _KEY = "transaction_id"
 
@@ -33,69 +37,71 @@ class MergeReport:
     deleted: int = 0
 
 
-def judge_changes(changes: DataFrame, instruments: DataFrame, spec: TableSpec = TRADES) -> DataFrame:
-    """Add ``reason``: why a change can't be applied to trades declared as ``spec``, or empty text if it can.
+def refused_changes(changes: DataFrame, instruments: DataFrame) -> DataFrame:
+    """Each change that a ledger with the standard rules can't take, once, with its ``reason``."""
+    return _refused(_judged(changes, {"instruments": instruments}, TRADES), changes)
 
-    Columns that the trades have gained and the feed doesn't know are added with their default.
+
+def sound_changes(changes: DataFrame, instruments: DataFrame) -> DataFrame:
+    """The other changes, as whole trades with ``change_id`` and ``deleted``."""
+    return _sound(_judged(changes, {"instruments": instruments}, TRADES), TRADES)
+
+
+def deciding_changes(changes: DataFrame, instruments: DataFrame) -> DataFrame:
+    """Each trade's last sound change."""
+    return latest_per_key(sound_changes(changes, instruments), [_KEY], ["change_id"])
+
+
+def take_changes(ledger: Ledger, changes: DataFrame) -> tuple[DataFrame, int]:
+    """Judge a feed by whichever rules the stored trades have, and put refused changes into ``trades_changes_rejects``.
+
+    Returns the deciding changes that the ledger still lacks, and how many changes were refused for the first time.
     """
-    gained = {name: kind for name, kind in spec.columns.items() if name not in changes.columns}
-    changes = changes.withColumns({name: F.lit(spec.defaults.get(name)).cast(kind) for name, kind in gained.items()})
-    change_kind = F.col("change_kind")
-    broken = {check.name: check.is_broken() for check in spec.checks} | {"known_ticker": F.col("_unknown")}
-    reason = (
-        F.when(F.col(_KEY).isNull(), "transaction_id_not_null")
-        .when(change_kind == "delete", "")
-        .when(change_kind.isin("insert", "update"), names_where(broken))
-        .otherwise("known_change_kind")
-    )
-    flagged = flag_orphans(changes, "ticker_symbol", instruments, "ticker_symbol", "_unknown")
-    return flagged.select(*changes.columns, reason.alias("reason"))
+    spec = ledger.trades.state().spec
+    judged = _judged(changes, {key.parent: ledger.namespace.table(key.parent).read() for key in spec.foreign_keys}, spec)
+    for key in spec.unique_keys:
+        if _KEY not in key.columns:
+            judged = _with_clashes_refused(judged, ledger.trades.read(), key)
 
+    rejects, refused = ledger.trades.beside("changes_rejects"), _refused(judged, changes)
+    if rejects.exists():
+        # Ids rise over time, so this bound lets the scan skip nearly all earlier rejects.
+        recent = rejects.read().where(F.col("change_id") >= changes.agg(F.min("change_id")).scalar())
+        refused = refused.join(recent, "change_id", "left_anti")
+    deciding = latest_per_key(_sound(judged, spec), [_KEY], ["change_id"])
+    return newer_than(deciding, merged_versions(ledger).latest(near=changes)), rejects.append(refused)
 
-def refused_changes(changes: DataFrame, instruments: DataFrame, spec: TableSpec = TRADES) -> DataFrame:
-    """Each change that can't be applied, once, with its ``reason``."""
-    return judge_changes(changes, instruments, spec).where("reason <> ''").select(*changes.columns, "reason").distinct()
 
+def merged_versions(ledger: Ledger) -> LatestReceipts:
+    """The table ``trades_versions``: the last ``change_id`` merged for each trade, also if it was a delete."""
+    return LatestReceipts(ledger.trades.beside("versions"), ledger.trades, _KEY, ledger.trades.state().spec.ranges)
 
-def sound_changes(changes: DataFrame, instruments: DataFrame, spec: TableSpec = TRADES) -> DataFrame:
-    """The changes that can be applied, as whole trades with ``change_id`` and ``deleted``."""
-    sound = judge_changes(changes, instruments, spec).where("reason = ''")
-    return sound.select(*spec.columns, "change_id", (F.col("change_kind") == "delete").alias(DELETED))
 
+def newer_than(changes: DataFrame, known: DataFrame | None) -> DataFrame:
+    """The changes whose trade has no ``known`` change with the same or a higher ``change_id``."""
+    if known is None:
+        return changes
+    known = known.select(_KEY, "change_id").toDF("known_trade", "known_change")
+    return changes.join(known, F.expr(f"{_KEY} = known_trade AND change_id <= known_change"), "left_anti")
 
-def deciding_changes(changes: DataFrame, instruments: DataFrame, spec: TableSpec = TRADES) -> DataFrame:
-    """Each trade's last sound change."""
-    return latest_per_key(sound_changes(changes, instruments, spec), [_KEY], ["change_id"])
-
-
-def record_changes(ledger: Ledger, changes: DataFrame, step: Step | None = None) -> int:
-    """Journal the deciding changes without reading a trade. Refused ones are set aside and counted."""
-    keys = [rule.name for rule in ledger.added_rules() if not isinstance(rule, Check)]
-    if keys:
-        raise DependencyError(f"a merge can't enforce the rules {', '.join(keys)}")
-    ledger.transfer_journal.fold()
-    instruments, spec = ledger.instruments.read(), ledger.trades.state().spec
-    rejects = ledger.change_journal.entries.beside("rejects")
-    set_aside = rejects.append(refused_changes(changes, instruments, spec), step)
-    ledger.change_journal.record(deciding_changes(changes, instruments, spec), step)
-    return set_aside
-
-
-def merge_changes(ledger: Ledger, changes: DataFrame, step: Step | None = None) -> MergeReport:
-    """Apply a feed to the stored trades. Changes that an earlier feed brought or outdated do nothing."""
-    refused = record_changes(ledger, changes, step)
-    pending = ledger.change_journal.pending()
-    if pending is None:
-        return MergeReport(refused)
-    stored = ledger.trades.read().select(_KEY, F.lit(True).alias("stored"))
-    counts = pending.join(stored, _KEY, "left").selectExpr(
-        "count_if(NOT deleted AND stored IS NULL) AS inserted",
-        "count_if(NOT deleted AND stored) AS updated",
-        "count_if(deleted AND stored) AS deleted",
-    )
-    report = MergeReport(refused, **counts.first().asDict())
-    ledger.change_journal.fold()
-    return report
+
+def merge_changes(ledger: Ledger, changes: DataFrame) -> MergeReport:
+    """Apply a feed of inserts, updates and deletes to the stored trades, wholly or not at all.
+
+    Changes that an earlier feed brought or outdated do nothing, so a feed can safely be merged again.
+    """
+    new, refused = take_changes(ledger, changes)
+    with Scratch(ledger.spark) as scratch:
+        stored = ledger.trades.read(ledger.trades.ranges_of(changes)).select(_KEY, F.lit(True).alias("stored"))
+        new, counts = scratch.save_measured(
+            new.join(stored, _KEY, "left"),
+            inserted=F.expr("count_if(NOT deleted AND stored IS NULL)"),
+            updated=F.expr("count_if(NOT deleted AND stored)"),
+            deleted=F.expr("count_if(deleted AND stored)"),
+        )
+        if counts.pop("rows"):
+            write_changes(ledger.trades, new, [_KEY], merged_versions(ledger).issue(new.select(_KEY, "change_id")))
+    return MergeReport(refused, **counts)
 
 
 def feed_effect(trades: DataFrame, changes: DataFrame, instruments: DataFrame) -> DataFrame:
@@ -126,3 +132,51 @@ def trades_as_of(history: DataFrame, change_id: int) -> DataFrame:
     begun = F.col("from_change").isNull() | (F.col("from_change") <= change_id)
     not_ended = F.col("to_change").isNull() | (F.col("to_change") > change_id)
     return history.where(begun & not_ended).select(*TRADES.columns)
+
+
+def _judged(changes: DataFrame, parents: Mapping[str, DataFrame], spec: TableSpec) -> DataFrame:
+    """Add ``reason``: the checks and foreign keys of ``spec`` that a change breaks, or empty text if there is none.
+
+    Columns that the trades have gained and the feed doesn't know are added with their default.
+    """
+    gained = {name: kind for name, kind in spec.columns.items() if name not in changes.columns}
+    flagged = changes = changes.withColumns({name: F.lit(spec.defaults.get(name)).cast(kind) for name, kind in gained.items()})
+    broken = {check.name: check.is_broken() for check in spec.checks}
+    for key in spec.foreign_keys:
+        flagged = flag_orphans(flagged, key.column, parents[key.parent], key.parent_column, f"_{key.name}")
+        broken[key.name] = named(f"_{key.name}")
+    change_kind = F.col("change_kind")
+    reason = (
+        F.when(F.col(_KEY).isNull(), "transaction_id_not_null")
+        .when(change_kind == "delete", "")
+        .when(change_kind.isin("insert", "update"), names_where(broken))
+        .otherwise("known_change_kind")
+    )
+    return flagged.select(*changes.columns, reason.alias("reason"))
+
+
+def _with_clashes_refused(judged: DataFrame, stored: DataFrame, key: Unique) -> DataFrame:
+    """A unique value belongs to the stored trade that has it, or else to the trade that the feed gives it first."""
+    complete = F.lit(True)
+    for name in key.columns:
+        complete &= named(name).isNotNull()
+    value = F.when(complete, F.to_json(F.struct(*(named(name).cast("string").alias(name) for name in key.columns))))
+    claims = judged.withColumn("_value", F.when(F.expr("reason = '' AND change_kind <> 'delete'"), value))
+    held = stored.select(_KEY, value.alias("_value")).join(claims.select("_value").distinct(), "_value", "left_semi")
+    owners = (
+        claims.select(_KEY, "_value", "change_id")
+        .unionByName(held, allowMissingColumns=True)
+        .groupBy("_value")
+        .agg(F.min_by(_KEY, F.struct("change_id")).alias("_owner"))
+    )
+    reason = F.when(F.col("_owner") != F.col(_KEY), key.name).otherwise(F.col("reason"))
+    return lookup_join(claims, owners, "_value", "left").withColumn("reason", reason).select(*judged.columns)
+
+
+def _refused(judged: DataFrame, changes: DataFrame) -> DataFrame:
+    return judged.where("reason <> ''").select(*changes.columns, "reason").distinct()
+
+
+def _sound(judged: DataFrame, spec: TableSpec) -> DataFrame:
+    deleted = (F.col("change_kind") == "delete").alias(DELETED)
+    return judged.where("reason = ''").select(*map(named, spec.columns), "change_id", deleted)

@@ -24,4 +24,4 @@ MAINTENANCE_SCRIPT = (
 
 def maintain(ledger: Ledger, script: Sequence[tuple[str, Statement]] = MAINTENANCE_SCRIPT) -> list[StatementReport]:
     """Run a script on the ledger. A statement that would break a rule changes nothing; later ones still run."""
-    return run_script(ledger.settle().namespace, script)
+    return run_script(ledger.namespace, script)

@@ -1,105 +1,93 @@
 """Transfers in call order, where each request sees the results of all earlier ones."""
 
-from ctypes import c_float
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.columns import named, quote
 from tallyhouse.ledger.book import Ledger
-from tallyhouse.ledger.schema import TRANSFER_REQUEST_COLUMNS
-from tallyhouse.ledger.transfers import LARGEST_QUANTITY, require_standard_value_rules
+from tallyhouse.ledger.schema import TRADES, TRANSFER_REQUEST_COLUMNS
+from tallyhouse.ledger.transfers import ASSETS, EITHER_ASSET, TransferPolicy, checks_in_force, holding, transfer_steps
 from tallyhouse.operators.changes import DELETED
-from tallyhouse.operators.ordered_fold import KEY, RESULT, TASK_EVENTS, Fold, fold_in_order
+from tallyhouse.operators.ordered_fold import KEY, RESULT, TASK_EVENTS, VALUE, Fold, fold_in_order
+from tallyhouse.operators.quality import Check
 from tallyhouse.storage.scratch import Scratch
 from tallyhouse.tables.receipts import Receipts
-
-
-def _transfer(
-    trades: dict[int, tuple], request_id: int, from_id: int | None, to_id: int | None, asset: str, cents: int
-) -> str:
-    """Apply one request to ``trades``, whose entries start with price and quantity; return its outcome."""
-    moved: dict[int, tuple] = {}
-    for trade_id, change in ((from_id, -cents), (to_id, cents)):
-        if trade_id not in trades:
-            continue
-        price, quantity, *rest = moved.get(trade_id) or trades[trade_id]
-        if asset == "price":
-            price = c_float(price + change / 100).value
-        else:
-            quantity = (100 * quantity + change + 50) // 100
-        if not (price > quantity and 0 < quantity <= LARGEST_QUANTITY):
-            return "invalid"
-        moved[trade_id] = (price, quantity, *rest)
-    if from_id in moved and moved[from_id][0 if asset == "price" else 1] < cents / 100:
-        return "insufficient"
-    trades.update(moved)
-    return "applied"
-
-
-_TRANSFERS = Fold("request_id", ("from_id", "to_id"), _transfer, "string")
+from tallyhouse.tables.upserts import write_changes
 
 
 def replay(
-    trades: DataFrame, requests: DataFrame, scratch: Scratch, task_requests: int = TASK_EVENTS
+    trades: DataFrame,
+    requests: DataFrame,
+    scratch: Scratch,
+    task_requests: int = TASK_EVENTS,
+    policy: TransferPolicy = EITHER_ASSET,
+    checks: Sequence[Check] = tuple(TRADES.checks),
 ) -> tuple[DataFrame, DataFrame]:
     """Run the requests by ``request_id``. Returns them with their ``outcome``, and the trades they name.
 
-    A request is refused as ``invalid`` if a leg breaks the ledger's rules, and as ``insufficient`` if it leaves
-    the source with less than the amount. One without an amount or a known asset is ``ignored``.
+    ``policy`` refuses a request just as in a batch, and each leg must keep the ``checks``. A request for an asset
+    that the policy doesn't move is ``ignored``.
     """
-    events = requests.where("asset IN ('quantity', 'price') AND amount IS NOT NULL").selectExpr(
-        "request_id", "from_id", "to_id", "asset", "bigint(amount * 100) AS cents"
-    )
-    others = [name for name in trades.columns if name not in ("transaction_id", "price", "quantity")]
-    opening = trades.select(F.col("transaction_id").alias(KEY), "price", "quantity", *others)
-    results, closing = fold_in_order(events, opening, _TRANSFERS, scratch, task_requests)
+    taken = requests.where(F.col("asset").isin([policy.asset] if policy.asset else list(ASSETS)))
+    held = trades.drop("transaction_id").columns
+    opening = trades.select(F.col("transaction_id").alias(KEY), F.struct(*map(named, held)).alias(VALUE))
+
+    def afterwards(trade: str, value: str) -> str:
+        fields = ", ".join(f"{new} AS {quote(name)}" for name, new in holding(policy, trade, value, held).items())
+        return f"if({RESULT} = 'applied' AND {trade} IS NOT NULL, struct({fields}), {trade})"
+
+    step = transfer_steps(policy, checks)
+    step[RESULT] = step.pop("outcome")
+    step |= {"first_after": afterwards("source", "source_after"), "second_after": afterwards("target", "target_credited")}
+    fold = Fold("request_id", ("from_id", "to_id"), ("source", "target"), step)
+    results, closing = fold_in_order(taken.select(*TRANSFER_REQUEST_COLUMNS), opening, fold, scratch, task_requests)
     outcomes = requests.join(results, "request_id", "left").select(
         *requests.columns, F.coalesce(RESULT, F.lit("ignored")).alias("outcome")
     )
-    return outcomes, closing.withColumnRenamed(KEY, "transaction_id").select(*trades.columns)
+    closed = closing.select(F.col(KEY).alias("transaction_id"), f"{VALUE}.*")
+    return outcomes, closed.select(*map(named, trades.columns))
 
 
 def outcome_log(ledger: Ledger) -> Receipts:
     """The table ``transfer_outcomes``: every request that has been replayed on the ledger, once."""
-    return Receipts(ledger.namespace.table("transfer_outcomes"), ledger.transfer_journal.entries)
+    return Receipts(ledger.namespace.table("transfer_outcomes"), ledger.trades)
 
 
-def record_transfers(ledger: Ledger, requests: DataFrame) -> int:
-    """Replay the requests that have no outcome yet, journal the trades they name, and return their number.
+def replay_transfers(ledger: Ledger, requests: DataFrame, policy: TransferPolicy = EITHER_ASSET) -> int:
+    """Apply the requests that have no outcome yet to the stored trades, in call order; return their number.
 
+    Each leg must keep whichever rules the trades have. A ``policy`` takes only the requests for its own asset.
     Requests are known by their id, so offering one again, after a restart or otherwise, does nothing.
     """
-    require_standard_value_rules(ledger)
-    ledger.change_journal.fold()
-    log = outcome_log(ledger)
+    checks, log = checks_in_force(ledger), outcome_log(ledger)
     new = requests.select(*TRANSFER_REQUEST_COLUMNS).distinct()
-    done = log.confirmed()
-    if done is not None:
+    if policy.asset:
+        new = new.where(F.col("asset") == policy.asset)
+    if (done := log.confirmed()) is not None:
         # Ids rise over time, so this bound lets the scan skip nearly all earlier outcomes.
         recent = done.where(F.col("request_id") >= requests.agg(F.min("request_id")).scalar())
         new = new.join(recent, "request_id", "left_anti")
     with Scratch(ledger.spark) as scratch:
         new, size = scratch.save_measured(new)
-        outcomes, named_trades = replay(ledger.transfer_journal.current(), new, scratch)
-        ledger.transfer_journal.record(named_trades.withColumn(DELETED, F.lit(False)), log.issue(outcomes))
+        if size["rows"] or done is None:
+            named_trades = new.select(F.explode(F.array("from_id", "to_id")).alias("transaction_id"))
+            trades = ledger.trades.read(ledger.trades.ranges_of(named_trades))
+            outcomes, closed = replay(trades, new, scratch, policy=policy, checks=checks)
+            closed = scratch.save(closed.withColumn(DELETED, F.lit(False)))
+            write_changes(ledger.trades, closed, ["transaction_id"], log.issue(outcomes))
     return size["rows"]
 
 
-def replay_transfers(ledger: Ledger, requests: DataFrame) -> int:
-    """Apply the requests that have no outcome yet to the stored trades, in call order; return their number."""
-    replayed = record_transfers(ledger, requests)
-    ledger.settle()
-    return replayed
-
-
 def transfer_statement(ledger: Ledger) -> DataFrame:
     """Each trade's price and quantity, with the number of applied requests that name it."""
-    trades = ledger.transfer_journal.current().select("transaction_id", "price", "quantity")
+    trades = ledger.trades.read().select("transaction_id", "price", "quantity")
     outcomes = outcome_log(ledger).confirmed()
     if outcomes is None:
         return trades.withColumn("transfers_applied", F.lit(0).cast("bigint"))
-    named = F.explode(F.array("from_id", F.nullif("to_id", "from_id"))).alias("transaction_id")
-    counts = outcomes.where("outcome = 'applied'").select(named).groupBy("transaction_id").count()
+    trade = F.explode(F.array("from_id", F.nullif("to_id", "from_id"))).alias("transaction_id")
+    counts = outcomes.where("outcome = 'applied'").select(trade).groupBy("transaction_id").count()
     return trades.join(counts, "transaction_id", "left").select(
         *trades.columns, F.zeroifnull("count").alias("transfers_applied")
     )

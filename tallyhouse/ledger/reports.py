@@ -1,8 +1,9 @@
 """Questions that the ledger answers. Sides and tickers compare exactly, so ``buy`` is not ``BUY``."""
 
 from collections.abc import Sequence
+from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import money_ratio_sql
@@ -60,31 +61,56 @@ def side_totals(trades: DataFrame, instruments: DataFrame) -> DataFrame:
     )
 
 
-def often_bought(trades: DataFrame, instruments: DataFrame, at_least: int = 3) -> DataFrame:
-    """The tickers with ``at_least`` so many buys, most bought first."""
-    buys = trades.where("trade_type = 'BUY'").groupBy("ticker_symbol", "trade_type")
+def often_bought(trades: DataFrame, instruments: DataFrame, at_least: int = 3, side: str = "BUY") -> DataFrame:
+    """The tickers with ``at_least`` so many buys, or trades of another ``side``, those with the most first."""
+    buys = trades.where(F.col("trade_type") == side).groupBy("ticker_symbol", "trade_type")
     counts = buys.agg(F.count("*").alias("buy_count")).where(F.col("buy_count") >= at_least)
     return listed(counts, instruments).orderBy(F.desc("buy_count"))
 
 
-def most_bought(trades: DataFrame) -> DataFrame:
-    """The tickers tied at the largest bought quantity."""
-    buys = trades.where("trade_type = 'BUY'").groupBy("ticker_symbol", "trade_type")
+def most_bought(trades: DataFrame, side: str = "BUY") -> DataFrame:
+    """The tickers tied at the largest bought quantity, or at the largest of another ``side``."""
+    buys = trades.where(F.col("trade_type") == side).groupBy("ticker_symbol", "trade_type")
     totals = buys.agg(F.sum("quantity").alias("total_quantity"))
     return totals.where(at_least_all(F.col("total_quantity"), totals.select("total_quantity")))
 
 
-def most_bought_definition(trades: str) -> str:
+def most_bought_definition(trades: str, side: Literal["BUY", "SELL"] = "BUY") -> str:
     """A view's query for :func:`most_bought` over the table named ``trades``."""
     return f"""
         WITH totals AS (
             SELECT ticker_symbol, trade_type, sum(quantity) AS total_quantity
-            FROM {trades} WHERE trade_type = 'BUY' GROUP BY ticker_symbol, trade_type
+            FROM {trades} WHERE trade_type = '{side}' GROUP BY ticker_symbol, trade_type
         )
         SELECT * FROM totals WHERE total_quantity = (SELECT max(total_quantity) FROM totals)
     """
 
 
+def rankings(trades: DataFrame, instruments: DataFrame, at_least: int = 3) -> DataFrame:
+    """Each side's tickers ranked by shares and, if they have ``at_least`` so many, by trades. Ties share a rank.
+
+    The trades are totalled first, so a side's window sorts one row per instrument however long the ledger is.
+    """
+
+    def rank_by(measure: str) -> Column:
+        return F.rank().over(Window.partitionBy("trade_type").orderBy(F.desc(measure))).cast("bigint")
+
+    totals = (
+        trades.where("trade_type IN ('BUY', 'SELL')")
+        .groupBy("trade_type", "ticker_symbol")
+        .agg(F.count("*").alias("trade_count"), F.sum("quantity").alias("total_quantity"))
+    )
+    return totals.join(instruments, "ticker_symbol").select(
+        "trade_type",
+        "ticker_symbol",
+        "company_name",
+        "trade_count",
+        "total_quantity",
+        F.when(F.col("trade_count") >= at_least, rank_by("trade_count")).alias("count_rank"),
+        rank_by("total_quantity").alias("quantity_rank"),
+    )
+
+
 def banded_prices(trades: DataFrame, instruments: DataFrame) -> DataFrame:
     """Each trade's price band, its price without the placeholder, and its bonus base."""
     price = F.col("price")

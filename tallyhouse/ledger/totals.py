@@ -4,50 +4,71 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.ledger.book import Ledger
-from tallyhouse.ledger.feed import record_changes
-from tallyhouse.operators.changes import DELETED
+from tallyhouse.ledger.feed import merge_changes, merged_versions, newer_than, take_changes
+from tallyhouse.operators.changes import DELETED, apply_changes
 from tallyhouse.operators.relational import union_all
+from tallyhouse.storage.scratch import Scratch
+from tallyhouse.tables.catalog import Step
+from tallyhouse.tables.receipts import LatestReceipts
 
+_KEY = "transaction_id"
 _GROUP = ("ticker_symbol", "trade_type")
 _LEDGER_VERSION = "ledger_version"
 
 
 class TickerTotals:
-    """The table ``trades_totals``, with ``trade_count`` and ``total_quantity`` per ticker and side."""
+    """The table ``trades_totals``, with ``trade_count`` and ``total_quantity`` per ticker and side.
+
+    The totals may be ahead of the ledger: ``trades_totals_counted`` keeps the last change that they have taken for
+    each trade, and this stands in for the stored trade until the ledger has merged it too.
+    """
 
     def __init__(self, ledger: Ledger) -> None:
         self.ledger = ledger
         self.table = ledger.trades.beside("totals")
+        self._counted = LatestReceipts(self.table.beside("counted"), self.table, _KEY, ledger.trades.state().spec.ranges)
 
     def rebuild(self) -> None:
         """Total the whole ledger."""
-        self._store(_contributions(self.ledger.settle().trades.read(), 1))
+        self._store(_contributions(self._trades(), 1))
 
-    def refresh(self, changes: DataFrame) -> None:
-        """Merge a feed into the ledger, and move the totals by the old and new rows of the changed trades.
+    def refresh(self, changes: DataFrame, merge: bool = False) -> None:
+        """Move the totals by the old and new rows of the trades that a feed changes.
 
-        The totals remember which version of the ledger they describe. If anything else has changed it since,
-        or a refresh stopped half-way, differences would mislead and they are rebuilt instead.
+        Only the ranges of these trades are read, and the ledger is not written unless ``merge`` asks to apply the
+        feed to it as well. If anything else has changed the ledger since the last refresh, differences would
+        mislead, so the totals are rebuilt first.
         """
-        record_changes(self.ledger, changes)
-        if not self._describe_stored_trades():
+        if not self.table.exists() or self.table.state().notes != self._notes():
             self.rebuild()
-        elif (pending := self.ledger.change_journal.pending()) is not None:
-            old = self.ledger.trades.read().join(pending, "transaction_id", "left_semi")
-            new = pending.where(~F.col(DELETED))
-            self.ledger.settle()
-            self._store(union_all([self.table.read(), _contributions(old, -1), _contributions(new, 1)]))
+        new = newer_than(take_changes(self.ledger, changes)[0], self._counted.latest(near=changes))
+        with Scratch(self.ledger.spark) as scratch:
+            new, size = scratch.save_measured(new.select(_KEY, *_GROUP, "quantity", "change_id", DELETED))
+            if size["rows"]:
+                old = self._trades(near=new).join(new, _KEY, "left_semi")
+                moves = [_contributions(old, -1), _contributions(new.where(~F.col(DELETED)), 1)]
+                self._store(union_all([self.table.read(), *moves]), self._counted.issue(new))
+        if merge:
+            merge_changes(self.ledger, changes)
+            self.table.amend(notes=self._notes())
+
+    def _trades(self, near: DataFrame | None = None) -> DataFrame:
+        """The trades as the totals count them, at least those that are named in ``near``."""
+        trades = self.ledger.trades
+        stored = trades.read(None if near is None else trades.ranges_of(near)).select(_KEY, *_GROUP, "quantity")
+        counted = self._counted.latest(near)
+        if counted is None:
+            return stored
+        return apply_changes(stored, newer_than(counted, merged_versions(self.ledger).latest(near)), [_KEY])
 
-    def _describe_stored_trades(self) -> bool:
-        version = self.ledger.trades.state().version
-        return self.table.exists() and self.table.state().notes[_LEDGER_VERSION] == version
+    def _notes(self) -> dict[str, str]:
+        return {_LEDGER_VERSION: self.ledger.trades.state().version}
 
-    def _store(self, contributions: DataFrame) -> None:
+    def _store(self, contributions: DataFrame, step: Step | None = None) -> None:
         totals = contributions.groupBy(*_GROUP).agg(
             F.sum("trade_count").alias("trade_count"), F.sum("total_quantity").alias("total_quantity")
         )
-        notes = {_LEDGER_VERSION: self.ledger.trades.state().version}
-        self.table.replace(totals.where("trade_count > 0"), notes=notes)
+        self.table.replace(totals.where("trade_count > 0"), step=step, notes=self._notes())
 
 
 def _contributions(trades: DataFrame, sign: int) -> DataFrame:

@@ -5,25 +5,28 @@ trade doesn't exist is skipped. A batch takes only the first request on each tra
 each other, and defers the rest. :mod:`tallyhouse.ledger.replay` runs them all in order instead.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.columns import named, quote, with_names
 from tallyhouse.errors import DependencyError
 from tallyhouse.ledger.book import Ledger
 from tallyhouse.ledger.schema import TRADES, TRANSFER_REQUEST_COLUMNS
-from tallyhouse.operators.skew import lookup_join
+from tallyhouse.operators.quality import Check
+from tallyhouse.operators.skew import busy_keys
 from tallyhouse.storage.files import RunFolder
 from tallyhouse.storage.scratch import keep
 from tallyhouse.tables.catalog import Step
 
-LARGEST_QUANTITY = 2**31 - 1
+ASSETS = ("price", "quantity")
 
 
 @dataclass(frozen=True)
 class TransferPolicy:
-    """Which column a transfer moves, and when it is refused.
+    """Which column a transfer moves, or None for the one that each request names, and when it is refused.
 
     ``refusals`` pairs an outcome with a SQL condition; the first that is true applies. Conditions may use
     ``amount``, the moved column's values ``source_before``, ``target_before``, ``source_debited``,
@@ -31,7 +34,7 @@ class TransferPolicy:
     leg breaks the ledger's rules. All but ``amount`` are null for a trade that doesn't exist.
     """
 
-    asset: str
+    asset: str | None
     refusals: tuple[tuple[str, str], ...]
     separate_credit: bool = False
 
@@ -68,6 +71,9 @@ POLICIES = {
     ),
 }
 
+# For a replay of all requests together: the guard of the first two policies, on whichever asset a request names.
+EITHER_ASSET = TransferPolicy(None, (("ignored", "amount IS NULL"), _INVALID, _KEEPS_AMOUNT))
+
 
 def run_transfers(ledger: Ledger, requests: DataFrame, policy: TransferPolicy, step: Step | None = None) -> DataFrame:
     """Apply the requests for the policy's asset, along with those that the last run deferred.
@@ -75,8 +81,7 @@ def run_transfers(ledger: Ledger, requests: DataFrame, policy: TransferPolicy, s
     Returns the requests with their ``outcome``, or none if the ledger has seen ``step``. They are kept in a
     folder that the new ledger names, so the ledger and the deferred requests change together.
     """
-    require_standard_value_rules(ledger)
-    trades = ledger.settle().trades.read()
+    checks, trades = checks_in_force(ledger), ledger.trades.read()
     taken = requests.where(F.col("asset") == policy.asset).select(*TRANSFER_REQUEST_COLUMNS)
     if ledger.trades.includes(step):
         return taken.where("false").withColumn("outcome", F.lit(""))
@@ -85,17 +90,20 @@ def run_transfers(ledger: Ledger, requests: DataFrame, policy: TransferPolicy, s
         taken = waiting.unionByName(taken.join(waiting, "request_id", "left_anti"))
 
     run = RunFolder(ledger.spark, f"{ledger.namespace.folder}/transfer_runs", policy.asset)
-    judged, _ = keep(judge_transfers(trades, taken, policy), run.path)
+    judged, _ = keep(judge_transfers(trades, taken, policy, checks), run.path)
     moved = _with_moves(trades, judged, policy.asset)
     ledger.trades.replace(moved, step=step, notes={_last_run(policy.asset): run.path})
     return judged.select(*TRANSFER_REQUEST_COLUMNS, "outcome")
 
 
-def require_standard_value_rules(ledger: Ledger) -> None:
-    """Fail if a rule on price or quantity was added to the ledger, since a transfer's legs aren't tested for it."""
-    added = [rule.name for rule in ledger.added_rules() if {"price", "quantity"} & set(rule.columns)]
-    if added:
-        raise DependencyError(f"transfers can't enforce the rules {', '.join(added)}")
+def checks_in_force(ledger: Ledger) -> list[Check]:
+    """The checks that the trades have now. It fails under a key on price or quantity, which no leg alone can test."""
+    spec = ledger.trades.state().spec
+    keys = [*spec.foreign_keys, *(key for key in spec.unique_keys if "transaction_id" not in key.columns)]
+    untestable = [key.name for key in keys if set(ASSETS) & set(key.columns)]
+    if untestable:
+        raise DependencyError(f"transfers can't enforce the rules {', '.join(untestable)}")
+    return spec.checks
 
 
 def deferred_requests(ledger: Ledger, asset: str) -> DataFrame | None:
@@ -106,42 +114,93 @@ def deferred_requests(ledger: Ledger, asset: str) -> DataFrame | None:
     return ledger.spark.read.parquet(path).where("outcome = 'deferred'").select(*TRANSFER_REQUEST_COLUMNS)
 
 
-def judge_transfers(trades: DataFrame, requests: DataFrame, policy: TransferPolicy) -> DataFrame:
+def judge_transfers(
+    trades: DataFrame, requests: DataFrame, policy: TransferPolicy, checks: Sequence[Check] = tuple(TRADES.checks)
+) -> DataFrame:
     """The requests with their ``outcome``, and with the values that both trades get if it is ``applied``."""
-    asset = policy.asset
+    legs = requests.join(_first_claims(trades, requests, tested_columns(checks)), "request_id", "left")
+    for name, value in transfer_steps(policy, checks).items():
+        legs = legs.withColumn(name, F.expr(value))
+    trades_named = F.expr("int(from_id IS NOT NULL) + int(nullif(to_id, from_id) IS NOT NULL)")
+    outcome = F.when(F.zeroifnull("trades_claimed") < trades_named, "deferred").otherwise(F.col("outcome"))
+    return legs.select(*requests.columns, outcome.alias("outcome"), "source_after", "target_credited")
+
+
+def transfer_steps(policy: TransferPolicy, checks: Sequence[Check]) -> dict[str, str]:
+    """Named SQL expressions that lead from a request and its trades ``source`` and ``target`` to its ``outcome``.
+
+    A trade is a struct with the :func:`tested_columns`, null if it is absent. Batches and replays both run these steps.
+    """
+    of_price = _moves_price(policy)
     credit = "coalesce(credit, amount)" if policy.separate_credit else "amount"
-    steps = {
-        "source_before": f"source_{asset}",
-        "target_before": f"target_{asset}",
-        "source_debited": _moved(asset, "source_before", "-amount"),
-        "target_credited": _moved(asset, "if(from_id = to_id, source_debited, target_before)", credit),
+    broken = " OR ".join(["quantity IS NULL", *(f"({check.condition}) IS FALSE" for check in _on_assets(checks))])
+
+    def held(trade: str) -> str:
+        return f"if({of_price}, double({trade}.price), double({trade}.quantity))"
+
+    def moved(value: str, change: str) -> str:
+        return f"if({of_price}, double(float({value} + double({change}))), double(round(bigint({value}) + {change})))"
+
+    def breaks(trade: str, value: str) -> str:
+        after = holding(policy, trade, value, tested_columns(checks))
+        return f"CASE WHEN {value} IS NOT NULL THEN {with_names(after, broken)} END"
+
+    refusals = " ".join(f"WHEN {condition} THEN '{refusal}'" for refusal, condition in policy.refusals)
+    return {
+        "source_before": held("source"),
+        "target_before": held("target"),
+        "source_debited": moved("source_before", "-amount"),
+        "target_credited": moved("if(from_id = to_id, source_debited, target_before)", credit),
         "source_after": "if(from_id = to_id, target_credited, source_debited)",
-        "debit_breaks": _breaks_rules(asset, "source", "source_debited"),
-        "credit_breaks": _breaks_rules(asset, "target", "target_credited"),
+        "debit_breaks": breaks("source", "source_debited"),
+        "credit_breaks": breaks("target", "target_credited"),
+        "outcome": f"CASE {refusals} ELSE 'applied' END",
+    }
+
+
+def holding(policy: TransferPolicy, trade: str, value: str, columns: Sequence[str]) -> dict[str, str]:
+    """SQL for the ``columns`` of a trade once it holds ``value`` of the moved asset. A quantity too large is null."""
+    return {name: f"{trade}.{quote(name)}" for name in columns} | {
+        "price": f"if({_moves_price(policy)}, float({value}), {trade}.price)",
+        "quantity": f"if({_moves_price(policy)}, {trade}.quantity, try_cast({value} AS int))",
     }
-    legs = requests.join(_first_claims(trades, requests), "request_id", "left").selectExpr(
-        "*", *(f"{value} AS {name}" for name, value in steps.items())
-    )
 
-    trades_named = F.expr("int(from_id IS NOT NULL) + int(nullif(to_id, from_id) IS NOT NULL)")
-    outcome = F.when(F.zeroifnull("trades_claimed") < trades_named, "deferred")
-    for refusal, condition in policy.refusals:
-        outcome = outcome.when(F.expr(condition), refusal)
-    outcome = outcome.otherwise("applied").alias("outcome")
-    return legs.select(*requests.columns, outcome, "source_after", "target_credited")
+
+def tested_columns(checks: Sequence[Check]) -> list[str]:
+    """Price, quantity and the other columns that the checks on them use."""
+    return list(dict.fromkeys([*ASSETS, *(name for check in _on_assets(checks) for name in check.columns)]))
 
 
 def with_balances(outcomes: DataFrame, trades: DataFrame, asset: str) -> DataFrame:
-    """Each request's outcome, with what its two trades hold in ``trades``."""
-    rows = outcomes.select("request_id", "outcome", "from_id", "to_id")
+    """Each request's outcome, with what its two trades hold in ``trades``.
+
+    Salting would cost the trades their buckets. So the busy ones, whose number is bounded, are broadcast, and
+    their requests go through the other join under an id of their own, where they match nothing.
+    """
+    busy = [trade for trade in busy_keys(outcomes, "from_id", "to_id") if trade is not None]
+    rows, balances = outcomes.select("request_id", "outcome", "from_id", "to_id"), trades.select("transaction_id", asset)
     for side in ("from", "to"):
-        balances = trades.select("transaction_id", asset).toDF(f"{side}_id", f"{side}_{asset}")
-        rows = lookup_join(rows, balances, f"{side}_id", "left", keys_from=outcomes).drop(f"{side}_id")
+        trade, balance = F.col(f"{side}_id"), f"{side}_{asset}"
+        is_quiet = trade.isNotNull() & ~trade.isin(busy)
+        spread = F.when(is_quiet, trade).otherwise(F.col("request_id"))
+        rows = rows.join(balances.toDF("_quiet", balance), is_quiet & (spread == F.col("_quiet")), "left")
+        if busy:
+            few = F.broadcast(balances.toDF("_busy", "_held").where(F.col("_busy").isin(busy)))
+            rows = rows.join(few, trade == F.col("_busy"), "left").withColumn(balance, F.coalesce(balance, "_held"))
+        rows = rows.drop(f"{side}_id", "_quiet", "_busy", "_held")
     return rows
 
 
-def _first_claims(trades: DataFrame, requests: DataFrame) -> DataFrame:
-    """For each request that is the first on some trade: on how many, and what those trades hold.
+def _moves_price(policy: TransferPolicy) -> str:
+    return "asset = 'price'" if policy.asset is None else str(policy.asset == "price")
+
+
+def _on_assets(checks: Sequence[Check]) -> list[Check]:
+    return [check for check in checks if set(ASSETS) & set(check.columns)]
+
+
+def _first_claims(trades: DataFrame, requests: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """For each request that is the first on some trade: on how many, and those trades as ``source`` and ``target``.
 
     A busy trade is reduced to its first request before any join, so every join here has unique keys.
     """
@@ -151,24 +210,12 @@ def _first_claims(trades: DataFrame, requests: DataFrame) -> DataFrame:
         .groupBy("transaction_id")
         .agg(*(F.min_by(name, "request_id").alias(name) for name in ("request_id", "from_id", "to_id")))
     )
-    holdings = [
-        F.max(F.when(F.col("transaction_id") == F.col(key), F.col(column))).alias(f"{side}_{column}")
-        for side, key in (("source", "from_id"), ("target", "to_id"))
-        for column in ("price", "quantity")
-    ]
+    sides = []
+    for side, key in (("source", "from_id"), ("target", "to_id")):
+        is_own = F.col("transaction_id") == F.col(key)
+        sides.append(F.struct(*(F.max(F.when(is_own, named(name))).alias(name) for name in columns)).alias(side))
     held = claims.join(trades, "transaction_id", "left")
-    return held.groupBy("request_id").agg(F.count("*").alias("trades_claimed"), *holdings)
-
-
-def _moved(asset: str, value: str, change: str) -> str:
-    if asset == "quantity":
-        return f"bigint(round({value} + {change}))"
-    return f"float(double({value}) + double({change}))"
-
-
-def _breaks_rules(asset: str, side: str, value: str) -> str:
-    price, quantity = (value, f"{side}_quantity") if asset == "price" else (f"{side}_price", value)
-    return f"NOT (double({price}) > {quantity} AND {quantity} BETWEEN 1 AND {LARGEST_QUANTITY})"
+    return held.groupBy("request_id").agg(F.count("*").alias("trades_claimed"), *sides)
 
 
 def _with_moves(trades: DataFrame, judged: DataFrame, asset: str) -> DataFrame:

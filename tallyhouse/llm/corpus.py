@@ -53,9 +53,11 @@ def packed(docs: DataFrame, **working: Column) -> DataFrame:
 
 def unpacked(rows: DataFrame, **results: Column) -> DataFrame:
     """Undo :func:`packed`. A result takes the place of a column of its name, or else comes last."""
-    names = rows.schema[PACKED].dataType.fieldNames()
-    own = [results.pop(name.lower(), F.col(PACKED)[name]).alias(name) for name in names]
-    return rows.select(*own, *(value.alias(name) for name, value in results.items()))
+    # The results are computed first, where a name in them can't be taken for one of the caller's columns.
+    computed = rows.select(PACKED, *(value.alias(name) for name, value in results.items()))
+    added = {name: F.col(name) for name in results}
+    own = [added.pop(name.lower(), F.col(PACKED)[name]).alias(name) for name in rows.schema[PACKED].dataType.names]
+    return computed.select(*own, *added.values())
 
 
 def _key(text: Column) -> Column:

@@ -26,7 +26,7 @@ class DomainClassifier:
         return list(self.log_likelihoods)
 
     def membership(self, text: Column) -> Column:
-        """A struct of a non-null text's ``n_tokens`` (words between white space) and its ``posteriors``.
+        """A struct of a non-null text's ``n_tokens`` (runs of letters and digits) and its ``posteriors``.
 
         The words of a text are not independent evidence, so their log likelihood is divided by the root of their
         number. A short or mixed text then belongs to several domains in part.
@@ -42,7 +42,7 @@ class DomainClassifier:
             posteriors = let(scores.cast("array<double>"), _softmax)
             return F.struct(F.size(buckets).cast("bigint").alias("n_tokens"), posteriors.alias("posteriors"))
 
-        return let(F.transform(split_words(text), _bucket), classify)
+        return let(F.transform(_words(text), _bucket), classify)
 
 
 def fit_domain_classifier(
@@ -59,7 +59,7 @@ def fit_domain_classifier(
     counted = (
         examples.where(F.col("draw") <= F.lit(highest))
         .distinct()
-        .select("domain", F.explode(split_words(F.col("text"))).alias("word"))
+        .select("domain", F.explode(_words(F.col("text"))).alias("word"))
         .groupBy("domain", _bucket(F.col("word")))
         .count()
     )
@@ -71,6 +71,10 @@ def fit_domain_classifier(
     return DomainClassifier({domain: _smoothed_logs(counts[domain]) for domain in sorted(counts)})
 
 
+def _words(text: Column) -> Column:
+    return split_words(F.lower(text), r"[^\p{L}0-9]+")
+
+
 def _bucket(word: Column) -> Column:
     return F.pmod(F.hash(word), F.lit(WORD_BUCKETS))
 

@@ -18,7 +18,7 @@ def computed_once(value: Column) -> Column:
 
 
 def constant(values: list, data_type: str) -> Column:
-    """A long or nested list of numbers as one literal, without a call into the JVM per element."""
+    """A long or nested list as one literal, without a call into the JVM per element."""
     return F.from_json(F.lit(json.dumps(values)), data_type)
 
 

@@ -12,18 +12,17 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import doc_id, ids_and_texts, packed, unpacked, whole_text
 from tallyhouse.llm.decision_lists import Rule, first_match, learn_rules
-from tallyhouse.llm.expressions import computed_once
+from tallyhouse.llm.expressions import computed_once, constant
 from tallyhouse.llm.text_statistics import terms, text_counts, text_statistics
 from tallyhouse.storage.scratch import Scratch
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 
-# A term is flagged if so many toxic examples have it, in number and as a share, and hardly any others.
-_TERM_EXAMPLES = 8
-_TERM_SHARE = 0.05
-_TERM_PRECISION = 0.95
-_MOST_TERMS = 200
+# A term is telling if so many toxic examples have it, and hardly any others.
+_TERM_EXAMPLES = 6
+_TERM_PRECISION = 0.9
+_MOST_TERMS = 2000
 
 
 @dataclass(frozen=True)
@@ -42,8 +41,8 @@ def learn_quality_model(docs: DataFrame, labels: DataFrame, max_examples: int =
     equal texts count once. Without usable labels the model has no rules.
     """
     with Scratch(docs.sparkSession) as scratch:
-        examples, measured = scratch.save_measured(_examples(docs, labels, max_examples), toxic=F.sum("toxic"))
-        flagged = _telling_terms(examples, measured["toxic"] or 0)
+        examples = scratch.save(_examples(docs, labels, max_examples))
+        flagged = _telling_terms(examples)
         counts = F.col("counts")
         statistics = text_statistics(counts)
         rows = (
@@ -115,14 +114,17 @@ def _examples(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
     return per_id.groupBy("text").agg(*agreed)
 
 
-def _telling_terms(examples: DataFrame, toxic_examples: int) -> tuple[str, ...]:
+def _telling_terms(examples: DataFrame) -> tuple[str, ...]:
+    """Each toxic example's two commonest telling terms. Its harmless words are telling too if it has many copies."""
     uses = examples.where("toxic IS NOT NULL").select(
         "toxic", F.explode(F.array_distinct(terms(F.col("text")))).alias("term")
     )
     telling = (
         uses.groupBy("term")
         .agg(F.sum("toxic").alias("hits"), F.avg("toxic").alias("precision"))
-        .where(F.col("hits") >= max(_TERM_EXAMPLES, _TERM_SHARE * toxic_examples))
+        .where(F.col("hits") >= _TERM_EXAMPLES)
         .where(F.col("precision") >= _TERM_PRECISION)
     )
-    return tuple(row["term"] for row in telling.orderBy(F.desc("hits"), "term").limit(_MOST_TERMS).collect())
+    ranked = [row["term"] for row in telling.orderBy(F.desc("hits"), "term").limit(_MOST_TERMS).collect()]
+    leading = F.slice(F.array_intersect(constant(ranked, "array<string>"), terms(F.col("text"))), 1, 2)
+    return tuple(sorted(term for (term,) in examples.where("toxic = 1").select(F.explode(leading)).distinct().collect()))

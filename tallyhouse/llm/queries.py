@@ -104,6 +104,38 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+CONTAMINATION_REPORT_SQL = r"""
+    WITH worded AS MATERIALIZED (
+        SELECT row_number() OVER () AS row_no, *, regexp_extract_all(
+            translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+        FROM (SELECT doc_id, text, true AS is_document FROM documents
+              UNION ALL BY NAME SELECT item_id, text, false AS is_document FROM benchmark)
+    ),
+    windows AS (
+        SELECT DISTINCT item_id, unnest([words[i : i + 12] FOR i IN range(1, greatest(len(words) - 11, 2))]) AS part
+        FROM worded WHERE NOT is_document AND len(words) > 0
+    ),
+    stretches AS (
+        SELECT row_no, place, width, string_agg(word, ' ') OVER (
+            PARTITION BY row_no, width ORDER BY place ROWS BETWEEN CURRENT ROW AND width - 1 FOLLOWING) AS part
+        FROM (SELECT row_no, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM worded WHERE is_document),
+             (SELECT DISTINCT len(part) AS width FROM windows)
+    ),
+    hits AS (
+        SELECT row_no, count(DISTINCT word_no) AS n_hit, list_sort(list_distinct(list(item_id::VARCHAR))) AS items
+        FROM (SELECT row_no, item_id, unnest(range(place, place + width)) AS word_no
+              FROM stretches JOIN windows ON stretches.part = array_to_string(windows.part, ' ')
+              WHERE width = len(windows.part))
+        GROUP BY row_no
+    )
+    SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(items), 0) AS n_items,
+           sha256(coalesce(array_to_string(items, ','), '')) AS items_sha256,
+           coalesce(20 * hits.n_hit >= len(words), false) AS contaminated
+    FROM worded LEFT JOIN hits USING (row_no) WHERE is_document
+"""
+
+
 def language_mix_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often to take each document for a corpus of the same size with the wanted shares of languages."""
     docs = read_dataset(spark, data_dir, "documents")

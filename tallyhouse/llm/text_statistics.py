@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.expressions import covered_length, let, sliding, split_words
+from tallyhouse.llm.expressions import constant, covered_length, let, sliding, split_words
 
 REPEAT_WINDOW = 8
 
@@ -27,7 +27,7 @@ def text_counts(text: Column, flagged_terms: Sequence[str] = ()) -> Column:
 
     def counts(parts: Column) -> Column:
         words, lines = parts["words"], parts["lines"]
-        flagged = F.array_intersect(parts["terms"], F.lit(list(flagged_terms)).cast("array<string>"))
+        flagged = F.array_intersect(parts["terms"], constant(list(flagged_terms), "array<string>"))
         named_counts = {
             "n_words": F.size(words),
             "n_distinct_words": F.size(F.array_distinct(words)),

@@ -1,6 +1,6 @@
 """Work that follows a total order, without sorting in one task."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -44,17 +44,30 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, first: int, sc
 def running(
     rows: DataFrame, key: str, order: str, aggregate: Callable[[str], Column], value: str, name: str, scratch: Scratch
 ) -> DataFrame:
-    """Add ``name``: the sum, minimum or maximum of ``value`` over the key's rows up to this one in ``order``.
+    """Add ``name``: the sum, minimum or maximum of ``value`` over the key's rows up to this one in ``order``."""
+    return running_together(rows, [key], order, aggregate, {name: value}, scratch)
+
+
+def running_together(
+    rows: DataFrame,
+    key: Sequence[str],
+    order: str,
+    aggregate: Callable[[str], Column],
+    values: Mapping[str, str],
+    scratch: Scratch,
+) -> DataFrame:
+    """:func:`running` for a key of several columns and several ``values``, given by the names of their results.
 
     The window runs inside a piece. One extra row at its start carries in what the key's earlier pieces give.
     """
-    pieces = in_ordered_pieces(rows, [key, order], scratch)
-    earlier_pieces = Window.partitionBy(key).orderBy(PIECE).rowsBetween(Window.unboundedPreceding, -1)
-    summaries = pieces.groupBy(key, PIECE).agg(aggregate(value).alias(value))
-    carried = summaries.withColumn(value, aggregate(value).over(earlier_pieces))
+    pieces = in_ordered_pieces(rows, [*key, order], scratch)
+    earlier_pieces = Window.partitionBy(*key).orderBy(PIECE).rowsBetween(Window.unboundedPreceding, -1)
+    so_far = Window.partitionBy(*key, PIECE).orderBy(PLACE)
+    summaries = pieces.groupBy(*key, PIECE).agg(*(aggregate(value).alias(value) for value in values.values()))
+    carried = summaries.withColumns({value: aggregate(value).over(earlier_pieces) for value in values.values()})
     return (
         pieces.unionByName(carried, allowMissingColumns=True)
-        .withColumn(name, aggregate(value).over(Window.partitionBy(key, PIECE).orderBy(PLACE)))
+        .withColumns({name: aggregate(value).over(so_far) for name, value in values.items()})
         .where(F.col(PLACE).isNotNull())
         .drop(PIECE, PLACE)
     )

@@ -3,24 +3,29 @@
 Adaptive execution splits a busy key too, but it goes by compressed size, and the rows of one key compress well.
 """
 
-from pyspark.sql import DataFrame
+from math import ceil
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.columns import named
 
-# A busy key holds at least this share of the rows, so there can't be more than a hundred, and this many rows.
+# A key is busy if it would fill a shuffle partition by itself, or holds this share of the rows; and this many rows.
 BUSY_SHARE = 0.01
 BUSY_ROWS = 100
 
 _SALT = "_salt"
 
 
-def busy_keys(rows: DataFrame, *columns: str) -> list:
-    """The busy values of the columns taken together, busiest first, from a fixed-size sketch. Null counts too."""
-    most = round(1 / BUSY_SHARE)
+def busy_keys(rows: DataFrame, *columns: str) -> dict:
+    """The busy values of the columns taken together, with their shares, busiest first. Null counts too.
+
+    They come from a sketch of fixed size, and are at most a hundred or one per shuffle partition.
+    """
+    most = max(round(1 / BUSY_SHARE), _partitions(rows))
     keys = rows.select(F.explode(F.array(*map(named, columns))).alias("key"))
     total, frequent = keys.selectExpr("count(*)", f"approx_top_k(key, {most}, {4 * most})").first()
-    return [key for key, count in frequent if count >= max(BUSY_SHARE * total, BUSY_ROWS)]
+    return {key: count / total for key, count in frequent if count >= max(total / most, BUSY_ROWS)}
 
 
 def lookup_join(
@@ -29,20 +34,37 @@ def lookup_join(
     """An inner, left, semi or anti join that sends no busy key of ``rows`` to a single task.
 
     A ``lookup`` within the session's broadcast limit needs no shuffle. For a larger one the busy keys are
-    salted. They are sought in ``keys_from`` if that is given, which spares evaluating costly ``rows`` twice.
+    salted, each in proportion to its share. They are sought in ``keys_from`` if that is given, which spares
+    evaluating costly ``rows`` twice.
     """
-    busy = [] if fits_broadcast(lookup) else busy_keys(rows if keys_from is None else keys_from, key)
+    busy = {} if fits_broadcast(lookup) else busy_keys(rows if keys_from is None else keys_from, key)
     if not busy:
         return rows.join(lookup, key, how)
-    salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_busy = named(key).isin([value for value in busy if value is not None])
-    # The salt is a hash of the row, so a retried task deals its rows out as before.
-    salt = F.when(is_busy | named(key).isNull(), F.pmod(F.hash(*map(named, rows.columns)), salts)).otherwise(0)
-    copies = F.explode(F.sequence(F.lit(0), F.when(is_busy, salts - 1).otherwise(0)))
-    return rows.withColumn(_SALT, salt).join(lookup.withColumn(_SALT, copies), [key, _SALT], how).drop(_SALT)
+    salts = _salts(named(key), busy, _partitions(rows))
+    # The salt is a hash of the row, so a retried task deals its rows out as before. Maps hash only as text.
+    values = [named(name).cast("string") if "map<" in kind or "variant" in kind else named(name) for name, kind in rows.dtypes]
+    salted = rows.withColumn(_SALT, F.when(salts > 1, F.pmod(F.hash(*values), salts)).otherwise(0))
+    copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copies, [key, _SALT], how).drop(_SALT)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark finds the rows small enough to broadcast them by itself. No job is run."""
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _salts(key: Column, busy: dict, partitions: int) -> Column:
+    """Into how many pieces to deal a key, so that none is over an eighth of a partition: a power of two."""
+    by_pieces: dict[int, list] = {}
+    for value, share in busy.items():
+        by_pieces.setdefault(2 ** ceil(8 * share * partitions).bit_length(), []).append(value)
+    options = [
+        F.when(key.isin([value for value in values if value is not None]) | key.isNull() & (None in values), pieces)
+        for pieces, values in by_pieces.items()
+    ]
+    return F.coalesce(*options, F.lit(1))

@@ -12,6 +12,7 @@ from tallyhouse.ledger.feed import merge_changes, sound_changes
 from tallyhouse.ledger.replay import replay_transfers
 from tallyhouse.ledger.reports import most_bought_definition, share_prices_definition
 from tallyhouse.ledger.totals import TickerTotals
+from tallyhouse.operators.changes import DELETED
 from tallyhouse.plans.run_log import RunLog
 from tallyhouse.tables.catalog import Step
 from tallyhouse.tables.views import MaterializedView, View
@@ -41,7 +42,7 @@ def close_day(ledger: Ledger, day: date, feeds: DayFeeds) -> DataFrame:
 
     log = RunLog(ledger.namespace.table("end_of_day_log"), day.isoformat())
     log.run_once("insert_trades", lambda: _insert_trades(ledger, feeds, step))
-    log.run_once("merge_changes", lambda: asdict(merge_changes(ledger, feeds.changes, step)))
+    log.run_once("merge_changes", lambda: asdict(merge_changes(ledger, feeds.changes)))
     log.run_once("apply_transfers", lambda: {"requests": replay_transfers(ledger, feeds.transfer_requests)})
     log.run_once("refresh_views", lambda: _refresh_views(ledger))
     return log.finished()
@@ -49,7 +50,7 @@ def close_day(ledger: Ledger, day: date, feeds: DayFeeds) -> DataFrame:
 
 def _insert_trades(ledger: Ledger, feeds: DayFeeds, step: Step) -> dict[str, int]:
     # The feed brings trades under ids of its own. A new trade given one of those would be overwritten.
-    changes = sound_changes(feeds.changes, ledger.instruments.read())
+    changes = sound_changes(feeds.changes, ledger.instruments.read()).where(~F.col(DELETED))
     ledger.trades.amend(last_id=changes.agg(F.max("transaction_id")).first()[0] or 0)
     return asdict(ledger.insert_trades(feeds.pending_trades, step))
 

@@ -73,7 +73,7 @@ def load_folder(folder: str, target: Table, csv_format: CsvFormat = TEXT_CSV) ->
 
 
 def load_and_purge(area: StagingArea, target: Table) -> StagedLoadReport:
-    """Load a staging area, then remove its loaded files, also those that a stopped run left behind."""
+    """Load a staging area, then purge its loaded files, also those that a stopped run left behind."""
     if not file_system.exists(target.spark, area.path):
         return StagedLoadReport()
     with Scratch(target.spark) as scratch:

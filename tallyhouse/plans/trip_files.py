@@ -6,22 +6,27 @@ from tallyhouse.columns import select_exactly
 from tallyhouse.datasets.trips import TRIP_COLUMNS, clean_trips, with_pickup_month
 from tallyhouse.operators.cleaning import null_markers
 from tallyhouse.operators.sampling import sample_file_rows
-from tallyhouse.sources.csv_files import read_csv, write_csv
+from tallyhouse.sources.csv_files import LF_CSV, read_csv, write_csv
 from tallyhouse.sources.exports import Export
 from tallyhouse.storage.scratch import Scratch, keep
 from tallyhouse.tables.catalog import Namespace
 from tallyhouse.tables.partitioned import PartitionedTable
 
 
-def convert_trips(spark: SparkSession, source: str, parquet_output: Export, csv_output: Export) -> int:
+def convert_trips(source: str, parquet_output: Export, csv_output: Export, namespace: Namespace) -> int:
     """Take Parquet trips through CSV and publish the result in both formats; return the number of rows.
 
-    The detour gives the Parquet copy the same nulls that a reader of the CSV copy sees.
+    The tables ``trips_parquet`` and ``trips_csv`` of the namespace always hold just the last finished run. The
+    detour gives the Parquet copy the same nulls that a reader of the CSV copy sees.
     """
+    spark = namespace.create().spark
     with Scratch(spark) as scratch:
         text = scratch.new_path("csv")
         write_csv(select_exactly(spark.read.parquet(source), TRIP_COLUMNS), text)
-        return _publish_both(null_markers(read_csv(spark, text, TRIP_COLUMNS)), parquet_output, csv_output)
+        count = _publish_both(null_markers(read_csv(spark, text, TRIP_COLUMNS, LF_CSV)), parquet_output, csv_output)
+    parquet_output.show_as(namespace.sql_name("trips_parquet"), TRIP_COLUMNS, "parquet")
+    csv_output.show_as(namespace.sql_name("trips_csv"), TRIP_COLUMNS, "csv", **LF_CSV.reader_options())
+    return count
 
 
 def export_sample(

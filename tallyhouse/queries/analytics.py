@@ -3,8 +3,10 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.datasets import artists, customers, fares, retail, segments, trips, web_logs
+from tallyhouse.plans import star_schema
 from tallyhouse.queries.shared_sql import ARTIST_ITEMS, CLEAN_LINES, CLEAN_TRIPS
 from tallyhouse.sources.exports import Export
 from tallyhouse.sources.parquet import read_dataset
@@ -85,8 +87,13 @@ def predicted_fares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suspicious_fares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those of :func:`predicted_fares` that cost over a quarter more or less than expected."""
-    return predicted_fares(spark, data_dir).where(fares.is_implausible())
+    """The trips from 25 January 2024 on that cost over a quarter more or less than the saved model expects."""
+    all_trips, models = read_dataset(spark, data_dir, "taxi_trips"), Export(spark, Scratch(spark).new_path("fare_model"))
+    report = fares.train_fare_model(all_trips, _FARE_CUTOFF, models)
+    if not models.runs():
+        return report.predictions
+    later = all_trips.where(F.col("tpep_pickup_datetime").cast("date") >= _FARE_CUTOFF)
+    return fares.implausible_fares(fares.load_fare_model(models), later).select(report.predictions.columns)
 
 
 def retail_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,6 +110,33 @@ RETAIL_MONTHLY_TOTALS_SQL = f"""
 """
 
 
+def retail_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sale with its product and customer, after the lines before July 2023 and then the rest were loaded."""
+    namespace, lines = Namespace.temporary(spark), _clean_lines(spark, data_dir)
+    is_early = F.expr("orderdate < TIMESTAMP_NTZ '2023-07-01'")
+    for run in (lines.where(is_early), lines.where(~is_early)):
+        star_schema.load_sales(run, namespace)
+    return star_schema.sales_with_members(namespace)
+
+
+def _dimension_sql(natural_key: str, key: str, source: str, attribute: str) -> str:
+    return f"""(
+        SELECT {natural_key}, last({source} ORDER BY orderdate, {source}) AS {attribute},
+               row_number() OVER (ORDER BY min(orderdate) >= TIMESTAMP '2023-07-01', {natural_key}) AS {key}
+        FROM lines GROUP BY {natural_key}
+    )"""
+
+
+RETAIL_STAR_SQL = f"""
+    WITH lines AS {CLEAN_LINES}
+    SELECT orderid, orderdate, product_key, productid, product_name, customer_key, customerid, customer_country,
+           quantity, (quantity * {_cents_sql("unitprice")})::DECIMAL(20, 2) AS line_value
+    FROM lines
+    JOIN {_dimension_sql("productid", "product_key", "description", "product_name")} USING (productid)
+    JOIN {_dimension_sql("customerid", "customer_key", "country", "customer_country")} USING (customerid)
+"""
+
+
 def retail_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's best-selling products by net quantity."""
     return retail.top_products(_clean_lines(spark, data_dir))

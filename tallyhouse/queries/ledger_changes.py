@@ -8,26 +8,35 @@ from pyspark.sql import functions as F
 from tallyhouse.ledger import feed
 from tallyhouse.ledger.book import Ledger, build_ledger
 from tallyhouse.ledger.maintenance import DELETE_BLOCK_TRADES, RAISE_LOW_PRICES, maintain
+from tallyhouse.ledger.replay import replay_transfers
 from tallyhouse.ledger.totals import TickerTotals
+from tallyhouse.operators.quality import Check
 from tallyhouse.operators.relational import union_labelled
 from tallyhouse.operators.skew import lookup_join
 from tallyhouse.plans.end_of_day import DayFeeds, close_day
 from tallyhouse.plans.scheduled_append import catch_up
 from tallyhouse.queries.shared_sql import ACCEPTED_INSERTS, DECIMAL, MERGED_TRADES, SOUND_CHANGES, TRADE_FIELDS
 from tallyhouse.sources.parquet import read_dataset
-from tallyhouse.tables import statements
+from tallyhouse.tables import alter, statements
 from tallyhouse.tables.catalog import Namespace
+from tallyhouse.tables.spec import Unique
+
+_STRICTER_CHECKS = (
+    Check("ticker_of_three", "length(ticker_symbol) = 3", ("ticker_symbol",)),
+    Check("buy_or_sell", "trade_type IN ('BUY', 'SELL')", ("trade_type",)),
+    Check("price_floor", "price >= 2000", ("price",)),
+)
 
 
-def stored_trades(spark: SparkSession, data_dir: str, bucketed: bool = False) -> Ledger:
-    """A working copy of the ledger's trades alone."""
-    return Ledger.restore(Namespace.temporary(spark), read_dataset(spark, data_dir, "trades"), bucketed=bucketed)
+def stored_trades(spark: SparkSession, data_dir: str, **layout: bool) -> Ledger:
+    """A working copy of the ledger's trades alone, ``bucketed`` or ``divided`` on request."""
+    return Ledger.restore(Namespace.temporary(spark), read_dataset(spark, data_dir, "trades"), **layout)
 
 
-def stored_ledger(spark: SparkSession, data_dir: str, bucketed: bool = False) -> Ledger:
-    """A working copy of the ledger's trades and instruments."""
+def stored_ledger(spark: SparkSession, data_dir: str, **layout: bool) -> Ledger:
+    """A working copy of the ledger's trades and instruments, ``bucketed`` or ``divided`` on request."""
     trades, instruments = read_dataset(spark, data_dir, "trades"), read_dataset(spark, data_dir, "instruments")
-    return Ledger.restore(Namespace.temporary(spark), trades, instruments, bucketed)
+    return Ledger.restore(Namespace.temporary(spark), trades, instruments, **layout)
 
 
 def built_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,7 +167,7 @@ TRUNCATION_EFFECTS_SQL = " UNION ALL ".join(
 
 def merged_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored trades after merging the change feed."""
-    ledger = stored_ledger(spark, data_dir, bucketed=True)
+    ledger = stored_ledger(spark, data_dir, divided=True)
     feed.merge_changes(ledger, read_dataset(spark, data_dir, "trade_changes"))
     return ledger.trades.read()
 
@@ -166,6 +175,16 @@ def merged_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 MERGED_LEDGER_SQL = f"SELECT * FROM {MERGED_TRADES}"
 
 
+def ledger_under_stricter_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trades after four rules were added, the change feed was merged and all transfers were replayed."""
+    ledger = stored_ledger(spark, data_dir, divided=True)
+    statements.execute(ledger.trades, statements.Delete(" OR ".join(f"NOT ({c.condition})" for c in _STRICTER_CHECKS)))
+    alter.add_rules(ledger.trades, [*_STRICTER_CHECKS, Unique("id_and_ticker", ("transaction_id", "ticker_symbol"))])
+    feed.merge_changes(ledger, read_dataset(spark, data_dir, "trade_changes"))
+    replay_transfers(ledger, read_dataset(spark, data_dir, "transfer_requests"))
+    return ledger.trades.read()
+
+
 def _feed_inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return [read_dataset(spark, data_dir, name) for name in ("trades", "trade_changes", "instruments")]
 
@@ -256,7 +275,7 @@ LEDGER_DIFFERENCES_SQL = f"""
 
 def refreshed_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored totals per ticker and side, brought up to date from the changed trades alone."""
-    totals = TickerTotals(stored_ledger(spark, data_dir, bucketed=True))
+    totals = TickerTotals(stored_ledger(spark, data_dir, divided=True))
     totals.rebuild()
     totals.refresh(read_dataset(spark, data_dir, "trade_changes"))
     return totals.table.read()
@@ -270,7 +289,7 @@ REFRESHED_TOTALS_SQL = f"""
 
 def closed_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trades after a day's close that takes in the pending trades, the change feed and the transfers."""
-    ledger = stored_ledger(spark, data_dir, bucketed=True)
+    ledger = stored_ledger(spark, data_dir, divided=True)
     feeds = (read_dataset(spark, data_dir, name) for name in ("trade_inserts", "trade_changes", "transfer_requests"))
     close_day(ledger, date.today(), DayFeeds(*feeds))
     return ledger.trades.read()

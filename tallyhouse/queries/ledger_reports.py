@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.ledger import reports, screening
+from tallyhouse.ledger import lots, reports, screening
 from tallyhouse.operators import relational
 from tallyhouse.sources.parquet import read_dataset
 from tallyhouse.storage.scratch import Scratch
@@ -68,6 +68,44 @@ TOP_BOUGHT_TICKERS_SQL = """
 """
 
 
+def ticker_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most bought and the most sold tickers, by number of trades and by shares."""
+    return reports.rankings(read_dataset(spark, data_dir, "trades"), read_dataset(spark, data_dir, "instruments"))
+
+
+TICKER_RANKINGS_SQL = """
+    SELECT trade_type, ticker_symbol, company_name, count(*) AS trade_count, sum(quantity)::BIGINT AS total_quantity,
+           if(count(*) >= 3, rank() OVER (PARTITION BY trade_type ORDER BY count(*) DESC), NULL) AS count_rank,
+           rank() OVER (PARTITION BY trade_type ORDER BY sum(quantity) DESC) AS quantity_rank
+    FROM trades JOIN instruments USING (ticker_symbol)
+    WHERE trade_type IN ('BUY', 'SELL') GROUP BY trade_type, ticker_symbol, company_name
+"""
+
+
+def matched_lots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ticker's sold shares matched to its bought ones, first in, first out, and the shares that are left."""
+    return lots.match_lots(read_dataset(spark, data_dir, "trades"), Scratch(spark))
+
+
+MATCHED_LOTS_SQL = """
+    WITH lined AS (
+        SELECT *, sum(quantity) OVER (PARTITION BY ticker_symbol, trade_type ORDER BY transaction_id) AS reach
+        FROM trades WHERE trade_type IN ('BUY', 'SELL')
+    ),
+    cuts AS (
+        SELECT *, (reach - lag(reach, 1, 0) OVER (PARTITION BY ticker_symbol ORDER BY reach))::BIGINT AS shares
+        FROM (SELECT DISTINCT ticker_symbol, reach FROM lined)
+    )
+    SELECT cuts.ticker_symbol, buy.transaction_id AS buy_id, sell.transaction_id AS sell_id, shares,
+           shares * buy.price::DOUBLE / buy.quantity AS cost, shares * sell.price::DOUBLE / sell.quantity AS proceeds
+    FROM cuts
+    ASOF LEFT JOIN (FROM lined WHERE trade_type = 'BUY') AS buy
+        ON buy.ticker_symbol = cuts.ticker_symbol AND cuts.reach <= buy.reach
+    ASOF LEFT JOIN (FROM lined WHERE trade_type = 'SELL') AS sell
+        ON sell.ticker_symbol = cuts.ticker_symbol AND cuts.reach <= sell.reach
+"""
+
+
 def price_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trade's price band, with the placeholder price blanked out."""
     return reports.banded_prices(read_dataset(spark, data_dir, "trades"), read_dataset(spark, data_dir, "instruments"))

@@ -1,21 +1,27 @@
 """Loads and exports whose sources are the datasets themselves."""
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.datasets.trips import TRIP_COLUMNS
-from tallyhouse.operators.cleaning import null_nans
+from tallyhouse.errors import RuleViolation
+from tallyhouse.functions.text import DECIMAL_NUMBER
+from tallyhouse.ledger.schema import PENDING_TRADE_COLUMNS
+from tallyhouse.operators.cleaning import null_markers, null_nans
 from tallyhouse.operators.reconciliation import reconcile
-from tallyhouse.operators.relational import union_labelled
+from tallyhouse.operators.relational import union_all, union_labelled
 from tallyhouse.plans import loads, staged_loads, trip_files
-from tallyhouse.queries.shared_sql import CLEAN_TRIPS, FLAT_ARTISTS, MARKERS, TRIPS_THROUGH_CSV
-from tallyhouse.sources.csv_files import read_csv
+from tallyhouse.plans.staged_refresh import stage_load_purge
+from tallyhouse.queries.shared_sql import CLEAN_TRIPS, DECIMAL, FLAT_ARTISTS, MARKERS, TRIPS_THROUGH_CSV
+from tallyhouse.sources.csv_files import LF_CSV, read_csv, read_csv_text
 from tallyhouse.sources.csv_records import bad_records
 from tallyhouse.sources.exports import Export
 from tallyhouse.sources.parquet import dataset_path, read_dataset
 from tallyhouse.sources.staging import StagingArea
-from tallyhouse.storage.scratch import Scratch, shared_folder
+from tallyhouse.storage.scratch import Scratch
 from tallyhouse.tables.catalog import Namespace, Table
+from tallyhouse.tables.spec import TableSpec
 
 
 def loaded_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,28 +49,29 @@ def _outputs(spark: SparkSession) -> tuple[Export, Export]:
     return Export(spark, scratch.new_path("parquet")), Export(spark, scratch.new_path("csv"))
 
 
+def _converted(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    namespace = Namespace.temporary(spark)
+    trip_files.convert_trips(dataset_path(data_dir, "taxi_trips"), *_outputs(spark), namespace)
+    return {name: spark.table(namespace.sql_name(f"trips_{name}")) for name in ("parquet", "csv")}
+
+
 def converted_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both published copies of the trips after their way through CSV."""
-    parquet, csv = _outputs(spark)
-    trip_files.convert_trips(spark, dataset_path(data_dir, "taxi_trips"), parquet, csv)
-    from_csv = read_csv(spark, csv.current(), TRIP_COLUMNS)
-    return union_labelled({"parquet": spark.read.parquet(parquet.current()), "csv": from_csv}, "file_format")
+    return union_labelled(_converted(spark, data_dir), "file_format")
 
 
 CONVERTED_TRIPS_SQL = f"SELECT unnest(['parquet', 'csv']) AS file_format, * FROM {TRIPS_THROUGH_CSV}"
 
 
 def reconciled_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The converted trips checked against their source, day by day, which shows where CSV has changed a value."""
-    parquet, csv = _outputs(spark)
-    trip_files.convert_trips(spark, dataset_path(data_dir, "taxi_trips"), parquet, csv)
+    """The converted trips checked against their source, day by day. Only NaN and missing markers may become null."""
+    source = null_markers(null_nans(read_dataset(spark, data_dir, "taxi_trips")))
     day = F.col("tpep_pickup_datetime").cast("date").alias("pickup_date")
-    return reconcile(null_nans(read_dataset(spark, data_dir, "taxi_trips")), spark.read.parquet(parquet.current()), day)
+    return reconcile(source, _converted(spark, data_dir)["parquet"], day)
 
 
-RECONCILED_TRIPS_SQL = f"""
-    SELECT tpep_pickup_datetime::DATE AS pickup_date, count(*) AS source_rows, count(*) AS copy_rows,
-           count(*) FILTER (store_and_fwd_flag IN {MARKERS}) = 0 AS same_rows
+RECONCILED_TRIPS_SQL = """
+    SELECT tpep_pickup_datetime::DATE AS pickup_date, count(*) AS source_rows, count(*) AS copy_rows, true AS same_rows
     FROM taxi_trips GROUP BY ALL
 """
 
@@ -79,10 +86,10 @@ def sampled_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def staged_pending_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everything in a staging area after two runs have each exported the pending trades to it."""
     pending = read_dataset(spark, data_dir, "trade_inserts")
-    area = StagingArea(spark, shared_folder(spark))
+    folder = Scratch(spark).new_path("stage")
     for _ in range(2):
-        area.export(pending, "trade_inserts")
-    return read_csv(spark, f"{area.path}/*", dict(pending.dtypes), area.csv_format)
+        StagingArea(spark, folder).export(pending, "trade_inserts")
+    return read_csv(spark, StagingArea(spark, folder).current_export(), dict(pending.dtypes), LF_CSV)
 
 
 STAGED_PENDING_TRADES_SQL = """
@@ -93,6 +100,38 @@ STAGED_PENDING_TRADES_SQL = """
 """
 
 
+def refreshed_through_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A typed table after each of three staged refreshes, with the number of records that the run left staged.
+
+    The first stages the sound pending trades before November 2024, the second all rows, which fails if a price
+    is unreadable, and the third all sound ones.
+    """
+    pending = read_dataset(spark, data_dir, "trade_inserts")
+    sound = pending.where(F.coalesce(F.col("price").rlike(DECIMAL_NUMBER) | (F.col("price") == ""), F.lit(True)))
+    folder = Scratch(spark).new_path("stage")
+    target = Namespace.temporary(spark).table("pending").create(TableSpec(PENDING_TRADE_COLUMNS | {"price": "double"}))
+    states = []
+    for run_no, rows in enumerate((sound.where("run_date < DATE '2024-11-01'"), pending, sound), start=1):
+        area = StagingArea(spark, folder, LF_CSV)
+        with suppress(RuleViolation):
+            stage_load_purge(rows, area, target, f"run {run_no}")
+        left = read_csv_text(spark, export, LF_CSV).count() if (export := area.current_export()) else 0
+        states.append(target.read().selectExpr(f"{run_no} AS run_no", "*", f"{left}L AS records_left"))
+    return union_all(states)
+
+
+REFRESHED_THROUGH_STAGE_SQL = f"""
+    WITH sound AS (
+        SELECT * REPLACE (try_cast(price AS DOUBLE) AS price) FROM ({STAGED_PENDING_TRADES_SQL}) AS staged
+        WHERE regexp_full_match(staged.price, {DECIMAL}) IS NOT FALSE
+    ),
+    failed AS (SELECT if(count(*) > (SELECT count(*) FROM sound), count(*), 0) AS records FROM trade_inserts)
+    SELECT 1 AS run_no, *, 0::BIGINT AS records_left FROM sound WHERE run_date < DATE '2024-11-01'
+    UNION ALL SELECT 2, *, (FROM failed) FROM sound WHERE run_date < DATE '2024-11-01' OR (FROM failed) = 0
+    UNION ALL SELECT 3, *, 0 FROM sound
+"""
+
+
 def _load_trade_files(spark: SparkSession, data_dir: str) -> Table:
     target = Namespace.temporary(spark).table("staged_trades").create(staged_loads.STAGED_TRADES)
     staged_loads.load_files(read_dataset(spark, data_dir, "staged_files"), target)

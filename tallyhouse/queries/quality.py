@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.datasets import customers, retail, web_logs
-from tallyhouse.datasets.trips import TRIP_COLUMNS
 from tallyhouse.ledger import screening
 from tallyhouse.ledger.schema import REQUIRED_COLUMNS
 from tallyhouse.operators import profiling, quality
@@ -11,7 +10,15 @@ from tallyhouse.operators.cleaning import drop_audit
 from tallyhouse.operators.conversion import conversion_report
 from tallyhouse.operators.ordering import gaps
 from tallyhouse.operators.relational import union_all, union_labelled
-from tallyhouse.queries.shared_sql import LOG_EVENTS, MARKERS, PRICED_INSERTS, RETAIL_VALUES, TRIPS_WITHOUT_NAN
+from tallyhouse.queries.shared_sql import (
+    CUSTOMER_LENGTHS,
+    LOG_EVENTS,
+    MARKERS,
+    PRICED_INSERTS,
+    RETAIL_VALUES,
+    TRIP_TYPES,
+    TRIPS_WITHOUT_NAN,
+)
 from tallyhouse.sources.parquet import read_dataset
 from tallyhouse.storage.scratch import Scratch
 
@@ -31,7 +38,8 @@ def missing_trade_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MISSING_TRADE_VALUES_SQL = " UNION ALL ".join(
-    f"SELECT row_no, '{name}' AS column_name FROM trade_inserts WHERE {name} IS NULL" for name in REQUIRED_COLUMNS
+    f"SELECT row_no, '{name}' AS column_name FROM trade_inserts WHERE {name} IS NULL"
+    for name in ("ticker_symbol", "trade_type", "price", "quantity")
 )
 
 
@@ -110,7 +118,7 @@ def overlong_customer_values(spark: SparkSession, data_dir: str) -> DataFrame:
 OVERLONG_CUSTOMER_VALUES_SQL = " UNION ALL ".join(
     f"SELECT customer_key, customer_id, '{name}' AS column_name, length({name})::INTEGER AS actual_length, "
     f"{limit} AS max_length FROM customer_details WHERE length({name}) > {limit}"
-    for name, limit in customers.LENGTH_LIMITS.items()
+    for name, limit in CUSTOMER_LENGTHS.items()
 )
 
 
@@ -163,7 +171,7 @@ def trip_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 TRIP_COLUMN_PROFILE_SQL = " UNION ALL ".join(
     f"SELECT '{name}' AS column_name, {place} AS column_no, '{kind}' AS data_type, count({name}) AS non_null_count, "
     f"count(*) - count({name}) AS missing_count FROM {TRIPS_WITHOUT_NAN}"
-    for place, (name, kind) in enumerate(TRIP_COLUMNS.items(), start=1)
+    for place, (name, kind) in enumerate(TRIP_TYPES.items(), start=1)
 )
 
 
@@ -172,7 +180,7 @@ def trip_drop_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return drop_audit(read_dataset(spark, data_dir, "taxi_trips"))
 
 
-_MISSING_NAMES = ", ".join(f"CASE WHEN {name} IS NULL THEN '{name}' END" for name in TRIP_COLUMNS)
+_MISSING_NAMES = ", ".join(f"CASE WHEN {name} IS NULL THEN '{name}' END" for name in TRIP_TYPES)
 
 TRIP_DROP_AUDIT_SQL = f"""
     SELECT missing_columns, count(*) AS input_rows, count(*) - count(DISTINCT trip) AS repeats_dropped,

@@ -1,9 +1,31 @@
-"""DuckDB SQL for the intermediate results that several queries have in common."""
+"""DuckDB SQL for the intermediate results that several queries have in common.
 
-from tallyhouse.datasets.trips import TRIP_COLUMNS
-from tallyhouse.functions.text import MISSING_MARKERS
+Its values are written out here and not taken from the jobs, so that a wrong constant in a job fails the comparison.
+"""
+
+# The words that stand for a missing value.
+MARKERS = """(
+    '', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN',
+    '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null'
+)"""
+
+# The most characters in each text column of the warehouse's customers.
+CUSTOMER_LENGTHS = {
+    **dict.fromkeys(("customer_fullname", "email_of_customer", "address_of_customer"), 256),
+    **{"phone_of_customer": 20, "district": 20, "postal_code": 10, "city_customer": 50, "country_customer": 50},
+}
+
+# The columns of a trip, in order.
+TRIP_TYPES = {
+    "vendorid": "bigint",
+    **dict.fromkeys(("tpep_pickup_datetime", "tpep_dropoff_datetime"), "timestamp_ntz"),
+    **dict.fromkeys(("passenger_count", "trip_distance", "ratecodeid"), "double"),
+    "store_and_fwd_flag": "string",
+    **dict.fromkeys(("pulocationid", "dolocationid", "payment_type"), "bigint"),
+    **dict.fromkeys(("fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount"), "double"),
+    **dict.fromkeys(("improvement_surcharge", "total_amount", "congestion_surcharge", "airport_fee"), "double"),
+}
 
-MARKERS = "(" + ", ".join(f"'{marker}'" for marker in MISSING_MARKERS) + ")"
 WHOLE = "'[+-]?[0-9]+'"
 DECIMAL = r"'[+-]?[0-9]+(\.[0-9]+)?'"
 
@@ -39,7 +61,7 @@ MERGED_TRADES = f"""(
 )"""
 
 _WITHOUT_NAN = ", ".join(
-    f"if(isnan({name}), NULL, {name}) AS {name}" for name, kind in TRIP_COLUMNS.items() if kind == "double"
+    f"if(isnan({name}), NULL, {name}) AS {name}" for name, kind in TRIP_TYPES.items() if kind == "double"
 )
 
 TRIPS_WITHOUT_NAN = f"(SELECT * REPLACE ({_WITHOUT_NAN}) FROM taxi_trips)"

@@ -4,7 +4,9 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
+from tallyhouse.columns import Columns, ddl
 from tallyhouse.storage import files
 from tallyhouse.storage.files import RunFolder
 
@@ -27,9 +29,23 @@ class Export:
             raise
         draft.publish_as(f"{self.folder}/{files.run_name('run')}")
 
+    def runs(self) -> list[str]:
+        """The paths of all finished runs, oldest first."""
+        names = files.list_names(self.spark, self.folder) if files.exists(self.spark, self.folder) else []
+        return [f"{self.folder}/{name}" for name in names if name.startswith("run-")]
+
     def current(self) -> str:
         """The path of the newest finished run."""
-        runs = [name for name in files.list_names(self.spark, self.folder) if name.startswith("run-")]
+        runs = self.runs()
         if not runs:
             raise FileNotFoundError(f"no run has finished in {self.folder}")
-        return f"{self.folder}/{runs[-1]}"
+        return runs[-1]
+
+    def show_as(self, sql_name: str, columns: Columns, file_format: str, **options: object) -> None:
+        """Point an external catalog table at the current run, which gives readers one address for every run."""
+        location = files.full_address(self.spark, self.current())
+        if self.spark.catalog.tableExists(sql_name):
+            self.spark.sql(f"ALTER TABLE {sql_name} SET LOCATION ?", [location])
+        else:
+            texts = {name: str(value) for name, value in options.items()}
+            self.spark.catalog.createTable(sql_name, location, file_format, StructType.fromDDL(ddl(columns)), **texts)

@@ -2,6 +2,15 @@
 
 A staged file is called ``<load id>~<file name>``, with the name percent-encoded. Files with the same load id are
 loaded together, and so are all files whose names have none, as load 0.
+
+An area keeps its own records in subfolders that file readers skip, so any process can go on where another stopped::
+
+    _exports/<table>-<time>/    the files of one export
+    _current/                   which export is staged, if any
+    _purged/                    the files that were purged
+
+A run deletes only what it has written itself. Other replaced or purged files are no longer listed or loaded, and
+wait for the storage's retention job.
 """
 
 from collections.abc import Iterator
@@ -13,25 +22,32 @@ from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.columns import FLOATING_TYPES, named
+from tallyhouse.columns import FLOATING_TYPES, ddl, named
 from tallyhouse.functions.numbers import null_if_nan, plain_digits
 from tallyhouse.operators.relational import union_distinct
 from tallyhouse.sources.csv_files import TEXT_CSV, CsvFormat, write_csv
+from tallyhouse.sources.exports import Export
 from tallyhouse.storage import files as file_system
 from tallyhouse.storage.files import RunFolder, run_name
 from tallyhouse.storage.scratch import Scratch
 
 _LOAD_AND_NAME = r"\A(-?[0-9]+)~(.*)\z"
 _RECEIPT = "staged_name string"
+_EXPORTS, _CURRENT, _PURGED = "_exports", "_current", "_purged"
+
+# What tells a delivery from another one under the same name.
+DELIVERY = ["staged_name", "staged_at"]
+
+BINARY_FILE = {"path": "string", "modificationTime": "timestamp", "length": "bigint", "content": "binary"}
 
 
 def read_staged_files(spark: SparkSession, folder: str, csv_format: CsvFormat = TEXT_CSV) -> DataFrame:
     """The files that are in a staging folder now. Those that arrive later are left for the next call."""
-    return as_staged_files(spark.read.load(folder, "binaryFile", recursiveFileLookup=True), folder, csv_format)
+    return StagingArea(spark, folder, csv_format).files()
 
 
 def as_staged_files(binary_files: DataFrame, folder: str, csv_format: CsvFormat) -> DataFrame:
-    """Each file's path below ``folder`` as ``staged_name``, its ``load_id``, ``file_name`` and ``csv_text``."""
+    """Each file's path below ``folder`` as ``staged_name``; ``staged_at``, ``load_id``, ``file_name``, ``csv_text``."""
     root = file_system.full_address(binary_files.sparkSession, folder)
     staged_name = F.substr("path", F.lit(len(root) + 2))
     load_id, encoded_name = (F.regexp_extract(staged_name, _LOAD_AND_NAME, group) for group in (1, 2))
@@ -41,6 +57,7 @@ def as_staged_files(binary_files: DataFrame, folder: str, csv_format: CsvFormat)
     text = F.col("content").cast("string") if is_utf8 else F.decode("content", csv_format.encoding)
     return binary_files.select(
         staged_name.alias("staged_name"),
+        F.col("modificationTime").alias("staged_at"),
         F.zeroifnull(load_id.try_cast("bigint")).alias("load_id"),
         F.coalesce(F.when(load_id != "", file_name), staged_name).alias("file_name"),
         text.alias("csv_text"),
@@ -48,51 +65,86 @@ def as_staged_files(binary_files: DataFrame, folder: str, csv_format: CsvFormat)
 
 
 class StagingArea:
-    """A fresh staging folder under ``parent``, which this run fills and may empty again."""
+    """One run's hold on the staging area at ``folder``, which need not exist yet."""
 
-    def __init__(self, spark: SparkSession, parent: str, csv_format: CsvFormat = TEXT_CSV) -> None:
+    def __init__(self, spark: SparkSession, folder: str, csv_format: CsvFormat = TEXT_CSV) -> None:
         self.spark = spark
         self.csv_format = csv_format
-        self.path = RunFolder(spark, file_system.full_address(spark, parent), "stage").path
+        self.path = file_system.full_address(spark, folder)
+        self._current = Export(spark, f"{self.path}/{_CURRENT}")
+        self._purged = Export(spark, f"{self.path}/{_PURGED}")
         self._scratch = Scratch(spark)
-        self._export: RunFolder | None = None
-        self._receipts: list[DataFrame] = []
+        self._own_export: RunFolder | None = None
+        self._own_files: list[DataFrame] = []
 
     def export(self, rows: DataFrame, target: str) -> str:
         """Stage rows as CSV in a folder named for the target table and the time, and return its path.
 
-        Numbers get no exponent, which a load would refuse. The area's earlier export is removed once the new
-        one is complete.
+        Numbers get no exponent, which a load would refuse. Once the export is complete it takes the place of the
+        earlier one, whichever run made that.
         """
         numbers = {name: plain_digits(null_if_nan(named(name))) for name, kind in rows.dtypes if kind in FLOATING_TYPES}
-        folder = RunFolder(self.spark, self.path, quote(target, safe=""))
+        folder = RunFolder(self.spark, f"{self.path}/{_EXPORTS}", quote(target, safe=""))
         write_csv(rows.withColumns(numbers), folder.path, self.csv_format)
-        written = as_staged_files(self.spark.read.load(folder.path, "binaryFile"), self.path, self.csv_format)
-        self._receipts.append(self._scratch.save(written.select("staged_name")))
-        earlier, self._export = self._export, folder
-        if earlier:
-            earlier.remove()
+        self._own_files.append(self._scratch.save(self._files_in([folder.path]).select("staged_name")))
+        self._make_current(folder)
         return folder.path
 
-    def list_files(self) -> DataFrame:
-        """The ``path`` and ``length`` of every file in the area."""
-        return self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True).select("path", "length")
+    def current_export(self) -> str | None:
+        """The path of the export that is staged now."""
+        notes = self._current.runs()
+        name = file_system.read_text(self.spark, f"{notes[-1]}/export") if notes else ""
+        return f"{self.path}/{_EXPORTS}/{name}" if name else None
 
     def put(self, files: DataFrame) -> None:
         """Stage one file for each row of ``load_id``, ``file_name`` and ``csv_text``, from the executors."""
         write = partial(_write_files, self.path, self.csv_format.encoding)
         written = files.select("load_id", "file_name", "csv_text").mapInArrow(write, _RECEIPT)
-        self._receipts.append(self._scratch.save(written))
+        self._own_files.append(self._scratch.save(written))
 
-    def purge(self, loaded: DataFrame) -> int:
-        """Remove the files in ``loaded.staged_name`` that this area wrote itself, and return their number.
+    def files(self) -> DataFrame:
+        """The delivered files and those of the current export, unless they were purged; see :func:`as_staged_files`."""
+        found, purged = self._files_in([self.path, self.current_export()]), self._purged.runs()
+        return found.join(self.spark.read.parquet(*purged), DELIVERY, "left_anti") if purged else found
 
-        A file that anyone else dropped into the folder has no receipt and is never removed.
-        """
-        if not self._receipts:
-            return 0
-        removable = union_distinct(self._receipts).join(loaded, "staged_name", "left_semi")
-        return removable.mapInArrow(partial(_remove_files, self.path), _RECEIPT).count()
+    def purge(self, loaded: DataFrame) -> int:
+        """Take some of :meth:`files` out of the area, and return their number."""
+        count = loaded.count()
+        if count:
+            with self._purged.replacing() as path:
+                loaded.select(DELIVERY).write.parquet(path)
+        if count and self._own_files:
+            own = union_distinct(self._own_files).join(loaded, "staged_name", "left_semi")
+            own.mapInArrow(partial(_remove_files, self.path), _RECEIPT).count()
+        return count
+
+    def purge_export(self) -> int:
+        """Take the current export out of the area, and return the number of its files."""
+        count = self._files_in([self.current_export()]).count()
+        self._make_current(None)
+        return count
+
+    def expired_files(self) -> DataFrame:
+        """The ``staged_name`` of every replaced or purged file that is still on storage, for a retention job."""
+        stored = self._files_in([self.path])
+        if file_system.any_match(self.spark, exports := f"{self.path}/{_EXPORTS}/*"):
+            stored = stored.union(as_staged_files(self.spark.read.load(exports, "binaryFile"), self.path, self.csv_format))
+        return stored.join(self.files(), DELIVERY, "left_anti").select("staged_name")
+
+    def _files_in(self, folders: list[str | None]) -> DataFrame:
+        present = [folder for folder in folders if folder and file_system.exists(self.spark, folder)]
+        if present:
+            found = self.spark.read.load(present, "binaryFile", recursiveFileLookup=True)
+        else:
+            found = self.spark.createDataFrame([], ddl(BINARY_FILE))
+        return as_staged_files(found, self.path, self.csv_format)
+
+    def _make_current(self, export: RunFolder | None) -> None:
+        with self._current.replacing() as path:
+            file_system.write_text(self.spark, f"{path}/export", export.path.rpartition("/")[2] if export else "")
+        earlier, self._own_export = self._own_export, export
+        if earlier:
+            earlier.remove()
 
 
 def _open_folder(address: str) -> tuple[arrow_fs.FileSystem, str]:

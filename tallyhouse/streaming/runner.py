@@ -1,6 +1,6 @@
 """Starting streams and handing their batches to a job exactly once."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator
 from concurrent.futures import Future
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -9,13 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyhouse.columns import Columns, ddl
-from tallyhouse.session import session_settings
 from tallyhouse.sources.csv_files import TEXT_CSV, CsvFormat
-from tallyhouse.sources.staging import as_staged_files
+from tallyhouse.sources.staging import BINARY_FILE, as_staged_files
 from tallyhouse.tables.catalog import Step
 
-_BINARY_FILE = {"path": "string", "modificationTime": "timestamp", "length": "bigint", "content": "binary"}
-
 
 @dataclass(frozen=True)
 class Inbox:
@@ -38,7 +35,7 @@ class Inbox:
 
 def staged_file_stream(spark: SparkSession, folder: str, csv_format: CsvFormat = TEXT_CSV) -> DataFrame:
     """The CSV files that arrive in a staging folder, one row for each."""
-    return as_staged_files(Inbox(spark, folder, "binaryFile").stream(_BINARY_FILE), folder, csv_format)
+    return as_staged_files(Inbox(spark, folder, "binaryFile").stream(BINARY_FILE), folder, csv_format)
 
 
 @contextmanager
@@ -66,14 +63,8 @@ class StreamRun:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return writer.option("checkpointLocation", self.progress_folder).trigger(**trigger)
 
-    def for_each_batch(
-        self,
-        rows: DataFrame,
-        write: Callable[[DataFrame, Step], object],
-        mode: str = "append",
-        settings: Mapping[str, str] | None = None,
-    ) -> None:
-        """Call ``write`` with each batch and a step to write it under. ``settings`` hold for this stream only.
+    def for_each_batch(self, rows: DataFrame, write: Callable[[DataFrame, Step], object], mode: str = "append") -> None:
+        """Call ``write`` with each batch and a step to write it under.
 
         After a restart Spark delivers the last batch again, with the same step, which tables then skip. The
         step names the checkpoint's own id, because a new checkpoint counts its batches from zero again.
@@ -83,6 +74,5 @@ class StreamRun:
         def deliver(batch: DataFrame, batch_id: int) -> None:
             write(batch, Step(f"stream {started.result().id}", batch_id))
 
-        with session_settings(rows.sparkSession, settings or {}):
-            started.set_result(self.configure(rows.writeStream).outputMode(mode).foreachBatch(deliver).start())
+        started.set_result(self.configure(rows.writeStream).outputMode(mode).foreachBatch(deliver).start())
         started.result().awaitTermination()

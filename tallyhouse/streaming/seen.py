@@ -1,14 +1,14 @@
 """Recognising events that were delivered before, however long ago.
 
 A watermark would lose late events, and a state store without one would grow for ever. So the events seen are kept
-in a table divided by day. A repeat has the same event time as its original, so a batch is compared only with
-the days that it has events for.
+in a table divided by hour, in files sorted by time. A repeat has the same event time as its original, so a batch
+is compared only with the hours that it has events for, and in those only with its own stretch of time.
 """
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.columns import Columns
@@ -16,7 +16,10 @@ from tallyhouse.storage.scratch import Scratch
 from tallyhouse.tables.catalog import Namespace
 from tallyhouse.tables.partitioned import PartitionedTable
 
-DAY = "event_date"
+HOUR = "event_hour"
+
+# So many of a batch's latest hours bring their own stretch of time to the scan. All earlier ones share one.
+_NARROWED_HOURS = 24
 
 
 class SeenEvents:
@@ -24,7 +27,7 @@ class SeenEvents:
 
     def __init__(self, namespace: Namespace, name: str, key: Columns) -> None:
         self.key = list(key)
-        self.table = PartitionedTable(namespace, name, DAY).create({**key, DAY: "date"})
+        self.table = PartitionedTable(namespace, name, HOUR).create({**key, HOUR: "string"})
 
     def add(self, events: DataFrame) -> None:
         """Remember the events that are new. Repeating this, even after a stop half-way, doubles nothing."""
@@ -38,12 +41,26 @@ class SeenEvents:
         The block must write them under the batch's step. If the job stops before that write, the same events
         are new again on the restart; if it stops after it, the step keeps them from being written twice.
         """
-        dated = events.distinct().withColumn(DAY, F.col("event_time").cast("date"))
+        hour = F.format_string("%sT%02d", F.col("event_time").cast("date").cast("string"), F.hour("event_time"))
         with Scratch(self.table.spark) as scratch:
-            batch, found = scratch.save_measured(dated, days=F.collect_set(DAY))
+            batch = scratch.save(events.distinct().withColumn(HOUR, hour))
             # Probing the history with the batch, and not the other way round, spares the history a shuffle.
-            history = self.table.read().where(F.col(DAY).isin(list(found["days"])))
-            repeats = scratch.save(history.join(batch, self.key, "left_semi"))
+            repeats = scratch.save(self.history_around(batch).join(batch, self.key, "left_semi"))
             new = batch.join(repeats, self.key, "left_anti")
-            yield new.drop(DAY)
-            self.table.append(new.select(*self.key, DAY))
+            yield new.drop(HOUR)
+            in_order = new.select(*self.key, HOUR).repartitionByRange("event_time", *self.key)
+            self.table.append(in_order.sortWithinPartitions(HOUR, "event_time"))
+
+    def history_around(self, batch: DataFrame) -> DataFrame:
+        """The remembered events that a batch, which has ``HOUR`` and ``event_time``, could repeat."""
+        bounds = (bound("event_time").cast("string") for bound in (F.min, F.max))
+        hours = sorted(batch.groupBy(HOUR).agg(*bounds).collect())
+        return self.table.read().where(F.col(HOUR).isin([hour for hour, _, _ in hours]) & _within(hours))
+
+
+def _within(hours: list[tuple[str, str, str]]) -> Column:
+    stretches = [(first, last) for _, first, last in hours]
+    if earlier := stretches[:-_NARROWED_HOURS]:
+        stretches[:-_NARROWED_HOURS] = [(earlier[0][0], earlier[-1][1])]
+    tests = (f"event_time BETWEEN TIMESTAMP_NTZ '{first}' AND TIMESTAMP_NTZ '{last}'" for first, last in stretches)
+    return F.expr(" OR ".join(tests) or "false")

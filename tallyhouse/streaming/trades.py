@@ -4,16 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.ledger.book import Ledger
-from tallyhouse.ledger.feed import record_changes
-from tallyhouse.ledger.replay import record_transfers
-from tallyhouse.ledger.reports import listed
+from tallyhouse.ledger.feed import merge_changes
+from tallyhouse.ledger.replay import replay_transfers
 from tallyhouse.operators.relational import at_least_all
-from tallyhouse.operators.skew import fits_broadcast
 from tallyhouse.plans.staged_loads import load_files
 from tallyhouse.sources.csv_files import TEXT_CSV, CsvFormat
 from tallyhouse.streaming.runner import StreamRun, cached
 from tallyhouse.tables.catalog import Step, Table
-from tallyhouse.tables.journal import FOLD_SHARE
 from tallyhouse.tables.spec import TableSpec
 
 BOUGHT_TOTALS = TableSpec(
@@ -26,19 +23,14 @@ BOUGHT_TOTALS = TableSpec(
     }
 )
 
-# Every partition of a stream's state is saved with every batch, and one row per instrument needs only a few.
-_SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
-
 
 def total_buys(pending: DataFrame, instruments: DataFrame, target: Table, run: StreamRun) -> None:
     """Keep the number of buys and the shares bought per instrument, and mark the leaders.
 
-    Unknown tickers are dropped before the aggregate, so its state has at most one row per instrument. If that
-    would take a shuffle, in which a busy ticker fills one task, they are dropped after it instead.
+    Every ticker is totalled, and each batch shows those that are in ``instruments``. So a busy ticker is one row
+    by the time it is joined, and an instrument that is listed later appears with all its buys.
     """
-    buys, settings = pending.where("trade_type = 'BUY' AND quantity > 0"), {}
-    if fits_broadcast(instruments):
-        buys, settings = listed(buys, instruments), _SMALL_STATE
+    buys = pending.where("trade_type = 'BUY' AND quantity > 0")
     totals = buys.groupBy("ticker_symbol").agg(
         F.count("*").alias("buy_count"), F.sum("quantity").alias("total_quantity")
     )
@@ -50,36 +42,20 @@ def total_buys(pending: DataFrame, instruments: DataFrame, target: Table, run: S
             is_top = at_least_all(F.col("total_quantity"), batch.select("total_quantity"))
             target.replace(batch.join(instruments, "ticker_symbol").withColumn("is_top", is_top))
 
-    run.for_each_batch(totals, write, "complete", settings)
-
-
-def follow_changes(changes: DataFrame, ledger: Ledger, run: StreamRun, fold_share: float = FOLD_SHARE) -> None:
-    """Keep the ledger current from its change feed.
-
-    Each batch is journalled, and is part of ``ledger.change_journal.current()`` from then on. The trades table
-    itself is rewritten when the waiting changes exceed ``fold_share`` of it, and when the run ends.
-    """
-
-    def write(batch: DataFrame, step: Step) -> None:
-        record_changes(ledger, batch, step)
-        ledger.change_journal.fold(fold_share)
+    run.for_each_batch(totals, write, "complete")
 
-    run.for_each_batch(changes, write)
-    ledger.settle()
 
+def follow_changes(changes: DataFrame, ledger: Ledger, run: StreamRun) -> None:
+    """Keep the ledger current from its change feed. Every batch is in the stored trades before the next begins.
 
-def follow_transfers(requests: DataFrame, ledger: Ledger, run: StreamRun, fold_share: float = FOLD_SHARE) -> None:
-    """Apply transfer requests as they arrive, within a batch by ``request_id``, and none twice.
-
-    ``fold_share`` works as in :func:`follow_changes`.
+    Divide a large ledger into ranges first, so that a batch rewrites only those that it changes.
     """
+    run.for_each_batch(changes, lambda batch, _: merge_changes(ledger, batch))
 
-    def write(batch: DataFrame, _: Step) -> None:
-        record_transfers(ledger, batch)
-        ledger.transfer_journal.fold(fold_share)
 
-    run.for_each_batch(requests, write)
-    ledger.settle()
+def follow_transfers(requests: DataFrame, ledger: Ledger, run: StreamRun) -> None:
+    """Apply transfer requests to the stored trades as they arrive, within a batch by ``request_id``, and none twice."""
+    run.for_each_batch(requests, lambda batch, _: replay_transfers(ledger, batch))
 
 
 def load_arriving_files(

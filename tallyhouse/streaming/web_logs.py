@@ -10,22 +10,25 @@ from tallyhouse.operators.changes import DELETED
 from tallyhouse.operators.sessions import event_spans, merge_spans
 from tallyhouse.storage.scratch import Scratch
 from tallyhouse.streaming.runner import StreamRun, cached
-from tallyhouse.streaming.seen import DAY, SeenEvents
+from tallyhouse.streaming.seen import HOUR, SeenEvents
 from tallyhouse.tables.catalog import Namespace, Step, Table
-from tallyhouse.tables.journal import FOLD_SHARE, Journal
-from tallyhouse.tables.spec import TableSpec
+from tallyhouse.tables.spec import LAST_RANGE, Ranges, TableSpec
+from tallyhouse.tables.upserts import write_changes
 
 WINDOW_SECONDS = 30
 SESSION_GAP_SECONDS = 1800
 
+# Both tables are divided by day, so a batch rewrites only the days that it changes.
 WINDOW_TOTALS = TableSpec(
-    {"window_start": "timestamp_ntz", "requests": "bigint", "server_errors": "bigint", "total_bytes": "bigint"}
+    {"window_start": "timestamp_ntz", "requests": "bigint", "server_errors": "bigint", "total_bytes": "bigint"},
+    ranges=Ranges("window_start", 1),
 )
 SESSIONS = TableSpec(
-    {"visitor_id": "string", "session_start": "timestamp_ntz", "session_end": "timestamp_ntz", "event_count": "bigint"}
+    {"visitor_id": "string", "session_start": "timestamp_ntz", "session_end": "timestamp_ntz", "event_count": "bigint"},
+    ranges=Ranges("session_end", 1),
 )
 
-_SESSION_KEY = ["visitor_id", "session_start"]
+_SESSION_KEY = ["visitor_id", "session_start", "session_end"]
 
 
 def land_records(records: DataFrame, namespace: Namespace, name: str, run: StreamRun) -> DataFrame:
@@ -77,7 +80,7 @@ def deduplicate_events(records: DataFrame, namespace: Namespace, name: str, run:
     events = _complete_events(records, ["event_id", "event_time", "visitor_id", "path"])
     seen = SeenEvents(namespace, name, dict(events.dtypes))
     run.for_each_batch(events, lambda batch, _: seen.add(batch))
-    return seen.table.read().drop(DAY)
+    return seen.table.read().drop(HOUR)
 
 
 def count_in_windows(
@@ -85,17 +88,18 @@ def count_in_windows(
 ) -> None:
     """Keep requests, server errors and bytes per window of event time, for records that arrived in time."""
     in_time = with_route(flatten(records, ["event_time", "status", "bytes"])).where("route = 'delivered'")
-    totals = Journal(target.create(WINDOW_TOTALS, if_absent=True), ["window_start"])
+    target.create(WINDOW_TOTALS, if_absent=True)
     key = {"sequence_no": "bigint", "event_time": "timestamp_ntz"}
     seen = SeenEvents(target.namespace, f"{target.name}_seen", key)
 
     def write(batch: DataFrame, step: Step) -> None:
         with seen.taking_new(batch) as new:
-            totals.record(_raised_totals(totals.current(), new, window_seconds), step)
-        totals.fold(FOLD_SHARE)
+            added = _as_totals(new, window_seconds)
+            days = target.ranges_of(added)
+            sums = [F.sum(name).alias(name) for name in ("requests", "server_errors", "total_bytes")]
+            target.rewrite(days, target.read(days).unionByName(added).groupBy("window_start").agg(*sums), step)
 
     run.for_each_batch(in_time.select(*key, "status", "bytes"), write)
-    totals.fold()
 
 
 def track_sessions(
@@ -103,41 +107,37 @@ def track_sessions(
 ) -> None:
     """Keep each visitor's sessions. A late event extends the session that it falls into, or joins two."""
     events = _complete_events(records, ["event_id", "event_time", "visitor_id"])
-    sessions = Journal(target.create(SESSIONS, if_absent=True), _SESSION_KEY)
+    target.create(SESSIONS, if_absent=True)
     seen = SeenEvents(target.namespace, f"{target.name}_seen", dict(events.dtypes))
 
     def write(batch: DataFrame, step: Step) -> None:
         with seen.taking_new(batch) as new, Scratch(target.spark) as scratch:
-            sessions.record(_session_changes(sessions.current(), new, gap_seconds, scratch), step)
-        sessions.fold(FOLD_SHARE)
+            write_changes(target, _session_changes(target, new, gap_seconds, scratch), _SESSION_KEY, step)
 
     run.for_each_batch(events, write)
-    sessions.fold()
 
 
 def _complete_events(records: DataFrame, columns: list[str]) -> DataFrame:
     return flatten(records, columns).select(columns).na.drop()
 
 
-def _raised_totals(stored: DataFrame, new: DataFrame, window_seconds: int) -> DataFrame:
-    """The new totals of the windows that the new records fall into."""
-    added = new.select(
+def _as_totals(records: DataFrame, window_seconds: int) -> DataFrame:
+    """What each record adds to its window."""
+    return records.select(
         F.window("event_time", f"{window_seconds} seconds")["start"].alias("window_start"),
         F.lit(1).alias("requests"),
         F.expr("if(status >= 500, 1, 0)").alias("server_errors"),
         F.zeroifnull("bytes").alias("total_bytes"),
     )
-    touched = stored.join(added.select("window_start").distinct(), "window_start", "left_semi")
-    sums = [F.sum(name).alias(name) for name in ("requests", "server_errors", "total_bytes")]
-    return touched.unionByName(added).groupBy("window_start").agg(*sums).withColumn(DELETED, F.lit(False))
 
 
-def _session_changes(stored: DataFrame, new: DataFrame, gap_seconds: int, scratch: Scratch) -> DataFrame:
-    """The sessions around the new events, and a delete for each stored one that they absorb."""
-    earliest = new.agg(F.min("event_time") - timedelta(seconds=gap_seconds)).scalar()
-    visitors = new.select("visitor_id").distinct()
-    nearby = stored.where(F.col("session_end") >= earliest).join(visitors, "visitor_id", "left_semi")
+def _session_changes(sessions: Table, new: DataFrame, gap_seconds: int, scratch: Scratch) -> DataFrame:
+    """The sessions around the new events, and a delete for each stored one that they extend or absorb."""
+    earliest = new.agg((F.min("event_time") - timedelta(seconds=gap_seconds)).alias("session_end"))
+    days = sessions.ranges_of(earliest)
+    stored = sessions.read(days and range(min(days), LAST_RANGE + 1)).where(F.col("session_end") >= earliest.scalar())
+    nearby = scratch.save(stored.join(new.select("visitor_id").distinct(), "visitor_id", "left_semi"))
     spans = event_spans(new, "visitor_id", "event_time", gap_seconds)
     merged = scratch.save(merge_spans(nearby.unionByName(spans), "visitor_id", gap_seconds))
-    absorbed = nearby.join(merged, _SESSION_KEY, "left_anti")
-    return merged.withColumn(DELETED, F.lit(False)).unionByName(absorbed.withColumn(DELETED, F.lit(True)))
+    outdated = nearby.join(merged, _SESSION_KEY, "left_anti")
+    return merged.withColumn(DELETED, F.lit(False)).unionByName(outdated.withColumn(DELETED, F.lit(True)))

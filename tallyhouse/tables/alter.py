@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 from tallyhouse.errors import DependencyError, RuleViolation, SchemaError
 from tallyhouse.operators.quality import Check, orphans, repeated_keys
 from tallyhouse.tables.catalog import Table
-from tallyhouse.tables.journal import settled_specs
 from tallyhouse.tables.spec import Rule, TableSpec, Unique, references_to
 
 
 def add_rules(table: Table, rules: Sequence[Rule]) -> None:
     """Put all the rules in force, or none of them if a stored row breaks one."""
-    spec = settled_specs(table.namespace)[table.name]
+    spec = table.state().spec
     stricter = replace(spec, rules=(*spec.rules, *rules))
     _require_kept(table, table.read(), rules)
     table.amend(stricter)
@@ -31,7 +30,7 @@ def drop_rule(table: Table, name: str) -> None:
 
 def add_column(table: Table, name: str, kind: str, rules: Sequence[Rule] = ()) -> None:
     """Add a column, which the stored rows read as null. No file is rewritten."""
-    spec = settled_specs(table.namespace)[table.name]
+    spec = table.state().spec
     if name.lower() in map(str.lower, spec.columns):
         raise SchemaError(f"{table.name} has a column {name} already")
     rows = table.read().withColumn(name, F.lit(None).cast(kind))
@@ -49,9 +48,7 @@ def drop_column(table: Table, name: str, cascade: bool = False) -> list[str]:
     if name not in spec.columns:
         raise SchemaError(f"{table.name} has no column {name}")
     referring = [
-        (child, key)
-        for child, key in references_to(table.name, settled_specs(table.namespace))
-        if key.parent_column == name
+        (child, key) for child, key in references_to(table.name, table.namespace.specs()) if key.parent_column == name
     ]
     dependents = [rule.name for rule in spec.rules if name in rule.columns] + [key.name for _, key in referring]
     if dependents and not cascade:
@@ -64,6 +61,7 @@ def drop_column(table: Table, name: str, cascade: bool = False) -> list[str]:
         defaults={column: value for column, value in spec.defaults.items() if column != name},
         serial=None if spec.serial == name else spec.serial,
         buckets=None if spec.buckets and spec.buckets.column == name else spec.buckets,
+        ranges=None if spec.ranges and spec.ranges.column == name else spec.ranges,
     )
     table.replace(table.read().drop(name), narrower)
     return dependents

@@ -10,15 +10,18 @@ run-stamped stage first, and becomes visible in one step::
 Each load carries a small ``_state.json``, so rules, the last given id and a job's progress change together with
 the rows. This needs storage that renames folders atomically, and one writer per table at a time. Earlier
 versions stay where they are, so a DataFrame keeps reading the state that it was made from.
+
+The loads of a table with ranges have a folder per range, and a later load may take the place of some of them.
 """
 
 import json
 import logging
 from bisect import bisect_left
-from collections.abc import Mapping
+from collections.abc import Container, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from typing import Any, Self
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,11 +30,16 @@ from tallyhouse.errors import DependencyError, TableExistsError, TallyhouseError
 from tallyhouse.storage import files
 from tallyhouse.storage.files import RunFolder
 from tallyhouse.storage.scratch import observed, shared_folder
+from tallyhouse.tables import divided
 from tallyhouse.tables.spec import TableSpec
 
 logger = logging.getLogger(__name__)
 
 _STATE_FILE = "_state.json"
+_RANGE = "_range"
+
+# While a table is entered anew, a view with this suffix says where its old rows are.
+_OUTGOING = "_outgoing"
 
 # Dropping a schema deletes its folder, so the catalog is given an empty one beside the tables.
 _CATALOG_FOLDER = "/_catalog"
@@ -53,13 +61,17 @@ class Step:
 
 @dataclass(frozen=True)
 class TableState:
-    """What is published along with a table's rows. ``notes`` holds whatever a job wants to keep with them."""
+    """What is published along with a table's rows. ``notes`` holds whatever a job wants to keep with them.
+
+    ``parts`` are the pairs of load and range that hold the current rows of a table with ranges.
+    """
 
     spec: TableSpec
     rows: int = 0
     last_id: int = 0
     progress: Mapping[str, Position] = field(default_factory=dict)
     notes: Mapping[str, Any] = field(default_factory=dict)
+    parts: Sequence[Sequence[int]] = field(default_factory=list)
     location: str = ""
     loads: int = 0
 
@@ -68,6 +80,11 @@ class TableState:
         """A text that changes with every write."""
         return f"{self.location}@{self.loads}"
 
+    def folders(self, ranges: Container[int] | None = None) -> list[str]:
+        """Where the current rows of some or all ranges lie."""
+        wanted = [(load, number) for load, number in self.parts if ranges is None or number in ranges]
+        return [f"{_load_path(self.location, load)}/{_RANGE}={number}" for load, number in wanted]
+
     def includes(self, step: Step | None) -> bool:
         """Whether ``step``, or a later one of the same writer, has been written."""
         return step is not None and step.writer in self.progress and self.progress[step.writer] >= step.position
@@ -115,9 +132,14 @@ class Namespace:
     def tables(self) -> list["Table"]:
         """The tables that this library keeps in the namespace."""
         listed = self.spark.sql(f"SHOW TABLES IN {quote(self.name)}").collect()
-        tables = [self.table(row.tableName) for row in listed if not row.isTemporary]
+        names = {row.tableName.removesuffix(_OUTGOING) for row in listed if not row.isTemporary}
+        tables = map(self.table, sorted(names))
         return [table for table in tables if files.any_match(self.spark, f"{table.folder}/version-*")]
 
+    def specs(self) -> dict[str, TableSpec]:
+        """The declarations of the :meth:`tables` by name."""
+        return {table.name: table.state().spec for table in self.tables()}
+
     def sql_name(self, name: str) -> str:
         """The qualified and quoted name of a table or view in this namespace."""
         return f"{quote(self.name)}.{quote(name)}"
@@ -145,6 +167,7 @@ class Table:
         self.spark = namespace.spark
         self.name = name.lower()
         self.sql_name = namespace.sql_name(self.name)
+        self._outgoing = namespace.sql_name(self.name + _OUTGOING)
 
     @property
     def folder(self) -> str:
@@ -157,30 +180,45 @@ class Table:
 
     def exists(self) -> bool:
         """Whether the catalog knows the table."""
-        return self.spark.catalog.tableExists(self.sql_name)
+        return self.spark.catalog.tableExists(self.sql_name) or self._recover()
 
     def state(self) -> TableState:
         """The declaration, size and progress that were published last."""
-        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.sql_name} AS JSON").collect()[0][0]
-        location = json.loads(described).get("location")
-        loads = _count_loads(self.spark, location) if location else 0
-        if not loads:
-            raise TallyhouseError(f"{self.sql_name} was not made by this library")
-        stored = json.loads(files.read_text(self.spark, f"{_load_path(location, loads - 1)}/{_STATE_FILE}"))
-        return TableState(TableSpec.from_dict(stored.pop("spec")), **stored, location=location, loads=loads)
+        try:
+            described = json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.sql_name} AS JSON").collect()[0][0])
+        except AnalysisException:
+            if not self._recover():
+                raise
+            return self.state()
+        shown = divided.shown_version(described.get("view_text", ""))
+        state = self._state_at(f"{self.folder}/{shown.partition('@')[0]}" if shown else described.get("location"))
+        if shown and not state.version.endswith(shown):
+            # A writer stopped after it had published its load, and before it had told the catalog.
+            self._register(state)
+        return state
 
     def includes(self, step: Step | None) -> bool:
         """Whether the table exists and has seen ``step``."""
         return step is not None and self.exists() and self.state().includes(step)
 
-    def read(self) -> DataFrame:
-        """The rows as they are now. Replacing them later doesn't change what the returned DataFrame holds."""
+    def ranges_of(self, rows: DataFrame) -> set[int] | None:
+        """The ranges that ``rows`` fall into, for :meth:`read` and :meth:`rewrite`. None stands for the whole table."""
+        ranges = self.state().spec.ranges
+        if ranges is None:
+            return set() if rows.isEmpty() else None
+        return {number for (number,) in rows.select(ranges.number(rows)).distinct().collect()}
+
+    def read(self, ranges: Container[int] | None = None) -> DataFrame:
+        """All rows, or those of some ``ranges``, as they are now. Later writes don't change what the result holds."""
         state = self.state()
-        if state.spec.buckets:
+        if state.spec.buckets and ranges is None:
             # Only the catalog can tell Spark about the buckets, and it remembers the files that it saw last.
             self.spark.catalog.refreshTable(self.sql_name)
             return self.spark.table(self.sql_name)
-        return self.spark.read.schema(ddl(state.spec.columns)).parquet(state.location, recursiveFileLookup=True)
+        folders = [state.location] if ranges is None and not state.spec.ranges else state.folders(ranges)
+        if not folders:
+            return self.spark.table(self.sql_name).where("false")
+        return self.spark.read.schema(ddl(state.spec.columns)).parquet(*folders, recursiveFileLookup=True)
 
     def create(self, spec: TableSpec, if_absent: bool = False) -> Self:
         """Create the table without rows."""
@@ -217,15 +255,24 @@ class Table:
             return 0
         return self._publish_load(rows, _advanced(old, step, None)).rows - old.rows
 
-    def amend(self, spec: TableSpec | None = None, last_id: int = 0) -> None:
-        """Change the rules, add nullable columns or reserve ids up to ``last_id``. No row is rewritten."""
+    def rewrite(self, ranges: Container[int] | None, rows: DataFrame, step: Step | None = None) -> None:
+        """Put ``rows`` in the place of those in some ``ranges``. The files of all others stay as they are."""
+        if ranges is None:
+            self.replace(rows, step=step)
+        elif not (old := self.state()).includes(step):
+            others = [part for part in old.parts if part[1] not in ranges]
+            dropped = self.read(ranges).count() if len(others) < len(old.parts) else 0
+            self._publish_load(rows, _advanced(replace(old, rows=old.rows - dropped, parts=others), step, None))
+
+    def amend(self, spec: TableSpec | None = None, last_id: int = 0, notes: Mapping[str, Any] | None = None) -> None:
+        """Change the rules or notes, add nullable columns or reserve ids up to ``last_id``. No row is rewritten."""
         old = self.state()
-        new = replace(old, spec=spec or old.spec, last_id=max(old.last_id, last_id))
+        new = _advanced(replace(old, spec=spec or old.spec, last_id=max(old.last_id, last_id)), None, notes)
         listed = self.spark.table(self.sql_name).columns
         added = {name: kind for name, kind in new.spec.columns.items() if name not in listed}
-        if added:
+        if added and not new.spec.ranges:
             self.spark.sql(f"ALTER TABLE {self.sql_name} ADD COLUMNS ({ddl(added)})")
-        self._publish_load(None, new)
+        self._drop_outdated_partitions(old, self._publish_load(None, new))
 
     def clear(self, spec: TableSpec | None = None) -> None:
         """Remove all rows. Progress and the last given id stay, and so does the declaration without ``spec``."""
@@ -234,49 +281,80 @@ class Table:
 
     def drop(self) -> None:
         """Take the table out of the catalog, if it is there. Its files stay."""
-        if self.exists() and self.state().loads:
-            self.spark.sql(f"DROP TABLE {self.sql_name}")
+        if self.exists():
+            old = self.state()
+            self._recover()
+            self._unregister(old)
+            self._drop_outdated_partitions(old, None)
 
     def unused_folders(self) -> list[str]:
-        """Earlier versions and stages of failed runs, for the storage's retention job to expire."""
-        current = self.state().location.rsplit("/", 1)[-1]
+        """Earlier versions, rewritten ranges and stages of failed runs, for the storage's retention job to expire."""
+        state = self.state()
         names = files.list_names(self.spark, self.folder)
-        return [f"{self.folder}/{name}" for name in names if name != current]
+        unused = [f"{self.folder}/{name}" for name in names if not state.location.endswith(name)]
+        loads = range(state.loads if state.spec.ranges else 0)
+        written = [(load, number) for load in loads for number in self._ranges_in(_load_path(state.location, load))]
+        return unused + sorted(set(replace(state, parts=written).folders()) - set(state.folders()))
+
+    def _state_at(self, location: str | None) -> TableState:
+        loads = _count_loads(self.spark, location) if location else 0
+        if not loads:
+            raise TallyhouseError(f"{self.sql_name} was not made by this library")
+        stored = json.loads(files.read_text(self.spark, f"{_load_path(location, loads - 1)}/{_STATE_FILE}"))
+        return TableState(TableSpec.from_dict(stored.pop("spec")), **stored, location=location, loads=loads)
 
     def _publish_version(self, rows: DataFrame | None, new: TableState, old: TableState | None) -> TableState:
         location = f"{self.folder}/{files.run_name('version')}"
-        new = self._publish_load(rows, replace(new, rows=0, location=location, loads=0))
-        if old is None:
+        new = self._publish_load(rows, replace(new, rows=0, parts=[], location=location, loads=0))
+        if old is None or (old.spec.ranges and new.spec.ranges):
             self._register(new)
-        elif _definition(old.spec) == _definition(new.spec):
+        elif not (old.spec.ranges or new.spec.ranges) and _definition(old.spec) == _definition(new.spec):
             self.spark.sql(f"ALTER TABLE {self.sql_name} SET LOCATION ?", [location])
         else:
-            # Spark can't alter the columns or buckets of a Parquet table, so the table is entered anew.
-            self.spark.sql(f"DROP TABLE {self.sql_name}")
+            # Spark can't alter the columns or the layout of a Parquet table, so the table is entered anew.
+            old_version = old.location.rpartition("/")[2]
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self._outgoing} AS SELECT '{old_version}' AS version")
             try:
+                self._unregister(old)
                 self._register(new)
-            except Exception:
-                self._register(old)
-                raise
+            finally:
+                self._recover()
+        self._drop_outdated_partitions(old, new)
         return new
 
+    def _recover(self) -> bool:
+        """If the table was being entered anew, end that, going back to the old rows unless the new ones made it."""
+        if not self.spark.catalog.tableExists(self._outgoing):
+            return False
+        if not self.spark.catalog.tableExists(self.sql_name):
+            self._register(self._state_at(f"{self.folder}/{self.spark.table(self._outgoing).first().version}"))
+        self.spark.sql(f"DROP VIEW {self._outgoing}")
+        return True
+
     def _publish_load(self, rows: DataFrame | None, state: TableState) -> TableState:
         stage = RunFolder(self.spark, self.folder, "stage")
         if rows is not None:
             written = self._write(rows, state.spec, stage.path)
             logger.info("staged %d rows for %s in %s", written["rows"], self.sql_name, stage.path)
             last_id = max(state.last_id, written["top_id"] or 0)
-            state = replace(state, rows=state.rows + written["rows"], last_id=last_id)
-        stored = {name: getattr(state, name) for name in ("rows", "last_id", "progress", "notes")}
+            parts = [[state.loads, number] for number in self._ranges_in(stage.path)] if state.spec.ranges else []
+            state = replace(state, rows=state.rows + written["rows"], last_id=last_id, parts=[*state.parts, *parts])
+        stored = {name: getattr(state, name) for name in ("rows", "last_id", "progress", "notes", "parts")}
         text = json.dumps({"spec": state.spec.to_dict(), **stored})
         files.write_text(self.spark, f"{stage.path}/{_STATE_FILE}", text)
         stage.publish_as(_load_path(state.location, state.loads))
-        if state.loads:
+        published = replace(state, loads=state.loads + 1)
+        if state.loads and state.spec.ranges:
+            self._register(published)
+        elif state.loads:
             self.spark.catalog.refreshTable(self.sql_name)
-        return replace(state, loads=state.loads + 1)
+        return published
 
     def _write(self, rows: DataFrame, spec: TableSpec, path: str) -> dict[str, Any]:
         rows = spec.aligned(select_exactly(rows, spec.columns))
+        if spec.ranges:
+            # This gathers each range into few files, but splits one that is too large for a task.
+            rows = rows.withColumn(_RANGE, spec.ranges.number(rows)).hint("rebalance", _RANGE)
         rows, observation = observed(rows, top_id=F.max(spec.serial or F.lit(0)))
         if spec.buckets:
             # Spark writes buckets only for a named table. Dropping an external one leaves its files.
@@ -284,11 +362,31 @@ class Table:
             rows.write.bucketBy(spec.buckets.count, column).sortBy(column).saveAsTable(name, "parquet", path=path)
             self.spark.sql(f"DROP TABLE {name}")
         else:
-            rows.write.parquet(path)
+            rows.write.parquet(path, partitionBy=_RANGE if spec.ranges else None)
         return observation.get
 
+    def _ranges_in(self, load: str) -> list[int]:
+        names = files.list_names(self.spark, load)
+        return [int(name.partition("=")[2]) for name in names if name.startswith(f"{_RANGE}=")]
+
     def _register(self, state: TableState) -> None:
-        self.spark.sql(f"CREATE TABLE {self.sql_name} {_definition(state.spec)} LOCATION ?", [state.location])
+        if partitioned := self._partitioned_name(state):
+            columns = state.spec.columns
+            divided.show_folders(self.spark, self.sql_name, partitioned, columns, state.version, state.folders())
+        else:
+            self.spark.sql(f"CREATE TABLE {self.sql_name} {_definition(state.spec)} LOCATION ?", [state.location])
+
+    def _unregister(self, state: TableState) -> None:
+        self.spark.sql(f"DROP {'VIEW' if state.spec.ranges else 'TABLE'} {self.sql_name}")
+
+    def _partitioned_name(self, state: TableState | None) -> str | None:
+        if not (state and state.spec.ranges):
+            return None
+        return self.namespace.sql_name(divided.partitions_name(self.name, state.spec.columns))
+
+    def _drop_outdated_partitions(self, old: TableState | None, new: TableState | None) -> None:
+        if self._partitioned_name(old) not in (None, self._partitioned_name(new)):
+            self.spark.sql(f"DROP TABLE {self._partitioned_name(old)}")
 
 
 def _unused_name(label: str) -> str:

@@ -1,4 +1,4 @@
-"""Two arrangements in place of an index: sorted files for lookups, and buckets for joins."""
+"""Three arrangements in place of an index: sorted files for lookups, buckets for joins and ranges for merges."""
 
 from collections.abc import Sequence
 from dataclasses import replace
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.tables.catalog import Table
-from tallyhouse.tables.spec import Buckets
+from tallyhouse.tables.spec import Buckets, Ranges
 
 # One task reads and sorts each bucket.
 ROWS_PER_BUCKET = 20_000_000
@@ -16,6 +16,10 @@ ROWS_PER_BUCKET = 20_000_000
 # Spark's default limit.
 _MOST_BUCKETS = 100_000
 
+# A change to one row rewrites its whole range. The most ranges leave a table room to grow eightfold.
+IDS_PER_RANGE = 5_000_000
+_FEWEST_RANGES, _MOST_RANGES = 4, 8192
+
 
 def cluster(table: Table, key: Sequence[str], rows: DataFrame | None = None, files: int | None = None) -> None:
     """Store ``rows``, or the table's own, in sorted files that cover separate ranges of ``key``.
@@ -25,7 +29,7 @@ def cluster(table: Table, key: Sequence[str], rows: DataFrame | None = None, fil
     """
     rows = table.read() if rows is None else rows
     ranged = rows.repartitionByRange(files, *key) if files else rows.repartitionByRange(*key)
-    spec = replace(table.state().spec, buckets=None) if table.exists() else None
+    spec = replace(table.state().spec, buckets=None, ranges=None) if table.exists() else None
     table.replace(ranged.sortWithinPartitions(*key), spec)
 
 
@@ -42,7 +46,23 @@ def bucket(table: Table, column: str, count: int | None = None) -> None:
     """
     rows = table.read()
     buckets = Buckets(column, count) if count else buckets_for(rows, column)
-    table.replace(rows, replace(table.state().spec, buckets=buckets))
+    table.replace(rows, replace(table.state().spec, buckets=buckets, ranges=None))
+
+
+def ranges_for(rows: DataFrame, column: str) -> Ranges:
+    """Ranges of about ``IDS_PER_RANGE`` serial ids, unless these would be very few or very many."""
+    span = max(rows.agg(F.max(column)).first()[0] or 0, 0) + 1
+    return Ranges(column, ceil(span / min(max(ceil(span / IDS_PER_RANGE), _FEWEST_RANGES), _MOST_RANGES)))
+
+
+def divide(table: Table, column: str, width: int | None = None) -> None:
+    """Rewrite a table into ranges of a serial id, which every later write keeps. This also gathers small files.
+
+    Merges and replayed transfers then read and rewrite only the ranges that they touch.
+    """
+    rows = table.read()
+    ranges = Ranges(column, width) if width else ranges_for(rows, column)
+    table.replace(rows, replace(table.state().spec, buckets=None, ranges=ranges))
 
 
 def look_up(table: Table, keys: DataFrame) -> DataFrame:

@@ -54,20 +54,20 @@ def insert(
         is_rejected = F.col(_REASON) != ""
         order = {f"_order_{place}": F.col(_GIVEN)[name] for place, name in enumerate(id_order)}
         judged = _judge(table, spec, rows, scratch).withColumns(order)
-        judged, counts = scratch.save_measured(
-            judged.withColumn(_GIVEN, F.when(is_rejected, F.col(_GIVEN))), rejected=F.count_if(is_rejected)
-        )
-        if counts["rejected"]:
-            refused = judged.where(is_rejected).select(f"{_GIVEN}.*", F.col(_REASON).alias(REASON))
-            if rejects is None:
-                require_none_refused(refused)
-            else:
-                rejects.append(refused, step)
-
-        accepted = judged.where(~is_rejected).drop(_GIVEN, _REASON)
+        judged = judged.withColumn(_GIVEN, F.when(is_rejected, F.col(_GIVEN)))
         if spec.serial:
-            accepted = number_rows(accepted, list(order), spec.serial, state.last_id + 1, scratch)
-        return InsertReport(table.append(accepted.drop(*order), step), counts["rejected"])
+            # The empty reason sorts first, so the accepted rows are numbered before all others.
+            judged = number_rows(judged, [_REASON, *order], spec.serial, state.last_id + 1, scratch)
+        else:
+            judged = scratch.save(judged)
+
+        refused = judged.where(is_rejected).select(f"{_GIVEN}.*", F.col(_REASON).alias(REASON))
+        rejected = 0
+        if rejects is None:
+            require_none_refused(refused)
+        elif rejected := refused.count():
+            rejects.append(refused, step)
+        return InsertReport(table.append(judged.where(~is_rejected).drop(_GIVEN, _REASON, *order), step), rejected)
 
 
 def require_none_refused(refused: DataFrame) -> None:

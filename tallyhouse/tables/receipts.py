@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.changes import latest_per_key
 from tallyhouse.tables.catalog import Step, Table
+from tallyhouse.tables.spec import Ranges, TableSpec
 
 _RUN = "run_no"
 
@@ -32,8 +34,38 @@ class Receipts:
             # An earlier run stopped between its two writes, so its receipts are void.
             self.log.replace(self.log.read().where(F.col(_RUN) < step.position).unionByName(numbered))
         else:
-            self.log.append(numbered, step)
+            self._add(numbered, step)
         return step
 
+    def _add(self, numbered: DataFrame, step: Step) -> None:
+        self.log.append(numbered, step)
+
     def _last_confirmed_run(self) -> int:
         return self.target.state().progress.get(self.log.name, 0) if self.target.exists() else 0
+
+
+class LatestReceipts(Receipts):
+    """Receipts of which only the last one per ``key`` matters, so the log grows with the keys and not with the runs.
+
+    With ``ranges`` of the key, a run reads and rewrites only the part of the log that its own keys fall into.
+    """
+
+    def __init__(self, log: Table, target: Table, key: str, ranges: Ranges | None) -> None:
+        super().__init__(log, target)
+        self.key = key
+        self.ranges = ranges
+
+    def latest(self, near: DataFrame | None = None) -> DataFrame | None:
+        """Each key's last confirmed receipt, at least for the keys in ``near``; None before the first."""
+        last_run = self._last_confirmed_run()
+        if not last_run:
+            return None
+        logged = self.log.read(None if near is None else self.log.ranges_of(near))
+        return latest_per_key(logged.where(F.col(_RUN) <= last_run), [self.key], [_RUN]).drop(_RUN)
+
+    def _add(self, numbered: DataFrame, step: Step) -> None:
+        if not self.log.exists():
+            self.log.replace(numbered, TableSpec(dict(numbered.dtypes), ranges=self.ranges), step)
+            return
+        touched = self.log.ranges_of(numbered)
+        self.log.rewrite(touched, latest_per_key(self.log.read(touched), [self.key], [_RUN]).unionByName(numbered), step)

@@ -1,15 +1,19 @@
-"""What a table is declared to hold: columns, rules, defaults, a serial id and buckets."""
+"""What a table is declared to hold: columns, rules, defaults, a serial id, and how its rows are laid out."""
 
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field
 from typing import Any, Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.columns import Columns
+from tallyhouse.columns import Columns, quote
 from tallyhouse.errors import SchemaError
 from tallyhouse.operators.quality import Check, not_null
 
+# Values below the first range or beyond the last belong to these, so stray ones can't multiply a table's folders.
+LAST_RANGE = 2**16
+
 
 @dataclass(frozen=True)
 class Unique:
@@ -52,6 +56,24 @@ class Buckets:
     count: int
 
 
+@dataclass(frozen=True)
+class Ranges:
+    """Rows are stored in ranges of ``column``, so a change rewrites only the ranges that it falls into.
+
+    A range is ``width`` values of a whole-number column wide, or as many days of a date or time.
+    """
+
+    column: str
+    width: int
+
+    def number(self, rows: DataFrame) -> Column:
+        """The range of each of ``rows``."""
+        value = quote(self.column)
+        if not dict(rows.dtypes)[self.column].endswith("int"):
+            value = f"unix_date(date({value}))"
+        return F.expr(f"int(least(greatest({value} DIV {self.width}, 0), {LAST_RANGE}))")
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """A table's declaration. ``serial`` names the bigint column that inserts fill with the next ids."""
@@ -61,8 +83,11 @@ class TableSpec:
     defaults: Mapping[str, str | int | float | bool] = field(default_factory=dict)
     serial: str | None = None
     buckets: Buckets | None = None
+    ranges: Ranges | None = None
 
     def __post_init__(self) -> None:
+        if self.buckets and self.ranges:
+            raise SchemaError("a table has either buckets or ranges")
         if len(self.rule_names) < len(self.rules):
             raise SchemaError("two rules have the same name")
         unknown = {column for rule in self.rules for column in rule.columns} - set(self.columns)
@@ -106,7 +131,8 @@ class TableSpec:
     def from_dict(cls, stored: Mapping[str, Any]) -> Self:
         """The inverse of :meth:`to_dict`."""
         rules = tuple(_rule_from(**rule) for rule in stored["rules"])
-        return cls(**{**stored, "rules": rules, "buckets": stored["buckets"] and Buckets(**stored["buckets"])})
+        layout = {name: kind(**stored[name]) for name, kind in (("buckets", Buckets), ("ranges", Ranges)) if stored.get(name)}
+        return cls(**{**stored, "rules": rules, **layout})
 
 
 def references_to(parent: str, specs: Mapping[str, TableSpec]) -> list[tuple[str, ForeignKey]]:

@@ -1,11 +1,13 @@
-"""Merging an extract into a table that keeps one row per key."""
+"""Merging an extract or keyed changes into a table that keeps one row per key."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.columns import quote
+from tallyhouse.operators.changes import apply_changes
 from tallyhouse.storage.scratch import Scratch
-from tallyhouse.tables.catalog import Table
+from tallyhouse.tables.catalog import Step, Table
 
 
 def upsert(table: Table, rows: DataFrame, key: str, combine: Callable[[DataFrame], DataFrame]) -> int:
@@ -20,3 +22,20 @@ def upsert(table: Table, rows: DataFrame, key: str, combine: Callable[[DataFrame
         new, stored = scratch.save(combine(rows)), table.read()
         merged = combine(stored.join(new, key, "left_semi").unionByName(new))
         return table.replace(stored.join(new, key, "left_anti").unionByName(merged))
+
+
+def write_changes(table: Table, changes: DataFrame, key: Sequence[str], step: Step | None = None) -> None:
+    """Set or remove whole rows, by at most one change per key, all in one step.
+
+    Of a table with ranges, which must go by a column of the key, only those with a change are read and rewritten.
+    """
+    touched = table.ranges_of(changes)
+    table.rewrite(touched, apply_changes(table.read(touched), table.state().spec.aligned(changes), key), step)
+
+
+def append_unknown(table: Table, rows: DataFrame) -> int:
+    """Append the rows that equal no stored one, null equalling null; return their number."""
+    if table.exists():
+        stored = table.read().distinct()
+        rows = rows.join(stored, [rows[quote(name)].eqNullSafe(stored[quote(name)]) for name in rows.columns], "anti")
+    return table.append(rows)

@@ -11,7 +11,7 @@ from typing import NamedTuple
 import numpy as np
 
 
-def replay(trades: Iterable[tuple], requests: Iterable[tuple]) -> list[tuple]:
+def replay(trades: Iterable[tuple], requests: Iterable[tuple], lowest_price: float = 0) -> list[tuple]:
     """Each trade's id, price, quantity and applied transfers after calling the requests one by one."""
     held = {trade[0]: {"price": trade[3], "quantity": trade[4]} for trade in trades}
     applied = Counter()
@@ -20,13 +20,49 @@ def replay(trades: Iterable[tuple], requests: Iterable[tuple]) -> list[tuple]:
             continue
         trial = {key: dict(held[key]) for key in (source, target) if key in held}
         legs = ((source, -amount), (target, amount))
-        legs_pass = all(_move(trial[key], asset, moved) for key, moved in legs if key in trial)
+        legs_pass = all(
+            _move(trial[key], asset, moved) and trial[key]["price"] >= lowest_price for key, moved in legs if key in trial
+        )
         if legs_pass and not (source in trial and trial[source][asset] < amount):
             held |= trial
             applied.update(trial.keys())
     return [(key, trade["price"], trade["quantity"], applied[key]) for key, trade in held.items()]
 
 
+def replay_under_guard(trades: Iterable[tuple], requests: Iterable[tuple], guard: str) -> list[tuple]:
+    """The guard with each request's id and outcome, and what its two trades hold in the end."""
+    asset = "quantity" if guard == "stepwise" else "price"
+    held = {trade[0]: {"price": trade[3], "quantity": trade[4]} for trade in trades}
+    outcomes = []
+    for request_id, _, source, target, amount, credit in sorted(row for row in requests if row[1] == asset):
+        trial = {key: dict(held[key]) for key in (source, target) if key in held}
+        credit = amount if credit is None or guard in ("floor", "stepwise") else credit
+        outcome = _guarded_move(guard, asset, trial.get(source), trial.get(target), amount, credit)
+        held |= trial if outcome == "applied" else {}
+        outcomes.append((request_id, outcome, source, target))
+    final = {key: float(trade[asset]) for key, trade in held.items()}
+    return [(guard, number, outcome, final.get(source), final.get(target)) for number, outcome, source, target in outcomes]
+
+
+def _guarded_move(
+    guard: str, asset: str, source: dict | None, target: dict | None, amount: Decimal | None, credit: Decimal
+) -> str:
+    if guard == "stepwise":
+        if amount is None or (source and not (_move(source, asset, -amount) and source[asset] >= amount)):
+            return "source_failed"
+        return "applied" if target and _move(target, asset, credit) and target[asset] >= amount else "target_failed"
+    if amount is None:
+        return "invalid"
+    if guard == "precheck" and source and source[asset] < amount:
+        return "insufficient"
+    debited = not source or _move(source, asset, -amount)
+    if guard == "floor" and source and source[asset] < 0:
+        return "insufficient"
+    if not (debited and (not target or _move(target, asset, credit))):
+        return "invalid"
+    return "insufficient" if guard == "unequal" and source and source[asset] < amount else "applied"
+
+
 def _move(trade: dict, asset: str, amount: Decimal) -> bool:
     if asset == "price":
         trade["price"] = float(np.float32(trade["price"] + float(amount)))

@@ -49,10 +49,12 @@ def test_every_command_explains_itself(capsys):
         assert f"usage: tallyhouse {name}" in capsys.readouterr().out
 
 
-def test_converted_trips_are_appended_to_a_database_on_every_run(spark, call, database, tmp_path):
+def test_converted_trips_are_appended_to_a_database_on_every_run(spark, call, namespace, database, tmp_path):
     count = size("taxi_trips")
     outputs = {"parquet_output": tmp_path / "parquet", "csv_output": tmp_path / "csv"}
-    assert call("convert-trips", source=dataset("taxi_trips"), **outputs) == count
+    for _ in range(2):
+        assert call("convert-trips", source=dataset("taxi_trips"), namespace=namespace.name, **outputs) == count
+        assert [spark.table(namespace.sql_name(name)).count() for name in ("trips_parquet", "trips_csv")] == [count] * 2
     files = Export(spark, str(tmp_path / "csv")).current()
     for _ in range(2):
         report = call("trips-to-database", source=files, url=database.url, table="trips", csv_format="single-line")
@@ -85,7 +87,8 @@ def test_rows_travel_from_csv_through_a_database_and_a_staging_area(call, namesp
     assert call("import-csv", source=tmp_path / "in.csv", target=imported)["columns"]["price"] == "double"
     call("publish-table", source=imported, url=database.url, table="trades")
     call("import-query", url=database.url, query="SELECT * FROM trades", split_by="shares", target=queried)
-    area = call("stage-table", source=queried, folder=tmp_path / "stages")["staging_area"]
+    for _ in range(2):
+        area = call("stage-table", source=queried, folder=tmp_path / "stage")["staging_area"]
     assert call("validate-staged", folder=area, target=loaded)["rows"] == 0
     assert call("load-staged", folder=area, target=loaded)["rows_loaded"] == 1
     call("cluster", table=loaded, key="ticker_symbol")
@@ -93,6 +96,12 @@ def test_rows_travel_from_csv_through_a_database_and_a_staging_area(call, namesp
     assert_rows(namespace.table("loaded").read().drop("load_id", "file_name"), [("AAA", "BUY", 1.5, 2, "a, b")])
 
 
+def test_one_command_stages_loads_and_purges(call, namespace, tmp_path):
+    options = {"folder": tmp_path, "target": f"{namespace.name}.copy", "run_id": "first"}
+    report = call("stage-load-purge", source=dataset("trades"), **options)
+    assert report == {"rows_staged": size("trades"), "rows_loaded": size("trades"), "files_purged": 1}
+
+
 def test_trips_are_profiled_reloaded_and_screened(call, namespace, tmp_path):
     trips = dataset("taxi_trips")
     assert [column["column_no"] for column in call("profile", source=trips)] == list(range(1, 20))

@@ -90,6 +90,7 @@ def test_json_is_judged_as_strictly_as_python_does(spark):
     sound = payload('a"\\é', 0, tags=["x", None], other={"n": [-1.5e3, 0, True, {}]})
     places = range(len(sound) + 1)
     candidates = {*UNREADABLE_PAYLOADS, *(sound[:place] for place in places)}
+    candidates |= {'{"id":"a"},{"_end_of_text":true}]}', '{"id":"a"},{"_end_of_text":true}]'}
     for piece in ("", *'{}[]",:\\0-.e x'):
         candidates |= {sound[:place] + piece + sound[place + cut :] for place in places for cut in (0, 1)}
     value = F.col("value")

@@ -7,11 +7,11 @@ from decimal import Decimal
 
 import pytest
 
-from tallyhouse.errors import DependencyError, TallyhouseError
-from tallyhouse.ledger import feed, reports
+from tallyhouse.errors import TallyhouseError
+from tallyhouse.ledger import feed, lots, reports
 from tallyhouse.ledger.book import build_ledger
 from tallyhouse.ledger.feed import MergeReport
-from tallyhouse.ledger.replay import replay_transfers
+from tallyhouse.ledger.replay import outcome_log, replay_transfers
 from tallyhouse.ledger.schema import (
     CHANGE_COLUMNS,
     INSTRUMENTS,
@@ -20,13 +20,14 @@ from tallyhouse.ledger.schema import (
     TRANSFER_REQUEST_COLUMNS,
 )
 from tallyhouse.ledger.totals import TickerTotals
+from tallyhouse.operators.changes import apply_changes
 from tallyhouse.operators.quality import Check
 from tallyhouse.plans.end_of_day import DayFeeds, close_day
 from tallyhouse.plans.scheduled_append import catch_up
 from tallyhouse.session import session_settings
 from tallyhouse.tables import alter, clustering
 from tallyhouse.tables.inserts import InsertReport
-from tallyhouse.tables.spec import Buckets
+from tallyhouse.tables.spec import Buckets, ForeignKey, Unique
 from tallyhouse.tables.statements import Delete, Update, execute
 from tests import small_ledger
 from tests.helpers import assert_rows, frame, stopping_at, tuples, values
@@ -51,12 +52,21 @@ def test_reports_on_the_small_ledger(spark):
     assert_rows(reports.side_totals(trades, instruments), [("BUY", 1202, 63100.0), ("SELL", 6040, 69999.5)])
     assert_rows(reports.often_bought(trades, instruments), [("AAA", "BUY", 3)])
     assert_rows(reports.most_bought(trades), [("AAA", "BUY", 600), ("ABB", "BUY", 600)])
+    assert_rows(reports.most_bought(trades, "SELL"), [("ABB", "SELL", 6000)])
     assert reports.most_bought(trades.where("trade_type = 'SELL'")).isEmpty()
     assert Decimal("50.13") in values(reports.share_prices(trades, instruments), "price_per_share")
     bands = [band for _, _, band, *_ in tuples(reports.banded_prices(trades, instruments))]
     assert bands == ["Low", "Medium", "High", "Medium", "Medium", "Low", "Medium"]
 
 
+def test_sold_shares_match_the_oldest_bought_ones(spark, scratch):
+    sides = [("SELL", 5), ("BUY", 10), ("SELL", 5), ("BUY", 4), ("Sell", 9), ("SELL", 1)]
+    trades = [(number, "AAA", side, 100.0, shares, "XTB") for number, (side, shares) in enumerate(sides, start=1)]
+    matched = lots.match_lots(frame(spark, TRADES.columns, [*trades, (7, "ABB", "SELL", 8.0, 2, "XTB")]), scratch)
+    expected = [(2, 1, 5, 50.0, 100.0), (2, 3, 5, 50.0, 100.0), (4, 6, 1, 25.0, 100.0), (4, None, 3, 75.0, None)]
+    assert_rows(matched.drop("ticker_symbol"), [*expected, (None, 7, 2, None, 8.0)])
+
+
 def test_building_twice_gives_the_same_ledger(spark, namespace):
     instruments = frame(spark, INSTRUMENTS.columns, small_ledger.INSTRUMENTS)
     for _ in range(2):
@@ -90,9 +100,13 @@ def test_a_merge_counts_its_effects_and_sets_bad_changes_aside(spark, ledger):
     report = feed.merge_changes(ledger, frame(spark, CHANGE_COLUMNS, (sound + others) * 2))
     assert report == MergeReport(refused=2, inserted=1, updated=1, deleted=1)
     assert quantities(ledger.trades.read()) == {1: 22, 3: 300, 4: 600, 5: 6000, 6: 2, 7: 40, 50: 44}
-    refused = ledger.change_journal.entries.beside("rejects").read()
+    refused = ledger.trades.beside("changes_rejects").read()
     assert_rows(refused.select("change_id", "reason"), [(6, "known_ticker"), (7, "known_change_kind")])
 
+    before = [table.state().rows for table in ledger.namespace.tables()]
+    assert feed.merge_changes(ledger, frame(spark, CHANGE_COLUMNS, sound + others)) == MergeReport(0)
+    assert [table.state().rows for table in ledger.namespace.tables()] == before
+
 
 def test_late_and_repeated_changes_undo_nothing(spark, ledger):
     first = [change(5, "delete", 1), change(6, "update", 2, 66)]
@@ -103,16 +117,32 @@ def test_late_and_repeated_changes_undo_nothing(spark, ledger):
     assert quantities(ledger.trades.read().where("transaction_id < 3")) == {2: 67}
 
 
-def test_a_merge_that_stopped_half_way_is_finished_by_the_next_job(spark, ledger):
-    with stopping_at(ledger.trades, "replace"):
-        feed.merge_changes(ledger, frame(spark, CHANGE_COLUMNS, [change(1, "delete", 1), change(2, "insert", 20)]))
+@pytest.mark.parametrize("divided", [False, True])
+def test_a_merge_that_stopped_half_way_changes_and_blocks_nothing(spark, ledger, divided):
+    if divided:
+        clustering.divide(ledger.trades, "transaction_id", 3)
+    changes = frame(spark, CHANGE_COLUMNS, [change(5, "delete", 1), change(6, "insert", 20)])
+    with stopping_at(ledger.trades, "rewrite"):
+        feed.merge_changes(ledger, changes)
     assert_rows(ledger.trades.read(), small_ledger.TRADES)
-    with pytest.raises(DependencyError, match="trades_changes"):
-        execute(ledger.trades, Delete())
-    with stopping_at(ledger.change_journal.entries, "clear"):
-        ledger.settle()
+    assert execute(ledger.trades, Delete("transaction_id = 7")) == 1
+    assert feed.merge_changes(ledger, frame(spark, CHANGE_COLUMNS, [change(4, "update", 1)])).updated == 1
+    feed.merge_changes(ledger, changes)
     ledger.insert_trades(pending(spark, (1, None, 10)))
-    assert values(ledger.trades.read(), "transaction_id") == [2, 3, 4, 5, 6, 7, 20, 21]
+    assert values(ledger.trades.read(), "transaction_id") == [2, 3, 4, 5, 6, 20, 21]
+
+
+def test_a_small_feed_or_replay_leaves_the_files_of_other_ranges_alone(spark, ledger):
+    clustering.divide(ledger.trades, "transaction_id", 2)
+    before = set(ledger.trades.read().inputFiles())
+    feed.merge_changes(ledger, frame(spark, CHANGE_COLUMNS, [change(1, "delete", 1), change(2, "insert", 9, 9)]))
+    replay_transfers(ledger, frame(spark, TRANSFER_REQUEST_COLUMNS, [request(1, 7, 9, "10")]))
+    by_name = spark.table(ledger.trades.sql_name)
+    assert quantities(by_name) == {2: 200, 3: 300, 4: 600, 5: 6000, 6: 2, 7: 30, 9: 19}
+    assert by_name.columns == list(TRADES.columns)
+    kept = before & set(ledger.trades.read().inputFiles())
+    assert values(spark.read.parquet(*kept), "transaction_id") == [2, 3, 4, 5]
+    assert ledger.trades.state().rows == 7
 
 
 def test_an_altered_ledger_keeps_its_new_column_and_rules_through_merges_and_transfers(spark, ledger):
@@ -122,21 +152,33 @@ def test_an_altered_ledger_keeps_its_new_column_and_rules_through_merges_and_tra
     changes = frame(spark, CHANGE_COLUMNS, [change(2, "update", 1, 1000), change(3, "update", 2, 999)])
     assert feed.merge_changes(ledger, changes) == MergeReport(refused=1, updated=1)
 
-    requests = frame(spark, TRANSFER_REQUEST_COLUMNS, [request(1, 1, 2, "10")])
-    with pytest.raises(DependencyError, match="small"):
-        replay_transfers(ledger, requests)
+    replay_transfers(ledger, frame(spark, TRANSFER_REQUEST_COLUMNS, [request(1, 1, 2, "10"), request(2, 3, 4, "10")]))
+    assert_rows(outcome_log(ledger).confirmed().select("request_id", "outcome"), [(1, "invalid"), (2, "applied")])
     alter.drop_rule(ledger.trades, "small")
-    replay_transfers(ledger, requests)
+    replay_transfers(ledger, frame(spark, TRANSFER_REQUEST_COLUMNS, [request(3, 1, 2, "10")]))
     moved = ledger.trades.read().where("transaction_id <= 2").select("quantity", "description")
     assert_rows(moved, [(90, "kept"), (1009, None)])
 
 
+def test_a_merge_refuses_only_the_changes_that_break_an_added_key(spark, ledger):
+    ledger.namespace.table("platforms").replace(frame(spark, "code string", [("XTB",)]))
+    rules = [Unique("one_size", ("ticker_symbol", "quantity")), ForeignKey("listed", "trading_platform", "platforms", "code")]
+    alter.add_rules(ledger.trades, rules)
+    rows = [change(1, "update", 1, 100), change(2, "insert", 8, 200), change(3, "insert", 9, 7), change(4, "insert", 10, 7)]
+    report = feed.merge_changes(ledger, frame(spark, CHANGE_COLUMNS, [*rows, (*change(5, "insert", 11)[:-1], "ELS")]))
+    assert report == MergeReport(refused=3, inserted=1, updated=1)
+    refused = ledger.trades.beside("changes_rejects").read().select("change_id", "reason")
+    assert_rows(refused, [(2, "one_size"), (4, "one_size"), (5, "listed")])
+
+
 def test_a_bucketed_ledger_takes_every_kind_of_change_without_being_shuffled(spark, ledger, capsys):
     clustering.bucket(ledger.trades, "transaction_id", 3)
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         ledger.insert_trades(pending(spark, (1, None, 80)))
-        feed.record_changes(ledger, frame(spark, CHANGE_COLUMNS, [change(1, "delete", 1), change(2, "insert", 9, 9)]))
-        ledger.trades.state().spec.aligned(ledger.change_journal.current()).explain()
+        changes = frame(spark, CHANGE_COLUMNS, [change(1, "delete", 1), change(2, "insert", 9, 9)])
+        aligned, deciding = ledger.trades.state().spec.aligned, feed.deciding_changes(changes, ledger.instruments.read())
+        aligned(apply_changes(ledger.trades.read(), aligned(deciding), ["transaction_id"])).explain()
+        feed.merge_changes(ledger, changes)
         replay_transfers(ledger, frame(spark, TRANSFER_REQUEST_COLUMNS, [request(1, 8, 9, "30")]))
         execute(ledger.trades, Delete("quantity > 200"))
 
@@ -173,6 +215,28 @@ def test_totals_follow_the_feed_through_failures_repeats_and_other_changes(spark
     assert_rows(totals.table.read(), expected[:2])
 
 
+def test_totals_take_feed_after_feed_without_writing_or_totalling_the_ledger(spark, ledger, monkeypatch):
+    def refresh(*rows, merge=False):
+        totals.refresh(frame(spark, CHANGE_COLUMNS, rows), merge)
+        return values(totals.table.read().where("ticker_symbol = 'AAA'"), "total_quantity")
+
+    clustering.divide(ledger.trades, "transaction_id", 2)
+    totals, before = TickerTotals(ledger), ledger.trades.state()
+    totals.rebuild()
+    monkeypatch.delattr(TickerTotals, "rebuild")
+    assert refresh(change(5, "update", 1, 1), change(6, "delete", 2)) == [301]
+    assert refresh(change(4, "update", 2, 50), change(7, "update", 1, 2)) == [302]
+    assert ledger.trades.state() == before
+    assert refresh(change(7, "update", 1, 2), change(8, "update", 3, 30), merge=True) == [32]
+    assert refresh(change(9, "delete", 3)) == [2]
+
+
+def test_deleting_an_unknown_trade_uses_up_no_id(spark, ledger):
+    changes = frame(spark, CHANGE_COLUMNS, [change(1, "delete", 2**63 - 1)])
+    close_day(ledger, MONDAY, DayFeeds(pending(spark, (1, MONDAY, 80)), changes, frame(spark, TRANSFER_REQUEST_COLUMNS, [])))
+    assert quantities(ledger.trades.read())[8] == 80
+
+
 def test_a_day_that_was_stopped_and_resumed_applies_everything_once(spark, ledger):
     feeds = DayFeeds(
         pending(spark, (1, MONDAY, 80), (2, MONDAY, 0)),
@@ -181,7 +245,7 @@ def test_a_day_that_was_stopped_and_resumed_applies_everything_once(spark, ledge
     )
     with stopping_at(ledger.namespace.table("end_of_day_log"), "append"):
         close_day(ledger, WEDNESDAY, feeds)
-    with stopping_at(ledger.transfer_journal.entries, "clear"):
+    with stopping_at(ledger.namespace.table("transfer_outcomes"), "append"):
         close_day(ledger, WEDNESDAY, feeds)
     for _ in range(2):
         log = close_day(ledger, WEDNESDAY, feeds)

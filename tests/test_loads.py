@@ -3,12 +3,15 @@
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
+from tallyhouse.datasets import retail
 from tallyhouse.datasets.artists import merge_artists
 from tallyhouse.datasets.customers import merge_customers
 from tallyhouse.errors import RuleViolation, SchemaError
-from tallyhouse.plans import loads, warehouse
+from tallyhouse.plans import loads, star_schema, warehouse
 from tallyhouse.plans.loads import LoadReport
+from tallyhouse.queries import loads as load_queries
 from tallyhouse.sources.parquet import dataset_path, read_dataset
 from tests.awkward_rows import FIRST_ID, NOON, artist, page
 from tests.helpers import assert_rows, frame, stopping_at, tuples, values
@@ -89,7 +92,9 @@ def test_a_failing_load_is_retried_stops_no_other_and_alone_runs_again(data_dir,
 def test_an_older_or_repeated_extract_changes_no_customer(spark, data_dir, namespace):
     details, target = read_dataset(spark, data_dir, "customer_details"), namespace.table("customers")
     merge_customers(target, details)
-    current = tuples(target.read())
+    current, set_aside = tuples(target.read()), tuples(target.beside("rejects").read())
+    merge_customers(target, details)
+    assert_rows(target.beside("rejects").read(), set_aside)
     with stopping_at(target, "replace"):
         merge_customers(target, details.withColumn("customer_key", details.customer_key + FIRST_ID))
     merge_customers(target, details.where(details.customer_key < 2 * FIRST_ID))
@@ -97,6 +102,28 @@ def test_an_older_or_repeated_extract_changes_no_customer(spark, data_dir, names
     assert {"customer_id_not_null", "customer_key_not_null"} <= set(values(target.beside("rejects").read(), "reason"))
 
 
+def test_one_altered_value_in_the_converted_trips_flags_just_its_day(spark, data_dir, monkeypatch):
+    copy = load_queries._converted(spark, data_dir)["parquet"]
+    pickup = copy.where("month(tpep_pickup_datetime) = 1").first().tpep_pickup_datetime
+    altered = copy.withColumn("vendorid", F.expr(f"if(tpep_pickup_datetime = '{pickup}', -1, vendorid)"))
+    monkeypatch.setattr(load_queries, "_converted", lambda *_: {"parquet": altered})
+    assert values(load_queries.reconciled_trips(spark, data_dir).where("NOT same_rows"), "pickup_date") == [pickup.date()]
+
+
+def test_the_star_keeps_its_keys_and_takes_each_line_once(spark, namespace):
+    def lines(*rows):
+        export = [("1", product, name, "2", f"{month}/1/2023 9:00", "1.005", "7", "Land") for product, name, month in rows]
+        return retail.clean_lines(frame(spark, retail.EXPORT_COLUMNS, export))
+
+    first, second = [("B", "Jug", 2)], [("B", "Old jug", 1), ("A", "Cup", 3), ("A", "Mug", 3)]
+    with stopping_at(namespace.table("fact_sales"), "append"):
+        star_schema.load_sales(lines(*first), namespace)
+    added = [star_schema.load_sales(lines(*rows), namespace) for rows in (first, first + second)]
+    assert [list(counts.values()) for counts in added] == [[0, 0, 1], [1, 0, 3]]
+    sales = star_schema.sales_with_members(namespace).select("product_key", "productid", "product_name", "customer_key")
+    assert_rows(sales, [(1, "B", "Jug", 1), (2, "A", "Mug", 1)] * 2)
+
+
 def test_an_older_run_does_not_undo_a_newer_sighting(spark, namespace):
     target = namespace.table("artists")
     both = pages(spark, page(artist("a", name="Old")), page(artist("a", name="First"), artist("a", name=None)))

@@ -22,11 +22,32 @@ def test_replay_equals_calling_the_requests_one_by_one(spark, data_dir):
     assert_rows(transfers.replayed_transfers(spark, data_dir), expected)
 
 
+def test_replays_under_each_guard_equal_calling_the_requests_one_by_one(spark, data_dir):
+    trades, requests = dataset_rows(data_dir, "trades"), dataset_rows(data_dir, "transfer_requests")
+    guards = ("floor", "unequal", "precheck", "stepwise")
+    expected = [row for guard in guards for row in brute_force.replay_under_guard(trades, requests, guard)]
+    assert_rows(transfers.replays_under_each_guard(spark, data_dir), expected)
+
+
+def test_stricter_rules_hold_through_the_merge_and_the_replay(spark, data_dir):
+    kept = "length(ticker_symbol) = 3 AND trade_type IN ('BUY', 'SELL') AND price >= 2000"
+    merged = f"""
+        WITH fit_trades AS (FROM trades WHERE {kept}),
+             fit_changes AS (FROM trade_changes WHERE change_kind = 'delete' OR {kept})
+        FROM {MERGED_TRADES.replace("FROM trades ", "FROM fit_trades ").replace("trade_changes", "fit_changes")}
+    """
+    trades = tuples(run_sql(merged, data_dir))
+    replayed = brute_force.replay(trades, dataset_rows(data_dir, "transfer_requests"), lowest_price=2000)
+    expected = [(*trade[:3], *moved[1:3], trade[5]) for trade, moved in zip(trades, replayed, strict=True)]
+    assert_rows(ledger_changes.ledger_under_stricter_rules(spark, data_dir), expected)
+
+
 def test_a_closed_day_equals_inserting_merging_and_replaying_in_turn(spark, data_dir):
     before_transfers = f"""
         WITH with_inserts AS (
             FROM trades UNION ALL BY NAME
-            SELECT (SELECT max(transaction_id) FROM (FROM trades UNION ALL BY NAME FROM {SOUND_CHANGES}))
+            SELECT (SELECT max(transaction_id) FROM (FROM trades UNION ALL BY NAME FROM {SOUND_CHANGES})
+                    WHERE change_kind IS DISTINCT FROM 'delete')
                    + row_number() OVER (ORDER BY row_no) AS transaction_id, *
             FROM {ACCEPTED_INSERTS}
         )

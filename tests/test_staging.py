@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 
+from tallyhouse.errors import RuleViolation
 from tallyhouse.plans.staged_loads import (
     STAGED_TRADES,
     TRADE_FILE_FIELDS,
@@ -11,7 +12,9 @@ from tallyhouse.plans.staged_loads import (
     load_and_purge,
     load_folder,
 )
+from tallyhouse.plans.staged_refresh import StagedRefreshReport, stage_load_purge
 from tallyhouse.sources.staging import StagingArea, read_staged_files
+from tallyhouse.tables.spec import TableSpec
 from tests.helpers import assert_rows, failing, frame, stopping_at, values
 
 SOUND = "any header\nAAA,BUY,1.5,2,\n"
@@ -44,6 +47,7 @@ def test_a_stop_between_load_and_removal_loads_nothing_twice(area, target):
     assert load_and_purge(area, target) == StagedLoadReport(rows_loaded=1, failed_loads=1, files_purged=2)
     assert values(target.read(), "file_name") == ["a.csv", "d.csv"]
     assert waiting(area) == ["b.csv", "c.csv"]
+    assert area.expired_files().isEmpty()
 
 
 def test_a_run_without_a_sound_load_leaves_the_table_untouched(area, target):
@@ -70,12 +74,46 @@ def test_a_file_that_arrives_during_a_run_stays_for_the_next(area, target, monke
     assert waiting(area) == ["late.csv"]
 
 
-def test_someone_elses_file_is_loaded_once_but_never_removed(area, target):
+def test_someone_elses_file_is_loaded_once_and_purged_but_never_deleted(area, target):
     folder = Path(area.path.removeprefix("file:"))
     folder.mkdir(parents=True)
     (folder / "theirs 100%.csv").write_text(SOUND)
-    assert [load_and_purge(area, target).rows_loaded for _ in range(2)] == [1, 0]
-    assert waiting(area) == ["theirs 100%.csv"]
+    assert [load_and_purge(area, target) for _ in range(2)] == [StagedLoadReport(1, 0, 1), StagedLoadReport()]
+    assert waiting(area) == []
+    assert (folder / "theirs 100%.csv").read_text() == SOUND
+    assert values(area.expired_files(), "staged_name") == ["theirs 100%.csv"]
+
+
+def test_another_process_finishes_the_purge(spark, area, target):
+    put(area, (1, "a.csv", SOUND), (2, "b.csv", BAD))
+    load_folder(area.path, target)
+    assert load_and_purge(StagingArea(spark, area.path), target) == StagedLoadReport(failed_loads=1, files_purged=1)
+    assert waiting(area) == ["b.csv"]
+
+
+def test_only_the_last_of_two_processes_exports_is_loaded(spark, area, target):
+    rows = frame(spark, TRADE_FILE_FIELDS, [("AAA", "BUY", 1.5, 2, None)]).coalesce(1)
+    first, _ = (StagingArea(spark, area.path).export(rows, "staged") for _ in range(2))
+    assert load_folder(area.path, target).rows_loaded == 1
+    assert [f"{area.path}/{name}".rpartition("/")[0] for name in values(area.expired_files(), "staged_name")] == [first]
+
+
+def test_a_staged_refresh_keeps_the_table_on_a_bad_value_and_resumes_its_purge(spark, area, namespace, monkeypatch):
+    def refresh(run_id, *texts):
+        rows = frame(spark, "any_name string", [(text,) for text in texts]).coalesce(1)
+        return stage_load_purge(rows, StagingArea(spark, area.path), target, run_id)
+
+    target = namespace.table("typed").create(TableSpec({"price": "double"}))
+    assert refresh("first", "1.5") == StagedRefreshReport(1, 1, 1)
+    assert area.expired_files().isEmpty()
+    with pytest.raises(RuleViolation, match="price_unreadable"):
+        refresh("second", "2.5", "1e3")
+    assert (values(target.read(), "price"), len(waiting(area))) == ([1.5], 1)
+    with monkeypatch.context() as patch, pytest.raises(AttributeError, match="purge_export"):
+        patch.delattr(StagingArea, "purge_export")
+        refresh("third", "3.5")
+    assert [refresh("third", "9") for _ in range(2)] == [StagedRefreshReport(0, 0, 1), StagedRefreshReport(0, 0, 0)]
+    assert (values(target.read(), "price"), waiting(area)) == ([3.5], [])
 
 
 def test_a_file_in_the_wrong_encoding_fails_only_its_own_load(target, tmp_path):
@@ -91,7 +129,7 @@ def test_an_export_replaces_the_earlier_one_and_can_be_loaded(spark, area, targe
     area.export(frame(spark, TRADE_FILE_FIELDS, rows), "staged")
     with pytest.raises(Exception, match="broken on purpose"):
         area.export(failing(frame(spark, TRADE_FILE_FIELDS, rows)), "staged")
-    assert all("/staged-20" in path for path in values(area.list_files(), "path"))
+    assert all("/staged-20" in path for path in values(area.files(), "staged_name"))
     load_and_purge(area, target)
     assert_rows(target.read().select(*TRADE_FILE_FIELDS), rows)
     assert waiting(area) == []

@@ -3,22 +3,28 @@
 import itertools
 import time
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import timedelta
 
 import pytest
 
 from tallyhouse.datasets.web_logs import RECORD_COLUMNS
 from tallyhouse.ledger.replay import transfer_statement
-from tallyhouse.ledger.schema import CHANGE_COLUMNS, PENDING_TRADE_COLUMNS, TRANSFER_REQUEST_COLUMNS
+from tallyhouse.ledger.schema import CHANGE_COLUMNS, PENDING_TRADE_COLUMNS, TRADES, TRANSFER_REQUEST_COLUMNS
 from tallyhouse.plans.staged_loads import STAGED_TRADES
+from tallyhouse.queries.ledger_changes import stored_ledger
+from tallyhouse.queries.shared_sql import LOG_EVENTS, MERGED_TRADES
+from tallyhouse.session import session_settings
 from tallyhouse.sources.parquet import read_dataset
 from tallyhouse.streaming import trades, web_logs
 from tallyhouse.streaming.runner import Inbox, StreamRun, staged_file_stream
-from tallyhouse.streaming.seen import DAY
+from tallyhouse.streaming.seen import HOUR, SeenEvents
+from tallyhouse.tables import clustering
 from tallyhouse.tables.partitioned import PartitionedTable
+from tallyhouse.tables.views import View
 from tests import brute_force, small_ledger
 from tests.awkward_rows import NOON, payload
-from tests.helpers import assert_rows, frame, stopping_at, tuples, values
+from tests.helpers import assert_matches_sql, assert_rows, dataset_rows, frame, stopping_at, tuples, values
 from tests.small_ledger import change, request
 
 YEAR = 365 * 86400
@@ -86,7 +92,7 @@ def test_an_event_is_recognised_a_year_later_and_a_late_one_is_kept(namespace, d
 def test_windows_count_each_record_once_across_batches_and_a_stop(namespace, deliver, run):
     target = namespace.table("totals")
     stream = deliver(RECORD_COLUMNS, record(1, "a", 0), record(2, "b", YEAR))
-    with stopping_at(PartitionedTable(namespace, "totals_seen", DAY), "append"):
+    with stopping_at(PartitionedTable(namespace, "totals_seen", HOUR), "append"):
         web_logs.count_in_windows(stream, target, run)
     failed = record(4, "c", 29, response={"status": 500, "bytes": "-"})
     stream = deliver(RECORD_COLUMNS, record(1, "a", 0), record(3, "a", 0), failed, record(5, "d", 0, delay=61))
@@ -100,7 +106,7 @@ def test_late_events_join_two_sessions_and_move_the_start_of_another(namespace,
     web_logs.track_sessions(stream, target, run)
     assert target.read().count() == 3
     stream = deliver(RECORD_COLUMNS, record(4, "bridge", 1800), record(5, "a", 0), record(6, "d", 5401))
-    with stopping_at(target, "replace"):
+    with stopping_at(target, "rewrite"):
         web_logs.track_sessions(stream, target, run)
     web_logs.track_sessions(stream, target, run)
     assert_rows(target.read(), [("edge", NOON, at(3600), 3), ("edge", at(5401), at(7000), 2)])
@@ -115,23 +121,103 @@ def test_shuffled_batches_give_what_a_single_batch_gives(spark, data_dir, namesp
     assert_rows(namespace.table("batched").read(), tuples(namespace.table("whole").read()))
 
 
-def test_a_run_with_an_interval_goes_on_until_it_is_stopped(spark, namespace, deliver, tmp_path):
-    target, stream = namespace.table("flat"), deliver(RECORD_COLUMNS, record(1, "a", 0))
+@pytest.fixture
+def whole(spark, data_dir, tmp_path):
+    """A function that gives a whole dataset as a stream of two batches."""
+
+    def stream(name):
+        rows = read_dataset(spark, data_dir, name)
+        rows.repartition(2).write.parquet(str(tmp_path / name))
+        return Inbox(spark, str(tmp_path / name), files_per_batch=1).stream(dict(rows.dtypes))
+
+    return stream
+
+
+def test_all_web_logs_give_each_complete_event_once(data_dir, namespace, whole, run):
+    events = f"SELECT event_id, event_time, visitor_id, path FROM {LOG_EVENTS}"
+    expected = f"SELECT DISTINCT * FROM ({events}) WHERE COLUMNS(*) IS NOT NULL"
+    assert_matches_sql(web_logs.deduplicate_events(whole("web_logs"), namespace, "once", run), expected, data_dir)
+
+
+def test_all_readable_web_logs_are_flattened(data_dir, namespace, whole, run):
+    web_logs.flatten_records(whole("web_logs"), namespace.table("flat"), run)
+    expected = f"SELECT * EXCLUDE (event) FROM {LOG_EVENTS} WHERE event IS NOT NULL"
+    assert_matches_sql(namespace.table("flat").read(), expected, data_dir)
+
+
+def test_all_changes_and_then_all_transfers_reach_the_ledger(spark, data_dir, whole, deliver, tmp_path):
+    ledger = stored_ledger(spark, data_dir, divided=True)
+    trades.follow_changes(whole("trade_changes"), ledger, StreamRun(str(tmp_path / "merged")))
+    assert_matches_sql(spark.table(ledger.trades.sql_name), f"FROM {MERGED_TRADES}", data_dir)
+    merged, requests = tuples(ledger.trades.read()), dataset_rows(data_dir, "transfer_requests")
+    trades.follow_transfers(deliver(TRANSFER_REQUEST_COLUMNS, *requests), ledger, StreamRun(str(tmp_path / "moved")))
+    assert_rows(transfer_statement(ledger), brute_force.replay(merged, requests))
+
+
+@contextmanager
+def running(spark, folder, job, stream, target):
+    """Run a job with an interval for the length of a block, and give a function that waits until it has caught up."""
     with ThreadPoolExecutor() as pool:
-        job = pool.submit(web_logs.flatten_records, stream, target, StreamRun(str(tmp_path / "progress"), "1 second"))
-        while not (spark.streams.active or job.done()):
+        started = pool.submit(job, stream, target, StreamRun(str(folder / "progress"), "1 second"))
+        while not (spark.streams.active or started.done()):
             time.sleep(0.1)
         (query,) = spark.streams.active
         try:
             query.processAllAvailable()
-            deliver(RECORD_COLUMNS, record(2, "b", 0))
-            query.processAllAvailable()
+            yield query.processAllAvailable
         finally:
             query.stop()
-        job.result()
+        started.result()
+
+
+def test_a_run_with_an_interval_goes_on_until_it_is_stopped(spark, namespace, deliver, tmp_path):
+    target, stream = namespace.table("flat"), deliver(RECORD_COLUMNS, record(1, "a", 0))
+    with running(spark, tmp_path, web_logs.flatten_records, stream, target) as catch_up:
+        deliver(RECORD_COLUMNS, record(2, "b", 0))
+        catch_up()
     assert values(target.read(), "event_id") == ["a", "b"]
 
 
+@pytest.mark.parametrize(
+    ("job", "columns", "row"),
+    [
+        (trades.follow_changes, CHANGE_COLUMNS, change(1, "update", 1, 90)),
+        (trades.follow_transfers, TRANSFER_REQUEST_COLUMNS, request(1, 1, 2, "10")),
+    ],
+)
+def test_a_tiny_batch_shows_in_the_ledger_while_the_stream_runs(spark, ledger, deliver, tmp_path, job, columns, row):
+    ledger.trades.append(frame(spark, TRADES.columns, [(n, "AAA", "BUY", 9.0, 1, "XTB") for n in range(10, 1000)]))
+    clustering.divide(ledger.trades, "transaction_id")
+    query = f"SELECT quantity FROM {ledger.trades.sql_name} WHERE transaction_id = 1"
+    view, reader = View(ledger.namespace, "first_trade").define(query), spark.newSession()
+    with running(spark, tmp_path, job, deliver(columns), ledger) as catch_up:
+        assert values(reader.sql(query), "quantity") == [100]
+        deliver(columns, row)
+        catch_up()
+        assert values(reader.sql(query), "quantity") == values(view.read(), "quantity") == [90]
+
+
+@pytest.mark.parametrize(("job", "count"), [(web_logs.count_in_windows, "requests"), (web_logs.track_sessions, "event_count")])
+def test_a_tiny_batch_shows_at_once_and_rewrites_only_its_own_day(spark, namespace, deliver, tmp_path, job, count):
+    target = namespace.table("target")
+    stream = deliver(RECORD_COLUMNS, *(record(number, str(number), 3600 * number) for number in range(40)))
+    with running(spark, tmp_path, job, stream, target) as catch_up:
+        view = View(namespace, "total").define(f"SELECT sum({count}) AS total FROM {target.sql_name}")
+        before = target.state().folders()
+        deliver(RECORD_COLUMNS, record(99, "late", 1))
+        catch_up()
+        assert [sum(values(spark.table(target.sql_name), count))] == values(view.read(), "total") == [41]
+    assert len(set(before) - set(target.state().folders())) == 1 < len(before)
+
+
+def test_a_batch_is_compared_only_with_its_own_stretches_of_time(spark, namespace):
+    columns = {"event_time": "timestamp_ntz"}
+    seen = SeenEvents(namespace, "seen", columns)
+    seen.add(frame(spark, columns, [(at(600 * number),) for number in range(30)]))
+    batch = seen.table.read().where("hour(event_time) IN (12, 15) AND minute(event_time) IN (10, 30)")
+    assert values(seen.history_around(batch), "event_time") == [at(600 * number) for number in (1, 2, 3, 19, 20, 21)]
+
+
 def test_arriving_files_are_loaded_once_and_bad_ones_recorded(spark, namespace, run, tmp_path):
     target, folder = namespace.table("staged").create(STAGED_TRADES), tmp_path / "staging"
     folder.mkdir()
@@ -146,8 +232,8 @@ def test_arriving_files_are_loaded_once_and_bad_ones_recorded(spark, namespace,
 def test_an_older_change_does_not_bring_a_deleted_trade_back(ledger, deliver, run):
     stream = deliver(CHANGE_COLUMNS, change(9, "delete", 1))
     with stopping_at(ledger.trades, "replace"):
-        trades.follow_changes(stream, ledger, run, fold_share=5.0)
-    assert 1 not in values(ledger.change_journal.current(), "transaction_id")
+        trades.follow_changes(stream, ledger, run)
+    assert_rows(ledger.trades.read(), small_ledger.TRADES)
     trades.follow_changes(deliver(CHANGE_COLUMNS, change(8, "update", 1), change(7, "insert", 8)), ledger, run)
     assert values(ledger.trades.read(), "transaction_id") == [2, 3, 4, 5, 6, 7, 8]
 
@@ -163,9 +249,19 @@ def test_bought_totals_survive_a_stop_and_hand_the_lead_on(ledger, deliver, run)
     assert_rows(target.read().drop("company_name"), [("AAA", 1, 5, False), ("ABB", 2, 6, True), ("CCC", 1, 6, True)])
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10MB", "-1"])
+def test_an_instrument_that_is_listed_later_appears_with_all_its_buys(spark, namespace, deliver, run, broadcast_limit):
+    target, buy = namespace.table("bought"), (0, None, "NEW", "BUY", None, 5, None, None)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        for ticker in ("OLD", "NEW"):
+            instruments = frame(spark, "ticker_symbol string, company_name string", [(ticker, "Name")])
+            trades.total_buys(deliver(PENDING_TRADE_COLUMNS, buy), instruments, target, run)
+    assert_rows(target.read(), [("NEW", "Name", 2, 10, True)])
+
+
 def test_transfers_see_earlier_batches_and_are_never_applied_twice(ledger, deliver, run):
     first, second = request(1, 3, 1, "100"), request(2, 1, 2, "100")
     with stopping_at(ledger.trades, "replace"):
-        trades.follow_transfers(deliver(TRANSFER_REQUEST_COLUMNS, first), ledger, run, fold_share=5.0)
+        trades.follow_transfers(deliver(TRANSFER_REQUEST_COLUMNS, first), ledger, run)
     trades.follow_transfers(deliver(TRANSFER_REQUEST_COLUMNS, first, second, second), ledger, run)
     assert_rows(transfer_statement(ledger), brute_force.replay(small_ledger.TRADES, [first, second]))

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from tallyhouse.errors import DependencyError, RuleViolation, SchemaError, TableExistsError, TallyhouseError
 from tallyhouse.operators.quality import Check, not_null
 from tallyhouse.tables import alter, clustering
-from tallyhouse.tables.catalog import Namespace, Step
+from tallyhouse.tables.catalog import Namespace, Step, Table
 from tallyhouse.tables.partitioned import PartitionedTable
-from tallyhouse.tables.spec import TableSpec, Unique
+from tallyhouse.tables.spec import LAST_RANGE, Ranges, TableSpec, Unique
 from tallyhouse.tables.views import MaterializedView, View
-from tests.helpers import assert_rows, failing, frame, tuples, values
+from tests.helpers import assert_rows, failing, frame, stopping_at, tuples, values
 
 
 @pytest.fixture
@@ -32,6 +32,49 @@ def test_a_table_is_readable_by_its_name_after_every_kind_of_write(spark, table)
     assert spark.table(table.sql_name).isEmpty()
 
 
+def test_a_divided_table_takes_every_kind_of_write_under_its_own_name(spark, table):
+    clustering.divide(table, "id", 2)
+    before = table.read()
+    table.append(frame(spark, "id bigint", [(-9,), (3,), (2**63 - 1,), (None,)]))
+    assert {number for _, number in table.state().parts} == {0, 1, LAST_RANGE}
+    table.rewrite({0, LAST_RANGE}, spark.range(1))
+    alter.add_column(table, "note", "string")
+    assert_rows(spark.table(table.sql_name), [(0, None), (2, None), (3, None)])
+    assert (table.state().rows, len(table.unused_folders()), values(before, "id")) == (3, 4, [0, 1, 2])
+    alter.drop_column(table, "note")
+    assert table.state().spec.ranges == Ranges("id", 2)
+    table.clear()
+    assert spark.table(table.sql_name).isEmpty()
+    clustering.cluster(table, ["id"])
+    assert [entry.name for entry in spark.catalog.listTables(table.namespace.name) if not entry.isTemporary] == ["numbers"]
+
+
+def test_a_write_to_several_ranges_shows_wholly_or_not_at_all(spark, table):
+    clustering.divide(table, "id", 2)
+    with stopping_at(table, "_register"):
+        table.rewrite({0, 1}, spark.range(1, 4))
+    assert values(spark.table(table.sql_name), "id") == [0, 1, 2]
+    assert values(table.read(), "id") == values(spark.table(table.sql_name), "id") == [1, 2, 3]
+
+
+@pytest.mark.parametrize("interruptions", [1, 2], ids=["interrupted", "killed"])
+def test_a_column_drop_that_is_cut_short_keeps_the_old_table(spark, table, monkeypatch, interruptions):
+    alter.add_column(table, "note", "string")
+    register, attempts = Table._register, iter(range(9))
+
+    def cut_short(*given):
+        if next(attempts) < interruptions:
+            raise KeyboardInterrupt
+        register(*given)
+
+    monkeypatch.setattr(Table, "_register", cut_short)
+    with pytest.raises(KeyboardInterrupt):
+        alter.drop_column(table, "note")
+    assert spark.catalog.tableExists(table.sql_name) == (interruptions == 1)
+    assert_rows(table.namespace.table(table.name).read(), [(0, None), (1, None), (2, None)])
+    assert spark.table(table.sql_name).columns == ["id", "note"]
+
+
 def test_a_dataframe_keeps_the_state_that_it_was_made_from(spark, table):
     before = table.read()
     table.append(spark.range(1))

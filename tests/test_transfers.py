@@ -1,17 +1,22 @@
 """Transfers in batches, in call order and in waves."""
 
 import random
+import re
 from itertools import pairwise
 
 import pytest
 
 from tallyhouse.ledger.replay import outcome_log, replay, replay_transfers, transfer_statement
 from tallyhouse.ledger.schema import TRADES, TRANSFER_REQUEST_COLUMNS
-from tallyhouse.ledger.transfers import POLICIES, deferred_requests, judge_transfers, run_transfers
+from tallyhouse.ledger.transfers import POLICIES, deferred_requests, judge_transfers, run_transfers, with_balances
 from tallyhouse.ledger.waves import assign_waves
+from tallyhouse.operators import ordered_fold
+from tallyhouse.operators.quality import Check
 from tallyhouse.operators.skew import busy_keys
 from tallyhouse.queries.ledger_changes import stored_trades
+from tallyhouse.session import session_settings
 from tallyhouse.sources.parquet import read_dataset
+from tallyhouse.tables import alter, clustering
 from tests import brute_force, small_ledger
 from tests.helpers import assert_rows, frame, stopping_at, values
 from tests.small_ledger import request
@@ -65,6 +70,27 @@ def test_conserving_transfers_move_shares_but_keep_their_total(spark, data_dir):
     assert sum(after) == sum(before)
 
 
+def test_an_added_check_refuses_only_the_requests_that_break_it(spark, ledger):
+    floor = Check("sells_keep_value", "trade_type = 'BUY' OR price >= 20000", ("trade_type", "price"))
+    alter.add_rules(ledger.trades, [floor])
+    rows = [request(1, 7, 1, "1", "price"), request(2, 5, 2, "1", "price"), request(3, 4, 3, "1", "price")]
+    outcomes = run_transfers(ledger, requests(spark, *rows), POLICIES["price"])
+    assert_rows(outcomes.select("request_id", "outcome"), [(1, "invalid"), (2, "applied"), (3, "applied")])
+
+
+def test_a_busy_trade_does_not_cost_the_ledger_its_buckets(spark, ledger, capsys):
+    clustering.bucket(ledger.trades, "transaction_id", 8)
+    outcomes = spark.range(300).selectExpr("id AS request_id", "'' AS outcome", "1L AS from_id", "nullif(id, 3) AS to_id")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        balances = with_balances(outcomes, ledger.trades.read(), "quantity")
+        balances.explain()
+        held = {trade[0]: trade[4] for trade in small_ledger.TRADES if trade[0] != 3}
+        assert_rows(balances, [(number, "", 100, held.get(number)) for number in range(300)])
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan
+    assert set(re.findall(r"Exchange hashpartitioning.*?(FileScan|Range)", plan, re.DOTALL)) == {"Range"}
+
+
 def tangled_requests(count=180):
     """Requests of which a third meet at one trade, a third form a chain and a third name any two trades."""
     generator = random.Random(3)
@@ -94,6 +120,36 @@ def test_waves_are_exact_however_few_requests_a_task_may_hold(spark, scratch, ta
     assert_rows(assign_waves(requests(spark, *rows), scratch, task_requests), brute_force.waves(rows))
 
 
+def test_a_long_chain_is_exact_when_its_slices_are_cut_again(spark, scratch, monkeypatch):
+    monkeypatch.setattr(ordered_fold, "_MOST_SLICES", 2)
+    rows = [request(number, number, number + 1, "1") for number in range(700)]
+    assert_rows(assign_waves(requests(spark, *rows), scratch, 300), [(number, number + 1) for number in range(700)])
+
+
+def test_two_unrelated_busy_trades_run_side_by_side_in_the_jvm(spark, scratch, monkeypatch, capsys):
+    trades = [(number, "AAA", "BUY", 500.0, 100, "XTB") for number in range(300)]
+    rows = [request(number, number % 2, 2 + number, "1") for number in range(240)]
+    groups_per_slice, side_by_side = [], ordered_fold._FoldRun._side_by_side
+
+    def watched(run, grouped, state):
+        groups_per_slice.append(values(grouped.groupBy(ordered_fold.GROUP).count(), "count"))
+        (outputs := side_by_side(run, grouped, state)).explain()
+        return outputs
+
+    monkeypatch.setattr(ordered_fold._FoldRun, "_side_by_side", watched)
+    _, closing = replay(frame(spark, TRADES.columns, trades), requests(spark, *rows), scratch, 70)
+    expected = [trade[:3] for trade in brute_force.replay(trades, rows) if trade[0] < 242]
+    assert_rows(closing.select("transaction_id", "price", "quantity"), expected)
+    assert groups_per_slice == [[70, 70], [50, 50], []]
+    assert not re.search("Python|Arrow", capsys.readouterr().out)
+
+
+def twice_over(rows):
+    """The requests, and between them the same again on other trades."""
+    ends = [(row[0], [None if end is None else end + 10_000 for end in row[2:4]]) for row in rows]
+    return [request(2 * row[0], *row[2:4], "1") for row in rows] + [request(2 * n + 1, *pair, "1") for n, pair in ends]
+
+
 def busy_trade_with_detours():
     """Requests on trade 0 and short chains that leave it. Some come back soon enough to overtake it."""
     generator = random.Random(5)
@@ -111,6 +167,8 @@ def busy_trade_with_detours():
         pytest.param([request(n, 0 if n < 150 else None, 1 + n % 90, "1") for n in range(300)], id="never overtaken"),
         pytest.param(busy_trade_with_detours(), id="sometimes overtaken"),
         pytest.param(tangled_requests(450), id="tangled"),
+        pytest.param(twice_over(busy_trade_with_detours()), id="two unrelated"),
+        pytest.param([request(n, n % 2, 1 if n % 50 == 0 else 2 + n // 3, "1") for n in range(300)], id="two linked"),
     ],
 )
 def test_waves_around_a_busy_trade_are_exact(spark, scratch, rows):
@@ -120,7 +178,7 @@ def test_waves_around_a_busy_trade_are_exact(spark, scratch, rows):
 
 def test_a_replay_that_stopped_after_logging_applies_each_request_once(spark, ledger):
     rows = [request(1, 3, 1, "100"), request(2, 1, 2, "100"), request(3, 1, 2, "51"), request(4, 1, 2, None)]
-    with stopping_at(ledger.transfer_journal.entries, "append"):
+    with stopping_at(ledger.trades, "rewrite"):
         replay_transfers(ledger, requests(spark, *rows))
     assert_rows(ledger.trades.read(), small_ledger.TRADES)
     assert [replay_transfers(ledger, requests(spark, *rows)) for _ in range(2)] == [4, 0]
