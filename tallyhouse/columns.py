@@ -57,7 +57,11 @@ def with_costly_columns(rows: DataFrame, values: Mapping[str, Column]) -> DataFr
 
 
 def with_names(values: Mapping[str, str], body: str) -> str:
-    """SQL for ``body`` in which each name stands for its value. A value may use earlier names and is computed once."""
+    """SQL for ``body`` in which each name stands for its value. A value may use earlier names and is computed once.
+
+    A name is bound as the result of an empty ``aggregate``. With ``transform`` and an index, the time that Spark
+    takes to work out the type, which it does for every row, would double with each name.
+    """
     for name, value in reversed(list(values.items())):
-        body = f"transform(array({value}), {quote(name)} -> {body})[0]"
+        body = f"aggregate(array(), {value}, (_value, _none) -> _value, {quote(name)} -> {body})"
     return body
