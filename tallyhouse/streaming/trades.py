@@ -39,8 +39,9 @@ def total_buys(pending: DataFrame, instruments: DataFrame, target: Table, run: S
     # Each batch holds all totals, so writing one again is harmless. Skipping it would leave its state unsaved.
     def write(batch: DataFrame, _: Step) -> None:
         with cached(batch):
-            is_top = at_least_all(F.col("total_quantity"), batch.select("total_quantity"))
-            target.replace(batch.join(instruments, "ticker_symbol").withColumn("is_top", is_top))
+            listed = batch.join(instruments, "ticker_symbol")
+            is_top = at_least_all(F.col("total_quantity"), listed.select("total_quantity"))
+            target.replace(listed.withColumn("is_top", is_top))
 
     run.for_each_batch(totals, write, "complete")
 

@@ -132,12 +132,12 @@ def _as_totals(records: DataFrame, window_seconds: int) -> DataFrame:
 
 
 def _session_changes(sessions: Table, new: DataFrame, gap_seconds: int, scratch: Scratch) -> DataFrame:
-    """The sessions around the new events, and a delete for each stored one that they extend or absorb."""
+    """The sessions that hold new events, and a delete for each stored one that they extend or absorb."""
     earliest = new.agg((F.min("event_time") - timedelta(seconds=gap_seconds)).alias("session_end"))
     days = sessions.ranges_of(earliest)
     stored = sessions.read(days and range(min(days), LAST_RANGE + 1)).where(F.col("session_end") >= earliest.scalar())
     nearby = scratch.save(stored.join(new.select("visitor_id").distinct(), "visitor_id", "left_semi"))
     spans = event_spans(new, "visitor_id", "event_time", gap_seconds)
     merged = scratch.save(merge_spans(nearby.unionByName(spans), "visitor_id", gap_seconds))
-    outdated = nearby.join(merged, _SESSION_KEY, "left_anti")
-    return merged.withColumn(DELETED, F.lit(False)).unionByName(outdated.withColumn(DELETED, F.lit(True)))
+    changed, outdated = merged.join(nearby, merged.columns, "left_anti"), nearby.join(merged, _SESSION_KEY, "left_anti")
+    return changed.withColumn(DELETED, F.lit(False)).unionByName(outdated.withColumn(DELETED, F.lit(True)))
