@@ -23,17 +23,15 @@ def connected_components(edges: DataFrame, scratch: Scratch, finishing_edges: in
 
     ``edges`` has two bigint columns. Loops and edges with a null end are ignored.
     """
-    edges = scratch.save(edges.toDF("a", "b").where("a <> b").distinct())
+    edges, left = scratch.save_measured(edges.toDF("a", "b").where("a <> b").distinct())
     levels: list[DataFrame] = []
-    while True:
+    while left["rows"] > finishing_edges:
         levels.append(scratch.save(_pick_leaders(edges, seed=len(levels))))
         edges, left = scratch.save_measured(_contract(edges, levels[-1]))
-        if left["rows"] <= finishing_edges:
-            break
     if left["rows"]:
         levels.append(scratch.save(edges.coalesce(1).mapInArrow(_join_up, "node bigint, leader bigint")))
 
-    labels = levels.pop()
+    labels = levels.pop() if levels else edges.toDF("node", "leader")
     for level in reversed(levels):
         onward = lookup_join(level, labels.toDF("leader", "final"), "leader", "left")
         labels = onward.selectExpr("node", "coalesce(final, leader) AS leader")
