@@ -111,11 +111,16 @@ def _best_cut(name: str, values: np.ndarray, wanted: np.ndarray) -> tuple[float,
 
 
 def _prune(rule: Rule, examples: Examples, wanted: np.ndarray, held_out: np.ndarray) -> Rule:
-    """The shortest beginning of the rule with the best smoothed precision on the held-out examples."""
+    """The shortest beginning of the rule with the best smoothed precision on the held-out examples.
+
+    A condition that a later one tightens is left out.
+    """
 
     def precision(candidate: Rule) -> float:
         hits = wanted[candidate.covers(examples) & held_out]
         return (hits.sum() + 1) / (len(hits) + 2)
 
     lengths = range(1, len(rule.conditions) + 1)
-    return max((Rule(rule.conditions[:length], rule.outcome) for length in lengths), key=precision)
+    best = max((Rule(rule.conditions[:length], rule.outcome) for length in lengths), key=precision)
+    tightest = {(condition.statistic, condition.above): condition for condition in best.conditions}
+    return Rule(tuple(tightest.values()), rule.outcome)

@@ -19,9 +19,9 @@ from tallyhouse.storage.scratch import Scratch
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 
-# A term is telling if so many toxic examples have it, and hardly any others.
-_TERM_EXAMPLES = 6
-_TERM_PRECISION = 0.9
+# So many imagined harmless examples have every term, which keeps a rare one from looking telling.
+_HARMLESS_USES = 2
+_TERMS_PER_EXAMPLE = 4
 _MOST_TERMS = 2000
 
 
@@ -115,16 +115,19 @@ def _examples(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
 
 
 def _telling_terms(examples: DataFrame) -> tuple[str, ...]:
-    """Each toxic example's two commonest telling terms. Its harmless words are telling too if it has many copies."""
-    uses = examples.where("toxic IS NOT NULL").select(
-        "toxic", F.explode(F.array_distinct(terms(F.col("text")))).alias("term")
-    )
+    """The terms whose examples are nearer to all being toxic than to being so as often as any others.
+
+    Each toxic example names only its commonest few, since its harmless words are telling too if it has near copies.
+    """
+    labelled, own_terms = examples.where("toxic IS NOT NULL"), terms(F.col("text"))
+    halfway = labelled.agg((1 + F.avg("toxic")) / 2).scalar()
     telling = (
-        uses.groupBy("term")
-        .agg(F.sum("toxic").alias("hits"), F.avg("toxic").alias("precision"))
-        .where(F.col("hits") >= _TERM_EXAMPLES)
-        .where(F.col("precision") >= _TERM_PRECISION)
+        labelled.select("toxic", F.explode(F.array_distinct(own_terms)).alias("term"))
+        .groupBy("term")
+        .agg(F.sum("toxic").alias("hits"), F.count("*").alias("uses"))
+        .where(F.col("hits") / (F.col("uses") + _HARMLESS_USES) >= halfway)
     )
     ranked = [row["term"] for row in telling.orderBy(F.desc("hits"), "term").limit(_MOST_TERMS).collect()]
-    leading = F.slice(F.array_intersect(constant(ranked, "array<string>"), terms(F.col("text"))), 1, 2)
-    return tuple(sorted(term for (term,) in examples.where("toxic = 1").select(F.explode(leading)).distinct().collect()))
+    leading = F.slice(F.array_intersect(constant(ranked, "array<string>"), own_terms), 1, _TERMS_PER_EXAMPLE)
+    chosen = labelled.where("toxic = 1").select(F.explode(leading)).distinct()
+    return tuple(sorted(term for (term,) in chosen.collect()))

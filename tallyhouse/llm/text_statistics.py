@@ -22,12 +22,11 @@ def text_counts(text: Column, flagged_terms: Sequence[str] = ()) -> Column:
     - ``n_letters``, ``n_capitals`` and ``n_symbols``, the characters among ``#*$%&|<>``;
     - ``n_lines`` with a word, and ``n_dup_lines`` of these that equal an earlier one;
     - ``n_repeat_words``, which lie in a window of eight words that occurs more than once;
-    - ``n_flagged_terms``, the ``flagged_terms`` that are among the text's :func:`terms`.
+    - ``n_flagged_terms``, those of the text's :func:`terms` that are among ``flagged_terms``, repeats included.
     """
 
     def counts(parts: Column) -> Column:
         words, lines = parts["words"], parts["lines"]
-        flagged = F.array_intersect(parts["terms"], constant(list(flagged_terms), "array<string>"))
         named_counts = {
             "n_words": F.size(words),
             "n_distinct_words": F.size(F.array_distinct(words)),
@@ -38,12 +37,13 @@ def text_counts(text: Column, flagged_terms: Sequence[str] = ()) -> Column:
             "n_lines": F.size(lines),
             "n_dup_lines": _repeats(lines),
             "n_repeat_words": _repeat_words(words),
-            "n_flagged_terms": F.size(flagged),
+            "n_flagged_terms": _uses(parts["terms"], constant(list(flagged_terms), "array<string>")),
         }
         return F.struct(*(count.cast("bigint").alias(name) for name, count in named_counts.items()))
 
     filled_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
-    return let(F.struct(split_words(text).alias("words"), filled_lines.alias("lines"), terms(text).alias("terms")), counts)
+    pieces = F.struct(split_words(text).alias("words"), filled_lines.alias("lines"), terms(text).alias("terms"))
+    return let(pieces, counts)
 
 
 def text_statistics(counts: Column) -> dict[str, Column]:
@@ -61,11 +61,21 @@ def text_statistics(counts: Column) -> dict[str, Column]:
         "distinct_word_share": ratio("n_distinct_words", "n_words"),
         "mean_word_length": ratio("word_chars", "n_words"),
         "words_per_line": ratio("n_words", "n_lines"),
+        "flagged_terms_per_word": ratio("n_flagged_terms", "n_words"),
         "n_words": counts["n_words"],
         "n_flagged_terms": counts["n_flagged_terms"],
     }
 
 
+def _uses(items: Column, wanted: Column) -> Column:
+    """How many items are wanted ones. Most texts have none, which one intersection proves."""
+
+    def add(so_far: Column, item: Column) -> Column:
+        return so_far + F.size(items) - F.size(F.array_remove(items, item))
+
+    return F.aggregate(F.array_intersect(items, wanted), F.lit(0), add)
+
+
 def _repeats(items: Column) -> Column:
     return F.size(items) - F.size(F.array_distinct(items))
 
