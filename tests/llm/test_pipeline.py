@@ -27,7 +27,7 @@ def folder(spark, tmp_path):
     texts = [*map(article, range(160)), *(article(number).replace(" ", "### ") for number in range(160, 180))]
     texts += [article(2), article(3) + " more"]
     rows = [
-        (doc_id, text, *(("de" if " und " in text else "en", text[0], len(text)) if text else (None,) * 3))
+        (doc_id, text, *(("de" if text.count(" und ") > 20 else "en", text[0], len(text)) if text else (None,) * 3))
         for doc_id, text in with_odd_rows(texts)
     ]
     labels = [(doc_id, int(doc_id < 160), 0) for doc_id in range(0, 180, 2)]
