@@ -101,7 +101,8 @@ def _signed(docs: DataFrame, similarity: Similarity) -> DataFrame:
         for batch in in_slices(batches, 2**18):
             bags = shingle_bags(batch["text"], similarity.shingle_words)
             values = pa.array([row.tobytes() for row in signatures(bags, similarity.slots)], pa.binary())
-            yield batch.drop_columns("text").append_column("size", pa.array(bags.sizes)).append_column("signature", values)
+            sized = batch.drop_columns("text").append_column("size", pa.array(bags.sizes))
+            yield sized.append_column("signature", values)
 
     keyed = docs.select(doc_id().alias("doc_id"), text_key().alias("text_key"), whole_text().alias("text"))
     signed = keyed.mapInArrow(sign, "doc_id bigint, text_key string, size bigint, signature binary")
@@ -117,14 +118,13 @@ def _classes(docs: DataFrame, signed: DataFrame, similarity: Similarity, scratch
     )
     members = scratch.save(_bucket_members(nodes, similarity, scratch))
 
-    def linked(candidates: DataFrame) -> DataFrame:
-        return connected_components(_verified_links(docs, scratch.save(candidates), similarity), scratch)
+    def linked(tiled: DataFrame) -> DataFrame:
+        described = tiled.join(nodes.select("node", "text_key", "signature"), "node")
+        candidates = scratch.save(_screened(described, similarity))
+        return scratch.save(connected_components(_verified_links(docs, candidates, similarity), scratch))
 
-    nearby = _screened(_tiles_inside_blocks(members), similarity)
-    turn = F.row_number().over(Window.partitionBy("node").orderBy("band"))
-    first = scratch.save(linked(nearby.withColumn("turn", turn).where(F.col("turn") <= _TILES_IN_FIRST_PASS)))
-    apart = _tiles_across_components(scratch.save(_labelled(members, first, "node")), scratch)
-    second = linked(_screened(apart, similarity))
+    first = linked(_tiles_inside_blocks(members))
+    second = linked(_tiles_across_components(scratch.save(_labelled(members, first, "node")), scratch))
 
     labelled = scratch.save(_labelled(_labelled(nodes.drop("signature"), first, "node"), second, "component"))
     leader = F.min(F.struct(id_rank(), "text_key", "node", "doc_id"))
@@ -144,12 +144,11 @@ def _labelled(rows: DataFrame, components: DataFrame, key: str) -> DataFrame:
 def _bucket_members(nodes: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
     """One row per node and band in which it shares a bucket, with the number of ``blocks`` of that bucket."""
     width = 2 * similarity.band_slots
-    bands = (F.xxhash64(F.lit(band), F.substring("signature", band * width + 1, width)) for band in range(similarity.bands))
+    bands = [F.substring("signature", band * width + 1, width) for band in range(similarity.bands)]
+    buckets = F.array(*(F.xxhash64(F.lit(number), band) for number, band in enumerate(bands)))
     # A load is a share of a block.
     load = F.least(F.greatest(F.col("size") / similarity.block_shingles, F.lit(1 / similarity.block_nodes)), F.lit(0.5))
-    banded = nodes.where("size > 0").select(
-        "node", "text_key", "signature", load.alias("load"), F.posexplode(F.array(*bands)).alias("band", "bucket")
-    )
+    banded = nodes.where("size > 0").select("node", load.alias("load"), F.posexplode(buckets).alias("band", "bucket"))
     sizes = banded.groupBy("bucket").agg(F.count("*").alias("nodes"), F.ceil(F.sum("load")).alias("blocks"))
     return sparse_join(banded, scratch.save(sizes.where("nodes > 1").drop("nodes")), "bucket")
 
@@ -160,7 +159,9 @@ def _block_among(blocks: str) -> Column:
 
 
 def _tiles_inside_blocks(members: DataFrame) -> DataFrame:
-    return members.withColumns(
+    turn = F.row_number().over(Window.partitionBy("node").orderBy("band"))
+    earliest = members.withColumn("turn", turn).where(F.col("turn") <= _TILES_IN_FIRST_PASS)
+    return earliest.withColumns(
         {
             "tile": F.struct("bucket", _block_among("blocks").alias("block")),
             "component": F.col("node"),
@@ -200,14 +201,15 @@ def _screened(tiled: DataFrame, similarity: Similarity) -> DataFrame:
     def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             members, bounds = members_of(batch["members"])
-            values = flat_bytes(members["signature"])[0].view(np.uint16)
-            values, components = values.reshape(-1, similarity.bands, similarity.band_slots), members["component"].to_numpy()
-            close = np.zeros(len(members), bool)
-            for (start, end), covered in zip(pairwise(bounds.tolist()), batch["covered_bands"].to_pylist(), strict=True):
+            slots = flat_bytes(members["signature"])[0].view(np.uint16)
+            values = slots.reshape(-1, similarity.bands, similarity.band_slots)
+            components, close = members["component"].to_numpy(), np.zeros(len(members), bool)
+            for (start, end), covered in zip(pairwise(bounds), batch["covered_bands"].to_pylist(), strict=True):
                 close[start:end] = _has_close_partner(values[start:end], components[start:end], covered, similarity)
             yield members.select(passed_on).filter(close)
 
-    tiles = tiled.groupBy("tile", "covered_bands").agg(F.collect_list(F.struct(*passed_on, "signature")).alias("members"))
+    gathered = F.collect_list(F.struct(*passed_on, "signature")).alias("members")
+    tiles = tiled.groupBy("tile", "covered_bands").agg(gathered)
     return tiles.where("size(members) > 1").drop("tile").mapInArrow(screen, tiled.select(passed_on).schema)
 
 
@@ -233,8 +235,9 @@ def _verify(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterat
     for batch in batches:
         members, bounds = members_of(batch["members"])
         tiles = (members[start:end] for start, end in pairwise(bounds.tolist()))
-        links = np.array([link for tile in tiles for link in _spanning_links(tile, similarity)], np.int64).reshape(-1, 2)
-        yield pa.record_batch({"a": links[:, 0], "b": links[:, 1]})
+        links = [link for tile in tiles for link in _spanning_links(tile, similarity)]
+        a, b = np.array(links, np.int64).reshape(-1, 2).T
+        yield pa.record_batch({"a": a, "b": b})
 
 
 def _spanning_links(tile: pa.RecordBatch, similarity: Similarity) -> Iterator[tuple[int, int]]:
