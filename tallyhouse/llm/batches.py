@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 _SPACE = ord(" ")
-_FOLDING = bytes.maketrans(b"\t\n\v\f\r", b"     ").lower()
+_TO_SPACES = bytes.maketrans(b"\t\n\v\f\r", b"     ")
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -72,10 +72,11 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def hash_words(texts: pa.Array) -> Words:
-    """Split at ASCII white space and hash every word to 64 bits, ignoring the case of A to Z."""
+def hash_words(texts: pa.Array, ignore_case: bool = True) -> Words:
+    """Split at ASCII white space and hash every word to 64 bits. Only the case of A to Z can be ignored."""
     data, text_bounds = flat_bytes(texts)
-    spaced = b" " + np.insert(data, text_bounds[1:], _SPACE).tobytes().translate(_FOLDING) + b" " * 8
+    folding = _TO_SPACES.lower() if ignore_case else _TO_SPACES
+    spaced = b" " + np.insert(data, text_bounds[1:], _SPACE).tobytes().translate(folding) + b" " * 8
     text_bounds = text_bounds + np.arange(1, len(text_bounds) + 1)
     blank = np.frombuffer(spaced, np.uint8) == _SPACE
     edges = np.flatnonzero(blank[1:] != blank[:-1]) + 1

@@ -12,11 +12,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import bounds_of, expand, in_slices, members_of
+from tallyhouse.llm.batches import expand, hash_words, in_slices, members_of, scramble
 from tallyhouse.llm.corpus import PACKED, doc_id, packed, text_key, unpacked, whole_text
 from tallyhouse.llm.expressions import computed_once, let, split_words
 from tallyhouse.llm.joins import attach
@@ -30,13 +29,17 @@ _VARIABLE = "[0-9@]|://"
 # A line takes at least as much of a task's memory as this many tokens.
 _LINE_LOAD = 50
 
+# Per token, ``votes`` says how many lines of the leaf have it in that place.
+_VOTED = "text_key string, line_no int, wording string, votes array<bigint>"
+
 
 @dataclass(frozen=True)
 class TemplateTree:
     """How lines are parsed, and in how many distinct texts a template must occur to count as boilerplate.
 
     A vote leaves the ``leading_tokens`` and at least the share ``constant_share`` of the others as they are. A leaf
-    of more than ``leaf_tokens`` votes through shuffles instead of in one task; that changes no result.
+    of more than ``leaf_tokens`` is dealt into blocks of about that size, whose tallies are added up; that changes no
+    result.
     """
 
     min_documents: int = 5
@@ -86,12 +89,11 @@ def _recurring(lines: DataFrame, template: str, tree: TemplateTree) -> DataFrame
 def _templated_lines(docs: DataFrame, tree: TemplateTree, scratch: Scratch) -> DataFrame:
     """The ``template`` of every line of a distinct text, unless its votes show that it can't recur often enough."""
     lines = _parsed_lines(docs, tree)
-    loads = lines.groupBy("leaf").agg(F.sum(F.greatest("n_tokens", F.lit(_LINE_LOAD))).alias("load"))
-    crowded, measured = scratch.save_measured(loads.where(F.col("load") > tree.leaf_tokens).select("leaf"))
-    voted = _vote_in_tasks(lookup_join(lines, crowded, "leaf", "anti"), tree)
+    blocks = F.ceil(F.sum(F.greatest("n_tokens", F.lit(_LINE_LOAD))) / tree.leaf_tokens)
+    crowded, measured = scratch.save_measured(lines.groupBy("leaf").agg(blocks.alias("blocks")).where("blocks > 1"))
+    voted = _vote_by_leaves(lookup_join(lines, crowded, "leaf", "anti"), tree)
     if measured["rows"]:
-        in_crowded = scratch.save(lookup_join(lines, crowded, "leaf", "semi").distinct())
-        voted = voted.unionByName(_vote_by_shuffles(in_crowded, scratch))
+        voted = voted.unionByName(_vote_by_blocks(lookup_join(lines, crowded, "leaf"), scratch))
 
     leading = F.least(F.size("votes"), F.lit(tree.leading_tokens))
     constants = leading + F.ceil((F.size("votes") - leading) * tree.constant_share).cast("int")
@@ -129,34 +131,61 @@ def _parsed_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     )
 
 
-def _vote_in_tasks(lines: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Add ``votes``: per token, how many lines of the leaf have it in that place. Leaves must be of bounded size."""
-    leaves = lines.groupBy("leaf", "n_tokens").agg(F.collect_set(F.struct("text_key", "line_no", "wording")).alias("lines"))
-    leaves = leaves.where(F.size("lines") >= tree.min_documents)
-    return leaves.mapInArrow(_count_votes, "text_key string, line_no int, wording string, votes array<bigint>")
+def _gathered(lines: DataFrame, *keys: str | Column) -> DataFrame:
+    return lines.groupBy(*keys).agg(F.collect_set(F.struct("text_key", "line_no", "wording")).alias("lines"))
+
 
+def _vote_by_leaves(lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The votes in leaves of a bounded size, each counted in one task."""
 
-def _count_votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def tokens_per_leaf(leaves: pa.RecordBatch) -> np.ndarray:
         return leaves["n_tokens"].to_numpy() * leaves["lines"].value_lengths().to_numpy().astype(np.int64)
 
-    for leaves in in_slices(batches, 2**18, tokens_per_leaf):
-        lines, bounds = members_of(leaves["lines"])
-        widths, leaf_of_line = leaves["n_tokens"].to_numpy(), expand(np.diff(bounds))[0]
-        tokens = pc.split_pattern(lines["wording"], " ").flatten().dictionary_encode()
-        line_of_token, places = expand(widths[leaf_of_line])
-        ballots = (bounds_of(widths)[leaf_of_line[line_of_token]] + places) * len(tokens) + tokens.indices.to_numpy()
-        _, choices, counts = np.unique(ballots, return_inverse=True, return_counts=True)
-        yield lines.append_column("votes", pa.ListArray.from_arrays(bounds_of(widths[leaf_of_line]), counts[choices]))
-
-
-def _vote_by_shuffles(lines: DataFrame, scratch: Scratch) -> DataFrame:
-    """The ``votes`` of :func:`_vote_in_tasks` for leaves of any size. Equal lines cast theirs together."""
-    lines = lines.withColumn("shape", F.sha2("wording", 256))
-    shapes = scratch.save(lines.groupBy("leaf", "shape", "wording").count())
-    tokens = shapes.select("leaf", "shape", "count", F.posexplode(F.split("wording", " ")).alias("place", "token"))
-    ballots = tokens.select("shape", "count", "place", F.xxhash64("leaf", "place", "token").alias("ballot"))
-    tallies = scratch.save(ballots.groupBy("ballot").agg(F.sum("count").alias("votes")))
-    in_order = F.sort_array(F.collect_list(F.struct("place", "votes")))["votes"]
-    votes = lookup_join(ballots, tallies, "ballot").groupBy("shape").agg(in_order.alias("votes"))
-    return lookup_join(lines, scratch.save(votes), "shape").select("text_key", "line_no", "wording", "votes")
+    def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for poll in map(_Poll, in_slices(batches, 2**18, tokens_per_leaf)):
+            yield poll.lines_with(poll.tallies)
+
+    return _gathered(lines, "leaf", "n_tokens").where(F.size("lines") >= tree.min_documents).mapInArrow(vote, _VOTED)
+
+
+def _vote_by_blocks(lines: DataFrame, scratch: Scratch) -> DataFrame:
+    """The votes in leaves of any size. Each of their ``blocks`` is tallied first, so only tallies are added up."""
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _one_by_one(batches):
+            poll = _Poll(block)
+            owners = block["block"].to_numpy().repeat(len(poll.ballots))
+            yield pa.record_batch({"block": owners, "ballot": poll.ballots, "tally": poll.tallies})
+
+    def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _one_by_one(batches):
+            yield _Poll(block).lines_with(block["totals"].flatten().to_numpy())
+
+    dealt = F.xxhash64("leaf", F.pmod(F.xxhash64("text_key", "line_no"), F.col("blocks")))
+    blocks = scratch.save(_gathered(lines, "leaf", dealt.alias("block")))
+    tallies = scratch.save(blocks.mapInArrow(tally, "block bigint, ballot bigint, tally bigint"))
+    totals = tallies.groupBy("ballot").agg(F.sum("tally").alias("total"))
+    in_order = F.sort_array(F.collect_list(F.struct("ballot", "total")))["total"]
+    per_block = lookup_join(tallies, totals, "ballot").groupBy("block").agg(in_order.alias("totals"))
+    return blocks.join(per_block, "block").mapInArrow(vote, _VOTED)
+
+
+def _one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
+
+
+class _Poll:
+    """The ascending ``ballots`` that some groups of lines cast, each for a leaf, place and token, with ``tallies``."""
+
+    def __init__(self, groups: pa.RecordBatch) -> None:
+        self._lines, line_bounds = members_of(groups["lines"])
+        tokens = hash_words(self._lines["wording"], ignore_case=False)
+        line_of_token, places = expand(np.diff(tokens.bounds))
+        leaves = groups["leaf"].to_numpy().repeat(np.diff(line_bounds))[line_of_token]
+        cast = (tokens.hashes + scramble((leaves + places).view(np.uint64))).view(np.int64)
+        self.ballots, self._choices, self.tallies = np.unique(cast, return_inverse=True, return_counts=True)
+        self._bounds = tokens.bounds
+
+    def lines_with(self, totals: np.ndarray) -> pa.RecordBatch:
+        """The lines with their ``votes``, given the total of each ballot."""
+        return self._lines.append_column("votes", pa.ListArray.from_arrays(self._bounds, totals[self._choices]))
