@@ -101,7 +101,9 @@ def collinear_chains(matches: Sequence[Match]) -> Iterator[list[int]]:
             yield chain[::-1]
 
 
-def align_chain(words: list, source: list, chain: Sequence[Match], reach: int, min_identity: float) -> Iterator[Passage]:
+def align_chain(
+    words: list, source: list, chain: Sequence[Match], reach: int, min_identity: float
+) -> Iterator[Passage]:
     """Align the gaps of a chain, and up to ``reach`` words beyond its ends.
 
     A part that falls short of ``min_identity`` is broken at its costliest gap, so it can't hide a close passage.

@@ -121,8 +121,12 @@ def _windows(benchmark: DataFrame, window: int) -> DataFrame:
         .distinct()
     )
     spans = [window, *(2**power for power in reversed(range((window - 1).bit_length())))]
-    options = [F.struct(F.lit(span).alias("span"), _Scheme(span).marks(F.col("window")).alias("marks")) for span in spans]
-    chosen = F.coalesce(*(F.when(F.size("window") >= span, option) for span, option in zip(spans, options, strict=True)))
+    options = [
+        F.struct(F.lit(span).alias("span"), _Scheme(span).marks(F.col("window")).alias("marks")) for span in spans
+    ]
+    chosen = F.coalesce(
+        *(F.when(F.size("window") >= span, option) for span, option in zip(spans, options, strict=True))
+    )
     return windows.withColumn("chosen", computed_once(chosen)).select(
         "item_id", "window", "chosen.span", *_fingerprint_and_place(F.col("chosen.marks")[0], "offset")
     )

@@ -47,7 +47,9 @@ def mentions(text: str) -> list[Mention]:
     for start, end, _ in spans:
         taken[start:end] = b"\1" * (end - start)
     spans += [(start, end, None) for start, end in _possible_spans(text) if taken.find(1, start, end) < 0]
-    return [Mention(start, end, kind, text[start:end].lower(), _patterns(text, start, end)) for start, end, kind in spans]
+    return [
+        Mention(start, end, kind, text[start:end].lower(), _patterns(text, start, end)) for start, end, kind in spans
+    ]
 
 
 def _sure_spans(text: str) -> Iterator[tuple[int, int, str]]:

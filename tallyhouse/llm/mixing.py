@@ -37,7 +37,9 @@ class Mixture:
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if min(self.weights.values(), default=-1) < 0 or min(sum(self.weights.values()), self.volume, self.max_rate) <= 0:
+        if min(self.weights.values(), default=-1) < 0 or min(
+            sum(self.weights.values()), self.volume, self.max_rate
+        ) <= 0:
             raise ValueError("no weight may be negative, and their sum, the volume and max_rate must be positive")
 
 
@@ -65,7 +67,9 @@ def mix_domains(docs: DataFrame, classifier: DomainClassifier, mixture: Mixture)
     """Every row as many times as :func:`mixing_rates` gives it ``copies``, with all its columns unchanged."""
     with Scratch(docs.sparkSession) as scratch:
         rate = _fit_rate(scratch.save(_members(docs, classifier, mixture)), classifier.domains, mixture)
-    rows = packed(docs, draw=_draw(mixture), posteriors=computed_once(classifier.membership(whole_text())["posteriors"]))
+    rows = packed(
+        docs, draw=_draw(mixture), posteriors=computed_once(classifier.membership(whole_text())["posteriors"])
+    )
     return unpacked(rows.withColumn("copy", F.explode(F.array_repeat(F.lit(0), _copies(rate)))))
 
 

@@ -119,7 +119,8 @@ CONTAMINATION_REPORT_SQL = r"""
     stretches AS (
         SELECT row_no, place, width, string_agg(word, ' ') OVER (
             PARTITION BY row_no, width ORDER BY place ROWS BETWEEN CURRENT ROW AND width - 1 FOLLOWING) AS part
-        FROM (SELECT row_no, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM worded WHERE is_document),
+        FROM (SELECT row_no, unnest(words) AS word, generate_subscripts(words, 1) AS place
+              FROM worded WHERE is_document),
              (SELECT DISTINCT len(part) AS width FROM windows)
     ),
     hits AS (

@@ -17,7 +17,9 @@ def span_listing(spans: Column, kinds: Sequence[str]) -> Column:
     return F.array_join(F.sort_array(F.transform(spans, sortable))["entry"], ",")
 
 
-def span_report(spans: Column, base: Column, base_kinds: Sequence[str], other_kinds: Sequence[str] = ()) -> list[Column]:
+def span_report(
+    spans: Column, base: Column, base_kinds: Sequence[str], other_kinds: Sequence[str] = ()
+) -> list[Column]:
     """A count per kind and a digest of the ``base`` spans, and the listing of all ``spans``.
 
     The report shows nothing of what was found, so it can be shared where the texts can't.

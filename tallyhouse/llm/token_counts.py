@@ -104,7 +104,9 @@ def sentencepiece_scores(model_file: str) -> dict[str, float]:
     if (scores == scores.round()).all():
         shares = 1 / np.arange(1, len(ids) + 1)
         scores = np.log(shares / shares.sum())
-    return {model.id_to_piece(number).replace("▁", " "): float(score) for number, score in zip(ids, scores, strict=True)}
+    return {
+        model.id_to_piece(number).replace("▁", " "): float(score) for number, score in zip(ids, scores, strict=True)
+    }
 
 
 def count_tokens(docs: DataFrame, vocabulary: UnigramVocabulary) -> DataFrame:

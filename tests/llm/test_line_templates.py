@@ -10,7 +10,9 @@ from tests.llm.texts import NO_BROADCASTS, assert_extras_kept, documents, prose,
 
 def content(number):
     """Lines that stay: one that only begins like boilerplate, a blank one, a row of numbers and a rare repeat."""
-    return [f"Posted by {prose(number, 6)}", "", f" {number} {number + 1}\t3", f"Only four {prose(300 + number // 4, 2)}"]
+    return [
+        f"Posted by {prose(number, 6)}", "", f" {number} {number + 1}\t3", f"Only four {prose(300 + number // 4, 2)}"
+    ]
 
 
 def page(number):

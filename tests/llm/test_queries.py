@@ -51,7 +51,9 @@ def test_verdicts_rest_on_plain_counts(spark, folder, rows):
 def test_no_line_of_five_distinct_texts_is_left(spark, folder, rows):
     lines = [line for text in {text for _, text in rows} for line in set(text.split("\n"))]
     recurring = {line for line in lines if lines.count(line) >= 5}
-    left = {line for text in values(queries.texts_without_boilerplate(spark, folder), "text") for line in text.split("\n")}
+    left = {
+        line for text in values(queries.texts_without_boilerplate(spark, folder), "text") for line in text.split("\n")
+    }
     assert recurring
     assert not recurring & left
     assert len(left) > 0.97 * len(set(lines) - recurring)

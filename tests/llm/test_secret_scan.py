@@ -11,7 +11,9 @@ from tests.helpers import assert_rows
 from tests.llm import plain
 from tests.llm.texts import documents, with_odd_rows
 
-PIECES = [*"=: '\"\n", "token", "PassWord", "passwd", "api_key", "APIKEY", "ſecret", "İ", "AKIA", "AB12CD", "0f" * 8, "x"]
+PIECES = [
+    *"=: '\"\n", "token", "PassWord", "passwd", "api_key", "APIKEY", "ſecret", "İ", "AKIA", "AB12CD", "0f" * 8, "x"
+]
 
 
 def spelled(number, digits, width):
@@ -24,7 +26,9 @@ def test_hits_give_the_leftmost_matches_of_the_plain_patterns(spark):
     expected = [(n, sorted(plain.spans(text, plain.SECRETS))) for n, text in rows]
     assert {span[2] for _, spans in expected for span in spans} == set(plain.SECRETS)
     found = find_secrets(documents(spark, rows)).selectExpr("doc_id", "sort_array(spans)")
-    assert_rows(found, [(n, [dict(zip(("start", "end", "kind"), s, strict=True)) for s in spans]) for n, spans in expected])
+    assert_rows(
+        found, [(n, [dict(zip(("start", "end", "kind"), s, strict=True)) for s in spans]) for n, spans in expected]
+    )
 
 
 def test_a_key_counts_only_if_its_checksum_holds(spark):

@@ -43,7 +43,9 @@ def test_shards_are_even_and_repeatable_although_half_the_rows_are_alike(spark):
         sharded = assign_shards(docs, ["source", "score"], 8)
     assert_even_runs(sharded, 8)
     places = ["doc_id", "shard", "slot"]
-    assert_rows(assign_shards(docs.repartition(5), ["source", "score"], 8).select(places), tuples(sharded.select(places)))
+    assert_rows(
+        assign_shards(docs.repartition(5), ["source", "score"], 8).select(places), tuples(sharded.select(places))
+    )
 
 
 def test_a_filter_on_either_dimension_skips_most_files(spark, tmp_path):

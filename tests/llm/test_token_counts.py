@@ -22,10 +22,14 @@ def pretokens(text):
 
 def test_counts_equal_those_of_the_best_segmentation(spark):
     generator = random.Random(1)
-    scores = {"".join(generator.choices("abé ", k=generator.randint(1, 4))): -generator.uniform(1, 9) for _ in range(60)}
+    scores = {
+        "".join(generator.choices("abé ", k=generator.randint(1, 4))): -generator.uniform(1, 9) for _ in range(60)
+    }
     rows = with_odd_rows("".join(generator.choices("aaabbbé😀  \n", k=40)) for _ in range(200))
     rows = [row for row in rows if row[0] != 9004]
-    expected = [(n, len(pretokens(text)), sum(plain.token_count(p, scores) for p in pretokens(text))) for n, text in rows]
+    expected = [
+        (n, len(pretokens(text)), sum(plain.token_count(p, scores) for p in pretokens(text))) for n, text in rows
+    ]
     assert_rows(count_tokens(documents(spark, rows), UnigramVocabulary(scores)), expected)
 
 
@@ -43,7 +47,9 @@ def test_a_very_long_word_is_cut_between_characters_and_counted_whole(spark):
 
 def test_documents_count_as_under_a_unigram_tokenizer_and_nearly_as_under_the_models_own(spark):
     model_file = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = [("<unk>", 0.0), *((f"<0x{byte:02X}>", 0.0) for byte in range(256)), *sentencepiece_scores(model_file).items()]
+    pieces = [
+        ("<unk>", 0.0), *((f"<0x{byte:02X}>", 0.0) for byte in range(256)), *sentencepiece_scores(model_file).items()
+    ]
     unigram = Unigram(pieces, 0, True)
     rows = dataset_rows(data_folder("sf0.001"), "documents", ["doc_id", "text"])
     expected = [(doc_id, sum(len(unigram.tokenize(pretoken)) for pretoken in pretokens(text))) for doc_id, text in rows]

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from tests.helpers import frame
 
 # Names that the operators use for their own columns.
-CLASHING_NAMES = ("packed_row", "text_key", "doc_key", "counts", "words", "rank", "weight", "draw", "_salt", "_piece", "a.b")
+CLASHING_NAMES = (
+    "packed_row", "text_key", "doc_key", "counts", "words", "rank", "weight", "draw", "_salt", "_piece", "a.b"
+)
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
