@@ -58,7 +58,9 @@ def take_changes(ledger: Ledger, changes: DataFrame) -> tuple[DataFrame, int]:
     Returns the deciding changes that the ledger still lacks, and how many changes were refused for the first time.
     """
     spec = ledger.trades.state().spec
-    judged = _judged(changes, {key.parent: ledger.namespace.table(key.parent).read() for key in spec.foreign_keys}, spec)
+    judged = _judged(
+        changes, {key.parent: ledger.namespace.table(key.parent).read() for key in spec.foreign_keys}, spec
+    )
     for key in spec.unique_keys:
         if _KEY not in key.columns:
             judged = _with_clashes_refused(judged, ledger.trades.read(), key)
@@ -140,7 +142,9 @@ def _judged(changes: DataFrame, parents: Mapping[str, DataFrame], spec: TableSpe
     Columns that the trades have gained and the feed doesn't know are added with their default.
     """
     gained = {name: kind for name, kind in spec.columns.items() if name not in changes.columns}
-    flagged = changes = changes.withColumns({name: F.lit(spec.defaults.get(name)).cast(kind) for name, kind in gained.items()})
+    flagged = changes = changes.withColumns(
+        {name: F.lit(spec.defaults.get(name)).cast(kind) for name, kind in gained.items()}
+    )
     broken = {check.name: check.is_broken() for check in spec.checks}
     for key in spec.foreign_keys:
         flagged = flag_orphans(flagged, key.column, parents[key.parent], key.parent_column, f"_{key.name}")

@@ -40,7 +40,9 @@ def replay(
 
     step = transfer_steps(policy, checks)
     step[RESULT] = step.pop("outcome")
-    step |= {"first_after": afterwards("source", "source_after"), "second_after": afterwards("target", "target_credited")}
+    step |= {
+        "first_after": afterwards("source", "source_after"), "second_after": afterwards("target", "target_credited")
+    }
     fold = Fold("request_id", ("from_id", "to_id"), ("source", "target"), step)
     results, closing = fold_in_order(taken.select(*TRANSFER_REQUEST_COLUMNS), opening, fold, scratch, task_requests)
     outcomes = requests.join(results, "request_id", "left").select(

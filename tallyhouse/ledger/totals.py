@@ -26,7 +26,9 @@ class TickerTotals:
     def __init__(self, ledger: Ledger) -> None:
         self.ledger = ledger
         self.table = ledger.trades.beside("totals")
-        self._counted = LatestReceipts(self.table.beside("counted"), self.table, _KEY, ledger.trades.state().spec.ranges)
+        self._counted = LatestReceipts(
+            self.table.beside("counted"), self.table, _KEY, ledger.trades.state().spec.ranges
+        )
 
     def rebuild(self) -> None:
         """Total the whole ledger."""

@@ -178,7 +178,9 @@ def with_balances(outcomes: DataFrame, trades: DataFrame, asset: str) -> DataFra
     their requests go through the other join under an id of their own, where they match nothing.
     """
     busy = [trade for trade in busy_keys(outcomes, "from_id", "to_id") if trade is not None]
-    rows, balances = outcomes.select("request_id", "outcome", "from_id", "to_id"), trades.select("transaction_id", asset)
+    rows, balances = outcomes.select(
+        "request_id", "outcome", "from_id", "to_id"
+    ), trades.select("transaction_id", asset)
     for side in ("from", "to"):
         trade, balance = F.col(f"{side}_id"), f"{side}_{asset}"
         is_quiet = trade.isNotNull() & ~trade.isin(busy)

@@ -42,7 +42,9 @@ def lookup_join(
         return rows.join(lookup, key, how)
     salts = _salts(named(key), busy, _partitions(rows))
     # The salt is a hash of the row, so a retried task deals its rows out as before. Maps hash only as text.
-    values = [named(name).cast("string") if "map<" in kind or "variant" in kind else named(name) for name, kind in rows.dtypes]
+    values = [
+        named(name).cast("string") if "map<" in kind or "variant" in kind else named(name) for name, kind in rows.dtypes
+    ]
     salted = rows.withColumn(_SALT, F.when(salts > 1, F.pmod(F.hash(*values), salts)).otherwise(0))
     copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [key, _SALT], how).drop(_SALT)

@@ -85,7 +85,9 @@ def _extend(table: Table, dimension: _Dimension, lines: DataFrame, scratch: Scra
     seen = latest_per_key(seen, [natural_key], ranking)
     known = table.read().join(seen, natural_key, "left_semi")
     latest = latest_per_key(seen.unionByName(known), [natural_key], ranking).drop(key)
-    members, found = scratch.save_measured(latest.join(known.select(natural_key, key), natural_key, "left"), known=F.count(key))
+    members, found = scratch.save_measured(
+        latest.join(known.select(natural_key, key), natural_key, "left"), known=F.count(key)
+    )
     new = number_rows(members.where(F.col(key).isNull()), [natural_key], key, table.state().last_id + 1, scratch)
     changes = members.where(F.col(key).isNotNull()).unionByName(new).withColumn(DELETED, F.lit(False))
     write_changes(table, changes, [key])

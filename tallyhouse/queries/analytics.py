@@ -88,7 +88,9 @@ def predicted_fares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suspicious_fares(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips from 25 January 2024 on that cost over a quarter more or less than the saved model expects."""
-    all_trips, models = read_dataset(spark, data_dir, "taxi_trips"), Export(spark, Scratch(spark).new_path("fare_model"))
+    all_trips, models = read_dataset(spark, data_dir, "taxi_trips"), Export(
+        spark, Scratch(spark).new_path("fare_model")
+    )
     report = fares.train_fare_model(all_trips, _FARE_CUTOFF, models)
     if not models.runs():
         return report.predictions

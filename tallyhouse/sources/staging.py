@@ -128,7 +128,9 @@ class StagingArea:
         """The ``staged_name`` of every replaced or purged file that is still on storage, for a retention job."""
         stored = self._files_in([self.path])
         if file_system.any_match(self.spark, exports := f"{self.path}/{_EXPORTS}/*"):
-            stored = stored.union(as_staged_files(self.spark.read.load(exports, "binaryFile"), self.path, self.csv_format))
+            stored = stored.union(
+                as_staged_files(self.spark.read.load(exports, "binaryFile"), self.path, self.csv_format)
+            )
         return stored.join(self.files(), DELIVERY, "left_anti").select("staged_name")
 
     def _files_in(self, folders: list[str | None]) -> DataFrame:

@@ -68,4 +68,6 @@ class LatestReceipts(Receipts):
             self.log.replace(numbered, TableSpec(dict(numbered.dtypes), ranges=self.ranges), step)
             return
         touched = self.log.ranges_of(numbered)
-        self.log.rewrite(touched, latest_per_key(self.log.read(touched), [self.key], [_RUN]).unionByName(numbered), step)
+        self.log.rewrite(
+            touched, latest_per_key(self.log.read(touched), [self.key], [_RUN]).unionByName(numbered), step
+        )

@@ -131,7 +131,9 @@ class TableSpec:
     def from_dict(cls, stored: Mapping[str, Any]) -> Self:
         """The inverse of :meth:`to_dict`."""
         rules = tuple(_rule_from(**rule) for rule in stored["rules"])
-        layout = {name: kind(**stored[name]) for name, kind in (("buckets", Buckets), ("ranges", Ranges)) if stored.get(name)}
+        layout = {
+            name: kind(**stored[name]) for name, kind in (("buckets", Buckets), ("ranges", Ranges)) if stored.get(name)
+        }
         return cls(**{**stored, "rules": rules, **layout})
 
 

@@ -21,7 +21,9 @@ def replay(trades: Iterable[tuple], requests: Iterable[tuple], lowest_price: flo
         trial = {key: dict(held[key]) for key in (source, target) if key in held}
         legs = ((source, -amount), (target, amount))
         legs_pass = all(
-            _move(trial[key], asset, moved) and trial[key]["price"] >= lowest_price for key, moved in legs if key in trial
+            _move(
+                trial[key], asset, moved
+            ) and trial[key]["price"] >= lowest_price for key, moved in legs if key in trial
         )
         if legs_pass and not (source in trial and trial[source][asset] < amount):
             held |= trial
@@ -41,7 +43,9 @@ def replay_under_guard(trades: Iterable[tuple], requests: Iterable[tuple], guard
         held |= trial if outcome == "applied" else {}
         outcomes.append((request_id, outcome, source, target))
     final = {key: float(trade[asset]) for key, trade in held.items()}
-    return [(guard, number, outcome, final.get(source), final.get(target)) for number, outcome, source, target in outcomes]
+    return [
+        (guard, number, outcome, final.get(source), final.get(target)) for number, outcome, source, target in outcomes
+    ]
 
 
 def _guarded_move(

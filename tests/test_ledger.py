@@ -162,9 +162,13 @@ def test_an_altered_ledger_keeps_its_new_column_and_rules_through_merges_and_tra
 
 def test_a_merge_refuses_only_the_changes_that_break_an_added_key(spark, ledger):
     ledger.namespace.table("platforms").replace(frame(spark, "code string", [("XTB",)]))
-    rules = [Unique("one_size", ("ticker_symbol", "quantity")), ForeignKey("listed", "trading_platform", "platforms", "code")]
+    rules = [
+        Unique("one_size", ("ticker_symbol", "quantity")), ForeignKey("listed", "trading_platform", "platforms", "code")
+    ]
     alter.add_rules(ledger.trades, rules)
-    rows = [change(1, "update", 1, 100), change(2, "insert", 8, 200), change(3, "insert", 9, 7), change(4, "insert", 10, 7)]
+    rows = [
+        change(1, "update", 1, 100), change(2, "insert", 8, 200), change(3, "insert", 9, 7), change(4, "insert", 10, 7)
+    ]
     report = feed.merge_changes(ledger, frame(spark, CHANGE_COLUMNS, [*rows, (*change(5, "insert", 11)[:-1], "ELS")]))
     assert report == MergeReport(refused=3, inserted=1, updated=1)
     refused = ledger.trades.beside("changes_rejects").read().select("change_id", "reason")
@@ -176,7 +180,9 @@ def test_a_bucketed_ledger_takes_every_kind_of_change_without_being_shuffled(spa
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         ledger.insert_trades(pending(spark, (1, None, 80)))
         changes = frame(spark, CHANGE_COLUMNS, [change(1, "delete", 1), change(2, "insert", 9, 9)])
-        aligned, deciding = ledger.trades.state().spec.aligned, feed.deciding_changes(changes, ledger.instruments.read())
+        aligned, deciding = ledger.trades.state().spec.aligned, feed.deciding_changes(
+            changes, ledger.instruments.read()
+        )
         aligned(apply_changes(ledger.trades.read(), aligned(deciding), ["transaction_id"])).explain()
         feed.merge_changes(ledger, changes)
         replay_transfers(ledger, frame(spark, TRANSFER_REQUEST_COLUMNS, [request(1, 8, 9, "30")]))
@@ -233,7 +239,9 @@ def test_totals_take_feed_after_feed_without_writing_or_totalling_the_ledger(spa
 
 def test_deleting_an_unknown_trade_uses_up_no_id(spark, ledger):
     changes = frame(spark, CHANGE_COLUMNS, [change(1, "delete", 2**63 - 1)])
-    close_day(ledger, MONDAY, DayFeeds(pending(spark, (1, MONDAY, 80)), changes, frame(spark, TRANSFER_REQUEST_COLUMNS, [])))
+    close_day(
+        ledger, MONDAY, DayFeeds(pending(spark, (1, MONDAY, 80)), changes, frame(spark, TRANSFER_REQUEST_COLUMNS, []))
+    )
     assert quantities(ledger.trades.read())[8] == 80
 
 

@@ -107,12 +107,16 @@ def test_one_altered_value_in_the_converted_trips_flags_just_its_day(spark, data
     pickup = copy.where("month(tpep_pickup_datetime) = 1").first().tpep_pickup_datetime
     altered = copy.withColumn("vendorid", F.expr(f"if(tpep_pickup_datetime = '{pickup}', -1, vendorid)"))
     monkeypatch.setattr(load_queries, "_converted", lambda *_: {"parquet": altered})
-    assert values(load_queries.reconciled_trips(spark, data_dir).where("NOT same_rows"), "pickup_date") == [pickup.date()]
+    assert values(
+        load_queries.reconciled_trips(spark, data_dir).where("NOT same_rows"), "pickup_date"
+    ) == [pickup.date()]
 
 
 def test_the_star_keeps_its_keys_and_takes_each_line_once(spark, namespace):
     def lines(*rows):
-        export = [("1", product, name, "2", f"{month}/1/2023 9:00", "1.005", "7", "Land") for product, name, month in rows]
+        export = [
+            ("1", product, name, "2", f"{month}/1/2023 9:00", "1.005", "7", "Land") for product, name, month in rows
+        ]
         return retail.clean_lines(frame(spark, retail.EXPORT_COLUMNS, export))
 
     first, second = [("B", "Jug", 2)], [("B", "Old jug", 1), ("A", "Cup", 3), ("A", "Mug", 3)]

@@ -197,7 +197,9 @@ def test_a_tiny_batch_shows_in_the_ledger_while_the_stream_runs(spark, ledger, d
         assert values(reader.sql(query), "quantity") == values(view.read(), "quantity") == [90]
 
 
-@pytest.mark.parametrize(("job", "count"), [(web_logs.count_in_windows, "requests"), (web_logs.track_sessions, "event_count")])
+@pytest.mark.parametrize(
+    ("job", "count"), [(web_logs.count_in_windows, "requests"), (web_logs.track_sessions, "event_count")]
+)
 def test_a_tiny_batch_shows_at_once_and_rewrites_only_its_own_day(spark, namespace, deliver, tmp_path, job, count):
     target = namespace.table("target")
     stream = deliver(RECORD_COLUMNS, *(record(number, str(number), 3600 * number) for number in range(40)))

@@ -46,7 +46,9 @@ def test_a_divided_table_takes_every_kind_of_write_under_its_own_name(spark, tab
     table.clear()
     assert spark.table(table.sql_name).isEmpty()
     clustering.cluster(table, ["id"])
-    assert [entry.name for entry in spark.catalog.listTables(table.namespace.name) if not entry.isTemporary] == ["numbers"]
+    assert [
+        entry.name for entry in spark.catalog.listTables(table.namespace.name) if not entry.isTemporary
+    ] == ["numbers"]
 
 
 def test_a_write_to_several_ranges_shows_wholly_or_not_at_all(spark, table):

@@ -80,7 +80,9 @@ def test_an_added_check_refuses_only_the_requests_that_break_it(spark, ledger):
 
 def test_a_busy_trade_does_not_cost_the_ledger_its_buckets(spark, ledger, capsys):
     clustering.bucket(ledger.trades, "transaction_id", 8)
-    outcomes = spark.range(300).selectExpr("id AS request_id", "'' AS outcome", "1L AS from_id", "nullif(id, 3) AS to_id")
+    outcomes = spark.range(300).selectExpr(
+        "id AS request_id", "'' AS outcome", "1L AS from_id", "nullif(id, 3) AS to_id"
+    )
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         balances = with_balances(outcomes, ledger.trades.read(), "quantity")
         balances.explain()
