@@ -90,7 +90,10 @@ def _hits(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
             lookup_join(candidates, windows, "fingerprint")
             .where(F.when(start >= 0, stretch == F.col("window")))
             .groupBy("text_key", "n_words")
-            .agg(F.sort_array(F.collect_set(span)).alias("spans"), F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+            .agg(
+                F.sort_array(F.collect_set(span)).alias("spans"),
+                F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+            )
             .withColumn("n_hit", covered_length(F.col("spans")))
             .withColumn("contaminated", 100 * F.col("n_hit") >= CONTAMINATED_PERCENT * F.col("n_words"))
         )
