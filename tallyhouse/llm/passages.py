@@ -114,12 +114,12 @@ def _minimizers(kmers: np.ndarray, bounds: np.ndarray, window: int) -> np.ndarra
         step = min(covered, window - covered)
         lowest, covered = np.minimum(lowest[:-step], lowest[step:]), covered + step
     inside = np.arange(len(lowest)) + window <= np.repeat(bounds[1:], np.diff(bounds))[: len(lowest)]
-    picks = lowest[inside].astype(np.uint32).astype(np.int64)
-    # Where one word repeats, every k-mer ties for the lowest; one per window is enough.
-    again = np.zeros(len(picks), bool)
-    again[1:] = (kmers[picks[1:]] == kmers[picks[:-1]]) & (picks[1:] - picks[:-1] <= 1)
+    picks = np.unique(lowest[inside].astype(np.uint32)).astype(np.int64)
     places = picks - bounds[np.searchsorted(bounds, picks, side="right") - 1]
-    return np.unique(picks[~again | (places % window == 0)])
+    # Where a few words repeat over and over, one k-mer keeps tying for the lowest; once per window is enough.
+    again = np.zeros(len(picks), bool)
+    again[1:] = (kmers[picks[1:]] == kmers[picks[:-1]]) & (np.diff(picks) <= places[1:] % window)
+    return picks[~again]
 
 
 def _chain(search: PassageSearch, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
