@@ -5,6 +5,8 @@
    a million comparisons, and not one per pair.
 3. The seeds that a document shares with one source are chained in their order.
 4. Only the excerpts around a chain are brought together and aligned, so two long texts that share little cost little.
+5. Two later holders of a seed may share more with each other than with its first. So the windows of a passage's
+   length that begin along a chain, and that its source lacks, are joined with each other word for word.
 """
 
 from collections.abc import Iterator
@@ -14,24 +16,30 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallyhouse.llm.batches import Words, expand, hash_shingles, hash_words, in_slices, members_of
+from tallyhouse.llm.batches import Words, hash_words, in_slices, members_of
 from tallyhouse.llm.chaining import Match, align_chain, collinear_chains
 from tallyhouse.llm.corpus import PACKED, document_key, id_rank, packed, unpacked, whole_text
 from tallyhouse.llm.expressions import let
 from tallyhouse.llm.joins import attach, sieved, sparse_join
+from tallyhouse.llm.seeding import SEEDS, Kmers
 from tallyhouse.operators.skew import lookup_join
 from tallyhouse.storage.scratch import Scratch
 
-# An excerpt reaches from the UTF-8 offset ``low`` to ``high`` of its text.
-_EXCERPTS = ("low", "high", "source_low", "source_high")
-_PAIR = {"doc_key": pa.string(), "source_key": pa.string(), "source_id": pa.int64()}
-_CHAINS = pa.schema({**_PAIR, **dict.fromkeys(_EXCERPTS, pa.int32()), "matches": pa.list_(pa.list_(pa.int32()))})
+_DOCUMENT = {"doc_key": pa.string(), "rank": pa.int64()}
+_PAIR = {**_DOCUMENT, "source_key": pa.string(), "source_id": pa.int64()}
+_EXCERPTS = dict.fromkeys(("low", "high", "source_low", "source_high"), pa.int32())
 _SPANS = dict.fromkeys(("start", "end", "source_start", "source_end", "n_words"), pa.int32())
-_PASSAGES = pa.schema({**_SPANS, "identity": pa.float64(), "source_id": pa.int64(), "doc_key": pa.string()})
+_PASSAGES = pa.list_(pa.struct({**_SPANS, "identity": pa.float64(), "source_id": pa.int64()}))
+
+_SEEDED = pa.schema({**_DOCUMENT, "seeds": SEEDS})
+# Places and offsets in a chain and its windows count from the excerpt, before which ``skipped`` words lie.
+_ORIGIN = {"skipped": pa.int32(), "low": pa.int32()}
+_CHAINS = pa.schema({**_PAIR, **_ORIGIN, **_EXCERPTS, "matches": pa.list_(pa.list_(pa.int32()))})
+_ALIGNED = pa.schema({**_DOCUMENT, **_ORIGIN, "passages": _PASSAGES, "cut_windows": SEEDS, "open_windows": SEEDS})
 
 
 @dataclass(frozen=True)
@@ -46,14 +54,18 @@ class PassageSearch:
     seed_words: int = 8
     seed_window: int = 16
 
+    def __post_init__(self) -> None:
+        if self.min_words < self.seed_words + self.seed_window - 1:
+            raise ValueError("a passage must be long enough to hold a window of seeds")
+
 
 def cut_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
     """Every row, with its ``passages`` taken out of ``text``. The document with the lowest id keeps a passage.
 
     A passage has ``start`` and ``end`` as UTF-8 offsets in the original text, the same for its source,
     ``source_id``, ``n_words`` and ``identity``. Passages may overlap. Words are separated by white space, and the
-    case of A to Z is ignored. A repeat is missed only if it has no seed, or if each of its seeds first occurs in a
-    document that has too little of the passage.
+    case of A to Z is ignored. A word-for-word repeat is found whichever earlier document has it; a changed one is
+    found if it resembles the first holder of one of its seeds.
 
     Texts of any length are searched whole, and null or empty ones stay as they are. Null ids rank last. Rows with
     the same id, repeated ones included, are not compared with each other. Other columns are kept, except that
@@ -61,11 +73,12 @@ def cut_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch
     """
     texts = docs.select(document_key().alias("doc_key"), id_rank().alias("rank"), whole_text().alias("text"))
     with Scratch(docs.sparkSession) as scratch:
-        pairs = _shared_seeds(texts, search, scratch)
-        chains = scratch.save(pairs.mapInArrow(partial(_chain, search), from_arrow_schema(_CHAINS)))
-        aligned = _with_excerpts(chains, texts).mapInArrow(partial(_align, search), from_arrow_schema(_PASSAGES))
-        passages = F.sort_array(F.collect_set(F.struct(*aligned.drop("doc_key").columns)))
-        found = Scratch(docs.sparkSession).save(aligned.groupBy("doc_key").agg(passages.alias("found")))
+        chains = _chains(texts, search, scratch)
+        aligned = _with_excerpts(chains, texts).mapInArrow(partial(_align, search), from_arrow_schema(_ALIGNED))
+        aligned = scratch.save(aligned)
+        found = aligned.select("doc_key", F.inline("passages")).unionByName(_verbatim(aligned, search, scratch))
+        passages = F.sort_array(F.collect_set(F.struct(*found.drop("doc_key").columns)))
+        found = Scratch(docs.sparkSession).save(found.groupBy("doc_key").agg(passages.alias("found")))
     text = F.col(PACKED)["text"]
     return unpacked(
         attach(packed(docs, doc_key=document_key()), found, "doc_key"),
@@ -74,56 +87,77 @@ def cut_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch
     )
 
 
-def _shared_seeds(texts: DataFrame, search: PassageSearch, scratch: Scratch) -> DataFrame:
-    """Per document and source, the seeds as ``anchors`` in order. There are fewer than the document has words."""
-    seeded = "doc_key string, rank bigint, seeds array<struct<seed:bigint,place:int,low:int,high:int>>"
-    seeded = scratch.save(texts.mapInArrow(partial(_seed, search), seeded))
-    holders = seeded.select("rank", F.explode("seeds.seed").alias("seed")).groupBy("seed")
-    shared = holders.agg(F.min("rank").alias("source_id"), F.max("rank").alias("last_id")).where("source_id < last_id")
-    shared = scratch.save(shared.drop("last_id"))
-    occurrences = scratch.save(sparse_join(seeded.select("doc_key", "rank", F.inline("seeds")), shared, "seed"))
+def _chains(texts: DataFrame, search: PassageSearch, results: Scratch) -> DataFrame:
+    """The saved chains. A document and a source have fewer ``anchors`` than the document has words."""
+    with Scratch(texts.sparkSession) as scratch:
+        seeded = scratch.save(texts.mapInArrow(partial(_seed, search), from_arrow_schema(_SEEDED)))
+        anchors = F.sort_array(F.collect_set(F.struct("place", "source_place", *_EXCERPTS)))
+        pairs = (
+            _with_first_holders(seeded.withColumn("sought", F.lit(True)), scratch)
+            .where("doc_key <> source_key OR place <> source_place")
+            .groupBy(*_PAIR)
+            .agg(anchors.alias("anchors"))
+        )
+        return results.save(pairs.mapInArrow(partial(_chain, search), from_arrow_schema(_CHAINS)))
 
+
+def _with_first_holders(seeded: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each of the ``seeds`` in ``sought`` rows, if an earlier id has one like it, with their first occurrence."""
+    holders = seeded.select("rank", "sought", F.explode("seeds.seed").alias("seed")).groupBy("seed")
+    shared = holders.agg(F.min("rank").alias("source_id"), F.expr("max(if(sought, rank, NULL)) AS last_id"))
+    shared = scratch.save(shared.where("source_id < last_id").drop("last_id"))
+    occurrences = scratch.save(sparse_join(seeded.select(*_DOCUMENT, "sought", F.inline("seeds")), shared, "seed"))
     in_source = [F.col(name).alias(f"source_{name}") for name in ("place", "low", "high")]
     first = F.min(F.struct(F.col("doc_key").alias("source_key"), *in_source))
     firsts = occurrences.where("rank = source_id").groupBy("seed").agg(first.alias("first")).select("seed", "first.*")
-    anchors = F.sort_array(F.collect_set(F.struct("place", "source_place", *_EXCERPTS)))
-    later = occurrences.where("rank > source_id")
-    return lookup_join(later, firsts, "seed").groupBy(*_PAIR).agg(anchors.alias("anchors"))
+    return lookup_join(occurrences.where("sought"), firsts, "seed")
+
+
+def _with_excerpts(chains: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each join cuts its excerpt at once, so a text is shuffled once and not once per chain."""
+    rows = chains
+    for key, side in (("source_key", "source_"), ("doc_key", "")):
+        whole = sieved(texts.select(F.col("doc_key").alias(key), "text"), chains, key).dropDuplicates([key])
+        low, high = F.col(f"{side}low"), F.col(f"{side}high")
+        rows = lookup_join(rows, whole.select(key, F.col("text").cast("binary")), key, keys_from=chains)
+        rows = rows.withColumn(f"{side}excerpt", F.substring("text", low + 1, high - low)).drop("text")
+    return rows
+
+
+def _verbatim(aligned: DataFrame, search: PassageSearch, scratch: Scratch) -> DataFrame:
+    """Passages from the open windows that an earlier document has too. Consecutive windows make one passage."""
+
+    def in_text(window: Column) -> Column:
+        offsets = ((window[name] + F.col("low")).alias(name) for name in ("low", "high"))
+        return F.struct(window["seed"].alias("seed"), (window["place"] + F.col("skipped")).alias("place"), *offsets)
+
+    def windows(column: str, sought: bool) -> DataFrame:
+        return aligned.select(*_DOCUMENT, F.lit(sought).alias("sought"), F.transform(column, in_text).alias("seeds"))
+
+    along = [*_PAIR, "diagonal"]
+    return (
+        _with_first_holders(windows("open_windows", True).union(windows("cut_windows", False)), scratch)
+        .where("rank > source_id")
+        .withColumn("diagonal", F.col("place") - F.col("source_place"))
+        .withColumn("run", F.col("place") - F.dense_rank().over(Window.partitionBy(*along).orderBy("place")))
+        .groupBy(*along, "run")
+        .agg(
+            *(F.min(f"{side}low").alias(f"{side}start") for side in ("", "source_")),
+            *(F.max(f"{side}high").alias(f"{side}end") for side in ("", "source_")),
+            (F.max("place") - F.min("place") + search.min_words).alias("n_words"),
+        )
+        .select("doc_key", *_SPANS, F.lit(1.0).alias("identity"), "source_id")
+    )
 
 
 def _seed(search: PassageSearch, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each seed comes with the excerpt that reaches ``min_words`` to both sides of it."""
     for batch in in_slices(batches):
-        words = hash_words(batch["text"])
-        kmers, bounds = hash_shingles(words, search.seed_words)
-        picks = _minimizers(kmers, bounds, search.seed_window)
-        seed_bounds = np.searchsorted(picks, bounds)
-        owners = expand(np.diff(seed_bounds))[0]
-        places, first_word, end_word = picks - bounds[owners], words.bounds[owners], words.bounds[owners + 1]
-        low = words.starts[first_word + np.maximum(places - search.min_words, 0)]
-        high = words.ends[np.minimum(first_word + places + search.seed_words + search.min_words, end_word) - 1]
-        fields = [kmers[picks].view(np.int64), *(values.astype(np.int32) for values in (places, low, high))]
-        seeds = pa.StructArray.from_arrays(fields, ["seed", "place", "low", "high"])
-        yield batch.drop_columns("text").append_column("seeds", pa.ListArray.from_arrays(seed_bounds, seeds))
-
-
-def _minimizers(kmers: np.ndarray, bounds: np.ndarray, window: int) -> np.ndarray:
-    """The ascending indexes of the k-mers that are the lowest of some ``window`` in a row within one text."""
-    lowest, covered = kmers << np.uint64(32) | np.arange(len(kmers), dtype=np.uint64), 1
-    while covered < window:
-        step = min(covered, window - covered)
-        lowest, covered = np.minimum(lowest[:-step], lowest[step:]), covered + step
-    inside = np.arange(len(lowest)) + window <= np.repeat(bounds[1:], np.diff(bounds))[: len(lowest)]
-    picks = np.unique(lowest[inside].astype(np.uint32)).astype(np.int64)
-    places = picks - bounds[np.searchsorted(bounds, picks, side="right") - 1]
-    # Where a few words repeat over and over, one k-mer keeps tying for the lowest; once per window is enough.
-    again = np.zeros(len(picks), bool)
-    again[1:] = (kmers[picks[1:]] == kmers[picks[:-1]]) & (np.diff(picks) <= places[1:] % window)
-    return picks[~again]
+        picks = Kmers.of(hash_words(batch["text"]), search.seed_words).minimizers(search.seed_window)
+        yield batch.drop_columns("text").append_column("seeds", picks.as_seeds(margin=search.min_words))
 
 
 def _chain(search: PassageSearch, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Anchors that follow closely on one diagonal are one match. A chain's places count from its excerpts."""
+    """Anchors that follow closely on one diagonal are one match."""
     for pairs in in_slices(batches, 2**16, lambda batch: batch["anchors"].value_lengths().to_numpy()):
         anchors, bounds = members_of(pairs["anchors"])
         place, source_place, low, high, source_low, source_high = (values.to_numpy() for values in anchors.columns)
@@ -140,49 +174,49 @@ def _chain(search: PassageSearch, batches: Iterator[pa.RecordBatch]) -> Iterator
                 head, tail = firsts[start + numbers[0]], lasts[start + numbers[-1]]
                 skipped, source_skipped = (max(first - search.min_words, 0) for first in chain[0][:2])
                 moved = [(m.start - skipped, m.source_start - source_skipped, m.length) for m in chain]
-                rows.append((*pair, low[head], high[tail], source_low[head], source_high[tail], moved))
-        yield _batch_of(rows, _CHAINS)
-
-
-def _with_excerpts(chains: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each join cuts its excerpt at once, so a text is shuffled once and not once per chain."""
-    rows = chains
-    for key, side in (("source_key", "source_"), ("doc_key", "")):
-        whole = sieved(texts.select(F.col("doc_key").alias(key), "text"), chains, key).dropDuplicates([key])
-        low, high = F.col(f"{side}low"), F.col(f"{side}high")
-        rows = lookup_join(rows, whole.select(key, F.col("text").cast("binary")), key, keys_from=chains)
-        rows = rows.withColumn(f"{side}excerpt", F.substring("text", low + 1, high - low)).drop("text")
-    return rows
+                rows.append((*pair, skipped, low[head], high[tail], source_low[head], source_high[tail], moved))
+        yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(list(_CHAINS))))
 
 
 def _align(search: PassageSearch, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per chain, its passages and the windows that its source lacks: those inside a passage, and the open ones."""
+
     def hashes(words: Words, row: int) -> list[int]:
         return words.hashes[words.bounds[row] : words.bounds[row + 1]].tolist()
 
     def offsets(words: Words, row: int, start: int, end: int, low: int) -> tuple[int, int]:
         return low + words.starts[words.bounds[row] + start], low + words.ends[words.bounds[row] + end - 1]
 
+    length = search.min_words
     for batch in in_slices(batches, sizes=lambda chains: chains["high"].to_numpy() - chains["low"].to_numpy()):
-        own, source, rows = hash_words(batch["excerpt"]), hash_words(batch["source_excerpt"]), []
-        columns = _tuples(batch, "matches", "low", "source_low", "source_id", "doc_key")
-        for row, (matches, low, source_low, *names) in enumerate(columns):
-            chain = [Match(*match) for match in matches]
-            for found in align_chain(hashes(own, row), hashes(source, row), chain, search.min_words, search.min_identity):
-                if found.end - found.start >= search.min_words:
+        own, source = hash_words(batch["excerpt"]), hash_words(batch["source_excerpt"])
+        passages: list[list[tuple]] = [[] for _ in range(len(batch))]
+        # Per word: whether the window that begins there has its first seed in the chain, and lies in a passage.
+        is_seeded, is_cut = np.zeros((2, len(own.hashes)), bool)
+        columns = _tuples(batch, "matches", "low", "source_low", "rank", "source_id")
+        for row, (matches, low, source_low, rank, source_id) in enumerate(columns):
+            chain, origin = [Match(*match) for match in matches], own.bounds[row]
+            first, last = max(chain[0].start - search.seed_window + 1, 0), chain[-1].end - search.seed_words
+            is_seeded[origin + first : origin + last + 1] = True
+            if rank == source_id:
+                continue
+            for found in align_chain(hashes(own, row), hashes(source, row), chain, length, search.min_identity):
+                if (n_words := found.end - found.start) >= length:
+                    is_cut[origin + found.start : origin + found.end - length + 1] = True
                     span = offsets(own, row, found.start, found.end, low)
                     source_span = offsets(source, row, found.source_start, found.source_end, source_low)
-                    rows.append((*span, *source_span, found.end - found.start, round(found.identity, 4), *names))
-        yield _batch_of(rows, _PASSAGES)
+                    passages[row].append((*span, *source_span, n_words, round(found.identity, 4), source_id))
+        windows = Kmers.of(own, length)
+        windows = windows.only(is_seeded[windows.first_words]).missing_from(Kmers.of(source, length))
+        inside = is_cut[windows.first_words]
+        results = [pa.array(passages, _PASSAGES), windows.only(inside).as_seeds(), windows.only(~inside).as_seeds()]
+        yield pa.record_batch([*batch.select([*_DOCUMENT, *_ORIGIN]).columns, *results], names=_ALIGNED.names)
 
 
 def _tuples(batch: pa.RecordBatch, *names: str) -> Iterator[tuple]:
     return zip(*(batch[name].to_pylist() for name in names), strict=True)
 
 
-def _batch_of(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
-    return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(list(schema))))
-
-
 def _without(text: Column, passages: Column) -> Column:
     """The text outside of sorted passages."""
 
@@ -191,7 +225,8 @@ def _without(text: Column, passages: Column) -> Column:
 
     def remainder(data: Column) -> Column:
         def with_gap(so_far: Column, end: Column) -> Column:
-            return F.array_append(so_far["gaps"], F.substring(data, so_far["reach"] + 1, end - so_far["reach"]).cast("string"))
+            gap = F.substring(data, so_far["reach"] + 1, end - so_far["reach"])
+            return F.array_append(so_far["gaps"], gap.cast("string"))
 
         return F.aggregate(
             passages,

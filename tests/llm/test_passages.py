@@ -1,12 +1,16 @@
 """Chains and alignments against trying everything, and passages planted in made-up documents."""
 
 import random
+import re
 from itertools import pairwise
 
+import pyarrow as pa
 import pytest
 
+from tallyhouse.llm.batches import hash_words
 from tallyhouse.llm.chaining import GAP_COST, Match, align_chain, collinear_chains
 from tallyhouse.llm.passages import cut_repeated_passages
+from tallyhouse.llm.seeding import Kmers
 from tallyhouse.session import session_settings
 from tests.helpers import assert_rows
 from tests.llm import plain
@@ -24,7 +28,9 @@ def test_the_first_chain_is_the_best_and_every_match_is_in_one(seed):
     matches = sorted(Match(*generator.sample(range(400), 2), generator.randint(1, 30)) for _ in range(60))
     best = []
     for match in matches:
-        best.append(match.length + max([0, *(score - gap_cost(a, match) for a, score in zip(matches, best, strict=False))]))
+        best.append(
+            match.length + max([0, *(score - gap_cost(a, match) for a, score in zip(matches, best, strict=False))])
+        )
     chains = [[matches[number] for number in chain] for chain in collinear_chains(matches)]
     score = sum(match.length for match in chains[0]) - sum(gap_cost(*pair) for pair in pairwise(chains[0]))
     assert score == pytest.approx(max(best))
@@ -62,6 +68,38 @@ def test_edited_and_reordered_passages_are_found_and_the_text_between_them_stays
     assert_rows(cut.where("doc_id > 0"), [*expected, (3, f" {prose(2, 40).title()} ", [150, 210], [1.0, 1.0])])
 
 
+def test_a_repeat_is_found_although_its_seeds_first_occur_in_mere_fragments(spark):
+    passage = words(1, 60)
+    fragments = [passage[:45], passage[15:]]
+    texts = [*fragments, [*words(2, 70), *passage, "second"], ["third", *passage, *words(3, 70)]]
+    cut = cut_repeated_passages(documents(spark, enumerate(map(" ".join, texts))))
+    found = cut.where("size(passages) > 0").select("doc_id", "text", "passages.source_id", "passages.n_words")
+    assert_rows(found, [(3, f"third  {prose(3, 70)}", [2], [60])])
+
+
+def test_every_window_that_an_earlier_document_has_lies_in_passages(spark):
+    generator = random.Random(5)
+    sentences = [words(number, generator.randint(9, 30)) for number in range(7)]
+    texts = [" ".join(word for sentence in generator.choices(sentences, k=9) for word in sentence) for _ in range(80)]
+    found = dict(cut_repeated_passages(documents(spark, enumerate(texts))).select("doc_id", "passages").collect())
+    earlier, repeats = set(), 0
+    for doc_id, text in enumerate(texts):
+        cut = {offset for passage in found[doc_id] for offset in range(passage.start, passage.end + 1)}
+        spans = [match.span() for match in re.finditer(r"\S+", text)]
+        windows = [range(first[0], last[1]) for first, last in zip(spans, spans[49:], strict=False)]
+        repeated = [window for window in windows if text[window.start : window.stop] in earlier]
+        assert all(cut.issuperset(window) for window in repeated)
+        earlier.update(text[window.start : window.stop] for window in windows)
+        repeats += len(repeated)
+    assert repeats > 1000
+
+
+@pytest.mark.parametrize("period", [1, 2, 3, 7])
+def test_a_few_words_that_repeat_over_and_over_give_one_seed_per_window(period):
+    text = " ".join(words(1, period) * (1600 // period))
+    assert len(Kmers.of(hash_words(pa.array([text])), 8).minimizers(16).places) in (99, 100)
+
+
 def test_odd_rows_lose_only_what_an_earlier_id_has(spark):
     rows = with_odd_rows([prose(1, 80), "la " * 3000])
     copies = [(None, prose(1, 80)), (9500, prose(9003, 30_000)), (9501, "la " * 3000)]
