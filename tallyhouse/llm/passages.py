@@ -93,7 +93,7 @@ def _chains(texts: DataFrame, search: PassageSearch, results: Scratch) -> DataFr
         seeded = scratch.save(texts.mapInArrow(partial(_seed, search), from_arrow_schema(_SEEDED)))
         anchors = F.sort_array(F.collect_set(F.struct("place", "source_place", *_EXCERPTS)))
         pairs = (
-            _with_first_holders(seeded.withColumn("sought", F.lit(True)), scratch)
+            _with_first_holders(seeded, scratch)
             .where("doc_key <> source_key OR place <> source_place")
             .groupBy(*_PAIR)
             .agg(anchors.alias("anchors"))
@@ -102,15 +102,18 @@ def _chains(texts: DataFrame, search: PassageSearch, results: Scratch) -> DataFr
 
 
 def _with_first_holders(seeded: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each of the ``seeds`` in ``sought`` rows, if an earlier id has one like it, with their first occurrence."""
-    holders = seeded.select("rank", "sought", F.explode("seeds.seed").alias("seed")).groupBy("seed")
-    shared = holders.agg(F.min("rank").alias("source_id"), F.expr("max(if(sought, rank, NULL)) AS last_id"))
+    """Each occurrence of a seed that several ids have, with its first occurrence."""
+    holders = seeded.select("rank", F.explode("seeds.seed").alias("seed")).groupBy("seed")
+    shared = holders.agg(F.min("rank").alias("source_id"), F.max("rank").alias("last_id"))
     shared = scratch.save(shared.where("source_id < last_id").drop("last_id"))
-    occurrences = scratch.save(sparse_join(seeded.select(*_DOCUMENT, "sought", F.inline("seeds")), shared, "seed"))
-    in_source = [F.col(name).alias(f"source_{name}") for name in ("place", "low", "high")]
-    first = F.min(F.struct(F.col("doc_key").alias("source_key"), *in_source))
+    occurrences = scratch.save(sparse_join(seeded.select(*_DOCUMENT, F.inline("seeds")), shared, "seed"))
+    first = F.min(F.struct(F.col("doc_key").alias("source_key"), *_as_source()))
     firsts = occurrences.where("rank = source_id").groupBy("seed").agg(first.alias("first")).select("seed", "first.*")
-    return lookup_join(occurrences.where("sought"), firsts, "seed")
+    return lookup_join(occurrences, firsts, "seed")
+
+
+def _as_source() -> list[Column]:
+    return [F.col(name).alias(f"source_{name}") for name in ("place", "low", "high")]
 
 
 def _with_excerpts(chains: DataFrame, texts: DataFrame) -> DataFrame:
@@ -127,16 +130,19 @@ def _with_excerpts(chains: DataFrame, texts: DataFrame) -> DataFrame:
 def _verbatim(aligned: DataFrame, search: PassageSearch, scratch: Scratch) -> DataFrame:
     """Passages from the open windows that an earlier document has too. Consecutive windows make one passage."""
 
-    def in_text(window: Column) -> Column:
-        offsets = ((window[name] + F.col("low")).alias(name) for name in ("low", "high"))
-        return F.struct(window["seed"].alias("seed"), (window["place"] + F.col("skipped")).alias("place"), *offsets)
-
-    def windows(column: str, sought: bool) -> DataFrame:
-        return aligned.select(*_DOCUMENT, F.lit(sought).alias("sought"), F.transform(column, in_text).alias("seeds"))
+    def windows(column: str) -> DataFrame:
+        return aligned.select(*_DOCUMENT, *_ORIGIN, F.explode(column).alias("w")).selectExpr(
+            *_DOCUMENT, "w.seed", "w.place + skipped AS place", "w.low + low AS low", "w.high + low AS high"
+        )
 
-    along = [*_PAIR, "diagonal"]
+    sought = windows("open_windows")
+    every = sought.withColumn("seeker", F.col("rank")).unionByName(windows("cut_windows"), allowMissingColumns=True)
+    first = F.min(F.struct(F.col("rank").alias("source_id"), *_as_source()))
+    firsts = every.groupBy("seed").agg(first.alias("first"), F.max("seeker").alias("last_id"))
+    firsts = scratch.save(firsts.where("first.source_id < last_id").select("seed", "first.*"))
+    along = ["doc_key", "source_id", "diagonal"]
     return (
-        _with_first_holders(windows("open_windows", True).union(windows("cut_windows", False)), scratch)
+        sparse_join(sought, firsts, "seed")
         .where("rank > source_id")
         .withColumn("diagonal", F.col("place") - F.col("source_place"))
         .withColumn("run", F.col("place") - F.dense_rank().over(Window.partitionBy(*along).orderBy("place")))
