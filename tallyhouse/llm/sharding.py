@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.columns import named
-from tallyhouse.llm.corpus import packed, unpacked, whole_text
+from tallyhouse.llm.corpus import PACKED, packed, unpacked, whole_text
 from tallyhouse.llm.expressions import constant
 from tallyhouse.llm.hilbert import hilbert_index
 from tallyhouse.operators.ordering import PIECE, PLACE, in_ordered_pieces
@@ -34,15 +34,17 @@ def assign_shards(
     the curve. Their totals of the positive ``size``, by default :func:`text_size`, differ from the mean by at most
     the largest row; so a very long text, which is never split, can leave a shard empty.
 
-    A null dimension sorts first and a null text is empty. Ties on the curve go by ``doc_id``, null first, and then
-    by size, so a crowded cell spreads over tasks and shards. Repeated rows get a slot each. Other columns are kept,
-    except that the three results replace any of their names. No rows give none.
+    A null dimension sorts first and a null text is empty. Ties on the curve go by ``doc_id``, null first, then by
+    size and then by a hash of the row, so a crowded cell spreads over tasks and shards, alike in every run. Repeated
+    rows get a slot each. Other columns are kept, except that the three results replace any of their names. No rows
+    give none.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
     curve = hilbert_index(_cells(docs, dimensions, bits), bits)
     rows = packed(docs, curve=curve, id=F.col("doc_id"), weight=text_size() if size is None else size)
-    ordered, total = _in_order(rows, ["curve", "id", "weight"], Scratch(docs.sparkSession))
+    rows = rows.withColumn("tie", F.xxhash64(F.col(PACKED).cast("string")))
+    ordered, total = _in_order(rows, ["curve", "id", "weight", "tie"], Scratch(docs.sparkSession))
     runs = ordered.groupBy(_part_of(total, shards).alias("shard")).agg(F.min("rank"))
     numbers, firsts = zip(*sorted(runs.collect()) or [(0, 0)], strict=True)
     first_ranks = constant(list(firsts), "array<bigint>")

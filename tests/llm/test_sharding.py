@@ -48,6 +48,12 @@ def test_shards_are_even_and_repeatable_although_half_the_rows_are_alike(spark):
     )
 
 
+def test_rows_without_ids_get_the_same_slots_in_any_input_order(spark):
+    rows = [(None, f"text {n:03d}", "hot", 0.5) for n in range(200)]
+    forwards, backwards = (assign_shards(frame(spark, COLUMNS, given), ["source"], 8) for given in (rows, rows[::-1]))
+    assert_rows(forwards, tuples(backwards))
+
+
 def test_a_filter_on_either_dimension_skips_most_files(spark, tmp_path):
     generator = random.Random(2)
     rows = [(n, "text", f"s{generator.randrange(100):02d}", generator.expovariate(1)) for n in range(3200)]
