@@ -233,4 +233,5 @@ COMMANDS = {
     "stream-buys": streams.buys,
     "stream-changes": streams.changes,
     "stream-transfers": streams.transfers,
+    "stream-deliveries": streams.deliveries,
 }

@@ -2,7 +2,12 @@
 
 from tallyhouse.datasets.web_logs import RECORD_COLUMNS
 from tallyhouse.ledger.book import Ledger
-from tallyhouse.ledger.schema import CHANGE_COLUMNS, PENDING_TRADE_COLUMNS, TRANSFER_REQUEST_COLUMNS
+from tallyhouse.ledger.schema import (
+    CHANGE_COLUMNS,
+    PENDING_TRADE_COLUMNS,
+    TRANSFER_DELIVERY_COLUMNS,
+    TRANSFER_REQUEST_COLUMNS,
+)
 from tallyhouse.plans.staged_loads import STAGED_TRADES
 from tallyhouse.sources.csv_files import TEXT_CSV, CsvFormat
 from tallyhouse.streaming import trades, web_logs
@@ -59,3 +64,8 @@ def changes(inbox: Inbox, ledger: Ledger, run: StreamRun) -> None:
 def transfers(inbox: Inbox, ledger: Ledger, run: StreamRun) -> None:
     """Apply transfer requests to the ledger as they arrive, and none twice."""
     trades.follow_transfers(inbox.stream(TRANSFER_REQUEST_COLUMNS), ledger, run)
+
+
+def deliveries(inbox: Inbox, ledger: Ledger, run: StreamRun) -> None:
+    """Apply numbered deliveries of transfer requests to the ledger, each request as it was first received."""
+    trades.follow_deliveries(inbox.stream(TRANSFER_DELIVERY_COLUMNS), ledger, run)

@@ -9,7 +9,7 @@ from tallyhouse.columns import named, quote
 from tallyhouse.ledger.book import Ledger
 from tallyhouse.ledger.schema import TRADES, TRANSFER_REQUEST_COLUMNS
 from tallyhouse.ledger.transfers import ASSETS, EITHER_ASSET, TransferPolicy, checks_in_force, holding, transfer_steps
-from tallyhouse.operators.changes import DELETED
+from tallyhouse.operators.changes import DELETED, earliest_per_key
 from tallyhouse.operators.ordered_fold import KEY, RESULT, TASK_EVENTS, VALUE, Fold, fold_in_order
 from tallyhouse.operators.quality import Check
 from tallyhouse.storage.scratch import Scratch
@@ -61,10 +61,11 @@ def replay_transfers(ledger: Ledger, requests: DataFrame, policy: TransferPolicy
     """Apply the requests that have no outcome yet to the stored trades, in call order; return their number.
 
     Each leg must keep whichever rules the trades have. A ``policy`` takes only the requests for its own asset.
-    Requests are known by their id, so offering one again, after a restart or otherwise, does nothing.
+    Requests are known by their id, so offering one again, after a restart or otherwise, does nothing. Of
+    differing rows under one id, the one that sorts first counts; :func:`replay_deliveries` goes by arrival instead.
     """
     checks, log = checks_in_force(ledger), outcome_log(ledger)
-    new = requests.select(*TRANSFER_REQUEST_COLUMNS).distinct()
+    new = earliest_per_key(requests.select(*TRANSFER_REQUEST_COLUMNS), ["request_id"], list(TRANSFER_REQUEST_COLUMNS))
     if policy.asset:
         new = new.where(F.col("asset") == policy.asset)
     if (done := log.confirmed()) is not None:
@@ -82,6 +83,24 @@ def replay_transfers(ledger: Ledger, requests: DataFrame, policy: TransferPolicy
     return size["rows"]
 
 
+def replay_deliveries(ledger: Ledger, receipts: DataFrame) -> int:
+    """Apply requests that are delivered late or repeatedly, each as it was first received; return their number.
+
+    Deliveries run by ``delivery_no`` and the requests in one by ``request_id``, so the ledger comes out the same
+    whether they are offered one by one or all at once after an outage. Offer each delivery whole. A request that is
+    sent again does nothing, whatever it says then, and also if it was refused before. ``credit`` may be absent.
+    """
+    if "credit" not in receipts.columns:
+        receipts = receipts.withColumn("credit", F.lit(None).cast(TRANSFER_REQUEST_COLUMNS["credit"]))
+    with Scratch(ledger.spark) as scratch:
+        firsts = earliest_per_key(receipts, ["request_id"], ["delivery_no", "receipt_no"])
+        firsts, measured = scratch.save_measured(
+            firsts.sortWithinPartitions("delivery_no"), numbers=F.collect_set("delivery_no")
+        )
+        deliveries = (firsts.where(F.col("delivery_no") == number) for number in sorted(measured["numbers"]))
+        return sum(replay_transfers(ledger, requests) for requests in deliveries)
+
+
 def transfer_statement(ledger: Ledger) -> DataFrame:
     """Each trade's price and quantity, with the number of applied requests that name it."""
     trades = ledger.trades.read().select("transaction_id", "price", "quantity")

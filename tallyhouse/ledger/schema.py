@@ -74,3 +74,6 @@ TRANSFER_REQUEST_COLUMNS = {
     "amount": "decimal(12,2)",
     "credit": "decimal(12,2)",
 }
+
+# A request as it is received. Deliveries arrive in the order of their numbers.
+TRANSFER_DELIVERY_COLUMNS = {"delivery_no": "int", "receipt_no": "bigint", **TRANSFER_REQUEST_COLUMNS}

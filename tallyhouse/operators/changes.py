@@ -3,7 +3,7 @@
 A change is a whole row of its table plus the flag ``deleted``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,9 +20,20 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str | Co
 
     It is an aggregate and not a window, so a key with very many rows sends one row from each task.
     """
+    return _one_per_key(rows, key, order, F.max_by)
+
+
+def earliest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
+    """Like :func:`latest_per_key`, but each key's row with the least ``order``."""
+    return _one_per_key(rows, key, order, F.min_by)
+
+
+def _one_per_key(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str | Column], pick: Callable[[Column, Column], Column]
+) -> DataFrame:
     values = F.struct(*(name for name in rows.columns if name not in key))
-    latest = rows.groupBy(*key).agg(F.max_by(values, F.struct(*order)).alias("_latest"))
-    return latest.select(*key, "_latest.*").select(*rows.columns)
+    picked = rows.groupBy(*key).agg(pick(values, F.struct(*order)).alias("_picked"))
+    return picked.select(*key, "_picked.*").select(*rows.columns)
 
 
 def apply_changes(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.ledger.book import Ledger
 from tallyhouse.ledger.feed import merge_changes
-from tallyhouse.ledger.replay import replay_transfers
+from tallyhouse.ledger.replay import replay_deliveries, replay_transfers
 from tallyhouse.operators.relational import at_least_all
 from tallyhouse.plans.staged_loads import load_files
 from tallyhouse.sources.csv_files import TEXT_CSV, CsvFormat
@@ -59,6 +59,11 @@ def follow_transfers(requests: DataFrame, ledger: Ledger, run: StreamRun) -> Non
     run.for_each_batch(requests, lambda batch, _: replay_transfers(ledger, batch))
 
 
+def follow_deliveries(receipts: DataFrame, ledger: Ledger, run: StreamRun) -> None:
+    """Apply numbered deliveries of transfer requests, with the same result however many of them share a batch."""
+    run.for_each_batch(receipts, lambda batch, _: replay_deliveries(ledger, batch))
+
+
 def load_arriving_files(
     files: DataFrame, target: Table, run: StreamRun, csv_format: CsvFormat = TEXT_CSV
 ) -> None:
