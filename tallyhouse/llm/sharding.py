@@ -7,7 +7,7 @@ The order is made by one range shuffle. Only a summary per partition and per sha
 """
 
 from collections.abc import Sequence
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -44,8 +44,8 @@ def assign_shards(
     curve = hilbert_index(_cells(docs, dimensions, bits), bits)
     rows = packed(docs, curve=curve, id=F.col("doc_id"), weight=text_size() if size is None else size)
     rows = rows.withColumn("tie", F.xxhash64(F.col(PACKED).cast("string")))
-    ordered, total = _in_order(rows, ["curve", "id", "weight", "tie"], Scratch(docs.sparkSession))
-    runs = ordered.groupBy(_part_of(total, shards).alias("shard")).agg(F.min("rank"))
+    ordered, near_cuts = _cut(rows, ["curve", "id", "weight", "tie"], shards, Scratch(docs.sparkSession))
+    runs = near_cuts.groupBy("part").agg(F.min("rank"))
     numbers, firsts = zip(*sorted(runs.collect()) or [(0, 0)], strict=True)
     first_ranks = constant(list(firsts), "array<bigint>")
     run = _last_at_most(first_ranks, len(firsts), F.col("rank"))
@@ -76,10 +76,10 @@ def _cells(docs: DataFrame, dimensions: Sequence[str], bits: int) -> list[Column
     with Scratch(docs.sparkSession) as scratch:
         counts = axes.groupBy("axis", *own_value).agg(F.count("*").alias("weight"))
         # The axes lie one after another and weigh the same, so one running total cuts them all.
-        ordered, total = _in_order(counts, ["axis", *fields], scratch)
-        cell = _part_of(total, len(fields) * 2**bits) % 2**bits
+        _, near_cuts = _cut(counts, ["axis", *fields], len(fields) * 2**bits, scratch)
+        cell = F.col("part") % 2**bits
         lowest = (F.min_by(F.to_json(F.struct(F.col(field).alias("low"))), "rank").alias(field) for field in fields)
-        starts = sorted(ordered.groupBy("axis", cell.alias("cell")).agg(*lowest).collect())
+        starts = sorted(near_cuts.groupBy("axis", cell.alias("cell")).agg(*lowest).collect())
 
     def cell_of(axis: int, field: str) -> Column:
         own = [start for start in starts if start["axis"] == axis]
@@ -91,10 +91,11 @@ def _cells(docs: DataFrame, dimensions: Sequence[str], bits: int) -> list[Column
     return [cell_of(axis, field) for axis, field in enumerate(fields)]
 
 
-def _in_order(rows: DataFrame, order: Sequence[str], scratch: Scratch) -> tuple[DataFrame, int]:
-    """Add each row's ``rank`` from 0 and the ``running`` total of ``weight`` up to it; also give the whole weight.
+def _cut(rows: DataFrame, order: Sequence[str], parts: int, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """All rows with their ``rank`` from 0, and those near a cut with their ``part``, among them each part's first.
 
-    Only ``running`` needs a second shuffle, which Spark leaves out where that column is not read.
+    The ``parts`` are equal stretches of the total ``weight``, and a row belongs to the one that holds its middle.
+    That takes a running total, for which at most two pieces per cut are shuffled again.
     """
     pieces = in_ordered_pieces(rows, order, scratch)
     summaries = pieces.groupBy(PIECE).agg(F.min(PLACE), F.count("*"), F.sum("weight")).collect()
@@ -102,18 +103,23 @@ def _in_order(rows: DataFrame, order: Sequence[str], scratch: Scratch) -> tuple[
     filled = (by_piece.get(piece, (0, 0, 0)) for piece in range(max(by_piece, default=0) + 1))
     places, counts, weights = zip(*filled, strict=True)
     shifts = [before - place for before, place in zip([0, *accumulate(counts[:-1])], places, strict=True)]
-    carried = constant([0, *accumulate(weights)], "array<bigint>")[F.col(PIECE)]
-    added = {
-        "rank": F.col(PLACE) + constant(shifts, "array<bigint>")[F.col(PIECE)],
-        "running": carried + F.sum("weight").over(Window.partitionBy(PIECE).orderBy(PLACE)),
-    }
-    return pieces.withColumns(added), sum(weights)
-
-
-def _part_of(total: int, parts: int) -> Column:
-    """Which of ``parts`` equal stretches of the ``total`` weight holds the middle of a row."""
-    middle = F.col("running") - F.col("weight") / 2
-    return F.least(F.floor(middle * parts / max(total, 1)), F.lit(parts - 1)).cast("int")
+    ranked = pieces.withColumn("rank", F.col(PLACE) + constant(shifts, "array<bigint>")[F.col(PIECE)])
+    bounds = [0, *accumulate(weights)]
+    within_piece = F.sum("weight").over(Window.partitionBy(PIECE).orderBy(PLACE))
+    middle = constant(bounds, "array<bigint>")[F.col(PIECE)] + within_piece - F.col("weight") / 2
+    part = F.least(F.floor(middle * parts / max(bounds[-1], 1)), F.lit(parts - 1)).cast("int")
+    return ranked, ranked.where(F.col(PIECE).isin(_pieces_near_cuts(bounds, parts))).withColumn("part", part)
+
+
+def _pieces_near_cuts(bounds: Sequence[int], parts: int) -> list[int]:
+    """The pieces in which a part can begin: those that hold a cut, and the next, if its last row lies across it."""
+    total, near, part_before = max(bounds[-1], 1), [], -1
+    for piece, (start, end) in enumerate(pairwise(bounds)):
+        if start < end:
+            if part_before < min(end * parts // total, parts - 1):
+                near.append(piece)
+            part_before = start * parts // total
+    return near
 
 
 def _last_at_most(ascending: Column, length: int, value: Column) -> Column:

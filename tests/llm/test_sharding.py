@@ -1,7 +1,7 @@
 """The Hilbert curve, and the shards that are cut along it."""
 
 import random
-from itertools import pairwise, product
+from itertools import accumulate, pairwise, product
 
 import pyarrow.parquet as pq
 import pytest
@@ -48,6 +48,17 @@ def test_shards_are_even_and_repeatable_although_half_the_rows_are_alike(spark):
     )
 
 
+@pytest.mark.parametrize("shards", [3, 25])
+def test_cuts_among_many_pieces_equal_those_of_one_running_total(spark, shards):
+    generator = random.Random(shards)
+    rows = [(n, "x" * generator.choice([0, 3, 20, 900]), "hot", 0.5) for n in range(150)]
+    with session_settings(spark, MANY_PIECES | {"spark.sql.shuffle.partitions": "60"}):
+        sharded = assign_shards(frame(spark, COLUMNS, rows), ["source"], shards)
+    bounds = [0, *accumulate(len(row[1]) + 1 for row in rows)]
+    expected = [(start + end) * shards // (2 * bounds[-1]) for start, end in pairwise(bounds)]
+    assert_rows(sharded.select("doc_id", "shard"), enumerate(expected))
+
+
 def test_rows_without_ids_get_the_same_slots_in_any_input_order(spark):
     rows = [(None, f"text {n:03d}", "hot", 0.5) for n in range(200)]
     forwards, backwards = (assign_shards(frame(spark, COLUMNS, given), ["source"], 8) for given in (rows, rows[::-1]))
