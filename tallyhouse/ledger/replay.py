@@ -88,12 +88,14 @@ def replay_deliveries(ledger: Ledger, receipts: DataFrame) -> int:
 
     Deliveries run by ``delivery_no`` and the requests in one by ``request_id``, so the ledger comes out the same
     whether they are offered one by one or all at once after an outage. Offer each delivery whole. A request that is
-    sent again does nothing, whatever it says then, and also if it was refused before. ``credit`` may be absent.
+    sent again does nothing, whatever it says then, and also if it was refused before. ``credit`` may be absent,
+    and rows without a ``delivery_no`` come last.
     """
     if "credit" not in receipts.columns:
         receipts = receipts.withColumn("credit", F.lit(None).cast(TRANSFER_REQUEST_COLUMNS["credit"]))
     with Scratch(ledger.spark) as scratch:
-        firsts = earliest_per_key(receipts, ["request_id"], ["delivery_no", "receipt_no"])
+        numbered = receipts.fillna({"delivery_no": 2**31 - 1})
+        firsts = earliest_per_key(numbered, ["request_id"], ["delivery_no", "receipt_no"])
         firsts, measured = scratch.save_measured(
             firsts.sortWithinPartitions("delivery_no"), numbers=F.collect_set("delivery_no")
         )

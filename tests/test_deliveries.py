@@ -1,6 +1,6 @@
 """Transfer requests that are delivered late, more than once, or again with another amount."""
 
-from tallyhouse.ledger.replay import outcome_log, replay_transfers, transfer_statement
+from tallyhouse.ledger.replay import outcome_log, replay_deliveries, replay_transfers, transfer_statement
 from tallyhouse.ledger.schema import TRANSFER_DELIVERY_COLUMNS, TRANSFER_REQUEST_COLUMNS
 from tallyhouse.queries.transfers import replayed_deliveries
 from tallyhouse.streaming.runner import Inbox, StreamRun
@@ -25,6 +25,13 @@ def test_versions_of_a_request_in_one_batch_are_applied_once(spark, ledger):
     assert values(outcome_log(ledger).confirmed(), "request_id") == [1]
 
 
+def test_a_receipt_without_a_delivery_comes_last_and_is_not_lost(spark, ledger):
+    first, late = request(2, 3, 1, "100"), request(1, 1, 2, "100")
+    receipts = [(None, 1, *request(2, 3, 1, "5")), (None, 2, *late), (1, 3, *first)]
+    assert replay_deliveries(ledger, frame(spark, TRANSFER_DELIVERY_COLUMNS, receipts)) == 2
+    assert_rows(transfer_statement(ledger), brute_force.replay(small_ledger.TRADES, [first, (3, *late[1:])]))
+
+
 def test_a_restarted_stream_takes_deliveries_in_turn_and_requests_as_first_received(spark, ledger, tmp_path):
     # The late request 1 is covered only because request 2 has run before it.
     receipts = [
