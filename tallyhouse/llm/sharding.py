@@ -19,6 +19,9 @@ from tallyhouse.llm.hilbert import hilbert_index
 from tallyhouse.operators.ordering import PIECE, PLACE, in_ordered_pieces
 from tallyhouse.storage.scratch import Scratch
 
+# In the range shuffle, so many bytes of text count as much as one more row.
+_BYTES_PER_STAND_IN = 1024
+
 
 def text_size() -> Column:
     """What a document takes up in a shard: the UTF-8 bytes of its text and one for a separator."""
@@ -44,7 +47,8 @@ def assign_shards(
     curve = hilbert_index(_cells(docs, dimensions, bits), bits)
     rows = packed(docs, curve=curve, id=F.col("doc_id"), weight=text_size() if size is None else size)
     rows = rows.withColumn("tie", F.xxhash64(F.col(PACKED).cast("string")))
-    ordered, near_cuts = _cut(rows, ["curve", "id", "weight", "tie"], shards, Scratch(docs.sparkSession))
+    in_pieces = _in_pieces_of_even_bytes if "text" in docs.columns else in_ordered_pieces
+    ordered, near_cuts = _cut(in_pieces(rows, ["curve", "id", "weight", "tie"], Scratch(docs.sparkSession)), shards)
     runs = near_cuts.groupBy("part").agg(F.min("rank"))
     numbers, firsts = zip(*sorted(runs.collect()) or [(0, 0)], strict=True)
     first_ranks = constant(list(firsts), "array<bigint>")
@@ -76,7 +80,7 @@ def _cells(docs: DataFrame, dimensions: Sequence[str], bits: int) -> list[Column
     with Scratch(docs.sparkSession) as scratch:
         counts = axes.groupBy("axis", *own_value).agg(F.count("*").alias("weight"))
         # The axes lie one after another and weigh the same, so one running total cuts them all.
-        _, near_cuts = _cut(counts, ["axis", *fields], len(fields) * 2**bits, scratch)
+        _, near_cuts = _cut(in_ordered_pieces(counts, ["axis", *fields], scratch), len(fields) * 2**bits)
         cell = F.col("part") % 2**bits
         lowest = (F.min_by(F.to_json(F.struct(F.col(field).alias("low"))), "rank").alias(field) for field in fields)
         starts = sorted(near_cuts.groupBy("axis", cell.alias("cell")).agg(*lowest).collect())
@@ -91,13 +95,32 @@ def _cells(docs: DataFrame, dimensions: Sequence[str], bits: int) -> list[Column
     return [cell_of(axis, field) for axis, field in enumerate(fields)]
 
 
-def _cut(rows: DataFrame, order: Sequence[str], parts: int, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+def _in_pieces_of_even_bytes(rows: DataFrame, order: Sequence[str], scratch: Scratch) -> DataFrame:
+    """:func:`in_ordered_pieces` for packed rows that carry their texts.
+
+    Spark gives every range equally many rows, and the curve brings the longest texts together. So a row takes along
+    stand-ins, in proportion to its bytes, which hold only its place in the order and go after the shuffle.
+    """
+    text_bytes = F.coalesce(F.octet_length(F.col(PACKED)["text"].cast("string")), F.lit(0))
+    is_real = F.col("stand_in") == 0
+    return scratch.save(
+        rows.withColumn("stand_in", F.explode(F.sequence(F.lit(0), F.floor(text_bytes / _BYTES_PER_STAND_IN))))
+        .select(F.when(is_real, F.col(PACKED)).alias(PACKED), *order)
+        .repartitionByRange(*order)
+        # The optimizer moves no filter past a partition's id, so the stand-ins do reach the shuffle.
+        .withColumn(PIECE, F.spark_partition_id())
+        .where(F.col(PACKED).isNotNull())
+        .sortWithinPartitions(*order)
+        .withColumn(PLACE, F.monotonically_increasing_id())
+    )
+
+
+def _cut(pieces: DataFrame, parts: int) -> tuple[DataFrame, DataFrame]:
     """All rows with their ``rank`` from 0, and those near a cut with their ``part``, among them each part's first.
 
     The ``parts`` are equal stretches of the total ``weight``, and a row belongs to the one that holds its middle.
     That takes a running total, for which at most two pieces per cut are shuffled again.
     """
-    pieces = in_ordered_pieces(rows, order, scratch)
     summaries = pieces.groupBy(PIECE).agg(F.min(PLACE), F.count("*"), F.sum("weight")).collect()
     by_piece = {piece: summary for piece, *summary in summaries}
     filled = (by_piece.get(piece, (0, 0, 0)) for piece in range(max(by_piece, default=0) + 1))

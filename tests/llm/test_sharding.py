@@ -59,6 +59,16 @@ def test_cuts_among_many_pieces_equal_those_of_one_running_total(spark, shards):
     assert_rows(sharded.select("doc_id", "shard"), enumerate(expected))
 
 
+def test_long_texts_that_lie_together_on_the_curve_are_spread_over_tasks(spark):
+    lengths = [50_000 if n % 10 == 0 else 100 for n in range(800)]
+    docs = frame(spark, COLUMNS, [(n, "x" * length, "hot", float(length)) for n, length in enumerate(lengths)])
+    with session_settings(spark, MANY_PIECES):
+        sharded = assign_shards(docs, ["score"], 4)
+    assert_even_runs(sharded, 4)
+    by_task = sharded.withColumn("file", F.input_file_name()).groupBy("file").agg(F.sum(text_size()))
+    assert max(size for _, size in tuples(by_task)) < sum(lengths) / 4
+
+
 def test_rows_without_ids_get_the_same_slots_in_any_input_order(spark):
     rows = [(None, f"text {n:03d}", "hot", 0.5) for n in range(200)]
     forwards, backwards = (assign_shards(frame(spark, COLUMNS, given), ["source"], 8) for given in (rows, rows[::-1]))
