@@ -1,6 +1,7 @@
 """Winnowing against comparing every window."""
 
 import random
+import string
 
 import pytest
 
@@ -44,6 +45,13 @@ def test_a_document_goes_once_a_twentieth_of_it_is_hit(spark):
     assert_extras_kept(kept, docs)
 
 
+def test_only_the_case_of_ascii_letters_is_ignored(spark):
+    items = frame(spark, ITEMS, [(1, f"{string.ascii_lowercase} é k")])
+    endings = ["é K", "É K", "é \N{KELVIN SIGN}"]
+    docs = documents(spark, enumerate(f"{string.ascii_uppercase}{string.punctuation}{end}" for end in endings))
+    assert_rows(find_contamination(docs, items).select("doc_id", "n_words", "n_hit"), [(0, 3, 3), (1, 3, 0), (2, 3, 0)])
+
+
 def test_either_table_may_be_empty(spark):
     found = find_contamination(documents(spark, [(1, "two words")]), frame(spark, ITEMS, []))
     assert_rows(found, [(1, 2, 0, [], [], False)])
