@@ -7,6 +7,7 @@
 4. Only the excerpts around a chain are brought together and aligned, so two long texts that share little cost little.
 5. Two later holders of a seed may share more with each other than with its first. So the windows of a passage's
    length that begin along a chain, and that its source lacks, are joined with each other word for word.
+6. That cuts the bulk cheaply. :mod:`tallyhouse.llm.leftovers` searches the rest, with seeds that no passage can lack.
 """
 
 from collections.abc import Iterator
@@ -22,9 +23,11 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.llm.batches import Words, hash_words, in_slices, members_of
 from tallyhouse.llm.chaining import Match, align_chain, collinear_chains
+from tallyhouse.llm.contexts import Likeness
 from tallyhouse.llm.corpus import PACKED, document_key, id_rank, packed, unpacked, whole_text
 from tallyhouse.llm.expressions import let
 from tallyhouse.llm.joins import attach, sieved, sparse_join
+from tallyhouse.llm.leftovers import leftover_passages
 from tallyhouse.llm.seeding import SEEDS, Kmers
 from tallyhouse.operators.skew import lookup_join
 from tallyhouse.storage.scratch import Scratch
@@ -46,7 +49,8 @@ _ALIGNED = pa.schema({**_DOCUMENT, **_ORIGIN, "passages": _PASSAGES, "cut_window
 class PassageSearch:
     """A passage has ``min_words`` words, of which the share ``min_identity`` needs no edit.
 
-    Every unchanged stretch of ``seed_words + seed_window - 1`` words is sure to hold a seed.
+    Every unchanged stretch of ``seed_words + seed_window - 1`` words is sure to hold a seed of the first, sparse
+    search. The seeds of the second follow from ``min_words`` and ``min_identity``: four words by default.
     """
 
     min_words: int = 50
@@ -64,8 +68,9 @@ def cut_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch
 
     A passage has ``start`` and ``end`` as UTF-8 offsets in the original text, the same for its source,
     ``source_id``, ``n_words`` and ``identity``. Passages may overlap. Words are separated by white space, and the
-    case of A to Z is ignored. A word-for-word repeat is found whichever earlier document has it; a changed one is
-    found if it resembles the first holder of one of its seeds.
+    case of A to Z is ignored. A repeat is found whichever earlier document has it and however its changes are
+    spread. A passage begins and ends with an unchanged word, but not a lone one beyond several edits in a row.
+    A long changed passage may come in overlapping parts.
 
     Texts of any length are searched whole, and null or empty ones stay as they are. Null ids rank last. Rows with
     the same id, repeated ones included, are not compared with each other. Other columns are kept, except that
@@ -77,6 +82,8 @@ def cut_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch
         aligned = _with_excerpts(chains, texts).mapInArrow(partial(_align, search), from_arrow_schema(_ALIGNED))
         aligned = scratch.save(aligned)
         found = aligned.select("doc_key", F.inline("passages")).unionByName(_verbatim(aligned, search, scratch))
+        found, likeness = scratch.save(found), Likeness(search.min_words, search.min_identity)
+        found = found.unionByName(leftover_passages(texts, found, likeness, scratch))
         passages = F.sort_array(F.collect_set(F.struct(*found.drop("doc_key").columns)))
         found = Scratch(docs.sparkSession).save(found.groupBy("doc_key").agg(passages.alias("found")))
     text = F.col(PACKED)["text"]

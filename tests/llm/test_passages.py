@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 from itertools import pairwise
 
 import pyarrow as pa
@@ -68,6 +69,43 @@ def test_edited_and_reordered_passages_are_found_and_the_text_between_them_stays
     assert_rows(cut.where("doc_id > 0"), [*expected, (3, f" {prose(2, 40).title()} ", [150, 210], [1.0, 1.0])])
 
 
+def changed(passage, places):
+    # The changes are made up for the tests.
+    return [f"{word}{place}" if place in places else word for place, word in enumerate(passage)]
+
+
+def assert_true_passages(texts, found):
+    for doc_id, passages in found.items():
+        for passage in passages:
+            own = texts[doc_id][passage.start : passage.end].split()
+            source = texts[passage.source_id][passage.source_start : passage.source_end].split()
+            assert passage.source_id < doc_id
+            assert len(own) == passage.n_words >= 50
+            assert 5 * plain.edit_distance(own, source) <= max(len(own), len(source))
+
+
+def test_copies_are_found_down_to_the_least_identity_however_their_changes_are_spread(spark):
+    generator = random.Random(3)
+    kinds = {
+        "every tenth": lambda source: changed(source[:60], range(5, 60, 10)),
+        "every eighth": lambda source: changed(source, range(4, 300, 8)),
+        "9 of 60": lambda source: changed(source[:60], generator.sample(range(1, 59), 9)),
+        "12 of 60": lambda source: changed(source[:60], generator.sample(range(1, 59), 12)),
+        "every fifth": lambda source: changed(source[:50], range(2, 50, 5)),
+        "left out": lambda source: [word for place, word in enumerate(source[:65]) if place % 5 != 2],
+        "put in": lambda source: " ".join(word + " new" * (n % 4 == 1) for n, word in enumerate(source[:40])).split(),
+        "too many": lambda source: changed(source[:50], generator.sample(range(1, 49), 11)),
+    }
+    planted = [(kind, words(number, 300)) for number, kind in enumerate([*kinds] * 40)]
+    texts = [" ".join(text) for kind, source in planted for text in (source, ["own", *kinds[kind](source), "own"])]
+    found = dict(cut_repeated_passages(documents(spark, enumerate(texts))).select("doc_id", "passages").collect())
+    counts = Counter(kind for number, (kind, _) in enumerate(planted) if found[2 * number + 1])
+    assert dict(counts) == {kind: 40 for kind in kinds if kind != "too many"}
+    assert all(a.end >= b.start for a, b in pairwise(found[3]))
+    assert len(texts[3][found[3][0].start : found[3][-1].end].split()) >= 296
+    assert_true_passages(texts, found)
+
+
 def test_a_repeat_is_found_although_its_seeds_first_occur_in_mere_fragments(spark):
     passage = words(1, 60)
     fragments = [passage[:45], passage[15:]]
