@@ -2,7 +2,7 @@
 
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import pairwise
 
 import pyarrow as pa
@@ -106,6 +106,17 @@ def test_copies_are_found_down_to_the_least_identity_however_their_changes_are_s
     assert_true_passages(texts, found)
 
 
+def test_a_changed_repeat_is_found_behind_any_number_of_fragments(spark, monkeypatch):
+    monkeypatch.setattr("tallyhouse.llm.leftovers._TILE_SIDE", defaultdict(lambda: 8))
+    passage = words(1, 60)
+    fragments = [[f"before{n}", *(passage[15:] if n % 2 else passage[:45]), f"after{n}"] for n in range(60)]
+    texts = [*fragments, [*words(2, 70), *passage, "second"], ["third", *changed(passage, [30]), *words(3, 70)]]
+    with session_settings(spark, NO_BROADCASTS):
+        cut = cut_repeated_passages(documents(spark, enumerate(map(" ".join, texts))))
+    found = cut.where("size(passages) > 0").select("doc_id", "text", "passages.source_id", "passages.identity")
+    assert_rows(found, [(61, f"third  {prose(3, 70)}", [60], [0.9833])])
+
+
 def test_a_repeat_is_found_although_its_seeds_first_occur_in_mere_fragments(spark):
     passage = words(1, 60)
     fragments = [passage[:45], passage[15:]]
