@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.corpus import doc_id, ids_and_texts, packed, unpacked, whole_text
 from tallyhouse.llm.decision_lists import Rule, first_match, learn_rules
 from tallyhouse.llm.expressions import computed_once, constant
-from tallyhouse.llm.text_statistics import terms, text_counts, text_statistics
+from tallyhouse.llm.text_statistics import stems, terms, text_counts, text_statistics
 from tallyhouse.storage.scratch import Scratch
 
 MIN_WORDS = 20
@@ -27,10 +27,11 @@ _MOST_TERMS = 2000
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Ordered ``rules`` that each reject a text, and the terms that their ``n_flagged_terms`` counts."""
+    """Ordered ``rules`` that each reject a text, and what their ``n_flagged_terms`` and ``stem_score`` go by."""
 
     rules: tuple[Rule, ...] = ()
     flagged_terms: tuple[str, ...] = ()
+    stem_weights: tuple[tuple[str, float], ...] = ()
 
 
 def learn_quality_model(docs: DataFrame, labels: DataFrame, max_examples: int = 10_000) -> QualityModel:
@@ -42,11 +43,11 @@ def learn_quality_model(docs: DataFrame, labels: DataFrame, max_examples: int =
     """
     with Scratch(docs.sparkSession) as scratch:
         examples = scratch.save(_examples(docs, labels, max_examples))
-        flagged = _telling_terms(examples)
+        flagged, weights = _telling_terms(examples), _stem_weights(examples)
         counts = F.col("counts")
         statistics = text_statistics(counts)
         rows = (
-            examples.withColumn("counts", computed_once(text_counts(F.col("text"), flagged)))
+            examples.withColumn("counts", computed_once(text_counts(F.col("text"), flagged, weights)))
             .where(_base_reason(counts).isNull())
             .select(F.xxhash64("text"), "low_quality", "toxic", *statistics.values())
             .collect()
@@ -54,7 +55,7 @@ def learn_quality_model(docs: DataFrame, labels: DataFrame, max_examples: int =
     table = np.array([row[1:] for row in sorted(rows, key=lambda row: row[0])], float)
     low_quality, toxic, *values = table.reshape(len(rows), 2 + len(statistics)).T
     rules = learn_rules(dict(zip(statistics, values, strict=True)), {"low_quality": low_quality, "toxic": toxic})
-    return QualityModel(tuple(rules), flagged)
+    return QualityModel(tuple(rules), flagged, weights)
 
 
 def judge_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -64,19 +65,21 @@ def judge_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     are measured whole; null or empty ones have no words and are ``too_short``. Null ids and repeated rows are
     passed on, other columns are ignored, and no rows give none.
     """
-    counted = docs.select(
-        doc_id().alias("doc_id"), computed_once(text_counts(whole_text(), model.flagged_terms)).alias("counts")
-    )
+    counted = docs.select(doc_id().alias("doc_id"), _counts(model).alias("counts"))
     verdict = _verdict(F.col("counts"), model)
     return counted.select("doc_id", "counts.*", *(value.alias(name) for name, value in verdict.items()))
 
 
 def drop_low_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """The rows that :func:`judge_quality` keeps, with all their columns unchanged."""
-    counted = packed(docs, counts=computed_once(text_counts(whole_text(), model.flagged_terms)))
+    counted = packed(docs, counts=_counts(model))
     return unpacked(counted.where(_verdict(F.col("counts"), model)["kept"]))
 
 
+def _counts(model: QualityModel) -> Column:
+    return computed_once(text_counts(whole_text(), model.flagged_terms, model.stem_weights))
+
+
 def _verdict(counts: Column, model: QualityModel) -> dict[str, Column]:
     base, learned = _base_reason(counts), first_match(model.rules, text_statistics(counts))
     reason = F.coalesce(base, learned["outcome"])
@@ -131,3 +134,14 @@ def _telling_terms(examples: DataFrame) -> tuple[str, ...]:
     leading = F.slice(F.array_intersect(constant(ranked, "array<string>"), own_terms), 1, _TERMS_PER_EXAMPLE)
     chosen = labelled.where("toxic = 1").select(F.explode(leading)).distinct()
     return tuple(sorted(term for (term,) in chosen.collect()))
+
+
+def _stem_weights(examples: DataFrame) -> tuple[tuple[str, float], ...]:
+    """Every stem whose smoothed log odds of standing in a toxic example are positive, with these.
+
+    Terms that are each too rare to be flagged pool their evidence in their stem, and a text adds up that of its terms.
+    """
+    used = examples.where("toxic IS NOT NULL").select("toxic", F.explode(stems(terms(F.col("text")))).alias("stem"))
+    odds = F.sum("toxic") / (F.sum(1 - F.col("toxic")) + _HARMLESS_USES)
+    weighed = used.groupBy("stem").agg(odds.alias("odds")).where("odds > 1").select("stem", F.log("odds"))
+    return tuple(sorted(map(tuple, weighed.collect())))

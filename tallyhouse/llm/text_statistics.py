@@ -1,13 +1,14 @@
 """Counts and shares that describe the quality of a text, as built-in expressions on its own row."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.expressions import constant, covered_length, let, sliding, split_words
+from tallyhouse.llm.expressions import constant, covered_length, let, sliding, split_words, total
 
 REPEAT_WINDOW = 8
+STEM_LETTERS = 5
 
 
 def terms(text: Column) -> Column:
@@ -15,14 +16,22 @@ def terms(text: Column) -> Column:
     return split_words(F.lower(text), r"\P{L}+")
 
 
-def text_counts(text: Column, flagged_terms: Sequence[str] = ()) -> Column:
-    """A struct of bigint counts for a non-null text. Words are separated by ASCII white space.
+def stems(text_terms: Column) -> Column:
+    """The first letters of each distinct term, which the forms and compounds of a word have in common."""
+    return F.transform(F.array_distinct(text_terms), lambda term: F.substring(term, 1, STEM_LETTERS))
+
+
+def text_counts(
+    text: Column, flagged_terms: Sequence[str] = (), stem_weights: Sequence[tuple[str, float]] = ()
+) -> Column:
+    """A struct of bigint counts and one score for a non-null text. Words are separated by ASCII white space.
 
     - ``n_words``, ``n_distinct_words`` and ``word_chars``, the code points in words;
     - ``n_letters``, ``n_capitals`` and ``n_symbols``, the characters among ``#*$%&|<>``;
     - ``n_lines`` with a word, and ``n_dup_lines`` of these that equal an earlier one;
     - ``n_repeat_words``, which lie in a window of eight words that occurs more than once;
-    - ``n_flagged_terms``, those of the text's :func:`terms` that are among ``flagged_terms``, repeats included.
+    - ``n_flagged_terms``, those of the text's :func:`terms` that are among ``flagged_terms``, repeats included;
+    - ``stem_score``, the sum of the ``stem_weights`` of the text's :func:`stems`.
     """
 
     def counts(parts: Column) -> Column:
@@ -39,7 +48,8 @@ def text_counts(text: Column, flagged_terms: Sequence[str] = ()) -> Column:
             "n_repeat_words": _repeat_words(words),
             "n_flagged_terms": _uses(parts["terms"], constant(list(flagged_terms), "array<string>")),
         }
-        return F.struct(*(count.cast("bigint").alias(name) for name, count in named_counts.items()))
+        score = let(stems(parts["terms"]), lambda own: _weight(own, dict(stem_weights))).alias("stem_score")
+        return F.struct(*(count.cast("bigint").alias(name) for name, count in named_counts.items()), score)
 
     filled_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
     pieces = F.struct(split_words(text).alias("words"), filled_lines.alias("lines"), terms(text).alias("terms"))
@@ -61,6 +71,8 @@ def text_statistics(counts: Column) -> dict[str, Column]:
         "distinct_word_share": ratio("n_distinct_words", "n_words"),
         "mean_word_length": ratio("word_chars", "n_words"),
         "words_per_line": ratio("n_words", "n_lines"),
+        # Of equally good statistics a rule takes the earlier, and stems also cover terms that no example has.
+        "stem_score": counts["stem_score"],
         "flagged_terms_per_word": ratio("n_flagged_terms", "n_words"),
         "n_words": counts["n_words"],
         "n_flagged_terms": counts["n_flagged_terms"],
@@ -76,6 +88,17 @@ def _uses(items: Column, wanted: Column) -> Column:
     return F.aggregate(F.array_intersect(items, wanted), F.lit(0), add)
 
 
+def _weight(items: Column, weights: Mapping[str, float]) -> Column:
+    """The sum of the items' weights. Few have one, and only these are looked up."""
+    names, values = constant(list(weights), "array<string>"), constant(list(weights.values()), "array<double>")
+
+    def of_all_uses(item: Column) -> Column:
+        uses = F.size(items) - F.size(F.array_remove(items, item))
+        return uses * F.element_at(values, F.array_position(names, item).cast("int"))
+
+    return total(F.transform(F.array_intersect(items, names), of_all_uses))
+
+
 def _repeats(items: Column) -> Column:
     return F.size(items) - F.size(F.array_distinct(items))
 

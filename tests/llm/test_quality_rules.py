@@ -60,6 +60,16 @@ def test_learned_rules_reject_unseen_junk_and_toxic_texts_and_keep_the_clean(spa
     assert max(kept["junk"], kept["toxic"]) < 0.05
 
 
+def test_few_labels_are_enough_to_reject_texts_whose_toxic_terms_are_rare(spark):
+    docs, labels = (read_dataset(spark, data_folder("sf0.01"), name) for name in ("documents", "labels"))
+    unseen = [417, 441, 908]
+    model = learn_quality_model(docs, labels.where(~F.col("doc_id").isin(unseen)))
+    judged = judge_quality(docs, model).where("NOT base_failed").join(labels, "doc_id").collect()
+    assert np.mean([row.kept for row in judged if row.toxic]) < 0.05
+    assert np.mean([row.kept for row in judged if row.quality and not row.toxic]) > 0.99
+    assert [row.reason for row in judged if row.doc_id in unseen] == ["toxic"] * 3
+
+
 def test_null_contradictory_and_absent_labels_teach_nothing(spark):
     docs = documents(spark, with_odd_rows(prose(number, 30) for number in range(9)))
     labels = [(None, 0, 1), (0, None, None), *((number, verdict, 0) for number in range(1, 9) for verdict in (0, 1))]
