@@ -5,21 +5,22 @@ on what follows, so the forward (Viterbi) score is computed once per trie node,
 pre-token's count is read at its terminal node. Nothing is shuffled, so frequent words can't pile up anywhere.
 """
 
+from collections import deque
 from collections.abc import Iterator, Mapping
 from itertools import pairwise
 from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 
-from tallyhouse.llm.batches import bounds_of, expand, flat_bytes, in_slices
+from tallyhouse.llm.batches import bounds_of, flat_bytes, in_slices
 from tallyhouse.llm.corpus import ids_and_texts
 
-# A longer run without white space becomes several pre-tokens, which bounds the depth of the trie.
-LONGEST_PRETOKEN = 512
-
+# A pre-token of more bytes is segmented on its own, since a trie level with few nodes is slow. The count is the same.
+_TRIE_DEPTH = 512
 # So much text shares one trie.
 _SLICE_BYTES = 8 * 2**20
 # A byte on its own scores this much less than the rarest piece, so it is used only where no piece fits.
@@ -70,9 +71,31 @@ class UnigramVocabulary:
         self._endings = _Trie.of(pa.array(pieces.keys(), pa.binary()))
         self._scores = np.full(len(self._endings.edges), -np.inf)
         self._scores[self._endings.terminals] = list(pieces.values())
+        self._ending_scores = {piece[:length]: -np.inf for piece in pieces for length in range(1, len(piece))} | pieces
 
     def count_tokens(self, pretokens: pa.Array) -> np.ndarray:
         """The number of pieces in the likeliest segmentation of each pre-token."""
+        is_long = pc.binary_length(pretokens).to_numpy() > _TRIE_DEPTH
+        long = pretokens.filter(is_long).cast(pa.large_binary())
+        counts = np.zeros(len(pretokens), np.int64)
+        counts[~is_long] = self._count_in_trie(pretokens.filter(~is_long))
+        counts[is_long] = [self._count_alone(pretoken) for pretoken in long.to_pylist()]
+        return counts
+
+    def _count_alone(self, pretoken: bytes) -> int:
+        """A plain Viterbi pass, which keeps scores and counts only as far back as the longest piece reaches."""
+        backwards, recent = pretoken[::-1], deque([(0.0, 0)], len(self._endings.levels))
+        for end in reversed(range(len(backwards))):
+            best = (-np.inf, 0)
+            for start, (forward, count) in enumerate(recent, end + 1):
+                if (score := self._ending_scores.get(backwards[end:start])) is None:
+                    break
+                if forward + score >= best[0]:
+                    best = (forward + score, count + 1)
+            recent.appendleft(best)
+        return recent[0][1]
+
+    def _count_in_trie(self, pretokens: pa.Array) -> np.ndarray:
         trie = _Trie.of(pretokens)
         forward = np.full(len(trie.edges), -np.inf)
         forward[0] = 0.0
@@ -139,14 +162,6 @@ def _pretokenize(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     begins = np.zeros(len(data) + 1, bool)
     begins[1:-1] = (space[1:] & ~space[:-1]) | newline[1:] | newline[:-1]
     begins[bounds] = True
-    offsets = _with_long_runs_cut(np.flatnonzero(begins), data)
+    offsets = np.flatnonzero(begins)
     pretokens = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, *map(pa.py_buffer, (offsets, data))])
     return pretokens, np.searchsorted(offsets, bounds)
-
-
-def _with_long_runs_cut(offsets: np.ndarray, data: np.ndarray) -> np.ndarray:
-    runs, parts = expand((np.diff(offsets) - 1) // LONGEST_PRETOKEN)
-    cuts = offsets[runs] + (parts + 1) * LONGEST_PRETOKEN
-    while (inside_character := data[cuts] >> 6 == 0b10).any():
-        cuts -= inside_character
-    return np.insert(offsets, runs + 1, cuts)

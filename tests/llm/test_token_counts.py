@@ -33,12 +33,24 @@ def test_counts_equal_those_of_the_best_segmentation(spark):
     assert_rows(count_tokens(documents(spark, rows), UnigramVocabulary(scores)), expected)
 
 
+def test_a_long_run_is_one_pretoken_and_gets_its_best_segmentation(spark):
+    generator = random.Random(2)
+    scores = {"".join(generator.choices("abé", k=generator.randint(1, 6))): -generator.uniform(1, 9) for _ in range(90)}
+    runs = ["".join(generator.choices("ab", k=length)) for length in (510, 511, 512, 513, 1100)]
+    rows = list(enumerate([*runs, "ab " + "".join(generator.choices("aaabbbéé😀", k=900)) + " ba"]))
+    expected = [
+        (n, len(pretokens(text)), sum(plain.token_count(p, scores) for p in pretokens(text))) for n, text in rows
+    ]
+    assert_rows(count_tokens(documents(spark, rows), UnigramVocabulary(scores)), expected)
+
+
 def test_a_tie_goes_to_the_longer_last_piece():
     vocabulary = UnigramVocabulary({"a": -1.0, "b": -1.0, "ab": -2.0})
     assert vocabulary.count_tokens(pa.array(["ab", "a", "abab", "ba"])).tolist() == [1, 1, 2, 2]
+    assert vocabulary.count_tokens(pa.array(["ab" * 600])).tolist() == [600]
 
 
-def test_a_very_long_word_is_cut_between_characters_and_counted_whole(spark):
+def test_a_very_long_word_is_counted_whole(spark):
     vocabulary = UnigramVocabulary({" ": -1.0, "€": -1.0})
     assert values(count_tokens(documents(spark, [(1, "€" * 300_000)]), vocabulary), "n_tokens") == [300_001]
     assert_rows(count_tokens(documents(spark, [(1, None)]), vocabulary), [(1, 0, 0)])
