@@ -4,12 +4,15 @@ import random
 import re
 from collections import Counter, defaultdict
 from itertools import pairwise
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
 
+from tallyhouse.llm import leftovers
 from tallyhouse.llm.batches import hash_words
 from tallyhouse.llm.chaining import GAP_COST, Match, align_chain, collinear_chains
+from tallyhouse.llm.contexts import ROUGH_WORD, Contexts, Likeness
 from tallyhouse.llm.passages import cut_repeated_passages
 from tallyhouse.llm.seeding import Kmers
 from tallyhouse.session import session_settings
@@ -117,6 +120,41 @@ def test_a_changed_repeat_is_found_behind_any_number_of_fragments(spark, monkeyp
     assert_rows(found, [(61, f"third  {prose(3, 70)}", [60], [0.9833])])
 
 
+def shuffle_files(spark):
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+    return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+
+def test_contexts_travel_in_waves_of_the_size_of_the_text_and_leave_no_shuffle_files(spark, monkeypatch):
+    sources = [words(number, 4000) for number in range(4)]
+    copies = [["before", *changed(source[500:550], range(2, 50, 5)), "after"] for source in sources]
+    texts = [" ".join(text) for text in sources + copies]
+    tiles, waves = leftovers._tiles, []
+
+    def weighed_tiles(*arguments):
+        wave = tiles(*arguments)
+        waves.append(sum(len(member.context) for tile in wave.select("*").collect() for member in tile.members))
+        return wave
+
+    monkeypatch.setattr(leftovers, "_tiles", weighed_tiles)
+    monkeypatch.setattr(leftovers, "_LEAST_WAVE_BYTES", 1, raising=False)
+    earlier = shuffle_files(spark)
+    cut = cut_repeated_passages(documents(spark, enumerate(texts)))
+    assert max(waves) < sum(map(len, texts)) < sum(waves)
+    assert shuffle_files(spark) <= earlier
+    assert_rows(cut.select("doc_id", "text"), list(enumerate(texts[:4] + ["before  after"] * 4)))
+
+
+@pytest.mark.parametrize(("held", "paired"), [(20, False), (38, False), (40, True), (60, True)])
+def test_a_run_of_one_word_is_screened_out_unless_its_holder_has_that_word_often_enough(held, paired):
+    def member(rank, run, other):
+        context = bytes([7] * run + [other] * (104 - run))
+        return {"rank": rank, "seeks": rank > 0, "places": [0], "context": context}
+
+    tile = pa.array([[member(0, held, 8), member(1, 60, 9)]])
+    assert Contexts(tile, ROUGH_WORD, Likeness(50, 0.8)).with_partner().tolist() == [paired, paired]
+
+
 def test_a_repeat_is_found_although_its_seeds_first_occur_in_mere_fragments(spark):
     passage = words(1, 60)
     fragments = [passage[:45], passage[15:]]
