@@ -120,6 +120,47 @@ def test_a_changed_repeat_is_found_behind_any_number_of_fragments(spark, monkeyp
     assert_rows(found, [(61, f"third  {prose(3, 70)}", [60], [0.9833])])
 
 
+@pytest.fixture
+def screened(monkeypatch):
+    """The members of all tiles that are screened, once per tile."""
+    tiles, members = leftovers._tiles, []
+
+    def listed_tiles(chosen, texts, record, likeness):
+        if record == ROUGH_WORD:
+            members.extend(chosen.collect())
+        return tiles(chosen, texts, record, likeness)
+
+    monkeypatch.setattr(leftovers, "_tiles", listed_tiles)
+    return members
+
+
+@pytest.mark.parametrize("wave_bytes", [2**28, 2**19])
+def test_holders_of_a_common_line_do_not_all_meet_but_repeats_around_it_go(spark, monkeypatch, screened, wave_bytes):
+    monkeypatch.setattr(leftovers, "_TILE_SIDE", defaultdict(lambda: 8))
+    monkeypatch.setattr(leftovers, "_LEAST_WAVE_BYTES", wave_bytes)
+    line = words(0, 14)
+    texts = [[*words(1000 + number, 40), *line, *words(2000 + number, 40)] for number in range(200)]
+    # Outside of the line, no four words in a row stay unchanged.
+    texts += [
+        changed(texts[20][4:54], range(3, 36, 4)),
+        changed(texts[90][40:90], range(14, 50, 4)),
+        changed(texts[199][24:74], [*range(3, 16, 4), *range(30, 50, 4)]),
+    ]
+    with session_settings(spark, NO_BROADCASTS):
+        cut = cut_repeated_passages(documents(spark, enumerate(map(" ".join, texts))))
+    found = cut.where("size(passages) > 0").select("doc_id", "text", "passages.source_id")
+    assert_rows(found, [(200, "", [20]), (201, "", [90]), (202, "", [199])])
+    assert len(screened) < len(texts)
+
+
+def test_the_original_stands_for_its_word_for_word_copies(spark, screened):
+    source = words(1, 300)
+    texts = [source] * 30 + [changed(source[100:150], range(2, 50, 5))]
+    cut = cut_repeated_passages(documents(spark, enumerate(map(" ".join, texts))))
+    assert_rows(cut.where("doc_id > 0").select("text", "passages.source_id"), [("", [0])] * 30)
+    assert {member.doc for member in screened} == {0, 30}
+
+
 def shuffle_files(spark):
     folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
     return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
