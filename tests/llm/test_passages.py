@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 from itertools import pairwise
 from pathlib import Path
@@ -13,6 +14,7 @@ from tallyhouse.llm import leftovers
 from tallyhouse.llm.batches import hash_words
 from tallyhouse.llm.chaining import GAP_COST, Match, align_chain, collinear_chains
 from tallyhouse.llm.contexts import ROUGH_WORD, Contexts, Likeness
+from tallyhouse.llm.crowds import pack_runs
 from tallyhouse.llm.passages import cut_repeated_passages
 from tallyhouse.llm.seeding import Kmers
 from tallyhouse.session import session_settings
@@ -51,6 +53,12 @@ def test_a_gap_costs_its_edit_distance(seed):
     assert passage.edits == plain.edit_distance(gap, other)
 
 
+@pytest.mark.parametrize(("unchanged", "end"), [(4, 60), (5, 66)])
+def test_an_end_crosses_an_edit_only_for_enough_unchanged_words(unchanged, end):
+    own, source = ([*words(1, 60), word, *words(2, unchanged), *[word] * 20] for word in ("own", "source"))
+    assert [passage.end for passage in align_chain(own, source, [Match(0, 0, 55)], 50, 0.8)] == [end]
+
+
 def test_exact_passages_go_from_fifty_words_on_and_the_first_holder_keeps_them(spark):
     rows, expected = [], []
     for number in range(300):
@@ -161,6 +169,51 @@ def test_the_original_stands_for_its_word_for_word_copies(spark, screened):
     assert {member.doc for member in screened} == {0, 30}
 
 
+def test_fragments_of_a_common_line_do_not_make_its_texts_meet_at_every_word(spark, screened):
+    line = words(0, 14)
+    texts = [["stray", *line[place : place + 4]] for place in range(1, 11)]
+    texts += [[*words(1000 + number, 40), *line, *words(2000 + number, 40)] for number in range(30)]
+    texts.append(changed(texts[20][42:92], [2, *range(14, 48, 4)]))
+    cut = cut_repeated_passages(documents(spark, enumerate(map(" ".join, texts))))
+    assert_rows(cut.where("size(passages) > 0").select("doc_id", "text", "passages.source_id"), [(40, "", [20])])
+    held = {place for member in screened if member.doc == 25 and not member.seeks for place in member.places}
+    assert held == {40, 45}
+
+
+def test_word_for_word_copies_add_nothing_to_the_buckets_of_their_seeds():
+    text, ids = prose(1, 300), list(range(100))
+    cut = pa.struct({"start": pa.int32(), "end": pa.int32(), "unchanged": pa.bool_()})
+    cuts = pa.array([[]] + [[(0, len(text), True)]] * 99, pa.list_(cut))
+    batch = pa.record_batch({"doc": ids, "rank": ids, "text": [text] * 100, "cuts": cuts})
+    packs = leftovers._pack(Likeness(50, 0.8), range(1), [batch[:50], batch[50:]])
+    assert [pack["size"].to_pylist() for pack in packs] == [[297], []]
+
+
+def with_peak_megabytes(work):
+    tracemalloc.start()
+    try:
+        return work(), tracemalloc.get_traced_memory()[1] / 2**20
+    finally:
+        tracemalloc.stop()
+
+
+def test_the_runs_around_a_common_seed_are_packed_in_little_memory():
+    wanted = [[{"member": n, "seed": 7, "rank": n, "seeks": False, "first": 100, "last": 100}] * 8 for n in range(1000)]
+    batch = pa.record_batch({"text": [prose(1, 204)] * 1000, "wanted": wanted})
+    packs = pack_runs(Likeness(50, 0.8), range(8), [batch])
+    runs, peak = with_peak_megabytes(lambda: sum(sum(pack["size"].to_pylist()) for pack in packs))
+    assert runs == 8000 * 202
+    assert peak < 64
+
+
+def test_one_seeker_meets_a_full_tile_of_holders_in_little_memory():
+    contexts = [random.Random(number).randbytes(204) for number in [*range(4096), 77]]
+    members = [{"rank": n, "seeks": n == 4096, "places": [100], "context": c} for n, c in enumerate(contexts)]
+    paired, peak = with_peak_megabytes(Contexts(pa.array([members]), ROUGH_WORD, Likeness(50, 0.8)).with_partner)
+    assert paired.nonzero()[0].tolist() == [77, 4096]
+    assert peak < 40
+
+
 def shuffle_files(spark):
     folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
     return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
