@@ -2,12 +2,14 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.columns import FLOATING_TYPES, named, quote, require_columns
 from tallyhouse.functions.numbers import null_if_nan
 from tallyhouse.functions.text import names_where, null_if_marker
+from tallyhouse.operators.sieve import MAY_MATCH, SIEVE_KEYS, tested
+from tallyhouse.storage.scratch import Scratch, observed
 
 
 def drop_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -45,11 +47,16 @@ def complete_distinct_rows(rows: DataFrame) -> DataFrame:
 
 
 def drop_audit(rows: DataFrame) -> DataFrame:
-    """Account for what :func:`complete_distinct_rows` removes, for each pattern of missing columns."""
-    copies = null_nans(rows).groupBy(*map(named, rows.columns)).agg(F.count("*").alias("_copies"))
+    """Account for what :func:`complete_distinct_rows` removes, for each pattern of missing columns.
+
+    Only rows that may have a copy are shuffled and compared value by value; the others are counted by pattern where
+    they are read. Telling them apart takes a pass of its own, so the rows should come from storage.
+    """
     pattern = names_where({name: named(name).isNull() for name in rows.columns})
-    counts = copies.groupBy(pattern.alias("missing_columns")).agg(
-        F.sum("_copies").alias("input_rows"), F.count("*").alias("distinct_rows")
+    groups = _group_copies(null_nans(rows), pattern)
+    distinct = F.when(F.isnull("_unique_pattern"), 1).otherwise(F.col("_rows"))
+    counts = groups.groupBy(F.coalesce("_unique_pattern", pattern).alias("missing_columns")).agg(
+        F.sum("_rows").alias("input_rows"), F.zeroifnull(F.sum(distinct)).alias("distinct_rows")
     )
     return counts.selectExpr(
         "missing_columns",
@@ -58,3 +65,29 @@ def drop_audit(rows: DataFrame) -> DataFrame:
         "if(missing_columns = '', 0, distinct_rows) AS incomplete_dropped",
         "if(missing_columns = '', distinct_rows, 0) AS rows_kept",
     )
+
+
+def _group_copies(rows: DataFrame, pattern: Column) -> DataFrame:
+    """The distinct rows, each with its number of copies as ``_rows``.
+
+    Rows that their hash shows to be unique are instead counted together, under their ``_unique_pattern``.
+    """
+    count = F.count("*").alias("_rows")
+    hashed = rows.withColumn("_hash", _row_hash(rows))
+    hashes, seen = observed(hashed.groupBy("_hash").agg(count))
+    repeated, size = Scratch(rows.sparkSession).save_measured(hashes.where("_rows > 1").select("_hash"))
+    # A filter that most rows pass would only add to the tasks' memory.
+    if size["rows"] > min(seen.get["rows"] / 2, SIEVE_KEYS):
+        return rows.groupBy(*map(named, rows.columns)).agg(count, F.lit(None).alias("_unique_pattern"))
+    may_repeat = F.col(MAY_MATCH)
+    values = [F.when(may_repeat, named(name)).alias(name) for name in rows.columns]
+    unique_pattern = F.when(~may_repeat, pattern).alias("_unique_pattern")
+    return tested(hashed, repeated, "_hash", "left").groupBy(unique_pattern, *values).agg(count)
+
+
+def _row_hash(rows: DataFrame) -> Column:
+    """A hash that equal rows share. Maps and collated text can be equal in other bytes, so their content stays out."""
+    values = [
+        named(name).isNull() if "map<" in kind or " collate " in kind else named(name) for name, kind in rows.dtypes
+    ]
+    return F.xxhash64(*values)

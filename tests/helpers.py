@@ -11,6 +11,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -56,6 +57,20 @@ def stopping_at(table: Table, method: str) -> Iterator[None]:
         yield
 
 
+def shuffled_rows(rows: DataFrame) -> int:
+    """Run the plan of ``rows`` and count the rows that pass through its shuffles."""
+
+    def total(node: JavaObject) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return total(node.plan())
+        own = node.longMetric("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        children = node.children()
+        return own + sum(total(children.apply(place)) for place in range(children.size()))
+
+    rows.collect()
+    return total(rows._jdf.queryExecution().executedPlan().finalPhysicalPlan())
+
+
 def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples, in a fixed order."""
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows

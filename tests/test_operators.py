@@ -16,7 +16,7 @@ from tallyhouse.operators.skew import busy_keys, lookup_join
 from tallyhouse.session import session_settings
 from tallyhouse.sources.literals import literal_rows
 from tests import brute_force
-from tests.helpers import assert_rows, failing, frame, tuples
+from tests.helpers import assert_rows, failing, frame, shuffled_rows, tuples
 
 
 @pytest.fixture
@@ -67,6 +67,40 @@ def test_null_and_nan_are_the_same_missing_value(spark):
     assert_rows(cleaning.complete_distinct_rows(rows), [(1.0, "")])
 
 
+@pytest.mark.parametrize(
+    "replaced",
+    [{}, {"_row_hash": lambda _: F.xxhash64("word")}, {"SIEVE_KEYS": 0}],
+    ids=["usual", "colliding hashes", "full filter"],
+)
+def test_the_audit_counts_exactly_whichever_rows_the_hashes_single_out(spark, monkeypatch, replaced):
+    for name, value in replaced.items():
+        monkeypatch.setattr(cleaning, name, value)
+    complete = [(0.0, "a"), (-0.0, "a"), (1.0, "a"), (1.0, "A"), (1.0, "a "), (1.0, ""), (2.0, "b"), (2.0, "c")]
+    incomplete = [(nan, "a"), (None, "a"), (None, "d"), (1.0, None), (2.0, None), *[(None, None)] * 3]
+    rows = frame(spark, "`odd.name` double, word string", complete + incomplete)
+    expected = [("", 8, 1, 0, 7), ("odd.name", 3, 1, 2, 0), ("word", 2, 0, 2, 0), ("odd.name,word", 3, 2, 1, 0)]
+    assert_rows(cleaning.drop_audit(rows), expected)
+
+
+@pytest.mark.parametrize(("copies", "expected"), [(0, []), (1, [("", 9, 0, 0, 9)]), (2, [("", 18, 9, 0, 9)])])
+def test_the_audit_takes_no_rows_no_repeats_and_nothing_but_repeats(spark, copies, expected):
+    assert_rows(cleaning.drop_audit(frame(spark, "n int", [(n,) for n in range(9)] * copies)), expected)
+
+
+@pytest.mark.parametrize(
+    "value", ["collate(if(id = 0, 'a', 'A'), 'UTF8_LCASE')", "if(id = 0, map(1, 2, 3, 4), map(3, 4, 1, 2))"]
+)
+def test_the_audit_finds_copies_that_are_equal_in_other_bytes(spark, value):
+    rows = spark.range(10).selectExpr("id % 9 AS n", f"{value} AS value")
+    assert_rows(cleaning.drop_audit(rows), [("", 10, 1, 0, 9)])
+
+
+def test_the_audit_shuffles_the_values_of_neither_unique_rows_nor_each_copy_of_a_busy_one(spark):
+    audit = cleaning.drop_audit(spark.range(0, 10_000, numPartitions=4).selectExpr("if(id % 5 = 0, 0, id) AS n"))
+    assert shuffled_rows(audit) < 100
+    assert_rows(audit, [("", 10_000, 1999, 0, 8001)])
+
+
 @pytest.mark.parametrize(("value", "required"), [("1.5x", ()), (None, ("n",))])
 def test_a_strict_cast_fails_and_names_the_column(spark, value, required):
     with pytest.raises(Exception, match="column n holds a value that is no int"):
