trips_drop_audit: finish shuffling only the trips that may repeat

Symptom: Counting repeats shuffled all 19 columns of every trip. The hash filter put in against that made a task whose trips all repeat hold the filter on top of its rows.
Evidence: On 44 MB of trips, grouping whole rows wrote and read 138 MB of shuffle, because the partial aggregate only cut 2,437,200 rows to 2,408,780.
Fix: Save the trips that pass the filter, then compare them by value in a stage that holds no filter. All others are just counted.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 230 -> 254 s, shuffle 1.45 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.91 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 470 -> 168 MB; at 6 GB of input CPU 751 -> 739 s, shuffle 8.70 -> 2.02 GB, spill 0.41 -> 0.00 GB, read 2.66 -> 5.55 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 885 -> 537 MB; with hot keys, at 1 GB of input CPU 220 -> 229 s, shuffle 1.45 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.90 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 470 -> 168 MB.

@@ -1,6 +1,8 @@
 """The cleaning steps of a load: missing values, repeated rows, unwanted columns."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,14 +51,13 @@ def complete_distinct_rows(rows: DataFrame) -> DataFrame:
 def drop_audit(rows: DataFrame) -> DataFrame:
     """Account for what :func:`complete_distinct_rows` removes, for each pattern of missing columns.
 
-    Only rows that may have a copy are shuffled and compared value by value; the others are counted by pattern where
-    they are read. Telling them apart takes a pass of its own, so the rows should come from storage.
+    Only rows that may have a copy are shuffled and compared value by value; the others are just counted by pattern.
+    Telling them apart takes a pass of its own, so the rows should come from storage.
     """
     pattern = names_where({name: named(name).isNull() for name in rows.columns})
-    groups = _group_copies(null_nans(rows), pattern)
-    distinct = F.when(F.isnull("_unique_pattern"), 1).otherwise(F.col("_rows"))
-    counts = groups.groupBy(F.coalesce("_unique_pattern", pattern).alias("missing_columns")).agg(
-        F.sum("_rows").alias("input_rows"), F.zeroifnull(F.sum(distinct)).alias("distinct_rows")
+    tallies = _tally(null_nans(rows), pattern)
+    counts = tallies.groupBy(F.coalesce("_pattern", F.lit("")).alias("missing_columns")).agg(
+        F.sum("_rows").alias("input_rows"), F.zeroifnull(F.sum("_distinct")).alias("distinct_rows")
     )
     return counts.selectExpr(
         "missing_columns",
@@ -67,22 +68,34 @@ def drop_audit(rows: DataFrame) -> DataFrame:
     )
 
 
-def _group_copies(rows: DataFrame, pattern: Column) -> DataFrame:
-    """The distinct rows, each with its number of copies as ``_rows``.
-
-    Rows that their hash shows to be unique are instead counted together, under their ``_unique_pattern``.
-    """
-    count = F.count("*").alias("_rows")
+def _tally(rows: DataFrame, pattern: Column) -> DataFrame:
+    """Numbers of ``_rows`` and of ``_distinct`` rows that add up to those of each ``_pattern``."""
+    scratch = Scratch(rows.sparkSession)
     hashed = rows.withColumn("_hash", _row_hash(rows))
-    hashes, seen = observed(hashed.groupBy("_hash").agg(count))
-    repeated, size = Scratch(rows.sparkSession).save_measured(hashes.where("_rows > 1").select("_hash"))
-    # A filter that most rows pass would only add to the tasks' memory.
+    hashes, seen = observed(hashed.groupBy("_hash").count(), total=F.zeroifnull(F.sum("count")))
+    repeated, size = scratch.save_measured(hashes.where("count > 1").select("_hash"))
+    # A filter that most rows pass costs more than it saves.
     if size["rows"] > min(seen.get["rows"] / 2, SIEVE_KEYS):
-        return rows.groupBy(*map(named, rows.columns)).agg(count, F.lit(None).alias("_unique_pattern"))
-    may_repeat = F.col(MAY_MATCH)
-    values = [F.when(may_repeat, named(name)).alias(name) for name in rows.columns]
-    unique_pattern = F.when(~may_repeat, pattern).alias("_unique_pattern")
-    return tested(hashed, repeated, "_hash", "left").groupBy(unique_pattern, *values).agg(count)
+        return _tally_by_value(rows, pattern)
+
+    has_null = reduce(or_, (named(name).isNull() for name in rows.columns))
+    droppable = tested(hashed, repeated, "_hash", "left").where(F.col(MAY_MATCH) | has_null)
+    values = [F.when(F.col(MAY_MATCH), named(name)).alias(name) for name in rows.columns]
+    # Saved before they are grouped, or a task whose rows all repeat would hold the filter on top of all of them.
+    saved, size = scratch.save_measured(droppable.select(MAY_MATCH, pattern.alias("_pattern"), *values))
+    compared = _tally_by_value(saved.where(MAY_MATCH).drop(MAY_MATCH, "_pattern"), pattern)
+
+    # No other row has a copy, and those that weren't saved are complete.
+    incomplete = saved.where(~F.col(MAY_MATCH)).selectExpr("_pattern", "1 AS _rows")
+    not_saved = seen.get["total"] - size["rows"]
+    complete = rows.sparkSession.sql("SELECT '' AS _pattern, ? AS _rows", [not_saved]).where("_rows > 0")
+    return compared.unionByName(incomplete.unionByName(complete).withColumn("_distinct", F.col("_rows")))
+
+
+def _tally_by_value(rows: DataFrame, pattern: Column) -> DataFrame:
+    """Like :func:`_tally`, with one entry for each distinct row. All values are shuffled."""
+    copies = rows.groupBy(*map(named, rows.columns)).agg(F.count("*").alias("_rows"))
+    return copies.select(pattern.alias("_pattern"), "_rows", F.lit(1).alias("_distinct"))
 
 
 def _row_hash(rows: DataFrame) -> Column:

@@ -101,6 +101,30 @@ def test_the_audit_shuffles_the_values_of_neither_unique_rows_nor_each_copy_of_a
     assert_rows(audit, [("", 10_000, 1999, 0, 8001)])
 
 
+def test_the_audit_groups_a_file_that_came_twice_without_holding_the_filter(spark, capsys):
+    audit = cleaning.drop_audit(spark.range(0, 1000, numPartitions=10).selectExpr("id % 900 AS n"))
+    audit.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert shuffled_rows(audit) < 250
+    assert_rows(audit, [("", 1000, 100, 0, 900)])
+
+
+@pytest.mark.parametrize("hashed", [("`odd.name`", "word"), ("word",)], ids=["usual", "colliding hashes"])
+@pytest.mark.parametrize(
+    ("complete", "expected"),
+    [
+        ([], []),
+        ([(0.0, ""), (-0.0, "")], [("", 2, 1, 0, 1)]),
+        ([(1.0, "a"), (1.0, "a"), (2.0, "a"), (1.0, "A"), (1.0, "a ")], [("", 5, 1, 0, 4)]),
+    ],
+)
+def test_the_audit_finds_a_few_copies_among_incomplete_rows(spark, monkeypatch, hashed, complete, expected):
+    monkeypatch.setattr(cleaning, "_row_hash", lambda _: F.xxhash64(*hashed))
+    incomplete = [(nan, "a"), (None, "a"), (1.0, None), (None, None), (nan, None), *((None, str(n)) for n in range(20))]
+    audit = cleaning.drop_audit(frame(spark, "`odd.name` double, word string", complete + incomplete))
+    assert_rows(audit, [*expected, ("odd.name", 22, 1, 21, 0), ("word", 1, 0, 1, 0), ("odd.name,word", 2, 1, 1, 0)])
+
+
 @pytest.mark.parametrize(("value", "required"), [("1.5x", ()), (None, ("n",))])
 def test_a_strict_cast_fails_and_names_the_column(spark, value, required):
     with pytest.raises(Exception, match="column n holds a value that is no int"):
